@@ -1,0 +1,30 @@
+"""Exponential smoothing, a recurrence that Spark's window functions can't express."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exponential_average(series: Column | str, weight: float) -> Column:
+    """Smooth an array of doubles: start at its first value, then move by `weight` toward each next.
+
+    All series of an Arrow batch take each step together.
+    """
+
+    @F.arrow_udf("array<double>")
+    def smooth(batch: pa.Array) -> pa.Array:
+        lengths = batch.value_lengths().to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        values = batch.flatten().to_numpy().copy()
+        for step in range(1, lengths.max(initial=0)):
+            at = offsets[:-1][lengths > step] + step
+            values[at] = values[at - 1] + weight * (values[at] - values[at - 1])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+    return smooth(series)
+
+
+def span_weight(span: int) -> float:
+    """The weight of an exponential average that spans so many values."""
+    return 2 / (span + 1)
