@@ -1,0 +1,250 @@
+"""The command line: one command per job, for a scheduler or an operator to start."""
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from quotemill import schemas
+from quotemill.loads import daily
+from quotemill.marts.candles import refresh_candles
+from quotemill.marts.catalog import query_marts
+from quotemill.marts.returns import refresh_returns
+from quotemill.plans import corrections, end_of_day, intraday, setup
+from quotemill.quality.rules import check_warehouse, verdicts
+from quotemill.session import build_session
+from quotemill.sources.files import read_table, stream_table
+from quotemill.sources.topic import FolderTopic, KafkaTopic, Topic
+from quotemill.sources.vendor import Request
+from quotemill.storage.warehouse import Warehouse
+from quotemill.streaming import boards, chain, consumer, firsts, loaders, monitors, producer, windows
+from quotemill.streaming.runner import Pace
+
+Command = Callable[[Warehouse, Namespace], int | None]
+
+SHOWN_ROWS = 100
+
+PUBLISHERS = {"candles": refresh_candles, "live-window": boards.live_window_publisher()}
+
+WATCHERS = {
+    "quote-board": boards.start_quote_board,
+    "distinct-bars": firsts.start_distinct_bars,
+    "price-alerts": firsts.start_price_alerts,
+    "timely-candles": windows.start_timely_candles,
+    "sliding-activity": windows.start_sliding_activity,
+    "feed-sessions": monitors.start_feed_sessions,
+}
+
+OPTIONS = {
+    "--source": {"help": "folder whose tables fill the new warehouse"},
+    "--clock": {"type": datetime.fromisoformat, "help": "time of the run (default: now)"},
+    "--prices": {"required": True, "help": "the vendor's daily frames"},
+    "--dividends": {"required": True, "help": "the vendor's payment histories"},
+    "--polls": {"required": True, "help": "folder in which the vendor's polls arrive"},
+    "--format": {"default": "parquet", "choices": ["parquet", "json"], "help": "of vendor files"},
+    "--tickers": {"nargs": "+", "help": "symbols to load (default: all)"},
+    "--start": {"type": date.fromisoformat, "help": "first date to load"},
+    "--end": {"type": date.fromisoformat, "help": "prices stop before it, dividends include it"},
+    "--strict": {"action": "store_true", "help": "fail on repeated bars instead of merging them"},
+    "--screen": {"action": "store_true", "help": "quarantine implausible bars first"},
+    "--zone": {"help": "time zone of the candles' trade date (default: as before, at first UTC)"},
+    "--every": {"help": 'interval between micro-batches, such as "30 seconds"'},
+    "--once": {"action": "store_true", "help": "work off what has arrived, then stop"},
+    "--batch-size": {"type": int, "help": "files or messages per micro-batch of --every or --once"},
+    "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "default: a folder topic"},
+    "--offsets": {"default": "latest", "choices": ["earliest", "latest"], "help": "on first start"},
+    "--publish": {"nargs": "+", "default": ["candles"], "choices": PUBLISHERS},
+    "--bind": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "named parameters"},
+    "--output": {"help": "new Parquet folder for the whole result"},
+    "statement": {"help": "SQL over the marts"},
+    "table": {"choices": WATCHERS},
+}
+REQUEST = ("--format", "--tickers", "--start", "--end", "--clock")
+PACE = ("--every", "--once", "--batch-size")
+
+COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, and return its exit status."""
+    parser = argparse.ArgumentParser(prog="quotemill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, options) in COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.add_argument("warehouse", help="the warehouse's folder")
+        for option in options:
+            command.add_argument(option, **OPTIONS[option])
+        command.set_defaults(run=run)
+    given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    return given.run(Warehouse(spark or build_session(), given.warehouse), given) or 0
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        COMMANDS[name] = run, options
+        return run
+
+    return register
+
+
+@_command("setup", "--source", "--clock")
+def _setup(warehouse: Warehouse, given: Namespace) -> None:
+    """Create the tables and marts."""
+    source = Warehouse(warehouse.spark, given.source) if given.source else None
+    setup.set_up_warehouse(warehouse.spark, given.warehouse, given.clock, source)
+    _show(setup.inventory(warehouse, given.clock))
+
+
+@_command("end-of-day", "--prices", "--dividends", *REQUEST)
+def _end_of_day(warehouse: Warehouse, given: Namespace) -> None:
+    """Load vendor prices and dividends, and rebuild the marts."""
+    frames = read_table(warehouse.spark, schemas.VENDOR_DAILY, given.prices, given.format)
+    histories = read_table(warehouse.spark, schemas.VENDOR_DIVIDENDS, given.dividends, given.format)
+    request = Request(given.tickers, given.start, given.end)
+    _show_load(end_of_day.run_end_of_day(warehouse, frames, histories, request, given.clock))
+
+
+@_command("resume", "--clock")
+def _resume(warehouse: Warehouse, given: Namespace) -> None:
+    """Finish nightly runs that stopped after staging."""
+    _show_load(end_of_day.finish_end_of_day(warehouse, given.clock))
+
+
+@_command("dividends", "--dividends", *REQUEST)
+def _dividends(warehouse: Warehouse, given: Namespace) -> None:
+    """Load vendor dividends alone."""
+    histories = read_table(warehouse.spark, schemas.VENDOR_DIVIDENDS, given.dividends, given.format)
+    request = Request(given.tickers, given.start, given.end)
+    _show_load(end_of_day.run_dividend_load(warehouse, histories, request, given.clock))
+
+
+@_command("correct", "--clock")
+def _correct(warehouse: Warehouse, given: Namespace) -> None:
+    """Apply staged prices as corrections, restating only the returns that they reach."""
+    print(corrections.restate_returns(warehouse, given.clock).count(), "rows restated")
+
+
+@_command("intraday", "--strict", "--screen")
+def _intraday(warehouse: Warehouse, given: Namespace) -> None:
+    """Load the staged bars once, and restate their candles."""
+    intraday.run_intraday(warehouse, strict=given.strict, screen=given.screen)
+
+
+@_command("refresh", "--zone")
+def _refresh(warehouse: Warehouse, given: Namespace) -> None:
+    """Rebuild the returns and candle marts from the facts."""
+    refresh_returns(warehouse)
+    refresh_candles(warehouse, given.zone, whole=True)
+
+
+@_command("direct", "--polls", "--format", *PACE)
+def _direct(warehouse: Warehouse, given: Namespace) -> None:
+    """Stream polls straight into the intraday fact."""
+    _await(loaders.start_direct_load(warehouse, _polls(warehouse, given), **_pace(given)))
+
+
+@_command("produce", "--polls", "--format", "--kafka", *PACE)
+def _produce(warehouse: Warehouse, given: Namespace) -> None:
+    """Stream polls to the tick topic."""
+    polls, topic = _polls(warehouse, given), _topic(warehouse, given)
+    _await(producer.start_producer(warehouse, polls, topic, **_pace(given)))
+
+
+@_command("consume", "--kafka", "--offsets", *PACE)
+def _consume(warehouse: Warehouse, given: Namespace) -> None:
+    """Stream the tick topic into staging."""
+    topic = _topic(warehouse, given)
+    _await(consumer.start_consumer(warehouse, topic, given.offsets, **_pace(given)))
+
+
+@_command("load", "--publish", *PACE)
+def _load(warehouse: Warehouse, given: Namespace) -> None:
+    """Stream staging into the intraday fact, keeping the candles or the live window current."""
+    publishers = [PUBLISHERS[name] for name in given.publish]
+    _await(loaders.start_scheduled_load(warehouse, publishers=publishers, **_pace(given)))
+
+
+@_command("feed", "--polls", "--format", "--kafka", *PACE)
+def _feed(warehouse: Warehouse, given: Namespace) -> None:
+    """Run produce, consume and load together."""
+    polls, topic = _polls(warehouse, given), _topic(warehouse, given)
+    _await(*chain.start_feed_to_candles(warehouse, polls, topic, **_pace(given)))
+
+
+@_command("watch", "table", *PACE)
+def _watch(warehouse: Warehouse, given: Namespace) -> None:
+    """Keep a table about the staged bars current."""
+    _await(WATCHERS[given.table](warehouse, **_pace(given)))
+
+
+@_command("audit", "--polls", "--format", *PACE)
+def _audit(warehouse: Warehouse, given: Namespace) -> None:
+    """Match the polls with the staged bars, to find those that didn't arrive in time."""
+    _await(monitors.start_delivery_audit(warehouse, _polls(warehouse, given), **_pace(given)))
+
+
+@_command("check")
+def _check(warehouse: Warehouse, given: Namespace) -> int:
+    """Judge staging and the facts by their rules; the status is 1 if a table fails."""
+    tables = sorted(verdicts(check_warehouse(warehouse.read)).collect())
+    for table in tables:
+        print(table.table_name, "passed" if table.passed else "failed", *table.broken_rules)
+    return 0 if all(table.passed for table in tables) else 1
+
+
+@_command("sql", "statement", "--bind", "--clock", "--output")
+def _sql(warehouse: Warehouse, given: Namespace) -> None:
+    """Answer SQL over the marts."""
+    parameters = dict(binding.split("=", 1) for binding in given.bind)
+    result = query_marts(warehouse, given.statement, parameters, given.clock)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        _show(result)
+
+
+@_command("expendable")
+def _expendable(warehouse: Warehouse, given: Namespace) -> None:
+    """List the superseded versions and consumed deliveries that retention may expire."""
+    for path in warehouse.expendable_paths():
+        print(path)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _show_load(log: DataFrame) -> None:
+    counts = ("staged_rows", "dropped_rows", "inserted_rows", "updated_rows")
+    _show(log.groupBy("target", "status").sum(*counts).toDF("target", "status", *counts))
+    _show(daily.refused(log).select("target", "status", "download_id", "batch_id"))
+
+
+def _pace(given: Namespace) -> dict[str, Pace]:
+    """Nothing unless a pace is asked for, which leaves each stream at its usual one."""
+    if not (given.once or given.every):
+        return {}
+    return {"pace": Pace(None if given.once else given.every, given.batch_size)}
+
+
+def _polls(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    spec = schemas.VENDOR_INTRADAY
+    return stream_table(warehouse.spark, spec, given.polls, given.batch_size, given.format)
+
+
+def _topic(warehouse: Warehouse, given: Namespace) -> Topic:
+    if given.kafka:
+        return KafkaTopic(warehouse.spark, *given.kafka)
+    return FolderTopic(warehouse.journal(schemas.TICK_MESSAGES))
+
+
+def _await(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended, and raise as soon as one fails."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]

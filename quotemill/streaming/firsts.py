@@ -1,6 +1,7 @@
 """Streams that let only the first row of a kind through: distinct bars, and price alerts.
 
 What has been let through is its own memory, so a repeated micro-batch finds nothing to add.
+Nothing is ever withdrawn, so "first" is the lowest `seq` as long as micro-batches come in order.
 """
 
 from collections.abc import Collection, Sequence
