@@ -16,7 +16,7 @@ EVENT_DAYS = 5
 
 
 def total_return(prices: DataFrame, dividends: DataFrame) -> DataFrame:
-    """Each symbol's index with dividends reinvested beside its price index, both starting at 100."""
+    """Each symbol's index with dividends reinvested beside its price index, both from 100."""
     close = F.col("close")
     reinvested = F.product(1 + F.col("paid") / close).over(so_far())
     price_index = 100 * price_ratio(close, F.first(close).over(so_far()))

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.analytics.panel import MIN_RETURNS, return_series, to_panel
+from quotemill.analytics.panel import MIN_RETURNS, in_slices, return_series, to_panel
 from quotemill.session import materialize, send_with_tasks
 
 send_with_tasks(__name__)
@@ -40,7 +40,7 @@ def factor_loadings(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFr
     share = variances[-1] / np.trace(products)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             panel = to_panel(batch, days)
             yield pa.record_batch(
                 {
@@ -59,7 +59,7 @@ def _moments_by_date(series: DataFrame, days: np.ndarray) -> tuple[np.ndarray, n
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((days.size + 1, days.size))
-        for batch in batches:
+        for batch in in_slices(batches):
             scores = to_panel(batch, days).scores
             sums[:-1] += scores.T @ scores
             sums[-1] += scores.sum(axis=0)

@@ -21,10 +21,10 @@ PROFILE_MINUTES = 30
 
 
 def resample(bars: DataFrame, intervals: Sequence[int] = INTERVALS) -> DataFrame:
-    """Candles of several lengths in minutes. The bars are read once, for the shortest common one."""
+    """Candles of several lengths in minutes, all made from those of their common divisor."""
     lengths = [
-        F.struct(F.lit(length).alias("interval_minutes"), floor_time("ts", length).alias("ts_start"))
-        for length in intervals
+        F.struct(F.lit(size).alias("interval_minutes"), floor_time("ts", size).alias("ts_start"))
+        for size in intervals
     ]
     return (
         bars.groupBy("symbol_id", floor_time("ts_utc", math.gcd(*intervals)).alias("ts"))

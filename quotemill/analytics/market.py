@@ -56,7 +56,7 @@ def breadth(prices: DataFrame) -> DataFrame:
 
 
 def betas(prices: DataFrame, min_returns: int = BETA_MIN_RETURNS) -> DataFrame:
-    """The regression of each symbol's log returns on those of the equal-weighted market."""
+    """Per `symbol_id`, the regression of its log returns on the equal-weighted market's."""
     returns = with_returns(prices)
     market = returns.groupBy("trade_date").agg(F.avg("log_return").alias("market"))
     covariance = F.covar_pop("log_return", "market")
@@ -64,7 +64,7 @@ def betas(prices: DataFrame, min_returns: int = BETA_MIN_RETURNS) -> DataFrame:
     spread = F.sqrt(F.var_pop("market") * F.var_pop("log_return"))
     return (
         returns.join(F.broadcast(market), "trade_date")
-        .groupBy("symbol_id", "symbol")
+        .groupBy("symbol_id")
         .agg(
             F.count("*").alias("return_count"),
             slope.alias("beta"),
@@ -72,7 +72,6 @@ def betas(prices: DataFrame, min_returns: int = BETA_MIN_RETURNS) -> DataFrame:
             F.try_divide(covariance, spread).alias("correlation"),
         )
         .where(F.col("return_count") >= min_returns)
-        .drop("symbol_id")
     )
 
 
@@ -98,7 +97,7 @@ def momentum_quintiles(prices: DataFrame, months: int = MOMENTUM_MONTHS) -> Data
     return (
         scan(chunks, ["month_start"], order, weaker=sum_before(F.lit(1)))
         .join(F.broadcast(chunks.groupBy("month_start").count()), "month_start")
-        .groupBy("month_start", F.expr(f"int(1 + {QUINTILES} * weaker div count)").alias("quintile"))
+        .groupBy("month_start", F.expr(f"int(1 + {QUINTILES} * weaker div count) AS quintile"))
         .agg(
             F.count("*").alias("symbol_count"),
             F.avg("momentum").alias("mean_momentum"),
@@ -108,7 +107,7 @@ def momentum_quintiles(prices: DataFrame, months: int = MOMENTUM_MONTHS) -> Data
 
 
 def return_quantiles(prices: DataFrame) -> DataFrame:
-    """Each month's distribution of daily returns over all symbols, down to its one-percent tails."""
+    """Each month's distribution of daily returns over all symbols, out to its 1% tails."""
     quantiles = approximate_quantiles(F.col("daily_return"), [1, 5, 50, 95, 99])
     return (
         with_returns(prices)

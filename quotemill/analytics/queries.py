@@ -56,7 +56,7 @@ def trailing_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexplained_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jumps in the adjustment factor that dividends don't explain: splits, or faults in the data."""
+    """Jumps in the adjustment factor that dividends don't explain: splits, or faulty data."""
     warehouse = Warehouse(spark, data_dir)
     return dividends.unexplained_adjustments(prices(warehouse), warehouse.read(FACT_DIVIDEND))
 
@@ -79,7 +79,8 @@ def market_breadth_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each symbol moves with the equal-weighted market."""
-    return market.betas(prices(Warehouse(spark, data_dir)))
+    warehouse = Warehouse(spark, data_dir)
+    return with_symbol(market.betas(prices(warehouse)), warehouse.read(DIM_SYMBOL))
 
 
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ entrants AS (
     JOIN months b ON b.symbol_id = m.symbol_id AND b.month_start = m.month_start - INTERVAL 7 MONTH
 ),
 ranked AS (
-    SELECT *, (1 + 5 * (row_number() OVER (w ORDER BY momentum, symbol_id) - 1) // count(*) OVER w)::INT
-                  AS quintile
+    SELECT *, (1 + 5 * (row_number() OVER (w ORDER BY momentum, symbol_id) - 1)
+                   // count(*) OVER w)::INT AS quintile
     FROM entrants WINDOW w AS (PARTITION BY month_start)
 )
 SELECT month_start, quintile, count(*) AS symbol_count,

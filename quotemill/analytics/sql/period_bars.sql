@@ -5,5 +5,6 @@ WITH prices AS (
 )
 SELECT symbol, period, date_trunc(period, trade_date)::DATE AS period_start,
        first(open ORDER BY trade_date) AS open, max(high) AS high, min(low) AS low,
-       last(close ORDER BY trade_date) AS close, sum(volume)::BIGINT AS volume, count(*) AS day_count
+       last(close ORDER BY trade_date) AS close, sum(volume)::BIGINT AS volume,
+       count(*) AS day_count
 FROM (SELECT *, unnest(['week', 'month']) AS period FROM prices) GROUP BY ALL

@@ -8,7 +8,8 @@ closes AS (
     FROM bars WHERE close > 0 GROUP BY ALL
 ),
 returns AS (
-    SELECT *, ln(price / lag(price) OVER (PARTITION BY symbol, trade_date ORDER BY ts_5m)) AS log_return
+    SELECT *, ln(price / lag(price) OVER (PARTITION BY symbol, trade_date ORDER BY ts_5m))
+                  AS log_return
     FROM closes
 )
 SELECT symbol, trade_date, count(*) AS return_count,

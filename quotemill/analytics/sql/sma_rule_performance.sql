@@ -8,7 +8,8 @@ tested AS (
     SELECT *, close::DOUBLE / (lag(close) OVER w)::DOUBLE AS growth,
            5 * sum(close) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
            > 2 * sum(close) OVER (w ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS is_held
-    FROM prices WINDOW w AS (PARTITION BY symbol ORDER BY trade_date) QUALIFY row_number() OVER w > 50
+    FROM prices WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+    QUALIFY row_number() OVER w > 50
 ),
 steps AS (
     SELECT *, lag(is_held) OVER w AS was_held

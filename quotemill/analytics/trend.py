@@ -29,27 +29,20 @@ def period_bars(prices: DataFrame) -> DataFrame:
 
 def rolling_range(prices: DataFrame, days: int = RANGE_DAYS) -> DataFrame:
     """The range of positive closes in the `days` ending on each one, and whether it breaks out."""
-    earlier = (
-        Window.partitionBy("symbol_id").orderBy(F.unix_date("trade_date")).rangeBetween(1 - days, -1)
-    )
-    extremes = {"high": F.max("close").over(earlier), "low": F.min("close").over(earlier)}
-    return (
-        prices.where("close > 0")
-        .withColumns(extremes)
-        .selectExpr(
-            "symbol",
-            "trade_date",
-            "close",
-            "greatest(close, high) AS high_52w",
-            "least(close, low) AS low_52w",
-            "(close > high) IS TRUE AS is_new_high",
-            "(close < low) IS TRUE AS is_new_low",
-        )
+    closes = prices.where("close > 0").select("symbol_id", "symbol", "trade_date", "close")
+    return series.with_earlier_extremes(closes, "close", days).selectExpr(
+        "symbol",
+        "trade_date",
+        "close",
+        "greatest(close, earlier_high) AS high_52w",
+        "least(close, earlier_low) AS low_52w",
+        "(close > earlier_high) IS TRUE AS is_new_high",
+        "(close < earlier_low) IS TRUE AS is_new_low",
     )
 
 
 def max_drawdown(prices: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, with the dates of peak, trough and recovery."""
+    """Each symbol's deepest fall from a peak, with the dates of peak, trough and recovery."""
     day, close, worst = F.col("trade_date"), F.col("close"), F.col("worst")
     fall = F.struct((price_ratio(close, F.col("peak")) - 1).alias("depth"), day, "peak")
     fell = worst.depth < 0
@@ -92,7 +85,7 @@ def average_crossovers(
 def average_rule_performance(
     prices: DataFrame, short: int = SHORT_DAYS, long: int = LONG_DAYS
 ) -> DataFrame:
-    """The growth from holding a symbol only after days with the short average above the long one."""
+    """The growth from holding a symbol only after days with its short average above the long."""
     held = F.col("is_held")
     signal = F.lag(_short_is_above(short, long)).over(by_symbol())
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import schemas
-from quotemill.loads import daily
+from quotemill.loads import daily, staging
 from quotemill.marts.candles import refresh_candles
 from quotemill.marts.catalog import query_marts
 from quotemill.marts.returns import refresh_returns
@@ -18,10 +18,12 @@ from quotemill.plans import corrections, end_of_day, intraday, setup
 from quotemill.quality.rules import check_warehouse, verdicts
 from quotemill.session import build_session
 from quotemill.sources.files import read_table, stream_table
+from quotemill.sources.price_files import READ_OPTIONS, read_price_files
 from quotemill.sources.topic import FolderTopic, KafkaTopic, Topic
 from quotemill.sources.vendor import Request
 from quotemill.storage.warehouse import Warehouse
-from quotemill.streaming import boards, chain, consumer, firsts, loaders, monitors, producer, windows
+from quotemill.streaming import boards, consumer, firsts, loaders, monitors, producer, windows
+from quotemill.streaming.chain import start_feed_to_candles
 from quotemill.streaming.runner import Pace
 
 Command = Callable[[Warehouse, Namespace], int | None]
@@ -60,6 +62,8 @@ OPTIONS = {
     "--publish": {"nargs": "+", "default": ["candles"], "choices": PUBLISHERS},
     "--bind": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "named parameters"},
     "--output": {"help": "new Parquet folder for the whole result"},
+    "files": {"help": "file or folder of the delivery"},
+    "file_format": {"choices": READ_OPTIONS},
     "statement": {"help": "SQL over the marts"},
     "table": {"choices": WATCHERS},
 }
@@ -109,6 +113,14 @@ def _end_of_day(warehouse: Warehouse, given: Namespace) -> None:
     _show_load(end_of_day.run_end_of_day(warehouse, frames, histories, request, given.clock))
 
 
+@_command("stage-files", "files", "file_format", "--tickers", "--start", "--end", "--clock")
+def _stage_files(warehouse: Warehouse, given: Namespace) -> None:
+    """Stage a delivery of flat price files as one batch, for resume or correct to load."""
+    request = Request(given.tickers, given.start, given.end)
+    prices = read_price_files(warehouse.spark, given.files, given.file_format, request)
+    print(staging.stage_prices(warehouse, prices, given.clock).row_count(), "rows staged")
+
+
 @_command("resume", "--clock")
 def _resume(warehouse: Warehouse, given: Namespace) -> None:
     """Finish nightly runs that stopped after staging."""
@@ -173,7 +185,7 @@ def _load(warehouse: Warehouse, given: Namespace) -> None:
 def _feed(warehouse: Warehouse, given: Namespace) -> None:
     """Run produce, consume and load together."""
     polls, topic = _polls(warehouse, given), _topic(warehouse, given)
-    _await(*chain.start_feed_to_candles(warehouse, polls, topic, **_pace(given)))
+    _await(*start_feed_to_candles(warehouse, polls, topic, **_pace(given)))
 
 
 @_command("watch", "table", *PACE)

@@ -19,7 +19,7 @@ def latest_ticks(bars: DataFrame, count: int = RECENT_TICKS) -> DataFrame:
 
 
 def deltas(bars: DataFrame, tail: int = TAIL_BARS) -> DataFrame:
-    """Every bar, oldest first, with its close's change on the bar before and the last few marked."""
+    """Every bar, oldest first, with its change on the bar before. The last few are marked."""
     scanned = scan(
         cut_by(bars, floor_time("ts_utc", 1)),
         keys=["symbol"],

@@ -21,7 +21,9 @@ def symbol_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return pickers.list_symbols(warehouse.read(DIM_SYMBOL), views.prices(warehouse))
 
 
-def symbol_date_range(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
+def symbol_date_range(
+    spark: SparkSession, data_dir: str, today: date = defaults.TODAY
+) -> DataFrame:
     """Each symbol's first and last date and default look-back, and the overall date bounds."""
     warehouse = Warehouse(spark, data_dir)
     return pickers.date_ranges(warehouse.read(DIM_SYMBOL), views.prices(warehouse), today)

@@ -3,11 +3,13 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.clock import dated
 from quotemill.functions.symbols import Symbols, chosen
 from quotemill.marts import views
+from quotemill.schemas import DIM_DATE
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -20,11 +22,14 @@ class Selection(NamedTuple):
 
     def prices(self, warehouse: Warehouse) -> DataFrame:
         """The selected daily prices."""
-        return self._of(views.prices(warehouse), "trade_date")
+        return views.prices(warehouse).where(self._condition(warehouse, "trade_date"))
 
     def dividends(self, warehouse: Warehouse) -> DataFrame:
         """The selected dividends."""
-        return self._of(views.dividend_daily(warehouse), "ex_date")
+        return views.dividend_daily(warehouse).where(self._condition(warehouse, "ex_date"))
 
-    def _of(self, rows: DataFrame, day: str) -> DataFrame:
-        return rows.where(chosen(self.symbols) & dated(day, self.date_from, self.date_to))
+    def _condition(self, warehouse: Warehouse, day: str) -> Column:
+        """The dates are the dimension's. Bounding their keys too lets the fact's scan skip data."""
+        dates = warehouse.read(DIM_DATE).where(dated("date_value", self.date_from, self.date_to))
+        in_keys = F.col("date_sk").between(*dates.agg(F.min("date_sk"), F.max("date_sk")).first())
+        return chosen(self.symbols) & dated(day, self.date_from, self.date_to) & in_keys

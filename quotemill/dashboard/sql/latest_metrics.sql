@@ -11,7 +11,8 @@ compared AS (
 )
 SELECT symbol, trade_date AS last_date, close AS last_close, prev_close,
        (close::DECIMAL(19, 6) - prev_close)::DECIMAL(19, 6) AS change_abs,
-       100 * change_abs::DOUBLE / nullif(prev_close, 0)::DOUBLE AS change_pct, volume AS last_volume,
+       100 * change_abs::DOUBLE / nullif(prev_close, 0)::DOUBLE AS change_pct,
+       volume AS last_volume,
        close::DECIMAL(38, 2)::VARCHAR AS close_label,
        replace(format('{:,}', volume), ',', ' ') AS volume_label,
        strftime(trade_date, '%Y-%m-%d') AS date_label

@@ -5,4 +5,5 @@ WITH prices AS (
     WHERE date_value BETWEEN DATE '2025-01-02' AND DATE '2025-11-28'
 )
 SELECT *, (sum(volume) OVER (PARTITION BY trade_date))::BIGINT AS date_volume
-FROM (SELECT trade_date, symbol, coalesce(sum(volume), 0)::BIGINT AS volume FROM prices GROUP BY ALL)
+FROM (SELECT trade_date, symbol, coalesce(sum(volume), 0)::BIGINT AS volume
+      FROM prices GROUP BY ALL)

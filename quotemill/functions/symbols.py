@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 Symbols = str | Collection[str] | None
 
 
+def listed(symbols: Symbols) -> list[str]:
+    """The symbols that are named, whether as one string or as several."""
+    return [symbols] if isinstance(symbols, str) else list(symbols or [])
+
+
 def chosen(symbols: Symbols) -> Column:
-    """Whether a row's `symbol` is the given one or among the given ones; None chooses all."""
-    if symbols is None:
-        return F.lit(True)
-    return F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols))
+    """Whether a row's `symbol` is among the named ones; None chooses all."""
+    return F.lit(True) if symbols is None else F.col("symbol").isin(listed(symbols))
 
 
 def loose_spelling(symbol: Column | str) -> Column:

@@ -79,15 +79,15 @@ def refused(log: DataFrame) -> DataFrame:
 def _load(warehouse: Warehouse, load: DailyLoad, staged: DataFrame, clock: datetime) -> DataFrame:
     fact = warehouse.table(load.fact)
     entries = materialize(_entries(warehouse, load, staged))
-    batches = _batches(entries)
-    winners = materialize(_winners(load, entries, batches))
-    account = _account(batches, winners, fact.read(fact.partitions_of(winners))).withColumns(
+    batches = materialize(_batches(entries))
+    winners, touched = fact.pin(_winners(load, entries, batches))
+    account = _account(batches, winners, fact.read(touched)).withColumns(
         {"target": F.lit(load.fact.name), "loaded_at": F.lit(clock)}
     )
-    changes = winners.drop("first_batch_id").withColumn("load_ts", F.lit(clock))
+    changes = winners.withColumn("load_ts", F.lit(clock))
     _, account = concurrently(
         warehouse.spark,
-        lambda: fact.upsert(changes, on_match={load.fact_date: stored(load.fact_date)}),
+        lambda: fact.upsert(changes, touched, on_match={load.fact_date: stored(load.fact_date)}),
         lambda: materialize(account),
     )
     return warehouse.journal(LOAD_LOG).append(account)
@@ -96,7 +96,7 @@ def _load(warehouse: Warehouse, load: DailyLoad, staged: DataFrame, clock: datet
 def _entries(warehouse: Warehouse, load: DailyLoad, staged: DataFrame) -> DataFrame:
     """One row per batch, symbol and date, with its number of `copies` and its keys where known."""
     symbols = warehouse.read(schemas.DIM_SYMBOL).select("symbol", "symbol_id")
-    dates = warehouse.read(schemas.DIM_DATE).selectExpr(f"date_value AS {load.fact_date}", "date_sk")
+    dates = warehouse.read(schemas.DIM_DATE).withColumnRenamed("date_value", load.fact_date)
     return (
         staged.groupBy("batch_id", "symbol", F.col(load.staged_date).alias(load.fact_date))
         .agg(
@@ -104,7 +104,7 @@ def _entries(warehouse: Warehouse, load: DailyLoad, staged: DataFrame) -> DataFr
             *[F.min(name).alias(name) for name in ("load_ts", "download_id", *load.values)],
         )
         .join(symbols, "symbol", "left")
-        .join(F.broadcast(dates), load.fact_date, "left")
+        .join(F.broadcast(dates.select(load.fact_date, "date_sk")), load.fact_date, "left")
         .withColumn("is_known", F.isnotnull("symbol_id") & F.isnotnull("date_sk"))
     )
 

@@ -6,29 +6,27 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import date_key
 from quotemill.operators.scan import cut_evenly, scan, sum_before
 from quotemill.schemas import DIM_DATE, DIM_SYMBOL, STG_PRICE
-from quotemill.session import concurrently, materialize
+from quotemill.session import concurrently, materialize_with
 from quotemill.storage.warehouse import Warehouse
 
 
 def load_symbols(warehouse: Warehouse) -> None:
     """Add the staged symbols that the dimension lacks, numbered on from its last id by spelling."""
     dimension = warehouse.table(DIM_SYMBOL)
-    members = dimension.read()
-    unknown = cut_evenly(_unknown(warehouse, members, "symbol"), "symbol")
+    unknown = cut_evenly(_unknown(warehouse, dimension.read(), "symbol"), "symbol")
     if unknown.isEmpty():
         return
-    added = scan(unknown, [], ["symbol"], earlier=sum_before(F.lit(1))).select(
-        (F.col("earlier") + dimension.last_id() + 1).alias("symbol_id"), "symbol"
-    )
-    dimension.replace(members.unionByName(added, allowMissingColumns=True))
+    counted = scan(unknown, keys=[], order=["symbol"], earlier=sum_before(F.lit(1)))
+    symbol_id = F.col("earlier") + dimension.last_id() + 1
+    dimension.append(counted.withColumns({"symbol_id": symbol_id, "name": F.lit(None)}))
 
 
 def load_dates(warehouse: Warehouse) -> None:
     """Add the staged dates that the dimension lacks. Days without any price stay absent."""
     dimension = warehouse.table(DIM_DATE)
     members = dimension.read()
-    unknown = materialize(_unknown(warehouse, members, "date_value"))
-    if unknown.isEmpty():
+    unknown, count = materialize_with(_unknown(warehouse, members, "date_value"), F.count("*"))
+    if not count:
         return
     added = unknown.withColumns(
         {

@@ -3,7 +3,8 @@ WITH cells AS (
     SELECT line, download_id, date_value, coalesce(cell.symbol, ticker) AS symbol,
            lower(cell.field) AS field, TRY_CAST(cell.value::VARCHAR AS DECIMAL(18, 6)) AS price,
            TRY_CAST(trunc(cell.value) AS BIGINT) AS whole
-    FROM (SELECT *, unnest(cells) AS cell FROM (SELECT *, row_number() OVER () AS line FROM vendor_daily))
+    FROM (SELECT *, unnest(cells) AS cell
+          FROM (SELECT *, row_number() OVER () AS line FROM vendor_daily))
     WHERE date_value >= DATE '2024-01-01' AND date_value < DATE '2025-12-31'
 ),
 downloaded AS (

@@ -48,7 +48,9 @@ class Staged(NamedTuple):
 def stage_prices(
     warehouse: Warehouse, prices: DataFrame, clock: datetime | None = None, source: str = VENDOR
 ) -> Staged:
-    """Append extracted prices to price staging, one fresh batch per download."""
+    """Append prices to price staging, as one fresh batch per `download_id` or else as one."""
+    if "download_id" not in prices.columns:
+        prices = prices.withColumn("download_id", F.lit(None).cast("bigint"))
     return Staged(warehouse.journal(STG_PRICE).append(prices.withColumns(_tags(clock, source))))
 
 
@@ -93,7 +95,7 @@ def fresh_batch_id(download_id: Column) -> Column:
 
 def _tags(clock: datetime | None, source: str) -> dict[str, Column]:
     return {
-        "batch_id": fresh_batch_id(F.col("download_id")),
+        "batch_id": fresh_batch_id(F.zeroifnull("download_id")),
         "source": F.lit(source),
         "load_ts": F.lit(in_utc(clock)),
     }

@@ -8,6 +8,7 @@ from quotemill.operators.bars import candles
 from quotemill.quality.rules import require_valid
 from quotemill.schemas import CANDLES_MART, DIMENSIONS, FACT_INTRADAY
 from quotemill.storage.spec import days_around
+from quotemill.storage.table import Table
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -33,25 +34,47 @@ def compute_candles(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
 def refresh_candles(warehouse: Warehouse, zone: str | None = None, *, whole: bool = False) -> None:
     """Bring the mart up to date. Readers keep the old one until the new one is checked.
 
-    The mart remembers which version of the fact it shows, and only the days written since then are
-    computed again. All days are if `whole` is set, or if a dimension or the zone has changed.
-    Without a `zone`, the mart keeps the one it has, which at first is UTC.
+    Unless `whole` is set, only the trade dates that have gone stale are computed again. Without a
+    `zone`, the mart keeps the one it has, which at first is UTC.
     """
-    mart, fact, symbols, dates = map(warehouse.table, (CANDLES_MART, FACT_INTRADAY, *DIMENSIONS))
+    try:
+        _refresh(warehouse, zone, whole)
+    except FileExistsError:
+        # The nightly job and the intraday load share this mart, and the other one was faster.
+        _refresh(warehouse, zone, whole)
+
+
+def _refresh(warehouse: Warehouse, zone: str | None, whole: bool) -> None:
+    mart, *sources = map(warehouse.table, (CANDLES_MART, FACT_INTRADAY, *DIMENSIONS))
+    fact, symbols, dates = sources
     zone = zone or mart.marks.get("zone", "UTC")
-    basis = {"zone": zone, "symbols": symbols.version.number, "dates": dates.version.number}
-    same_basis = not whole and basis.items() <= mart.marks.items()
-    changed = fact.changed_since(mart.marks["bars"]) if same_basis else None
-    if changed == []:
+    # The fact is partitioned by UTC date, from which a local date is at most a day away.
+    reach = 0 if zone == "UTC" else 1
+    stale = None if whole or zone != mart.marks.get("zone") else _stale(mart, *sources, reach)
+    if stale == []:
         return
-
-    stale = bar_days = changed
-    if changed and zone != "UTC":
-        stale, bar_days = days_around(changed, 1, 1), days_around(changed, 2, 2)
-    rows = dated_candles(fact.read(bar_days), symbols.read(), dates.read(), zone)
+    bars = fact.read(stale and days_around(stale, reach, reach))
+    rows = dated_candles(bars, symbols.read(), dates.read(), zone)
     mart.replace(
-        rows if stale is None else rows.where(F.col("trade_date").isin(stale)),
+        rows.where(F.col("trade_date").isin(stale)) if stale else rows,
         stale,
-        marks={**basis, "bars": fact.version.number},
+        marks={"zone": zone} | {table.spec.name: table.version.number for table in sources},
         check=lambda written: require_valid([(CANDLES_MART, written)]),
     )
+
+
+def _stale(mart: Table, fact: Table, symbols: Table, dates: Table, reach: int) -> list[str] | None:
+    """The trade dates that changes since the last refresh can affect, or None for all.
+
+    Added symbols have no bars yet, but a rewritten symbol dimension can affect any candle.
+    """
+    bar_days, symbol_changes, date_changes = (
+        table.changed_since(mart.marks[table.spec.name]) for table in (fact, symbols, dates)
+    )
+    if bar_days is None or symbol_changes is None:
+        return None
+    stale = set(days_around(bar_days, reach, reach))
+    if date_changes != []:
+        listed = mart.partitions_of(dates.read().selectExpr("date_value AS trade_date"))
+        stale |= set(listed) ^ set(mart.partitions())
+    return sorted(stale)

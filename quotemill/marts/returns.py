@@ -24,7 +24,7 @@ def daily_returns(
     average_days: Sequence[int] = (SHORT_DAYS, LONG_DAYS),
     volatility_days: int = SHORT_DAYS,
 ) -> DataFrame:
-    """Add each price's returns, `sma_<n>` averages and volatility, with one shuffle and one sort."""
+    """Add each price's returns, `sma_<n>` averages and volatility, in one shuffle and one sort."""
     ratio = price_ratio(F.col("close"), F.lag("close").over(by_symbol()))
     deviation = F.stddev_samp("daily_return").over(by_symbol().rowsBetween(1 - volatility_days, 0))
     return (

@@ -31,7 +31,8 @@ def with_dimensions(fact: DataFrame, symbols: DataFrame, dates: DataFrame) -> Da
 def price_daily(warehouse: Warehouse) -> DataFrame:
     """Daily prices with their symbol, name and calendar date."""
     rows = with_dimensions(*map(warehouse.read, (schemas.FACT_PRICE, *schemas.DIMENSIONS)))
-    return rows.select("symbol_id", "symbol", "name", "date_sk", "date_value", *schemas.DAILY_VALUES)
+    labels = "symbol_id", "symbol", "name", "date_sk", "date_value"
+    return rows.select(*labels, *schemas.DAILY_VALUES)
 
 
 def prices(warehouse: Warehouse) -> DataFrame:

@@ -1,8 +1,7 @@
 """Flagging staged bars that look like vendor errors, by each symbol's own normal minute.
 
-What is normal is learnt with quantiles, so the errors among the stored bars don't widen it. A symbol
-with few stored bars leans on the typical symbol. All of it is aggregates and joins on bounded
-summaries: no symbol's bars are sorted in one task.
+What is normal is learnt with quantiles, so the errors among the stored bars don't widen it. All of
+it is aggregates and joins on bounded summaries: no symbol's bars are sorted in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,87 +9,98 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import floor_time
 from quotemill.schemas import DIM_SYMBOL, FACT_INTRADAY, OHLC
-from quotemill.session import materialize
+from quotemill.session import materialize_with
 from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
 
 NEIGHBOURHOOD_MINUTES = 15
+LIVELY_QUANTILE = 0.9
 SKETCH_ACCURACY = 200
-# The typical symbol counts for as much as this many of a symbol's own bars.
+# The typical symbol's range counts for as much as this many of a symbol's own bars.
 PRIOR_BARS = 10
-# Assumed where no bars are stored at all: a lively minute's range, and the log of a busy one's volume.
-UNLEARNT = {"wide_range": 0.005, "high_log_volume": 12.0}
 
-# Errors begin at these multiples of a lively minute's range and of a busy minute's volume.
+# However calm a symbol was, a minute may range over this share of the price, or over one tick.
+LEAST_RANGE = 0.002
+TICK = 0.0001
+
+# Errors begin at these multiples of a lively minute's range and volume.
 RANGE_LIMIT = 12
 LEVEL_LIMIT = 25
 VOLUME_LIMIT = 40
-# Cheap shares move in whole ticks, so this much is a normal range at any price.
-TICK = 0.0001
 
 MINUTE_PROFILES = TableSpec(
     "minute_profiles",
-    {"symbol": "string", "bar_count": "bigint", **dict.fromkeys(UNLEARNT, "double")},
+    {"symbol": "string", "bars": "bigint", "lively_range": "double", "lively_volume": "bigint"},
     key=("symbol",),
 )
 
 
 def learn_minute_profiles(warehouse: Warehouse) -> None:
-    """Store, for every known symbol, the range and volume that nine in ten of its bars stay under."""
-    measures = {"wide_range": _log_range(), "high_log_volume": F.ln("volume")}
-    own = materialize(
+    """Store the range and the volume that nine in ten of each known symbol's bars stay under.
+
+    With few bars, a symbol's range leans on the typical symbol's. Volumes differ too much for that.
+    """
+    volume = F.when(F.col("volume") > 0, F.col("volume"))
+    own, typical_range = materialize_with(
         warehouse.read(FACT_INTRADAY)
         .groupBy("symbol_id")
         .agg(
-            F.count("*").alias("bar_count"),
-            *[_quantile(value, 0.9).alias(name) for name, value in measures.items()],
-        )
+            F.count("*").alias("bars"),
+            _quantile(_log_range(), LIVELY_QUANTILE).alias("lively_range"),
+            _quantile(volume, LIVELY_QUANTILE).alias("lively_volume"),
+        ),
+        F.zeroifnull(_quantile("lively_range", 0.5)),
     )
-    medians = [F.coalesce(_quantile(name, 0.5), F.lit(UNLEARNT[name])) for name in measures]
-    typical = own.agg(*medians).toDF(*measures).first()
-    bars = F.zeroifnull("bar_count")
-    blended = {
-        name: typical[name] + F.zeroifnull(F.col(name) - typical[name]) * bars / (bars + PRIOR_BARS)
-        for name in measures
+    bars = F.zeroifnull("bars")
+    departure = F.zeroifnull(F.col("lively_range") - typical_range)
+    learnt = {
+        "bars": bars,
+        "lively_range": typical_range + departure * bars / (bars + PRIOR_BARS),
+        "lively_volume": F.when(bars >= PRIOR_BARS, F.col("lively_volume")),
     }
-    profiles = warehouse.read(DIM_SYMBOL).join(own, "symbol_id", "left")
-    warehouse.table(MINUTE_PROFILES).replace(profiles.withColumns({**blended, "bar_count": bars}))
+    profiles = warehouse.read(DIM_SYMBOL).join(own, "symbol_id", "left").withColumns(learnt)
+    warehouse.table(MINUTE_PROFILES).replace(profiles)
 
 
 def flag_bad_ticks(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The suspect bars of known symbols, by the stored profiles.
+    """The suspect bars of known symbols, by the stored profiles, with the first `reason` to apply.
+
+    - 'impossible_value': a price of 0 or less, a high below the low, or a negative volume.
+    - 'price_spike': the bar's own prices lie far apart.
+    - 'level_jump': they lie far from `expected_price`, the median of the bars around it.
+    - 'volume_spike': its volume is far beyond a lively minute's.
 
-    The `reason` is the first of: 'impossible_value' (a price of 0 or less, a high below the low or a
-    negative volume), 'price_spike' (a bar's prices lie far apart), 'level_jump' (they all lie far
-    from those of the bars around it) and 'volume_spike'. For the last three, `severity` is the
-    multiple of the symbol's limit that the bar reaches.
+    For the last three, `severity` is the multiple of the symbol's limit that the bar reaches.
     """
     around = ["symbol", "neighbourhood"]
     bars = staged.withColumns(
         {"neighbourhood": floor_time("ts_utc", NEIGHBOURHOOD_MINUTES), "middle": _middle_price()}
     )
     levels = bars.groupBy(*around).agg(_quantile("middle", 0.5).alias("expected_price"))
-
-    normal_range = F.greatest("wide_range", TICK / F.col("expected_price"))
-    severities = {
-        "price_spike": F.try_divide(_log_range(), RANGE_LIMIT * normal_range),
-        "level_jump": F.try_divide(F.expr("abs(ln(middle / expected_price))"), LEVEL_LIMIT * normal_range),
-        "volume_spike": F.col("volume") / (VOLUME_LIMIT * F.exp("high_log_volume")),
-    }
-    impossible = (F.least(*OHLC) <= 0) | F.expr("high < low OR volume < 0")
-    finding = F.when(impossible, _finding("impossible_value", F.lit(None).cast("double")))
-    for reason, severity in severities.items():
-        finding = finding.when(severity > 1, _finding(reason, severity))
     return (
         bars.join(levels.join(warehouse.read(MINUTE_PROFILES), "symbol"), around)
-        .withColumn("finding", finding)
+        .withColumn("finding", _first_finding())
         .where("finding IS NOT NULL")
         .select("seq", "symbol", "ts_utc", "close", "volume", "expected_price", "finding.*")
     )
 
 
-def _finding(reason: str, severity: Column) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), severity.alias("severity"))
+def _first_finding() -> Column:
+    def found(reason: str, severity: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), severity.alias("severity"))
+
+    expected = F.col("expected_price")
+    normal_range = F.greatest("lively_range", F.lit(LEAST_RANGE), TICK / expected)
+    severities = {
+        "price_spike": _log_range() / (RANGE_LIMIT * normal_range),
+        "level_jump": F.abs(F.ln(F.col("middle") / expected)) / (LEVEL_LIMIT * normal_range),
+        "volume_spike": F.col("volume") / F.col("lively_volume") / VOLUME_LIMIT,
+    }
+    is_impossible = (F.least(*OHLC) <= 0) | F.expr("high < low OR volume < 0")
+    finding = F.when(is_impossible, found("impossible_value", F.lit(None).cast("double")))
+    for reason, severity in severities.items():
+        finding = finding.when(severity > 1, found(reason, severity))
+    return finding
 
 
 def _quantile(value: Column | str, level: float) -> Column:
@@ -102,7 +112,6 @@ def _log_range() -> Column:
 
 
 def _middle_price() -> Column:
-    """The second lowest of a bar's prices, which no single wrong one moves far; null unless positive."""
-    prices = F.sort_array(F.array(*OHLC), asc=False)
-    middle = F.coalesce(prices[2], prices[1], prices[0]).cast("double")
+    """One of the middle two of a bar's four prices, so never a lone wrong one; null unless > 0."""
+    middle = F.least(F.greatest("open", "low"), F.greatest("close", "high")).cast("double")
     return F.when(middle > 0, middle)

@@ -32,7 +32,7 @@ PROBABILITY_STEPS = 10_000
 
 def volatility_examples(prices: DataFrame) -> DataFrame:
     """The next 20 returns' volatility, and that of several past spans, against the usual one."""
-    moves = with_returns(prices).withColumn("move", F.least(F.abs("log_return"), F.lit(LARGEST_MOVE)))
+    moves = with_returns(prices).withColumn("move", _move())
 
     def level(days: int) -> Column:
         return F.ln(DEVIATION_PER_MOVE * moving_mean(days) + VOLATILITY_FLOOR)
@@ -56,9 +56,8 @@ def volatility_examples(prices: DataFrame) -> DataFrame:
 
 
 def direction_examples(prices: DataFrame) -> DataFrame:
-    """Whether the next close is higher, by the last return, the gap to the average and staleness."""
-    move = F.least(F.abs("log_return"), F.lit(LARGEST_MOVE))
-    usual_move = F.avg(move).over(_last(HORIZON_DAYS)) + VOLATILITY_FLOOR / DEVIATION_PER_MOVE
+    """Whether the next close is higher, by the last return, gap to the average and staleness."""
+    usual_move = F.avg(_move()).over(_last(HORIZON_DAYS)) + VOLATILITY_FLOOR / DEVIATION_PER_MOVE
     close = F.col("close").cast("double")
     gap = F.ln(close / F.avg(close).over(_last(HORIZON_DAYS))) / math.sqrt(HORIZON_DAYS)
     unchanged = (F.col("log_return") == 0).cast("double")
@@ -133,6 +132,10 @@ def _mean_errors(scored: DataFrame, error: str, baseline_error: str) -> dict[str
     return figures.first().asDict()
 
 
+def _move() -> Column:
+    return F.least(F.abs("log_return"), F.lit(LARGEST_MOVE))
+
+
 def _last(days: int) -> WindowSpec:
     return by_symbol().rowsBetween(1 - days, 0)
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.analytics.panel import MIN_RETURNS, return_series
+from quotemill.analytics.panel import MIN_RETURNS, in_slices, return_series
 from quotemill.functions.numbers import ANNUALIZER
 from quotemill.session import send_with_tasks
 from quotemill.storage.spec import TableSpec
@@ -49,9 +49,7 @@ def fit_garch(warehouse: Warehouse, prices: DataFrame, min_returns: int = MIN_RE
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, SYMBOLS_AT_ONCE):
-            yield _fit(batch.slice(start, SYMBOLS_AT_ONCE))
+    yield from map(_fit, in_slices(batches, SYMBOLS_AT_ONCE))
 
 
 def _fit(series: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,23 +1,24 @@
-"""Parameters and quality reports of a fixed, small size, kept as numbered JSON files."""
+"""Where the warehouse keeps model parameters and quality reports, which are small and fixed."""
 
-import json
 from typing import Any
 
+from quotemill.storage.records import Records
 from quotemill.storage.warehouse import Warehouse
 
-FOLDER = "models"
-
 
 def save(warehouse: Warehouse, name: str, document: dict[str, Any]) -> None:
     """Keep `document` as the newest of its name. Earlier ones stay for comparison."""
-    folder = warehouse.root / FOLDER / name
-    number = max((int(file.partition(".")[0]) for file in folder.names()), default=0) + 1
-    (folder / f"{number:06d}.json").publish_text(json.dumps(document, indent=2))
+    records = _records(warehouse, name)
+    records.publish(records.latest().number + 1, document)
 
 
 def load(warehouse: Warehouse, name: str) -> dict[str, Any]:
     """The newest document of a name."""
-    folder = warehouse.root / FOLDER / name
-    if not (files := folder.names()):
-        raise FileNotFoundError(f"Nothing has been saved in {folder.path} yet.")
-    return json.loads((folder / files[-1]).read_text())
+    number, document = _records(warehouse, name).latest()
+    if not number:
+        raise FileNotFoundError(f"No {name} has been saved in {warehouse.root.path} yet.")
+    return document
+
+
+def _records(warehouse: Warehouse, name: str) -> Records:
+    return Records(warehouse.root / "models" / name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import shift_time
 from quotemill.operators.scan import cut_evenly, min_after, scan, sum_before
+from quotemill.operators.skew import join_summary, with_keys_in
 
 
 def join_latest_earlier(
@@ -46,7 +47,7 @@ def count_nearby(
         F.struct(shift_time(time, minutes).alias("_at"), F.lit(closes).alias("_kind")),
     )
     ranges = probes.select(*keys, time).distinct()
-    relevant = events.join(ranges.select(*keys).distinct(), list(keys), "left_semi")
+    relevant = with_keys_in(events, ranges, keys)
     timeline = ranges.select("*", F.inline(ends)).unionByName(
         relevant.select(*keys, F.col(time).alias("_at"), F.lit(event).alias("_kind"), "weight"),
         allowMissingColumns=True,
@@ -65,4 +66,4 @@ def count_nearby(
         .groupBy(*keys, time)
         .agg(inside.alias("match_count"), F.when(inside > 0, F.min("_next")).alias("first_match"))
     )
-    return probes.join(matches, [*keys, time])
+    return join_summary(probes, matches, [*keys, time])

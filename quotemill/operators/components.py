@@ -7,11 +7,12 @@ step is a minimum per node and a join, so no node's neighbours are ever gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.skew import join_summary
 from quotemill.session import materialize
 
 
 def smallest_members(links: DataFrame) -> DataFrame:
-    """For a graph given as two columns, each `node` with the smallest node of its component, `root`.
+    """For a graph given as two columns, each `node` with its component's smallest node, `root`.
 
     The roots themselves, and nodes without a link, have no row.
     """
@@ -25,14 +26,15 @@ def smallest_members(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows."""
     onward = edges.groupBy("node").agg(F.min("root").alias("onward")).toDF("root", "onward")
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(onward, root) AS root")
+    extended = join_summary(edges, onward, ["root"], "left")
+    return extended.selectExpr("node", "coalesce(onward, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    others = edges.join(smallest, "node").where("root != smallest").select("root", "smallest")
-    return smallest.union(others).toDF("node", "root").distinct()
+    others = join_summary(edges, smallest, ["node"]).where("root != smallest")
+    return smallest.union(others.select("root", "smallest")).toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

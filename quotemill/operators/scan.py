@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.session import materialize
 
 CHUNK = "_chunk"
+CHUNK_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,12 @@ def min_after(value: Column) -> Fold:
 
 
 def cut_evenly(rows: DataFrame, *order: str) -> DataFrame:
-    """Cut rows into chunks of about equal size along `order`, whatever their distribution.
+    """Cut rows along `order` into chunks of at most `CHUNK_ROWS`, whatever their distribution.
 
-    The cuts come from a sample, so they are materialized to be the same for every use.
+    A sort finds its bounds by sampling, so the chunks are materialized to be the same in each use.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id()))
+    position = F.monotonically_increasing_id()
+    return materialize(cut_by(rows.orderBy(*order), position - position % CHUNK_ROWS))
 
 
 def cut_by(rows: DataFrame, chunk: Column) -> DataFrame:

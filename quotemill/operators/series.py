@@ -58,6 +58,33 @@ def moving_mean(length: int) -> Column:
     return F.try_divide(F.col(f"sum_{length}").cast("double"), F.col(f"count_{length}"))
 
 
+def with_earlier_extremes(rows: DataFrame, column: str, days: int) -> DataFrame:
+    """Add `earlier_high` and `earlier_low` of a column over a symbol's rows under `days` earlier.
+
+    A sliding frame would search the whole span for each row. Instead, time is cut into blocks of
+    `days`, so that a span is the tail of one block and the head of the next (van Herk, 1992). Each
+    row is echoed one block later, where a running extreme from either end covers the two parts.
+    """
+    is_echo, value = F.col("_is_echo"), F.col(column)
+    day = F.unix_date("trade_date") + F.when(is_echo, days).otherwise(0)
+    block = Window.partitionBy("symbol_id", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    head, tail = block.orderBy("_day"), block.orderBy(F.desc("_day"), is_echo)
+    own, echoed = F.when(~is_echo, value), F.when(is_echo, value)
+    return (
+        rows.repartition("symbol_id")
+        .withColumn("_is_echo", F.explode(F.lit([False, True])))
+        .withColumns({"_day": day, "_block": F.floor(day / days)})
+        .withColumns(
+            {
+                "earlier_high": F.greatest(F.max(own).over(head), F.max(echoed).over(tail)),
+                "earlier_low": F.least(F.min(own).over(head), F.min(echoed).over(tail)),
+            }
+        )
+        .where(~is_echo)
+        .drop("_is_echo", "_day", "_block")
+    )
+
+
 def packed(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per symbol, with `trade_date` and the other columns as arrays in date order."""
     days = F.sort_array(F.collect_list(F.struct("trade_date", *columns)))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ID_STRIPES = 16_384
+STORED = "_stored_"
 
 
 class Surrogate(NamedTuple):
@@ -18,7 +19,7 @@ class Surrogate(NamedTuple):
 
 def stored(column: str) -> Column:
     """Within `on_match`, the value of the row that a change meets."""
-    return F.col("_stored")[column]
+    return F.col(STORED + column)
 
 
 def keep_stored_when(condition: Column, columns: Sequence[str]) -> dict[str, Column]:
@@ -39,33 +40,36 @@ def upsert(
     over the change's columns and the `stored` ones. A matched row keeps its surrogate id.
     """
     key, on_match = list(key), dict(on_match or {})
-    untouched = target.join(changes.select(*key), key, "left_anti")
     if surrogate:
-        changes = changes.withColumn(surrogate.column, F.lit(None).cast("bigint"))
+        changes = with_fresh_ids(changes, key, surrogate)
         on_match[surrogate.column] = stored(surrogate.column)
-    if on_match:
-        met = target.select(*key, F.struct(*target.columns).alias("_stored"))
-        is_match = stored(key[0]).isNotNull()
-        updates = {
-            name: F.when(is_match, value).otherwise(F.col(name)) for name, value in on_match.items()
-        }
-        changes = changes.join(met, key, "left").withColumns(updates).drop("_stored")
-    if surrogate:
-        changes = fill_ids(changes, key, surrogate)
-    return untouched.unionByName(changes, allowMissingColumns=True).select(*target.columns)
+    given = set(changes.columns)
+
+    def merged(name: str) -> Column:
+        change = F.col(name) if name in given else F.lit(None)
+        value = F.when(F.isnull("_is_change"), stored(name))
+        if name in on_match:
+            value = value.when(F.isnotnull("_is_stored"), on_match[name])
+        return value.otherwise(change).alias(name)
+
+    renamed = [name if name in key else STORED + name for name in target.columns]
+    return (
+        target.toDF(*renamed)
+        .withColumn("_is_stored", F.lit(True))
+        .join(changes.withColumn("_is_change", F.lit(True)), key, "full")
+        .select(*[name if name in key else merged(name) for name in target.columns])
+    )
 
 
-def fill_ids(rows: DataFrame, key: Sequence[str], surrogate: Surrogate) -> DataFrame:
-    """Give the rows that lack one a distinct id above `surrogate.last_id`.
+def with_fresh_ids(rows: DataFrame, key: Sequence[str], surrogate: Surrogate) -> DataFrame:
+    """Give each row a distinct id above `surrogate.last_id`.
 
     Keys are hashed onto stripes, and stripe s hands out s, s + stripes, s + 2 · stripes and so on.
     No task needs another's count, and a task that is run again hands out the same ids.
     """
-    stripe = Window.partitionBy("_stripe").orderBy(F.asc_nulls_first(surrogate.column), *key)
-    turn = F.row_number().over(stripe).cast("bigint") - 1
-    fresh = turn * ID_STRIPES + F.col("_stripe") + (surrogate.last_id + 1)
+    turn = F.row_number().over(Window.partitionBy("_stripe").orderBy(*key)).cast("bigint") - 1
     return (
         rows.withColumn("_stripe", F.pmod(F.xxhash64(*key), F.lit(ID_STRIPES)))
-        .withColumn(surrogate.column, F.coalesce(surrogate.column, fresh))
+        .withColumn(surrogate.column, turn * ID_STRIPES + F.col("_stripe") + surrogate.last_id + 1)
         .drop("_stripe")
     )

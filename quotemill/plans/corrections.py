@@ -9,13 +9,13 @@ from quotemill.functions.clock import in_utc
 from quotemill.loads.dimensions import load_dimensions
 from quotemill.marts import views
 from quotemill.marts.returns import refresh_returns, returns_reached_by
-from quotemill.schemas import DAILY_VALUES, DIM_DATE, DIM_SYMBOL, FACT_PRICE, RETURNS_MART, STG_PRICE
+from quotemill.schemas import DAILY_VALUES, DIMENSIONS, FACT_PRICE, RETURNS_MART, STG_PRICE
 from quotemill.session import materialize
 from quotemill.storage.warehouse import Warehouse
 
 
 def restate_returns(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
-    """Write the latest staged version of each price, and merge the returns it reaches into the mart.
+    """Write each price's latest staged version, and merge the returns it reaches into the mart.
 
     No batch is refused: of a key's rows, the one staged last wins, then the largest close. Returns
     the restated rows of the mart, which afterwards equals a full rebuild.
@@ -32,13 +32,14 @@ def restate_returns(warehouse: Warehouse, clock: datetime | None = None) -> Data
 
 
 def _latest_versions(warehouse: Warehouse, staged: DataFrame, clock: datetime) -> DataFrame:
+    symbols, dates = map(warehouse.read, DIMENSIONS)
     others = [name for name in DAILY_VALUES if name != "close"]
     latest = F.max(F.struct("load_ts", "close", *others)).alias("latest")
     return (
         staged.groupBy("symbol", "date_value")
         .agg(latest)
-        .join(F.broadcast(warehouse.read(DIM_DATE)), "date_value")
-        .join(warehouse.read(DIM_SYMBOL), "symbol")
+        .join(F.broadcast(dates), "date_value")
+        .join(symbols, "symbol")
         .selectExpr("symbol_id", "date_sk", "date_value AS date", "latest.*")
         .withColumn("load_ts", F.lit(clock))
     )

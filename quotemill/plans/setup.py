@@ -42,7 +42,7 @@ def set_up_warehouse(
 def inventory(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
     """The layer and number of rows of every table and mart."""
     objects = [
-        (spec.name, layer, warehouse.read(spec)) for layer, specs in LAYERS.items() for spec in specs
+        (spec.name, layer, warehouse.read(spec)) for layer in LAYERS for spec in LAYERS[layer]
     ]
     objects += [(name, "mart", rows) for name, rows in register_marts(warehouse, clock).items()]
     counts = [

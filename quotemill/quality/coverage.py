@@ -13,6 +13,7 @@ STALE_DAYS = 5
 
 def missing_days(prices: DataFrame, dates: DataFrame) -> DataFrame:
     """The runs of trading days without a close that lie between two closes of a symbol."""
+    # One row per day: small enough to number in a single task, and to broadcast.
     in_order = Window.orderBy("date_value")
     calendar = dates.select(
         "date_sk",

@@ -20,5 +20,6 @@ judged AS (
         ELSE 'unknown_symbol' END AS reason
     FROM staged JOIN spellings USING (symbol)
 )
-SELECT table_name, symbol, reason, count(*) AS row_count, min(day) AS first_date, max(day) AS last_date
+SELECT table_name, symbol, reason, count(*) AS row_count,
+       min(day) AS first_date, max(day) AS last_date
 FROM judged WHERE reason IS NOT NULL GROUP BY ALL

@@ -1,6 +1,7 @@
 -- The violations of each rule in staging and the facts.
 WITH checked AS (
-    SELECT 'stg_price' AS table_name, [batch_id, symbol, date_value::VARCHAR] AS key, true AS has_value,
+    SELECT 'stg_price' AS table_name, [batch_id, symbol, date_value::VARCHAR] AS key,
+           true AS has_value,
            symbol IN (SELECT symbol FROM dim_symbol) AS symbol_known,
            date_value IN (SELECT date_value FROM dim_date) AS date_known
     FROM stg_price
@@ -14,11 +15,13 @@ WITH checked AS (
     FROM stg_price_intraday
     UNION ALL
     SELECT 'fact_price', [symbol_id::VARCHAR, date_sk::VARCHAR], true,
-           symbol_id IN (SELECT symbol_id FROM dim_symbol), date_sk IN (SELECT date_sk FROM dim_date)
+           symbol_id IN (SELECT symbol_id FROM dim_symbol),
+           date_sk IN (SELECT date_sk FROM dim_date)
     FROM fact_price
     UNION ALL
     SELECT 'fact_dividend', [symbol_id::VARCHAR, date_sk::VARCHAR], dividend IS NOT NULL,
-           symbol_id IN (SELECT symbol_id FROM dim_symbol), date_sk IN (SELECT date_sk FROM dim_date)
+           symbol_id IN (SELECT symbol_id FROM dim_symbol),
+           date_sk IN (SELECT date_sk FROM dim_date)
     FROM fact_dividend
     UNION ALL
     SELECT 'fact_price_intraday_raw', [symbol_id::VARCHAR, ts_utc::VARCHAR], true,

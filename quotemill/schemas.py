@@ -188,7 +188,7 @@ CANDLES_MART = TableSpec(
         **CANDLE_VALUES,
     },
     key=("symbol", "ts_5m"),
-    partitioning=by_date("trade_date"),
+    partitioning=by_date("trade_date", "ts_5m"),
 )
 
 STAGING = (STG_PRICE, STG_DIVIDEND, STG_INTRADAY)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One symbol can hold a third of a feed: split its join partition even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams materialize data in every micro-batch. Spark drops it again once it is out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default cache of 100 generated classes can't keep one micro-batch's for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows down building plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,8 +53,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize `rows`, and get a small aggregate of them from the same pass."""
+    observation = Observation()
+    pinned = materialize(rows.observe(observation, aggregate.alias("value")))
+    return pinned, observation.get["value"]
+
+
 def send_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need no install."""
+    """Send a module's functions with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 

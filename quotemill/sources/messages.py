@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import PRICE
+from quotemill.functions.numbers import to_price
 from quotemill.schemas import OHLC, OHLCV
 
 BAR_FIELDS = ("symbol", "ts_utc", *OHLCV)
@@ -35,24 +35,21 @@ def encode_bars(offers: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFr
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add each message's bar, and a `fault` that is null only if the message is valid."""
     text = F.col("msg_value").cast("string")
-    parsed = messages.withColumn("_document", _json_object(text))
-
     raw = {name: F.col("_document")[name] for name in BAR_FIELDS}
-    time = _typed(raw["ts_utc"], "STRING", "string")
-    decoded = parsed.withColumns(
-        {
-            "symbol": _typed(raw["symbol"], "STRING", "string"),
-            "ts_utc": F.when(time.rlike(ISO_INSTANT), time.try_cast("timestamp")),
-            **{name: _typed(raw[name], "BIGINT|DECIMAL|DOUBLE", PRICE) for name in OHLC},
-            "volume": _typed(raw["volume"], "BIGINT", "bigint"),
-        }
-    )
+    time = raw["ts_utc"].cast("string")
+    # Spelt as JSON, a string keeps its quotes, so "12" is no price.
+    bar = {
+        "symbol": _of_type(raw["symbol"], "STRING").cast("string"),
+        "ts_utc": F.when(time.rlike(ISO_INSTANT), time.try_cast("timestamp")),
+        **{name: to_price(F.to_json(raw[name])) for name in OHLC},
+        "volume": F.to_json(_of_type(raw["volume"], "BIGINT")).try_cast("bigint"),
+    }
 
     def unreadable(name: str) -> Column:
         return F.isnull(name) & raw[name].isNotNull() & ~F.is_variant_null(raw[name])
 
     fault = (
-        F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
+        F.when(F.zeroifnull(F.length("msg_value")) == 0, "empty")
         .when(~F.is_valid_utf8(text), "not_utf8")
         .when(F.isnull("_document"), "not_json_object")
         .when(F.isnull("symbol"), "bad_symbol")
@@ -60,26 +57,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(reduce(operator.or_, map(unreadable, OHLC)), "bad_price")
         .when(unreadable("volume"), "bad_volume")
     )
+    decoded = _with_document(messages, text).withColumns(bar)
     return decoded.withColumn("fault", fault).drop("_document")
 
 
-def _json_object(text: Column) -> Column:
-    """The bar's fields with their JSON types, or null unless the text is exactly one object.
+def _with_document(messages: DataFrame, text: Column) -> DataFrame:
+    """Add the bar's fields with their JSON types, or null unless the text is exactly one object.
 
     Spark's parser ignores whatever follows a complete value. So the text is parsed as the head of
     a list that must go on with a seal: the text's own hash, which the text can't contain.
     """
-    fields = ", ".join(f"{name}: variant" for name in (*BAR_FIELDS, "seal"))
+    fields = ", ".join(f"{name}: variant" for name in BAR_FIELDS)
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    values = F.from_json(sealed, f"array<struct<{fields}>>", STRICT_JSON)
-
-    def head(pair: Column) -> Column:
-        return F.when(F.get(pair, 1).seal.try_cast("bigint") == seal, F.get(pair, 0))
-
-    return F.transform(F.array(values), head)[0]
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    pair = F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", STRICT_JSON)
+    is_intact = F.get("_document", 1)["_seal"] == seal.cast("string")
+    parsed = messages.withColumn("_document", pair)
+    return parsed.withColumn("_document", F.when(is_intact, F.get("_document", 0)))
 
 
-def _typed(value: Column, json_types: str, target: str) -> Column:
-    """Convert a value only if its JSON type is one of `json_types`, so that "12" is no price."""
-    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(target))
+def _of_type(value: Column, json_type: str) -> Column:
+    return F.when(F.schema_of_variant(value) == json_type, value)

@@ -57,7 +57,7 @@ class FolderTopic:
                 ends = F.max("msg_offset").alias("last_skipped")
                 skipped.replace(self.journal.history().groupBy("msg_partition").agg(ends))
             choice.publish_text(start)
-        messages = self.journal.stream(batch_size)
+        messages = self.journal.stream(batch_size).drop("delivery")
         if choice.read_text() != "latest":
             return messages
         return (

@@ -7,9 +7,11 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.sources.files import stream_table
 from quotemill.storage.location import Location
+from quotemill.storage.records import Records
 from quotemill.storage.spec import TableSpec
 
 OPENING = "opening"
@@ -33,12 +35,12 @@ class Journal:
         self.spec = spec
         self._spark = location.spark
         self._deliveries = location / "deliveries"
-        self._receipts = location / "consumed"
+        self._receipts = Records(location / "consumed")
         self._opening = list(opening)
 
     def exists(self) -> bool:
         """Whether anything has ever been delivered."""
-        return bool(self._names() or self._receipts.names())
+        return bool(self._names() or self._receipts.latest().number)
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add a delivery and return it as stored. Empty input writes nothing.
@@ -66,27 +68,36 @@ class Journal:
         """Where the rows lie that no load has consumed."""
         return self._paths(self._waiting())
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """All rows, past and future, as a stream, each with the name of its `delivery`."""
+        folder_name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+        sources = [(path, F.lit(OPENING)) for path in self._opening]
+        sources.append(((self._deliveries / "[^_]*").path, folder_name))
+        streams = [
+            stream_table(self._spark, self.spec, path, files_per_batch).withColumn("delivery", name)
+            for path, name in sources
+        ]
+        return reduce(DataFrame.union, streams)
+
     @contextmanager
     def consuming(self) -> Iterator[Claim]:
         """Hand over the waiting rows, and mark just those as consumed if the block succeeds."""
         names = self._waiting()
-        receipt = "\n".join(names)
-        claim = Claim(self._scan(self._paths(names)), uuid.uuid5(uuid.NAMESPACE_URL, receipt).hex)
-        yield claim
-        if names:
-            (self._receipts / claim.name).publish_text(receipt)
+        fingerprint = uuid.uuid5(uuid.NAMESPACE_URL, "/".join(names)).hex
+        yield Claim(self._scan(self._paths(names)), fingerprint)
+        self.mark_consumed(names)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """All deliveries, past and future, as a stream. Its checkpoint tracks what it has read."""
-        paths = [*self._opening, (self._deliveries / "[^_]*").path]
-        streams = [stream_table(self._spark, self.spec, path, files_per_batch) for path in paths]
-        return reduce(DataFrame.union, streams)
+    def mark_consumed(self, names: Collection[str]) -> None:
+        """Record that these deliveries are loaded. Those that have expired since are forgotten."""
+        number, earlier = self._receipts.latest(default=[])
+        if set(names) - set(earlier):
+            self._receipts.publish(number + 1, sorted({*earlier, *names} & set(self._names())))
 
     def _names(self) -> list[str]:
         return ([OPENING] if self._opening else []) + self._deliveries.names()
 
     def _waiting(self) -> list[str]:
-        consumed = _consumed(self._receipts)
+        consumed = set(self._receipts.latest(default=[]).value)
         return [name for name in self._names() if name not in consumed]
 
     def _paths(self, names: Collection[str]) -> list[str]:
@@ -99,12 +110,8 @@ class Journal:
         return self._spark.read.schema(self.spec.ddl).parquet(*paths)
 
 
-def consumed_deliveries(location: Location) -> list[str]:
-    """The folders of a journal whose rows a load has consumed."""
-    consumed, deliveries = _consumed(location / "consumed"), location / "deliveries"
-    return [(deliveries / name).path for name in deliveries.names() if name in consumed]
-
-
-def _consumed(receipts: Location) -> set[str]:
-    texts = [(receipts / receipt).read_text() for receipt in receipts.names()]
-    return {name for text in texts for name in text.splitlines()}
+def consumed_paths(location: Location) -> list[str]:
+    """The deliveries of a journal that a load has consumed, and its superseded receipts."""
+    receipts, deliveries = Records(location / "consumed"), location / "deliveries"
+    consumed = set(receipts.latest(default=[]).value) & set(deliveries.names())
+    return [(deliveries / name).path for name in sorted(consumed)] + receipts.superseded_paths()

@@ -7,25 +7,29 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import date_of
+from quotemill.functions.clock import date_of, floor_time
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The period of time by which a table's files are grouped into folders."""
+    """The period of time by which a table's files are grouped into folders.
+
+    With a `time` column, the hours of a period are written by different tasks.
+    """
 
     column: str
     value: Callable[[], Column]
+    time: str | None = None
 
 
-def by_date(column: str) -> Partitioning:
+def by_date(column: str, time: str | None = None) -> Partitioning:
     """A folder per value of a date column."""
-    return Partitioning(column, lambda: F.col(column))
+    return Partitioning(column, lambda: F.col(column), time)
 
 
 def by_utc_day(time: str) -> Partitioning:
     """A folder per UTC date of a timestamp column."""
-    return Partitioning("utc_day", lambda: date_of(time))
+    return Partitioning("utc_day", lambda: date_of(time), time)
 
 
 def days_around(days: Collection[str], before: int, after: int) -> list[str]:
@@ -81,6 +85,18 @@ class TableSpec:
             ]
         )
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows ready to be written: in evenly sized tasks of few partitions, sorted by key."""
+        rows = self.conform(rows)
+        if not self.partitioning:
+            return rows.hint("rebalance").sortWithinPartitions(*self.key)
+        period, time = self.partitioning.column, self.partitioning.time
+        spread = {period: self.partitioning.value()}
+        if time:
+            spread["_hour"] = floor_time(time, 60)
+        balanced = rows.withColumns(spread).hint("rebalance", *spread).drop("_hour")
+        return balanced.sortWithinPartitions(period, *self.key)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins and unions with them."""
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.fields.items()]

@@ -5,7 +5,6 @@ readers. So each write goes to a new folder, and a small numbered file then name
 make up the table. Partitions that a write doesn't touch are neither read nor copied.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -17,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill.operators.upsert import Surrogate, upsert
-from quotemill.session import materialize
+from quotemill.session import materialize_with
 from quotemill.storage.location import Location
+from quotemill.storage.records import Records
 from quotemill.storage.spec import TableSpec
 
 Marks = Mapping[str, Any]
@@ -45,10 +45,7 @@ class Version:
     @classmethod
     def latest(cls, location: Location) -> "Version":
         """The newest version of the table kept at `location`."""
-        names = (location / "versions").names()
-        if not names:
-            return cls()
-        return cls(**json.loads((location / "versions" / names[-1]).read_text()))
+        return cls(**Records(location / "versions").latest(default={}).value)
 
 
 class Table:
@@ -61,7 +58,7 @@ class Table:
     def __init__(self, spec: TableSpec, location: Location, opening: DataFrame | None = None):
         self.spec = spec
         self.version = Version.latest(location)
-        self._location = location
+        self._versions = Records(location / "versions")
         self._data = location / "data"
         self._opening = opening
 
@@ -84,20 +81,26 @@ class Table:
         """The rows from `day` on, of a table partitioned by day."""
         return self._read(self.partitions_since(day), self.spec.partitioning.value() >= day)
 
+    def partitions(self) -> list[str]:
+        """The partitions that rows have been written to."""
+        return [partition for partition, folders in self.version.folders.items() if folders]
+
     def partitions_since(self, day: date) -> list[str]:
         """The written partitions from `day` on, of a table partitioned by day."""
-        return [partition for partition in self.version.folders if partition >= day.isoformat()]
+        return [partition for partition in self.partitions() if partition >= day.isoformat()]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall in. Being periods of time, they are few."""
-        if self.spec.partitioning is None:
-            return [] if rows.isEmpty() else [WHOLE]
-        periods = F.collect_set(self.spec.partitioning.value()).cast("array<string>")
-        return sorted(rows.agg(periods).first()[0])
+        return rows.agg(self._partition_list()).first()[0].split()
+
+    def pin(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Materialize `rows`, and find the partitions that they fall in on the way."""
+        pinned, partitions = materialize_with(rows, self._partition_list())
+        return pinned, partitions.split()
 
-    def changed_since(self, number: int | None) -> list[str] | None:
+    def changed_since(self, number: int) -> list[str] | None:
         """The partitions written after version `number`, or None if all may have changed."""
-        if number is None or self.version.replaced_at > number:
+        if self.version.replaced_at > number:
             return None
         return [
             partition
@@ -143,20 +146,28 @@ class Table:
     def upsert(
         self,
         changes: DataFrame,
+        touched: list[str] | None = None,
         *,
         on_match: Mapping[str, Column] | None = None,
         marks: Marks | None = None,
     ) -> list[str]:
-        """Insert or overwrite one row per key. Rewrites, and returns, the partitions they fall in."""
-        changes = materialize(changes)
-        touched = self.partitions_of(changes)
-        if not touched:
-            return []
-        surrogate = Surrogate(self.spec.id_column, self.last_id()) if self.spec.id_column else None
-        rows = upsert(self.read(touched), changes, self.spec.key, on_match, surrogate)
-        self.replace(rows, touched if self.spec.partitioning else None, marks=marks)
+        """Insert or overwrite one row per key of a partitioned table.
+
+        Only the partitions that the changes fall in are rewritten, and these are returned. A caller
+        that has pinned the changes itself passes them as `touched`.
+        """
+        if touched is None:
+            changes, touched = self.pin(changes)
+        if touched:
+            ids = Surrogate(self.spec.id_column, self.last_id()) if self.spec.id_column else None
+            rows = upsert(self.read(touched), changes, self.spec.key, on_match, ids)
+            self.replace(rows, touched, marks=marks)
         return touched
 
+    def _partition_list(self) -> Column:
+        periods = F.sort_array(F.collect_set(self.spec.partitioning.value()))
+        return F.concat_ws(" ", periods.cast("array<string>"))
+
     def _read(self, partitions: Collection[str], wanted: Column | None = None) -> DataFrame:
         folders = [name for part in set(partitions) for name in self.version.folders.get(part, [])]
         parts = [self._scan(folders)] if folders else []
@@ -192,17 +203,13 @@ class Table:
         version = replace(
             kept, number=number, folders={**kept.folders, **added}, marks={**self.marks, **marks}
         )
-        pointer = self._location / "versions" / f"{number:012d}.json"
-        pointer.publish_text(json.dumps(asdict(version)))
+        self._versions.publish(number, asdict(version))
         self.version = version
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[dict[str, str], int | None]:
-        """Write evenly sized files sorted by key. Gives each partition's folder and the top id."""
-        rows, layout = self.spec.conform(rows), []
-        if partitioning := self.spec.partitioning:
-            rows = rows.withColumn(partitioning.column, partitioning.value())
-            layout = [partitioning.column]
-        rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *self.spec.key)
+        """Returns the folder of each partition written, and the largest surrogate id."""
+        rows = self.spec.arrange(rows)
+        layout = [self.spec.partitioning.column] if self.spec.partitioning else []
         ids = Observation() if self.spec.id_column else None
         if ids:
             rows = rows.observe(ids, F.max(self.spec.id_column).alias("largest"))
@@ -214,11 +221,11 @@ class Table:
         return written, ids.get["largest"] if ids else None
 
 
-def superseded_folders(location: Location) -> list[str]:
+def superseded_paths(location: Location) -> list[str]:
     """The version files and data folders of a table that its newest version doesn't need."""
     version, data = Version.latest(location), location / "data"
     live = {name for folders in version.folders.values() for name in folders}
-    paths = [(location / "versions" / name).path for name in (location / "versions").names()[:-1]]
+    paths = Records(location / "versions").superseded_paths()
     for write in data.names():
         if write in live or write >= _folder_prefix(version.number + 1):
             continue

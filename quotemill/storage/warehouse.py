@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.session import shared_folder
 from quotemill.sources.files import read_table, table_path
-from quotemill.storage.journal import Journal, consumed_deliveries
+from quotemill.storage.journal import Journal, consumed_paths
 from quotemill.storage.location import Location
 from quotemill.storage.spec import TableSpec
-from quotemill.storage.table import Table, superseded_folders
+from quotemill.storage.table import Table, superseded_paths
 
 
 class Warehouse:
@@ -48,12 +48,8 @@ class Warehouse:
 
     def expendable_paths(self) -> list[str]:
         """Superseded versions and consumed deliveries, for a retention policy to expire."""
-        folders = [self.root / name for name in self.root.names() if not name.endswith(".parquet")]
-        return [
-            path
-            for folder in folders
-            for path in superseded_folders(folder) + consumed_deliveries(folder)
-        ]
+        tables = [self.root / name for name in self.root.names() if not name.endswith(".parquet")]
+        return [path for at in tables for path in superseded_paths(at) + consumed_paths(at)]
 
     def _opening_paths(self, spec: TableSpec) -> list[str]:
         path = table_path(self.root.path, spec)

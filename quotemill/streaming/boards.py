@@ -43,7 +43,7 @@ def live_window_publisher(clock: Callable[[], datetime] = in_utc) -> Publisher:
 
 
 def start_quote_board(warehouse: Warehouse, pace: Pace = EVERY_FIVE_SECONDS) -> StreamingQuery:
-    """Keep each symbol's newest close, which a late bar can't roll back, and count the late ones."""
+    """Keep each symbol's newest close, which late bars can't roll back, and count those bars."""
 
     def update(batch: MicroBatch) -> None:
         board = warehouse.table(QUOTE_BOARD)

@@ -65,7 +65,8 @@ class PreviousCloses:
 
     def on(self, days: Collection[str]) -> DataFrame:
         """`symbol`, `bar_date` and `prev_close` for at least the given days."""
-        versions = [self._warehouse.table(spec).version.number for spec in (FACT_PRICE, *DIMENSIONS)]
+        tables = map(self._warehouse.table, (FACT_PRICE, *DIMENSIONS))
+        versions = [table.version.number for table in tables]
         covered = self._days if versions == self._versions else set()
         if not covered.issuperset(days):
             self._versions, self._days = versions, covered.union(days)
@@ -103,7 +104,8 @@ def start_price_alerts(
         if days := alerts.partitions_of(batch.rows):
             triggers = (
                 batch.rows.join(closes.on(days), ["symbol", "bar_date"])
-                .withColumns({"direction": direction, "change_pct": percent_change(close, previous)})
+                .withColumn("direction", direction)
+                .withColumn("change_pct", percent_change(close, previous))
                 .where("direction IS NOT NULL")
             )
             _append_firsts(alerts, days, triggers, PRICE_ALERTS.key)
@@ -114,7 +116,8 @@ def start_price_alerts(
 
 
 def _append_firsts(table: Table, days: list[str], rows: DataFrame, kind: Sequence[str]) -> None:
-    """Append the lowest `seq` of each kind that the table lacks. Within a struct, nulls are equal."""
+    """Append the lowest `seq` of each kind that the table lacks. In a struct, nulls are equal."""
     known = table.read(days).select(F.struct(*kind).alias("kind"))
-    firsts = first_row(rows, kind, "seq").withColumn("kind", F.struct(*kind))
-    table.append(firsts.join(known, "kind", "left_anti"))
+    candidates = rows.withColumn("kind", F.struct(*kind)).drop(*kind)
+    firsts = first_row(candidates, ["kind"], "seq").join(known, "kind", "left_anti")
+    table.append(firsts.select("kind.*", "*"))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.loads.intraday import load_by_interval, load_last_arrivals
@@ -43,21 +44,24 @@ def start_scheduled_load(
 
     The rows staged in one clock interval form a load, however the stream is cut, and no bar is too
     late. The `publishers` also run when nothing has arrived, since the clock and the dimensions
-    move on without the feed.
+    move on without the feed. Staging is drained too, unless a `batch_size` may split deliveries.
     """
+    staging = warehouse.journal(STG_INTRADAY)
 
     def load(batch: MicroBatch) -> None:
         fact = warehouse.table(FACT_INTRADAY)
         if batch.is_new_to(fact):
             bars, symbols = batch.rows.where("tick IS NULL"), warehouse.read(DIM_SYMBOL)
             load_by_interval(fact, bars, symbols, batch.stream, load_minutes, batch.marks)
+        if not pace.batch_size:
+            staging.mark_consumed(batch.rows.agg(F.collect_set("delivery")).first()[0])
         for publish in publishers:
             publish(warehouse)
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").load(
         rowsPerBatch=1, numPartitions=1
     )
-    rows = runner.staged_bars(warehouse, pace).unionByName(
+    rows = staging.stream(pace.batch_size).unionByName(
         ticks.selectExpr("value AS tick"), allowMissingColumns=True
     )
     return runner.start_stream(warehouse, "scheduled_load", rows, load, pace)

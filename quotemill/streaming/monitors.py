@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.clock import date_of, floor_time, shift_time
 from quotemill.operators.asof import count_nearby
-from quotemill.session import materialize
+from quotemill.operators.skew import with_keys_in
 from quotemill.sources.vendor import offered_bars
 from quotemill.storage.spec import TableSpec, by_utc_day
 from quotemill.storage.warehouse import Warehouse
@@ -32,8 +32,14 @@ FEED_SESSIONS = TableSpec(
 
 BAR_ARRIVALS = TableSpec(
     "bar_arrivals",
-    {"symbol": "string", "ts_utc": "timestamp", "at": "timestamp", "part": "bigint", "weight": "bigint"},
-    key=("symbol", "ts_utc", "at", "part"),
+    {
+        "symbol": "string",
+        "ts_utc": "timestamp",
+        "at": "timestamp",
+        "micro_batch": "bigint",
+        "weight": "bigint",
+    },
+    key=("symbol", "ts_utc", "at", "micro_batch"),
     partitioning=by_utc_day("ts_utc"),
 )
 
@@ -108,14 +114,15 @@ def start_delivery_audit(
         days = audit.partitions_of(batch.rows)
         arrived = batch.rows.where("poll_id IS NULL")
         if batch.is_new_to(arrivals):
-            tallies = arrived.groupBy(*BAR, "at").agg(F.count("*").alias("weight"))
-            arrivals.append(tallies.withColumn("part", F.lit(batch.number)), marks=batch.marks)
-        reopened = audit.read(days).join(arrived.select(*BAR).distinct(), BAR, "left_semi")
+            moments = arrived.groupBy(*BAR, "at", F.lit(batch.number).alias("micro_batch"))
+            arrivals.append(moments.agg(F.count("*").alias("weight")), marks=batch.marks)
+        reopened = with_keys_in(audit.read(days), arrived, BAR)
         due = batch.rows.where("poll_id IS NOT NULL").unionByName(
             reopened.selectExpr(*BAR, "polled_at AS at", "poll_id")
         )
         counted = count_nearby(due, arrivals.read(days), BAR, "at", minutes)
-        audit.upsert(counted.withColumnsRenamed({"at": "polled_at", "first_match": "first_staged_at"}))
+        names = {"at": "polled_at", "first_match": "first_staged_at"}
+        audit.upsert(counted.withColumnsRenamed(names))
 
     offers = offered_bars(polls).selectExpr(*BAR, "polled_at AS at", "poll_id")
     staged = runner.staged_bars(warehouse, pace).selectExpr(*BAR, "staged_at AS at")
@@ -124,7 +131,10 @@ def start_delivery_audit(
 
 
 def _stretches(rows: DataFrame, silence_minutes: int) -> DataFrame:
-    """Arrivals within a clock interval as long as a silence surely belong to one session."""
+    """Arrivals within a clock interval as long as a silence surely belong to one session.
+
+    So however busy a symbol is, it has at most one stretch per interval left to be sorted.
+    """
     return (
         rows.groupBy("symbol", floor_time("staged_at", silence_minutes))
         .agg(

@@ -9,7 +9,8 @@ from quotemill.schemas import DIM_SYMBOL, DIMENSIONS, FACT_INTRADAY, STG_INTRADA
 from quotemill.sources.messages import BAR_FIELDS, decode_messages
 from quotemill.sources.topic import FolderTopic
 from quotemill.storage.warehouse import Warehouse
-from quotemill.streaming import boards, chain, consumer, firsts, loaders, monitors, producer, windows
+from quotemill.streaming import boards, consumer, firsts, loaders, monitors, producer, windows
+from quotemill.streaming.chain import start_feed_to_candles
 from quotemill.streaming.runner import CATCH_UP, Pace
 
 
@@ -54,9 +55,9 @@ def intraday_scheduled_stream(
 def intraday_feed_to_candles(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The candles once the polls have passed the producer, the topic, the consumer and the loads."""
+    """The candles once the polls have passed the producer, topic, consumer and loads."""
     warehouse = Warehouse(spark, data_dir).fork(VENDOR_INTRADAY, *DIMENSIONS, FACT_INTRADAY)
-    chain.start_feed_to_candles(warehouse, _polls(warehouse, pace), _topic(warehouse), pace)
+    start_feed_to_candles(warehouse, _polls(warehouse, pace), _topic(warehouse), pace)
     return warehouse.read(schemas.CANDLES_MART).select("symbol", "ts_5m", *schemas.CANDLE_VALUES)
 
 

@@ -58,7 +58,7 @@ def checkpoint_of(warehouse: Warehouse, name: str) -> Location:
 
 def staged_bars(warehouse: Warehouse, pace: Pace) -> DataFrame:
     """Intraday staging as a stream."""
-    return warehouse.journal(STG_INTRADAY).stream(pace.batch_size)
+    return warehouse.journal(STG_INTRADAY).stream(pace.batch_size).drop("delivery")
 
 
 def start_stream(

@@ -9,7 +9,8 @@ compared AS (
            CASE WHEN b.close >= 1.03 * p.close::DECIMAL(24, 6) THEN 'up'
                 WHEN b.close <= 0.97 * p.close::DECIMAL(24, 6) THEN 'down' END AS direction,
            seq, ts_utc, b.close, p.close AS prev_close
-    FROM stg_price_intraday b ASOF JOIN prices p ON b.symbol = p.symbol AND ts_utc::DATE > trade_date
+    FROM stg_price_intraday b
+    ASOF JOIN prices p ON b.symbol = p.symbol AND ts_utc::DATE > trade_date
     WHERE b.close > 0
 )
 SELECT *, 100 * (close - prev_close)::DOUBLE / prev_close::DOUBLE AS change_pct

@@ -54,7 +54,7 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plans as for large data: nothing is broadcast for its size, and small shuffles stay spread."""
+    """Plans as for large data: nothing is broadcast for its size, and shuffles stay spread."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -10,7 +10,7 @@ from pathlib import Path
 from random import Random
 
 from quotemill import schemas
-from tests.support.build import at, calendar_day, days, key_of, stored_price, write
+from tests.support.build import at, bar_values, calendar_day, days, key_of, stored_price, write
 
 KNOWN = ["AAA", "aaa", " AAA", "BRK.B", "^IDX", 'Q"T,=', "Żuk", "Ａ", "\U0001d400", "", "A\nB"]
 UNKNOWN = ["Aaa ", "brk.b", "żuk", "NEW", "null"]
@@ -115,6 +115,7 @@ def _staged_batches(random: Random):
     keys = [(symbol, day) for symbol in KNOWN + UNKNOWN for day in LOADED_DATES]
     repeats = {"b": [("AAA", WEEKDAYS[100])], "d": [("NEW", WEEKDAYS[100])]}
     for batch in "abcdef":
+        times = ["22:30", "23:00"] if batch > "c" else ["22:45"]
         for symbol, day in random.sample(keys, 90) + 2 * repeats.get(batch, []):
             yield _values(random) | {
                 "symbol": symbol,
@@ -124,7 +125,7 @@ def _staged_batches(random: Random):
                 "dividend": random.choice([0, 0.24, 1.5]),
                 "batch_id": batch,
                 "source": "test",
-                "load_ts": at(random.choice(["22:30", "23:00"] if batch > "c" else ["22:45"]), day=WEEKDAYS[-5]),
+                "load_ts": at(random.choice(times), WEEKDAYS[-5]),
             }
 
 
@@ -221,4 +222,4 @@ def _bar_time(random: Random):
 
 
 def _values(random: Random) -> dict:
-    return {name: random.choice(PRICES) for name in schemas.OHLC} | {"volume": random.choice(VOLUMES)}
+    return bar_values(*[random.choice(PRICES) for _ in schemas.OHLC], random.choice(VOLUMES))

@@ -53,7 +53,7 @@ def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-12
 ) -> None:
-    """Both have the same columns, types and rows, in any order. Only doubles may differ slightly."""
+    """Both have the same columns, types and rows, in any order. Doubles may differ slightly."""
     actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows

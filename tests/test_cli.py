@@ -17,7 +17,8 @@ def test_from_an_empty_folder_to_candles(spark, warehouse, tmp_path_factory, cap
     line = {"date_value": DAY, "ticker": "AAA", "cells": [{"field": "Close", "value": 5.0}]}
     write(inbox, schemas.VENDOR_DAILY, [line | {"download_id": n} for n in (1, 4242, 4242)])
     payments = [{"ex_time": f"{DAY} 00:00:00-05:00", "amount": 0.24}]
-    write(inbox, schemas.VENDOR_DIVIDENDS, [{"download_id": 1, "symbol": "AAA", "payments": payments}])
+    history = {"download_id": 1, "symbol": "AAA", "payments": payments}
+    write(inbox, schemas.VENDOR_DIVIDENDS, [history])
     write(inbox, schemas.VENDOR_INTRADAY, [poll(1, ("14:30", 5.0)), poll(2, ("14:31", 6.5))])
     prices, dividends, polls = sorted(inbox.iterdir())
 

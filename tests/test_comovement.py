@@ -26,7 +26,8 @@ def test_a_chain_and_a_crowd_of_copies_each_make_one_group(warehouse):
     noise = np.random.default_rng(0).normal(0, 0.01, (30, 4000))
     chain = {f"CHAIN{n:02d}": closes_of(noise[n : n + 5].sum(axis=0)) for n in range(12)}
     copies = {f"COPY{n:02d}": closes_of(noise[20, :300]) for n in range(20)}
-    write_closes(warehouse, chain | copies | {"FLAT": [5] * 300, "SHORT": closes_of(noise[20, :249])})
+    loners = {"FLAT": [5] * 300, "SHORT": closes_of(noise[20, :249])}
+    write_closes(warehouse, chain | copies | loners)
 
     groups = sorted_rows(correlation.correlation_groups(prices(warehouse), LinkRule(block_size=4)))
 

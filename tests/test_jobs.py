@@ -58,7 +58,8 @@ def test_the_nightly_job_recovers_from_a_stop_at_any_step(source):
     run(undisturbed)
     stops = run_with_a_stop_at_every_step(lambda: run(stopped))
 
-    for spec in (*DIMENSIONS, schemas.FACT_PRICE, schemas.FACT_DIVIDEND, RETURNS_MART, CANDLES_MART):
+    daily_facts = schemas.FACT_PRICE, schemas.FACT_DIVIDEND
+    for spec in (*DIMENSIONS, *daily_facts, RETURNS_MART, CANDLES_MART):
         assert f"{spec.name}/versions" in stops
         assert_same(stopped.read(spec), undisturbed.read(spec))
 

@@ -65,7 +65,8 @@ def test_dimensions_gain_each_new_member_once(warehouse):
         dimensions.load_dimensions(warehouse)
         symbols = sorted_rows(warehouse.read(schemas.DIM_SYMBOL).drop("name"))
         assert symbols == [(1, "AAA"), (2, "BBB"), (3, "CCC")]
-        assert sorted_rows(warehouse.read(schemas.DIM_DATE))[3:] == [(20240229, leap_day, 2024, 2, 29)]
+        dates = sorted_rows(warehouse.read(schemas.DIM_DATE))
+        assert dates[3:] == [(20240229, leap_day, 2024, 2, 29)]
 
 
 def test_one_batch_overwrites_even_with_nulls_and_leaves_other_rows_alone(warehouse):

@@ -54,7 +54,7 @@ def test_every_held_out_day_gets_its_outcome_and_a_finite_forecast(spark, awkwar
 def test_the_volatility_forecast_beats_the_last_twenty_days(warehouse, sample_prices):
     scored = linear.backtest(warehouse, forecasts.VOLATILITY, sample_prices, TRAINING_CUTOFF)
     rows = scored.toArrow().to_pandas()
-    error, baseline = ((rows[c] - rows.future_vol).abs().mean() for c in ("predicted_vol", "past_vol"))
+    error, baseline = rows[["predicted_vol", "past_vol"]].sub(rows.future_vol, axis=0).abs().mean()
     assert error < 0.9 * baseline
     report = {"rows": len(rows), "mean_error": error, "baseline_mean_error": baseline}
     assert store.load(warehouse, "volatility_forecast_report") == pytest.approx(report)
@@ -115,7 +115,7 @@ def garch_path(returns, alpha, beta):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_garch_fits_are_consistent_and_no_grid_point_is_likelier(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    series = {s: r.to_numpy() for s, r in log_returns(data_dir).items() if len(r) >= 250 and r.any()}
+    series = {s: r.values for s, r in log_returns(data_dir).items() if len(r) >= 250 and r.any()}
     grid = np.array([(a / 20, b / 20) for a in range(20) for b in range(20 - a)])
 
     fits = sorted_rows(queries.garch_volatility_fit(spark, data_dir))
@@ -129,7 +129,7 @@ def test_garch_fits_are_consistent_and_no_grid_point_is_likelier(spark, request,
 
 
 def scatter(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    return sum(points[labels == k].var(axis=0).sum() * (labels == k).sum() for k in set(labels))
 
 
 def test_clusters_are_as_tight_as_any_assignment(spark, awkward_dir):
@@ -141,13 +141,14 @@ def test_clusters_are_as_tight_as_any_assignment(spark, awkward_dir):
     best = min(scatter(points, np.array(labels)) for labels in assignments)
 
     assert scatter(points, found.cluster_id.to_numpy()) == pytest.approx(best)
-    deviations = {s: r.std() * 252**0.5 for s, r in log_returns(awkward_dir).items() if len(r) >= 20}
+    deviations = {s: r.std() * 252**0.5 for s, r in log_returns(awkward_dir).items() if len(r) > 19}
     expected = {symbol: value for symbol, value in deviations.items() if value}
     assert dict(zip(found.symbol, found.volatility, strict=True)) == pytest.approx(expected)
 
 
 def test_clusters_of_many_symbols_repeat_and_are_settled(spark, large_sample_dir):
-    first, second = (sorted_rows(queries.symbol_risk_clusters(spark, large_sample_dir)) for _ in "ab")
+    runs = [queries.symbol_risk_clusters(spark, large_sample_dir) for _ in range(2)]
+    first, second = map(sorted_rows, runs)
     assert first == second
     logs, labels = np.log([row[1:3] for row in first]), np.array([row[3] for row in first])
     points = (logs - logs.mean(0)) / logs.std(0)

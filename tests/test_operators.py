@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import scan
 from quotemill.operators.asof import count_nearby
 from quotemill.operators.components import smallest_members
-from quotemill.operators.upsert import Surrogate, fill_ids, upsert
+from quotemill.operators.upsert import Surrogate, upsert, with_fresh_ids
 from quotemill.storage.spec import TableSpec
 from tests.support.build import at, frame
 from tests.support.compare import rows_of, sorted_rows
@@ -78,8 +78,8 @@ def test_upserting_twice_equals_upserting_once(spark, stored, changed):
 
 
 def test_fresh_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
-    rows = spark.range(50_000).selectExpr("id AS key", "bigint(NULL) AS id")
-    numbered = [fill_ids(rows.repartition(n), ["key"], Surrogate("id", 7)) for n in (2, 5)]
+    rows = spark.range(50_000).toDF("key")
+    numbered = [with_fresh_ids(rows.repartition(n), ["key"], Surrogate("id", 7)) for n in (2, 5)]
     ids = dict(rows_of(numbered[0]))
     assert len(set(ids.values())) == 50_000 and min(ids.values()) > 7
     assert dict(rows_of(numbered[1])) == ids

@@ -68,6 +68,6 @@ def test_redelivery_and_order_change_no_estimate(spark):
     bars = spark.range(300_000).selectExpr(
         "string(id % 40000) AS symbol", "timestamp_seconds(id div 30) AS ts_utc"
     )
-    redelivered = bars.union(bars.where("symbol < '2'")).repartition(5).sortWithinPartitions(F.rand(1))
+    redelivered = bars.union(bars.where("symbol < '2'")).orderBy(F.rand(1)).repartition(5)
     once, again = (feed.coverage_estimates(rows).drop("row_count") for rows in (bars, redelivered))
     assert sorted_rows(once) == sorted_rows(again)

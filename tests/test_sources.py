@@ -63,7 +63,11 @@ def test_intraday_frames_name_the_symbol_first_or_not_at_all(spark):
     [
         ("csv", 'VOLUME,date,Symbol,Close,Note\n7.9,2024-01-02," A,""B",1.0000005,x\n', "1.000001"),
         ("csv", 'Symbol,Date,Close,Adj Close,Volume\n" A,""B",2024-01-02,1.000001,n/a,7\n', None),
-        ("json", '{"Symbol":" A,\\"B","Date":"2024-01-02","Close":1.000001,"Volume":7}', "1.000001"),
+        (
+            "json",
+            '{"Symbol":" A,\\"B","Date":"2024-01-02","Close":1.000001,"Volume":7}',
+            "1.000001",
+        ),
         (
             "json",
             '{"Symbol":" A,\\"B","Date":"2024-01-02","Close":1.000001,"Volume":7,"Adj Close":null}',
@@ -113,7 +117,8 @@ def test_each_kind_of_invalid_message_gets_its_fault(spark):
 
 
 def test_a_bar_survives_the_way_through_kafka_records(spark):
-    polls = [poll(1, ("14:30:00.000001", 999999999.000001), symbol=' Ż"\n'), poll(2, ("14:31", 0.0))]
+    precise = poll(1, ("14:30:00.000001", 999999999.000001), symbol=' Ż"\n')
+    polls = [precise, poll(2, ("14:31", 0.0))]
     offers = vendor.offered_bars(frame(spark, schemas.VENDOR_INTRADAY, polls))
     records = topic.to_kafka_records(messages.encode_bars(offers)).selectExpr(
         "*", "0 AS partition", "0L AS offset", "current_timestamp() AS timestamp"

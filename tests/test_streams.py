@@ -137,7 +137,8 @@ def test_a_late_bar_restates_its_candle_and_a_new_date_shows_without_input(spark
     assert candles_after_a_run() == [(10, 14, 8, 9, 400)]
 
     week_later = at("09:00") + timedelta(days=8)
-    deliver(warehouse, STG_INTRADAY, staged_bar(3, "14:31", (11, 20, 11, 12, 10), staged=week_later))
+    late = staged_bar(3, "14:31", (11, 20, 11, 12, 10), staged=week_later)
+    deliver(warehouse, STG_INTRADAY, late)
     assert candles_after_a_run() == [(10, 20, 8, 9, 410)]
 
 
