@@ -4,6 +4,9 @@ Payments are sorted in among each symbol's prices and summed as they pass, in ex
 replaces a join on date ranges, and takes the same single shuffle as any window over the prices.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,19 +52,40 @@ def unexplained_adjustments(
     prices: DataFrame, dividends: DataFrame, tolerance: float = ADJUSTMENT_TOLERANCE
 ) -> DataFrame:
     """The days on which the vendor's adjustment factor jumps by more than dividends explain."""
-    factor = price_ratio(F.col("adj_close"), F.col("close"))
-    explained = 1 - F.col("paid") / F.lag("close").over(by_symbol())
     return (
-        _with_paid(prices.where("close > 0 AND adj_close > 0"), dividends)
-        .select(
+        _with_implied_ratio(prices, dividends)
+        .where(~F.col("implied_ratio").between(1 - tolerance, 1 + tolerance))
+        .select("symbol", "trade_date", "prev_date", "close", "paid", "implied_ratio")
+    )
+
+
+def split_adjusted(
+    prices: DataFrame, dividends: DataFrame, tolerance: float = ADJUSTMENT_TOLERANCE
+) -> DataFrame:
+    """The prices that have both closes, restated in today's shares so that a split is no return.
+
+    A split is an unexplained jump of the adjustment factor by 1.5, 2, 2.5 and so on, or by the
+    inverse, between two days without a jump. A bad close jumps there and back, so it is no split.
+    """
+    implied = F.col("implied_ratio")
+    size = F.round(2 * F.greatest(implied, F.try_divide(F.lit(1), implied))) / 2
+    nearest = F.when(implied >= 1, size).when(implied > 0, 1 / size)
+    misses = [implied / nearest, *[F.lag(implied, step).over(by_symbol()) for step in (1, -1)]]
+    is_split = reduce(operator.and_, [F.abs(miss - 1) <= tolerance for miss in misses])
+    later = Window.partitionBy("symbol_id").orderBy(F.desc("trade_date"))
+    since = F.product("split_ratio").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        _with_implied_ratio(prices, dividends)
+        .withColumn("split_ratio", F.when(is_split, nearest).otherwise(1.0))
+        .withColumn("shares_today", F.coalesce(since, F.lit(1.0)))
+        .selectExpr(
             "symbol",
             "trade_date",
-            F.lag("trade_date").over(by_symbol()).alias("prev_date"),
             "close",
-            "paid",
-            (factor / F.lag(factor).over(by_symbol()) * explained).alias("implied_ratio"),
+            "split_ratio",
+            "close / shares_today AS split_adjusted_close",
+            "volume * shares_today AS split_adjusted_volume",
         )
-        .where(~F.col("implied_ratio").between(1 - tolerance, 1 + tolerance))
     )
 
 
@@ -93,6 +117,18 @@ def ex_dividend_study(prices: DataFrame, dividends: DataFrame, days: int = EVENT
     )
 
 
+def _with_implied_ratio(prices: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Add the change of the adjustment factor since `prev_date` that dividends leave over."""
+    factor = price_ratio(F.col("adj_close"), F.col("close"))
+    explained = 1 - F.col("paid") / F.lag("close").over(by_symbol())
+    return _with_paid(prices.where("close > 0 AND adj_close > 0"), dividends).withColumns(
+        {
+            "prev_date": F.lag("trade_date").over(by_symbol()),
+            "implied_ratio": factor / F.lag(factor).over(by_symbol()) * explained,
+        }
+    )
+
+
 def _payments(dividends: DataFrame, day: Column, sign: int) -> DataFrame:
     amount = F.col("dividend") if sign > 0 else -F.col("dividend")
     return dividends.select(

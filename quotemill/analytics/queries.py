@@ -61,6 +61,12 @@ def unexplained_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return dividends.unexplained_adjustments(prices(warehouse), warehouse.read(FACT_DIVIDEND))
 
 
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes and volumes in today's shares, by the splits that the adjustment factor reveals."""
+    warehouse = Warehouse(spark, data_dir)
+    return dividends.split_adjusted(prices(warehouse), warehouse.read(FACT_DIVIDEND))
+
+
 def ex_dividend_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices behave in the five trading days before and after an ex-dividend date."""
     warehouse = Warehouse(spark, data_dir)

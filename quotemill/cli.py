@@ -85,7 +85,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         command.set_defaults(run=run)
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    return given.run(Warehouse(spark or build_session(), given.warehouse), given) or 0
+    warehouse = Warehouse(spark or build_session(), given.warehouse, create=given.run is _setup)
+    return given.run(warehouse, given) or 0
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:

@@ -4,6 +4,7 @@ Batches take effect in order of their earliest `load_ts`, then their id. They ar
 one, though: the last batch to hold a key decides it, so any number of them loads in a single pass.
 """
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.functions.clock import in_utc
 from quotemill.operators.upsert import stored
-from quotemill.session import concurrently, materialize
+from quotemill.session import concurrently, materialize, materialize_with
 from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOAD_LOG = TableSpec(
     "load_log",
     {
@@ -79,7 +82,9 @@ def refused(log: DataFrame) -> DataFrame:
 def _load(warehouse: Warehouse, load: DailyLoad, staged: DataFrame, clock: datetime) -> DataFrame:
     fact = warehouse.table(load.fact)
     entries = materialize(_entries(warehouse, load, staged))
-    batches = materialize(_batches(entries))
+    batches, refusals = materialize_with(_batches(entries), F.count_if("is_refused"))
+    if refusals:
+        logger.warning("%s refuses %d batches; see %s.", load.fact.name, refusals, LOAD_LOG.name)
     winners, touched = fact.pin(_winners(load, entries, batches))
     account = _account(batches, winners, fact.read(touched)).withColumns(
         {"target": F.lit(load.fact.name), "loaded_at": F.lit(clock)}

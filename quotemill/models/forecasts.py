@@ -7,8 +7,6 @@ symbols, and capped, so a bad close or a split can't steer it.
 import math
 from typing import Any
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,7 +24,6 @@ LARGEST_SURPRISE = 0.7
 VOLATILITY_FLOOR = 0.01
 # The deviation of a normal variable over its mean absolute value, per year.
 DEVIATION_PER_MOVE = math.sqrt(math.pi / 2) * ANNUALIZER
-SHRINKAGE = 1e-3
 PROBABILITY_STEPS = 10_000
 
 
@@ -56,7 +53,11 @@ def volatility_examples(prices: DataFrame) -> DataFrame:
 
 
 def direction_examples(prices: DataFrame) -> DataFrame:
-    """Whether the next close is higher, by the last return, gap to the average and staleness."""
+    """Whether the next close is higher, by the last return, gap to the average and staleness.
+
+    Least squares on labels of ±2 is logistic regression's first Newton step from even odds. The
+    true odds are so near even that further passes over the data would hardly move the weights.
+    """
     usual_move = F.avg(_move()).over(_last(HORIZON_DAYS)) + VOLATILITY_FLOOR / DEVIATION_PER_MOVE
     close = F.col("close").cast("double")
     gap = F.ln(close / F.avg(close).over(_last(HORIZON_DAYS))) / math.sqrt(HORIZON_DAYS)
@@ -73,7 +74,7 @@ def direction_examples(prices: DataFrame) -> DataFrame:
             unchanged.alias("unchanged"),
             F.avg(unchanged).over(_last(HORIZON_DAYS)).alias("share_unchanged"),
         )
-        .withColumn("label", F.col("went_up").cast("double"))
+        .withColumn("label", F.when(F.col("went_up"), 2.0).otherwise(-2.0))
     )
 
 
@@ -109,10 +110,11 @@ def volume_errors(scored: DataFrame) -> dict[str, Any]:
 
 def direction_quality(scored: DataFrame) -> dict[str, Any]:
     """The Brier score, and the area under the ROC curve over fine steps of the probability."""
+    up = F.col("went_up").cast("double")
     steps = scored.groupBy(F.floor(F.col("p_up") * PROBABILITY_STEPS).alias("step")).agg(
-        F.sum("label").alias("ups"),
-        F.sum(1 - F.col("label")).alias("downs"),
-        F.sum((F.col("p_up") - F.col("label")) ** 2).alias("squared_error"),
+        F.sum(up).alias("ups"),
+        F.sum(1 - up).alias("downs"),
+        F.sum((F.col("p_up") - up) ** 2).alias("squared_error"),
     )
     beaten = F.sum("downs").over(Window.orderBy("step")) - F.col("downs") / 2
     figures = steps.withColumn("beaten", beaten).selectExpr(
@@ -152,7 +154,6 @@ VOLATILITY = Forecast(
     name="volatility_forecast",
     examples=volatility_examples,
     features=[f"last_{days}" for days in VOLATILITY_SPANS],
-    estimator=lambda: LinearRegression(solver="normal", regParam=SHRINKAGE),
     output="predicted_vol",
     predict=lambda score: F.greatest(F.exp(F.col("usual") + score) - VOLATILITY_FLOOR, F.lit(0.0)),
     judge=volatility_errors,
@@ -162,7 +163,6 @@ DIRECTION = Forecast(
     name="return_direction",
     examples=direction_examples,
     features=["last_return", "gap_to_average", "unchanged", "share_unchanged"],
-    estimator=lambda: LogisticRegression(family="binomial", regParam=SHRINKAGE),
     output="p_up",
     predict=lambda score: 1 / (1 + F.exp(-score)),
     judge=direction_quality,
@@ -172,7 +172,6 @@ VOLUME = Forecast(
     name="volume_forecast",
     examples=volume_examples,
     features=[f"last_{days}" for days in VOLUME_SPANS],
-    estimator=lambda: LinearRegression(solver="normal", regParam=SHRINKAGE),
     output="predicted_volume",
     predict=lambda score: F.exp(F.col("usual") + score),
     judge=volume_errors,

@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,9 @@ from quotemill.storage.warehouse import Warehouse
 
 # Tasks finish in any order, which shows in a sum's last digits. Saved weights drop those digits.
 WEIGHT_DECIMALS = 6
+SHRINKAGE = 1e-3
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class Forecast(NamedTuple):
@@ -32,14 +33,13 @@ class Forecast(NamedTuple):
     name: str
     examples: Callable[[DataFrame], DataFrame]
     features: Sequence[str]
-    estimator: Callable[[], Estimator]
     output: str
     predict: Callable[[Column], Column]
     judge: Callable[[DataFrame], Mapping[str, Any]]
 
 
 def train(warehouse: Warehouse, forecast: Forecast, examples: DataFrame, cutoff: date) -> None:
-    """Fit and save the weights from the outcomes known by `cutoff`.
+    """Fit the weights by least squares to the outcomes known by `cutoff`, and save them.
 
     Without any, all weights are 0, which for each forecast here means a plain rule of thumb.
     """
@@ -47,7 +47,7 @@ def train(warehouse: Warehouse, forecast: Forecast, examples: DataFrame, cutoff:
     lessons = examples.where(F.col("known_on") <= cutoff).select(vector, "label")
     terms = [0.0] * (len(forecast.features) + 1)
     if not lessons.isEmpty():
-        fitted = forecast.estimator().fit(lessons)
+        fitted = LinearRegression(solver="normal", regParam=SHRINKAGE).fit(lessons)
         terms = [fitted.intercept, *fitted.coefficients]
     intercept, *weights = (round(float(term), WEIGHT_DECIMALS) for term in terms)
     model = {
@@ -74,5 +74,5 @@ def backtest(
     scored = score(warehouse, forecast, examples.where(F.col("trade_date") > cutoff))
     report = dict(forecast.judge(scored))
     store.save(warehouse, f"{forecast.name}_report", report)
-    log.info("%s after %s: %s", forecast.name, cutoff, report)
+    logger.info("%s after %s: %s", forecast.name, cutoff, report)
     return scored

@@ -26,13 +26,13 @@ def set_up_warehouse(
     Nothing is written unless all tables satisfy their rules. A table that is already there is left
     alone, so running the setup again neither loses nor doubles rows.
     """
-    warehouse = Warehouse(spark, folder)
     tables = [
         (spec, source.read(spec) if source else spec.empty(spark))
         for specs in LAYERS.values()
         for spec in specs
     ]
     require_valid(tables)
+    warehouse = Warehouse(spark, folder, create=True)
     concurrently(spark, *[partial(_create, warehouse, spec, rows) for spec, rows in tables])
     concurrently(spark, lambda: refresh_returns(warehouse), lambda: refresh_candles(warehouse))
     register_marts(warehouse, clock)

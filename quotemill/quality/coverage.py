@@ -9,21 +9,14 @@ from quotemill.operators.bars import CANDLE_MINUTES
 from quotemill.operators.series import by_symbol, so_far
 
 STALE_DAYS = 5
+DORMANT_DAYS = 20
 
 
 def missing_days(prices: DataFrame, dates: DataFrame) -> DataFrame:
     """The runs of trading days without a close that lie between two closes of a symbol."""
-    # One row per day: small enough to number in a single task, and to broadcast.
-    in_order = Window.orderBy("date_value")
-    calendar = dates.select(
-        "date_sk",
-        F.row_number().over(in_order).cast("bigint").alias("day_no"),
-        F.lag("date_value").over(in_order).alias("day_before"),
-        F.lead("date_value").over(in_order).alias("day_after"),
-    )
     return (
         prices.where("close IS NOT NULL")
-        .join(F.broadcast(calendar), "date_sk")
+        .join(_trading_days(dates), "date_sk")
         .select(
             "symbol",
             F.lag("day_after").over(by_symbol()).alias("gap_start"),
@@ -34,6 +27,28 @@ def missing_days(prices: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def freshness(
+    prices: DataFrame, symbols: DataFrame, dates: DataFrame, dormant_days: int = DORMANT_DAYS
+) -> DataFrame:
+    """How many trading days have passed since each symbol's last close, and a `status` for that."""
+    last_closes = (
+        prices.where("close IS NOT NULL")
+        .groupBy("symbol_id")
+        .agg(F.max("trade_date").alias("last_date"))
+        .join(_trading_days(dates), F.col("last_date") == F.col("date_value"))
+    )
+    behind = F.col("later_days")
+    status = (
+        F.when(behind.isNull(), "never_priced")
+        .when(behind == 0, "current")
+        .when(behind < dormant_days, "behind")
+        .otherwise("dormant")
+    )
+    return symbols.join(last_closes, "symbol_id", "left").select(
+        "symbol", "last_date", behind.alias("days_behind"), status.alias("status")
+    )
+
+
 def stale_runs(prices: DataFrame, min_days: int = STALE_DAYS) -> DataFrame:
     """The runs of at least `min_days` consecutive prices of a symbol with the very same close."""
     continues = F.coalesce(F.col("close") == F.lag("close").over(by_symbol()), F.lit(False))
@@ -102,3 +117,16 @@ def reconcile_days(bars: DataFrame, prices: DataFrame, symbols: DataFrame) -> Da
     )
     compared = days.join(daily, ["symbol_id", "trade_date"], "left").withColumn("status", status)
     return with_symbol(compared.drop("date_sk"), symbols)
+
+
+def _trading_days(dates: DataFrame) -> DataFrame:
+    """Each date's place and neighbours. At a row per day, one task numbers them for a broadcast."""
+    in_order = Window.orderBy("date_value")
+    day_no = F.row_number().over(in_order).cast("bigint")
+    places = {
+        "day_no": day_no,
+        "later_days": F.count("*").over(Window.partitionBy()) - day_no,
+        "day_before": F.lag("date_value").over(in_order),
+        "day_after": F.lead("date_value").over(in_order),
+    }
+    return F.broadcast(dates.withColumns(places))

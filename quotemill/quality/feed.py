@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of, floor_time
 from quotemill.functions.sketches import approximate_quantiles
+from quotemill.sources.messages import decode_messages
 
 PERIOD_MINUTES = {"hour": 60, "day": 1440}
 BUSY_SHARE = 0.01
@@ -49,6 +50,20 @@ def coverage_estimates(staged: DataFrame) -> DataFrame:
     )
 
 
+def topic_health(messages: DataFrame) -> DataFrame:
+    """Per partition and hour, the 'valid' messages and those of each fault, and their copies."""
+    distinct = messages.groupBy("msg_partition", "msg_offset", "sent_at", "msg_value").count()
+    return (
+        decode_messages(distinct)
+        .groupBy(
+            "msg_partition",
+            floor_time("sent_at", 60).alias("hour_start"),
+            F.coalesce("fault", F.lit("valid")).alias("outcome"),
+        )
+        .agg(F.count("*").alias("message_count"), F.sum(F.col("count") - 1).alias("redeliveries"))
+    )
+
+
 def busiest_symbols(staged: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     """The symbols with at least `share` of a day's arrivals.
 

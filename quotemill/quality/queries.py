@@ -40,7 +40,8 @@ def bar_quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each staged daily close, with the period in which each was valid."""
     warehouse = Warehouse(spark, data_dir).fork(schemas.STG_PRICE, schemas.FACT_PRICE, *DIMENSIONS)
-    return revisions.record_close_versions(warehouse).drop("recorded_at")
+    revisions.record_close_versions(warehouse)
+    return warehouse.read(revisions.CLOSE_HISTORY).drop("batch_id")
 
 
 def candle_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,12 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_days(views.prices(warehouse), warehouse.read(DIM_DATE))
 
 
+def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each symbol's prices lag the calendar: which to fetch again, or to stop polling."""
+    warehouse = Warehouse(spark, data_dir)
+    return coverage.freshness(views.prices(warehouse), *map(warehouse.read, DIMENSIONS))
+
+
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frozen quotes: runs of five or more daily prices with the same close."""
     return coverage.stale_runs(views.prices(Warehouse(spark, data_dir)))
@@ -85,6 +92,11 @@ def distinct_bars_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.coverage_estimates(Warehouse(spark, data_dir).read(STG_INTRADAY))
 
 
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick topic's valid, unreadable and redelivered messages, by partition and hour."""
+    return feed.topic_health(Warehouse(spark, data_dir).read(schemas.TICK_MESSAGES))
+
+
 def busiest_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that make up at least one percent of a day's feed."""
     return feed.busiest_symbols(Warehouse(spark, data_dir).read(STG_INTRADAY))

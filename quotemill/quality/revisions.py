@@ -1,11 +1,9 @@
 """What the overwriting upserts change: earlier versions of closes, and published candles."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import floor_time, in_utc
+from quotemill.functions.clock import floor_time
 from quotemill.functions.numbers import PRICE
 from quotemill.loads.intraday import BAR, with_symbol_id
 from quotemill.marts.views import with_dimensions, with_symbol
@@ -13,7 +11,7 @@ from quotemill.operators.bars import CANDLE_MINUTES, merge_repeats, rolled_up
 from quotemill.operators.scan import cut_evenly, max_before, min_after, scan, sum_before
 from quotemill.schemas import DIMENSIONS, FACT_PRICE, OHLCV, STG_PRICE
 from quotemill.session import materialize
-from quotemill.storage.spec import TableSpec
+from quotemill.storage.spec import Partitioning, TableSpec
 from quotemill.storage.warehouse import Warehouse
 
 CLOSE_HISTORY = TableSpec(
@@ -25,49 +23,48 @@ CLOSE_HISTORY = TableSpec(
         "close": PRICE,
         "valid_from": "timestamp",
         "valid_to": "timestamp",
-        "recorded_at": "timestamp",
+        "batch_id": "string",
     },
+    key=("symbol", "date_value", "version"),
+    partitioning=Partitioning("quarter", lambda: F.trunc("date_value", "quarter")),
 )
 
+PRICE_KEY = ["symbol", "date_value"]
+# A stored price has no batch, which puts it before those staged at the same time.
+OBSERVED = ["valid_from", "batch_id", "close"]
+
 
-def close_versions(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The successive closes of each staged symbol and date, with the period each was valid.
+def close_versions(observations: DataFrame) -> DataFrame:
+    """Make a version of each run of equal closes among the observations of a symbol and date.
 
-    `stored` holds the prices that the staged ones would overwrite. A run of equal closes is one
-    version. A price can be staged any number of times, so its observations are scanned in chunks.
+    A price can be staged any number of times, so its observations are scanned in chunks.
     """
-    key, order = ["symbol", "date_value"], ["load_ts", "batch_id", "close"]
-    overwritten = stored.join(staged.select(*key).distinct(), key, "left_semi")
-    observations = (
-        staged.select(*key, *order)
-        .distinct()
-        .unionByName(overwritten.select(*key, "load_ts", "close"), allowMissingColumns=True)
-    )
-    compared = scan(
-        cut_evenly(observations, *key, *order), key, order, previous=max_before(F.struct(*order))
-    )
+    distinct = observations.select(*PRICE_KEY, *OBSERVED).distinct()
+    chunks = cut_evenly(distinct, *distinct.columns)
+    compared = scan(chunks, PRICE_KEY, OBSERVED, previous=max_before(F.struct(*OBSERVED)))
     changes = compared.where("previous IS NULL OR NOT close <=> previous.close").drop("previous")
     numbered = scan(
         materialize(changes),
-        key,
-        order,
+        PRICE_KEY,
+        OBSERVED,
         earlier=sum_before(F.lit(1)),
-        valid_to=min_after(F.col("load_ts")),
-    )
-    return numbered.selectExpr(
-        *key, "int(earlier + 1) AS version", "close", "load_ts AS valid_from", "valid_to"
+        valid_to=min_after(F.col("valid_from")),
     )
+    return CLOSE_HISTORY.conform(numbered.withColumn("version", F.col("earlier") + 1))
 
 
-def record_close_versions(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
-    """Add the versions of the closes that wait in staging to the history, and return them.
+def record_close_versions(warehouse: Warehouse) -> None:
+    """Extend the history by the closes that wait in staging and the stored ones they will replace.
 
-    Run it before the load that overwrites them. Each run numbers its versions from 1.
+    Run it before each load. Running it twice changes nothing.
     """
-    stored = with_dimensions(*map(warehouse.read, (FACT_PRICE, *DIMENSIONS)))
-    versions = close_versions(warehouse.read(STG_PRICE), stored)
-    recorded = materialize(versions.withColumn("recorded_at", F.lit(in_utc(clock))))
-    return warehouse.journal(CLOSE_HISTORY).append(recorded)
+    history = warehouse.table(CLOSE_HISTORY)
+    staged = warehouse.read(STG_PRICE).withColumnRenamed("load_ts", "valid_from")
+    fact = warehouse.read(FACT_PRICE).withColumnRenamed("load_ts", "valid_from")
+    stored = with_dimensions(fact, *map(warehouse.read, DIMENSIONS))
+    earlier = history.read().unionByName(stored, allowMissingColumns=True)
+    revised = earlier.join(staged.select(*PRICE_KEY).distinct(), PRICE_KEY, "left_semi")
+    history.upsert(close_versions(staged.unionByName(revised, allowMissingColumns=True)))
 
 
 def restated_candles(staged: DataFrame, bars: DataFrame, symbols: DataFrame) -> DataFrame:

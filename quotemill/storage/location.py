@@ -28,6 +28,10 @@ class Location:
         """Whether anything is there."""
         return self._file_system.exists(self._hadoop_path)
 
+    def make_folder(self) -> None:
+        """Create a folder here, unless there is one."""
+        self._file_system.mkdirs(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists():

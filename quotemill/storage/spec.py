@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of, floor_time
 
+# The only partition of a table without a partitioning.
+WHOLE = "whole"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -32,6 +35,16 @@ def by_utc_day(time: str) -> Partitioning:
     return Partitioning("utc_day", lambda: date_of(time), time)
 
 
+def by_utc_hour(time: str) -> Partitioning:
+    """A folder per hour of a timestamp column, numbered from the start of 1970."""
+    return Partitioning("hour_no", lambda: F.floor(F.unix_seconds(time) / 3600))
+
+
+def hours_around(hours: Collection[str], before: int, after: int) -> list[str]:
+    """The partitions of some hours, together with their neighbours."""
+    return sorted({str(int(hour) + step) for hour in hours for step in range(-before, after + 1)})
+
+
 def days_around(days: Collection[str], before: int, after: int) -> list[str]:
     """The partitions of some days, together with their neighbours."""
     steps = [timedelta(days=offset) for offset in range(-before, after + 1)]
@@ -75,6 +88,10 @@ class TableSpec:
         """The columns that are never null."""
         return [*(name for key in self.unique_keys for name in key), *self.not_null]
 
+    def partition(self) -> Column:
+        """The partition that a row falls in."""
+        return self.partitioning.value() if self.partitioning else F.lit(WHOLE)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the declared columns, in their order and types. Lineage may be absent."""
         absent = set(self.lineage) - set(rows.columns)
@@ -91,7 +108,7 @@ class TableSpec:
         if not self.partitioning:
             return rows.hint("rebalance").sortWithinPartitions(*self.key)
         period, time = self.partitioning.column, self.partitioning.time
-        spread = {period: self.partitioning.value()}
+        spread = {period: self.partition()}
         if time:
             spread["_hour"] = floor_time(time, 60)
         balanced = rows.withColumns(spread).hint("rebalance", *spread).drop("_hour")

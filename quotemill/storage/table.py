@@ -19,12 +19,12 @@ from quotemill.operators.upsert import Surrogate, upsert
 from quotemill.session import materialize_with
 from quotemill.storage.location import Location
 from quotemill.storage.records import Records
-from quotemill.storage.spec import TableSpec
+from quotemill.storage.spec import WHOLE, TableSpec
 
 Marks = Mapping[str, Any]
 
-WHOLE = ""
 LAST_ID = "last_id"
+MAX_APPENDS = 30
 
 
 @dataclass(frozen=True)
@@ -73,13 +73,13 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later writes don't change the result."""
-        if partitions is None or self.spec.partitioning is None:
+        if partitions is None:
             return self._read(self.version.folders)
-        return self._read(partitions, self.spec.partitioning.value().isin(list(partitions)))
+        return self._read(partitions, self.spec.partition().isin(list(partitions)))
 
     def read_since(self, day: date) -> DataFrame:
         """The rows from `day` on, of a table partitioned by day."""
-        return self._read(self.partitions_since(day), self.spec.partitioning.value() >= day)
+        return self._read(self.partitions_since(day), self.spec.partition() >= day)
 
     def partitions(self) -> list[str]:
         """The partitions that rows have been written to."""
@@ -140,8 +140,14 @@ class Table:
         self._publish(kept, rows, marks or {}, check)
 
     def append(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
-        """Add rows whose keys the table doesn't hold yet, rewriting nothing."""
-        self._publish(self.version, rows, marks or {})
+        """Add rows whose keys the table doesn't hold yet.
+
+        Nothing is rewritten, except that a partition crowded with earlier appends becomes one.
+        """
+        folders = self.version.folders
+        crowded = [partition for partition in folders if len(folders[partition]) >= MAX_APPENDS]
+        rows = self.spec.conform(rows)
+        self.replace(rows.union(self.read(crowded)) if crowded else rows, crowded, marks=marks)
 
     def upsert(
         self,
@@ -151,7 +157,7 @@ class Table:
         on_match: Mapping[str, Column] | None = None,
         marks: Marks | None = None,
     ) -> list[str]:
-        """Insert or overwrite one row per key of a partitioned table.
+        """Insert or overwrite one row per key.
 
         Only the partitions that the changes fall in are rewritten, and these are returned. A caller
         that has pinned the changes itself passes them as `touched`.
@@ -165,7 +171,7 @@ class Table:
         return touched
 
     def _partition_list(self) -> Column:
-        periods = F.sort_array(F.collect_set(self.spec.partitioning.value()))
+        periods = F.sort_array(F.collect_set(self.spec.partition()))
         return F.concat_ws(" ", periods.cast("array<string>"))
 
     def _read(self, partitions: Collection[str], wanted: Column | None = None) -> DataFrame:
@@ -174,8 +180,7 @@ class Table:
         if self._opening is not None and not self.version.replaced_at:
             opening = self._opening if wanted is None else self._opening.where(wanted)
             if self.version.rewritten:
-                rewritten = self.spec.partitioning.value().isin(list(self.version.rewritten))
-                opening = opening.where(~rewritten)
+                opening = opening.where(~self.spec.partition().isin(list(self.version.rewritten)))
             parts.append(opening)
         return reduce(DataFrame.union, parts) if parts else self.spec.empty(self._data.spark)
 

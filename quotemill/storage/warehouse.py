@@ -19,9 +19,13 @@ class Warehouse:
     an export from another system can be queried and loaded into as it lies.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, create: bool = False):
         self.spark = spark
         self.root = Location(spark, root)
+        if create:
+            self.root.make_folder()
+        elif not self.root.exists():
+            raise FileNotFoundError(f"There is no warehouse at {root}.")
 
     def table(self, spec: TableSpec) -> Table:
         """Open a keyed table at its newest version."""
@@ -64,7 +68,8 @@ class _Fork(Warehouse):
     """A warehouse in the shared folder whose opening contents are another one's."""
 
     def __init__(self, origin: Warehouse, specs: tuple[TableSpec, ...]):
-        super().__init__(origin.spark, f"{shared_folder(origin.spark)}/fork-{uuid.uuid4().hex}")
+        root = f"{shared_folder(origin.spark)}/fork-{uuid.uuid4().hex}"
+        super().__init__(origin.spark, root, create=True)
         self._rows = {spec.name: origin.read(spec) for spec in specs if spec.key}
         self._paths = {
             spec.name: origin.journal(spec).waiting_paths() for spec in specs if not spec.key

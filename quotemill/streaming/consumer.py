@@ -1,7 +1,9 @@
 """From the tick topic to intraday staging."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.functions.clock import date_of
 from quotemill.schemas import STG_INTRADAY, TICK_MESSAGES
 from quotemill.session import concurrently, materialize
 from quotemill.sources.messages import decode_messages
@@ -15,7 +17,7 @@ MESSAGE_ID = ["msg_partition", "msg_offset"]
 
 UNREADABLE_MESSAGES = TableSpec("unreadable_messages", {**TICK_MESSAGES.fields, "fault": "string"})
 
-# A redelivered message keeps its `sent_at`, so only that day has to be searched for it.
+# A redelivered message keeps its `sent_at`, so only the time since then has to be searched.
 RECEIVED_MESSAGES = TableSpec(
     "received_messages",
     {"msg_partition": "int", "msg_offset": "bigint", "sent_at": "timestamp"},
@@ -35,7 +37,11 @@ def start_consumer(
 
     def land(batch: MicroBatch) -> None:
         received = warehouse.table(RECEIVED_MESSAGES)
-        known = received.read(received.partitions_of(batch.rows))
+        oldest = F.min("sent_at")
+        day, micros = batch.rows.agg(date_of(oldest), F.unix_micros(oldest)).first()
+        if day is None:
+            return
+        known = received.read_since(day).where(f"sent_at >= timestamp_micros({micros})")
         fresh = batch.rows.dropDuplicates(MESSAGE_ID).join(known, MESSAGE_ID, "left_anti")
         decoded = materialize(decode_messages(fresh))
         bars = decoded.where("fault IS NULL").withColumnsRenamed(

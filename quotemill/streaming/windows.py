@@ -1,7 +1,7 @@
 """Windows of bar time over a feed that revises its bars.
 
 A revision takes the place of what came before instead of adding to it, which a running aggregate
-can't undo. So the latest version of each bar is kept, and the windows of its day are made anew.
+can't undo. So the latest version of each bar is kept, and the windows of its hour are made anew.
 """
 
 from dataclasses import replace
@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.clock import date_of, floor_time, shift_time
+from quotemill.functions.clock import floor_time, shift_time
 from quotemill.functions.numbers import PRICE
 from quotemill.operators.bars import CANDLE_MINUTES, candles
 from quotemill.operators.ranking import last_row
 from quotemill.operators.upsert import keep_stored_when, stored
 from quotemill.schemas import BAR_VALUES, CANDLE_VALUES, STG_INTRADAY
 from quotemill.session import concurrently
-from quotemill.storage.spec import TableSpec, by_utc_day, days_around
+from quotemill.storage.spec import TableSpec, by_utc_hour, hours_around
 from quotemill.storage.table import Table
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import runner
@@ -30,7 +30,7 @@ LATEST_BARS = TableSpec(
     "latest_bars",
     {"symbol": "string", "ts_utc": "timestamp", **BAR_VALUES, "seq": "bigint"},
     key=("symbol", "ts_utc"),
-    partitioning=by_utc_day("ts_utc"),
+    partitioning=by_utc_hour("ts_utc"),
 )
 TIMELY_BARS = replace(LATEST_BARS, name="timely_bars")
 LATE_BARS = replace(STG_INTRADAY, name="late_bars")
@@ -39,7 +39,7 @@ TIMELY_CANDLES = TableSpec(
     "timely_candles",
     {"symbol": "string", "ts_5m": "timestamp", **CANDLE_VALUES, "bar_count": "bigint"},
     key=("symbol", "ts_5m"),
-    partitioning=by_utc_day("ts_5m"),
+    partitioning=by_utc_hour("ts_5m"),
 )
 
 SLIDING_ACTIVITY = TableSpec(
@@ -53,7 +53,7 @@ SLIDING_ACTIVITY = TableSpec(
         "volume": "bigint",
     },
     key=("symbol", "window_start"),
-    partitioning=by_utc_day("window_start"),
+    partitioning=by_utc_hour("window_start"),
 )
 
 
@@ -69,13 +69,13 @@ def start_timely_candles(
 
     def update(batch: MicroBatch) -> None:
         bars = warehouse.table(TIMELY_BARS)
-        days, _ = concurrently(
+        hours, _ = concurrently(
             warehouse.spark,
             lambda: _keep_latest(bars, batch.rows.where(is_timely)),
             lambda: warehouse.journal(LATE_BARS).append(batch.rows.where(~is_timely), batch.name),
         )
-        if days:
-            warehouse.table(TIMELY_CANDLES).replace(candles(bars.read(days), "symbol"), days)
+        if hours:
+            warehouse.table(TIMELY_CANDLES).replace(candles(bars.read(hours), "symbol"), hours)
 
     rows = runner.staged_bars(warehouse, pace)
     return runner.start_stream(warehouse, TIMELY_CANDLES.name, rows, update, pace)
@@ -86,11 +86,11 @@ def start_sliding_activity(warehouse: Warehouse, pace: Pace = EVERY_FIVE_MINUTES
 
     def update(batch: MicroBatch) -> None:
         bars = warehouse.table(LATEST_BARS)
-        if days := _keep_latest(bars, batch.rows):
-            # A window that starts shortly before midnight holds bars of the next day too.
-            stale = days_around(days, before=1, after=0)
-            windows = sliding_activity(bars.read(days_around(days, before=1, after=1)))
-            restated = windows.where(date_of("window_start").isin(stale))
+        if hours := _keep_latest(bars, batch.rows):
+            # A window that starts late in an hour holds bars of the next one too.
+            stale = hours_around(hours, before=1, after=0)
+            windows = sliding_activity(bars.read(hours_around(hours, before=1, after=1)))
+            restated = windows.where(SLIDING_ACTIVITY.partition().isin(stale))
             warehouse.table(SLIDING_ACTIVITY).replace(restated, stale)
 
     rows = runner.staged_bars(warehouse, pace).select(*LATEST_BARS.fields)
@@ -114,7 +114,7 @@ def sliding_activity(bars: DataFrame, minutes: int = ACTIVITY_MINUTES) -> DataFr
 
 
 def _keep_latest(bars: Table, rows: DataFrame) -> list[str]:
-    """Store the row with each bar's highest `seq`, and return the days written."""
+    """Store the row with each bar's highest `seq`, and return the hours written."""
     latest = last_row(rows.select(*bars.spec.fields), bars.spec.key, "seq")
     on_match = keep_stored_when(stored("seq") > F.col("seq"), [*BAR_VALUES, "seq"])
     return bars.upsert(latest, on_match=on_match)

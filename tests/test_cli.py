@@ -4,7 +4,7 @@ import pytest
 
 from quotemill import cli, schemas
 from quotemill.streaming import boards, monitors
-from tests.support.build import DAY, poll, write
+from tests.support.build import DAY, poll, write, write_closes
 from tests.support.compare import rows_of
 
 
@@ -37,6 +37,18 @@ def test_from_an_empty_folder_to_candles(spark, warehouse, tmp_path_factory, cap
     assert "stg_price/deliveries" in run("expendable")[1]
 
 
+def test_a_price_file_corrects_the_returns(spark, warehouse, tmp_path_factory):
+    write_closes(warehouse, {"AAA": [100, 110]})
+    file = tmp_path_factory.mktemp("inbox") / "prices.csv"
+    file.write_text(f"Date,Close\n{DAY},55\n")
+
+    cli.main(["stage-files", warehouse.root.path, str(file), "csv", "--tickers", "AAA"], spark)
+    cli.main(["correct", warehouse.root.path], spark)
+
+    returns = warehouse.read(schemas.RETURNS_MART).select("close", "daily_return")
+    assert sorted(rows_of(returns)) == [(55, None), (110, 1)]
+
+
 def test_the_check_fails_on_broken_tables(spark, awkward_dir, capsys):
     assert cli.main(["check", awkward_dir], spark) == 1
     assert "fact_price failed date_known symbol_known" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Tables change in one step, touch only the partitions they must, and never lose a file."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quotemill import Warehouse
 from quotemill.session import shared_folder
 from quotemill.storage.spec import TableSpec, by_date
 from tests.support.build import days, frame, write
@@ -64,6 +66,26 @@ def test_opening_rows_count_until_their_partition_is_rewritten(warehouse, rows):
     assert warehouse.read(NOTES).isEmpty()
 
 
+@pytest.mark.parametrize("spec", [NOTES, replace(NOTES, partitioning=None)])
+def test_many_appends_are_folded_together(warehouse, rows, monkeypatch, spec):
+    monkeypatch.setattr("quotemill.storage.table.MAX_APPENDS", 3)
+    expected = [(MON, "", 0), (TUE, "", 0)]
+    write(warehouse, spec, records(*expected))
+    for number in range(8):
+        expected.append((MON, str(number), number))
+        warehouse.table(spec).append(rows(expected[-1]))
+
+    table = warehouse.table(spec)
+    assert sorted_rows(table.read()) == sorted(expected)
+    assert all(len(folders) <= 3 for folders in table.version.folders.values())
+    assert table.changed_since(0) is not None
+
+
+def test_a_folder_that_is_not_there_is_no_empty_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_reader_keeps_the_version_it_opened(warehouse, rows):
     warehouse.table(NOTES).replace(rows((MON, "a", 1)))
     reader = warehouse.read(NOTES)

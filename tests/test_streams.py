@@ -9,13 +9,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill import Warehouse, schemas
+from quotemill.loads.dimensions import load_symbols
 from quotemill.schemas import CANDLES_MART, FACT_INTRADAY, STG_INTRADAY, VENDOR_INTRADAY
 from quotemill.sources.messages import encode_bars
 from quotemill.sources.topic import FolderTopic
 from quotemill.sources.vendor import offered_bars
 from quotemill.streaming import boards, chain, consumer, loaders, producer
 from quotemill.streaming.runner import CATCH_UP, Pace
-from tests.support.build import DAY, at, calendar_day, frame, poll, staged_bar, write_dimensions
+from tests.support.build import (
+    DAY,
+    at,
+    calendar_day,
+    frame,
+    poll,
+    staged_bar,
+    staged_price,
+    write_dimensions,
+)
 from tests.support.catalog import QUERIES, assert_as_stated
 from tests.support.compare import rows_of, sorted_rows
 from tests.support.faults import run_with_a_stop_at_every_step
@@ -140,6 +150,17 @@ def test_a_late_bar_restates_its_candle_and_a_new_date_shows_without_input(spark
     late = staged_bar(3, "14:31", (11, 20, 11, 12, 10), staged=week_later)
     deliver(warehouse, STG_INTRADAY, late)
     assert candles_after_a_run() == [(10, 20, 8, 9, 410)]
+    assert warehouse.read(STG_INTRADAY).isEmpty()
+
+
+def test_a_symbol_added_between_loads_gets_its_later_bars(warehouse):
+    write_dimensions(warehouse, ["AAA"], [DAY])
+    for seq, start in enumerate(["14:30", "14:35"]):
+        deliver(warehouse, STG_INTRADAY, staged_bar(seq, start, (1, 1, 1, 1, 1), "BBB"))
+        loaders.start_scheduled_load(warehouse, CATCH_UP).awaitTermination()
+        deliver(warehouse, schemas.STG_PRICE, staged_price("BBB", DAY, 1))
+        load_symbols(warehouse)
+    assert rows_of(warehouse.read(CANDLES_MART).select("symbol", "ts_5m")) == [("BBB", at("14:35"))]
 
 
 def test_bars_age_out_of_the_running_live_window_without_input(warehouse):
