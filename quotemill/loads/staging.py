@@ -82,7 +82,7 @@ def fresh_batch_id(download_id: Column) -> Column:
     """
     call = f"{time.time_ns() // 1_000_000:011x}{secrets.randbits(12):03x}"
     unsigned = download_id.bitwiseXOR(F.lit(-(2**63)))
-    digits = F.lpad(F.lower(F.hex(unsigned)), 16, "0")
+    digits = F.format_string("%016x", unsigned)
     return F.concat(
         F.lit(f"{call[:8]}-{call[8:12]}-4{call[12:]}"),
         digits.substr(1, 1),

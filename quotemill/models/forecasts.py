@@ -176,3 +176,5 @@ VOLUME = Forecast(
     predict=lambda score: F.exp(F.col("usual") + score),
     judge=volume_errors,
 )
+
+ALL_FORECASTS = (VOLATILITY, DIRECTION, VOLUME)

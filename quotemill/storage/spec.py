@@ -94,13 +94,7 @@ class TableSpec:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the declared columns, in their order and types. Lineage may be absent."""
-        absent = set(self.lineage) - set(rows.columns)
-        return rows.selectExpr(
-            *[
-                f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`"
-                for name, kind in self.fields.items()
-            ]
-        )
+        return self._typed(rows, absent=set(self.lineage) - set(rows.columns))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows ready to be written: in evenly sized tasks of few partitions, sorted by key."""
@@ -116,5 +110,10 @@ class TableSpec:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins and unions with them."""
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.fields.items()]
-        return spark.range(1).selectExpr(*nulls).limit(0)
+        return self._typed(spark.range(1), absent=self.fields).limit(0)
+
+    def _typed(self, rows: DataFrame, absent: Collection[str]) -> DataFrame:
+        values = {name: "NULL" if name in absent else f"`{name}`" for name in self.fields}
+        return rows.selectExpr(
+            *[f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.fields.items()]
+        )

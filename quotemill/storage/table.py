@@ -12,7 +12,7 @@ from datetime import date
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.upsert import Surrogate, upsert
@@ -109,11 +109,15 @@ class Table:
         ]
 
     def last_id(self) -> int:
-        """A number that no stored surrogate id exceeds. Only an unwritten table is scanned."""
-        if LAST_ID not in self.marks:
-            largest = self.read().agg(F.max(self.spec.id_column)).first()[0]
-            self.version = replace(self.version, marks={**self.marks, LAST_ID: largest or 0})
-        return self.marks[LAST_ID]
+        """A number that no stored surrogate id exceeds.
+
+        The next write records it, so that only the partitions written since then are searched.
+        """
+        known, number = self.marks.get(LAST_ID, (0, -1))
+        found = self.read(self.changed_since(number)).agg(F.max(self.spec.id_column)).first()[0]
+        last = max(known, found or 0), self.version.number
+        self.version = replace(self.version, marks={**self.marks, LAST_ID: last})
+        return last[0]
 
     def replace(
         self,
@@ -198,12 +202,9 @@ class Table:
     ) -> None:
         """Write `rows`, then publish them together with what is `kept` as the next version."""
         number = self.version.number + 1
-        written, largest_id = self._write(rows, _folder_prefix(number) + uuid.uuid4().hex)
+        written = self._write(rows, _folder_prefix(number) + uuid.uuid4().hex)
         if check and written:
             check(self._scan(written.values()))
-        if self.spec.id_column:
-            earlier = self.marks.get(LAST_ID, 0) if kept.replaced_at else self.last_id()
-            marks = {**marks, LAST_ID: max(earlier, largest_id or 0)}
         added = {part: [*kept.folders.get(part, []), name] for part, name in written.items()}
         version = replace(
             kept, number=number, folders={**kept.folders, **added}, marks={**self.marks, **marks}
@@ -211,19 +212,15 @@ class Table:
         self._versions.publish(number, asdict(version))
         self.version = version
 
-    def _write(self, rows: DataFrame, folder: str) -> tuple[dict[str, str], int | None]:
-        """Returns the folder of each partition written, and the largest surrogate id."""
-        rows = self.spec.arrange(rows)
-        layout = [self.spec.partitioning.column] if self.spec.partitioning else []
-        ids = Observation() if self.spec.id_column else None
-        if ids:
-            rows = rows.observe(ids, F.max(self.spec.id_column).alias("largest"))
-        target = self._data / folder
-        rows.write.partitionBy(layout).parquet(target.path)
-        written = {WHOLE: folder}
-        if layout:
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in target.names()}
-        return written, ids.get["largest"] if ids else None
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Returns the folder of each partition written."""
+        target, partitioning = self._data / folder, self.spec.partitioning
+        writer = self.spec.arrange(rows).write
+        if not partitioning:
+            writer.parquet(target.path)
+            return {WHOLE: folder}
+        writer.partitionBy(partitioning.column).parquet(target.path)
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in target.names()}
 
 
 def superseded_paths(location: Location) -> list[str]:

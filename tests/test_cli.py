@@ -3,8 +3,9 @@
 import pytest
 
 from quotemill import cli, schemas
+from quotemill.models import garch, store
 from quotemill.streaming import boards, monitors
-from tests.support.build import DAY, poll, write, write_closes
+from tests.support.build import DAY, poll, staged_bar, write, write_closes
 from tests.support.compare import rows_of
 
 
@@ -49,6 +50,26 @@ def test_a_price_file_corrects_the_returns(spark, warehouse, tmp_path_factory):
     assert sorted(rows_of(returns)) == [(55, None), (110, 1)]
 
 
+def test_a_refused_strict_load_names_its_conflicts(spark, warehouse, capsys):
+    write_closes(warehouse, {"TWICE": [1]})
+    bars = [staged_bar(seq, "14:30", (1, 1, 1, 1, 1), "TWICE") for seq in range(2)]
+    write(warehouse, schemas.STG_INTRADAY, bars)
+    assert cli.main(["intraday", warehouse.root.path, "--strict"], spark) == 1
+    assert "TWICE" in capsys.readouterr().out
+
+
+def test_models_are_kept_and_queries_written_out(spark, warehouse, tmp_path_factory):
+    write_closes(warehouse, {"AAA": [10, 11, 9] * 90})
+    output = str(tmp_path_factory.mktemp("reports") / "drawdowns")
+
+    cli.main(["train", warehouse.root.path, "2024-06-30"], spark)
+    cli.main(["query", warehouse.root.path, "max_drawdown", "--output", output], spark)
+
+    assert store.load(warehouse, "return_direction_report")["area_under_roc"] == 1
+    assert warehouse.read(garch.GARCH_FITS).count() == 1
+    assert spark.read.parquet(output).first().max_drawdown == pytest.approx(9 / 11 - 1)
+
+
 def test_the_check_fails_on_broken_tables(spark, awkward_dir, capsys):
     assert cli.main(["check", awkward_dir], spark) == 1
     assert "fact_price failed date_known symbol_known" in capsys.readouterr().out

@@ -3,9 +3,9 @@
 import pytest
 
 from quotemill import schemas
+from quotemill.queries import QUERIES
 from quotemill.storage.spec import TableSpec
 from tests.support.build import write
-from tests.support.catalog import QUERIES
 
 ROWS_ABOUT_NOTHING = {"warehouse_setup": 13, "integrity_checks": 22, "integrity_verdicts": 6}
 

@@ -12,11 +12,11 @@ from quotemill import Warehouse, schemas
 from quotemill.defaults import TRAINING_CUTOFF
 from quotemill.marts.views import prices
 from quotemill.models import bad_ticks, clusters, forecasts, linear, queries, store
+from quotemill.models.forecasts import ALL_FORECASTS
 from tests.support import build
 from tests.support.build import at, write, write_closes, write_dimensions
 from tests.support.compare import assert_same, log_returns, rows_of, run_sql, sorted_rows
 
-ALL_FORECASTS = [forecasts.VOLATILITY, forecasts.DIRECTION, forecasts.VOLUME]
 PRICES = "fact_price JOIN dim_symbol USING (symbol_id) JOIN dim_date USING (date_sk)"
 IN_ORDER = "WINDOW w AS (PARTITION BY symbol ORDER BY date_value)"
 HELD_OUT = f"{IN_ORDER} QUALIFY trade_date > DATE '{TRAINING_CUTOFF}'"

@@ -9,8 +9,8 @@ from quotemill import Warehouse, defaults, schemas
 from quotemill.dashboard import slices
 from quotemill.marts.candles import refresh_candles
 from quotemill.operators.skew import with_keys_in
+from quotemill.queries import QUERIES
 from quotemill.sources import vendor
-from tests.support.catalog import QUERIES
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 

@@ -102,6 +102,7 @@ def test_each_kind_of_invalid_message_gets_its_fault(spark):
         head + b"} x": "not_json_object",
         head + b'},{"seal":1}]': "not_json_object",
         head + b',"close":NaN}': "not_json_object",
+        b"5," + head + b"}": "not_json_object",
         b"[" + head + b"}]": "not_json_object",
         head.replace(b'"AAA"', b"7") + b"}": "bad_symbol",
         head.replace(b"T14", b"T24") + b"}": "bad_time",

@@ -116,7 +116,8 @@ def test_the_second_of_two_writers_fails(warehouse, rows):
 
 def test_ids_stay_with_their_keys_and_new_ones_exceed_all_others(warehouse, rows):
     write(warehouse, NUMBERED, [{"id": 10**9, "day": MON, "name": "a"}])
-    warehouse.table(NUMBERED).upsert(rows((TUE, "a", 1), (TUE, "b", 1)))
+    for name in "ab":
+        warehouse.table(NUMBERED).upsert(rows((TUE, name, 1)))
     before = {(row.day, row.name): row.id for row in warehouse.read(NUMBERED).collect()}
     warehouse.table(NUMBERED).upsert(rows((MON, "a", 2), (TUE, "b", 2), (WED, "a", 2)))
     after = {(row.day, row.name): row.id for row in warehouse.read(NUMBERED).collect()}

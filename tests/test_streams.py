@@ -10,6 +10,7 @@ import pytest
 
 from quotemill import Warehouse, schemas
 from quotemill.loads.dimensions import load_symbols
+from quotemill.queries import QUERIES
 from quotemill.schemas import CANDLES_MART, FACT_INTRADAY, STG_INTRADAY, VENDOR_INTRADAY
 from quotemill.sources.messages import encode_bars
 from quotemill.sources.topic import FolderTopic
@@ -26,9 +27,9 @@ from tests.support.build import (
     staged_price,
     write_dimensions,
 )
-from tests.support.catalog import QUERIES, assert_as_stated
 from tests.support.compare import rows_of, sorted_rows
 from tests.support.faults import run_with_a_stop_at_every_step
+from tests.support.statements import assert_as_stated
 
 STREAMS = [name for name, query in QUERIES.items() if "streaming" in query.__module__]
 # These are defined on the order of arrival. All others must also cope with shuffled files.
