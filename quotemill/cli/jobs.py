@@ -81,7 +81,7 @@ def _resume(warehouse: Warehouse, given: Namespace) -> None:
 @commands.add("correct", CLOCK)
 def _correct(warehouse: Warehouse, given: Namespace) -> None:
     """Apply staged prices as corrections, restating only the returns that they reach."""
-    print(corrections.restate_returns(warehouse, given.clock).count(), "rows restated")
+    print(corrections.apply_corrections(warehouse, given.clock).count(), "rows restated")
 
 
 @commands.add(

@@ -1,23 +1,25 @@
 """Extending the dimensions by the symbols and dates of staged prices. Members never change."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_key
 from quotemill.operators.scan import cut_evenly, scan, sum_before
-from quotemill.schemas import DIM_DATE, DIM_SYMBOL, STG_PRICE
+from quotemill.schemas import DIM_DATE, DIM_SYMBOL, FACTS, STG_PRICE
 from quotemill.session import concurrently, materialize_with
 from quotemill.storage.warehouse import Warehouse
 
 
 def load_symbols(warehouse: Warehouse) -> None:
-    """Add the staged symbols that the dimension lacks, numbered on from its last id by spelling."""
+    """Add the staged symbols that the dimension lacks, numbered on from the last id by spelling."""
     dimension = warehouse.table(DIM_SYMBOL)
     unknown = cut_evenly(_unknown(warehouse, dimension.read(), "symbol"), "symbol")
     if unknown.isEmpty():
         return
     counted = scan(unknown, keys=[], order=["symbol"], earlier=sum_before(F.lit(1)))
-    symbol_id = F.col("earlier") + dimension.last_id() + 1
+    symbol_id = F.col("earlier") + _last_symbol_id(warehouse) + 1
     dimension.append(counted.withColumns({"symbol_id": symbol_id, "name": F.lit(None)}))
 
 
@@ -44,6 +46,12 @@ def load_dimensions(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, lambda: load_symbols(warehouse), lambda: load_dates(warehouse))
 
 
+def _last_symbol_id(warehouse: Warehouse) -> int:
+    """The facts count too, or a new symbol could inherit the history of one that was removed."""
+    ids = [warehouse.read(spec).select("symbol_id") for spec in (DIM_SYMBOL, *FACTS)]
+    return reduce(DataFrame.union, ids).agg(F.max("symbol_id")).first()[0] or 0
+
+
 def _unknown(warehouse: Warehouse, members: DataFrame, column: str) -> DataFrame:
     staged = warehouse.journal(STG_PRICE).history().select(column).distinct()
     return staged.join(members, column, "left_anti")

@@ -5,18 +5,20 @@ Windows count rows rather than calendar days, and start giving values on a symbo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import ANNUALIZER, price_ratio
 from quotemill.marts import views
-from quotemill.operators.series import by_symbol, moving_mean, with_moving_totals
+from quotemill.operators.series import by_symbol, moving_mean, so_far, with_moving_totals
+from quotemill.operators.upsert import upsert
 from quotemill.quality.rules import require_valid
 from quotemill.schemas import RETURNS_MART
 from quotemill.storage.warehouse import Warehouse
 
 SHORT_DAYS = 20
 LONG_DAYS = 50
+PRICE_COLUMNS = ("symbol_id", "symbol", "date_sk", "trade_date", "close", "adj_close")
 
 
 def daily_returns(
@@ -52,17 +54,33 @@ def refresh_returns(warehouse: Warehouse) -> None:
     )
 
 
-def returns_reached_by(prices: DataFrame, changed: DataFrame) -> DataFrame:
-    """The mart's rows that depend on the prices whose `symbol_id` and `date_sk` are in `changed`.
+def restate_returns(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Merge new and corrected prices into the stored mart, and return the rows that they reach."""
+    mart = warehouse.table(RETURNS_MART)
+    restated, touched = mart.pin(returns_reached_by(mart.read().select(*PRICE_COLUMNS), changes))
+    mart.upsert(restated, touched)
+    return restated
 
-    A close reaches its own row and the 49 that follow. Other symbols aren't computed at all.
+
+def returns_reached_by(prices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The mart's rows that depend on the `changes`, once these replace or add to the `prices`.
+
+    A close reaches its own row and the 49 that follow. Nothing is computed for other symbols, nor
+    for the history that lies too far before a symbol's first change to matter.
     """
-    affected = prices.join(changed.select("symbol_id").distinct(), "symbol_id", "left_semi")
-    flags = changed.select("symbol_id", "date_sk", F.lit(True).alias("is_changed"))
-    reach = by_symbol().rowsBetween(1 - LONG_DAYS, 0)
-    return (
-        daily_returns(affected.join(flags, ["symbol_id", "date_sk"], "left"))
-        .withColumn("is_reached", F.max("is_changed").over(reach))
-        .where("is_reached")
-        .select(*RETURNS_MART.fields)
+    affected = prices.join(changes.select("symbol_id").distinct(), "symbol_id", "left_semi")
+    before = affected.withColumn("is_changed", F.lit(False))
+    change_no = F.when(F.col("is_changed"), F.col("day_no"))
+    relevant = (
+        upsert(before, changes.withColumn("is_changed", F.lit(True)), ["symbol_id", "date_sk"])
+        .withColumn("day_no", F.row_number().over(by_symbol()))
+        .withColumns(
+            {
+                "first_change": F.min(change_no).over(Window.partitionBy("symbol_id")),
+                "last_change": F.max(change_no).over(so_far()),
+            }
+        )
+        .where(f"first_change - day_no < {LONG_DAYS}")
     )
+    reached = daily_returns(relevant).where(f"day_no - last_change < {LONG_DAYS}")
+    return reached.select(*RETURNS_MART.fields)

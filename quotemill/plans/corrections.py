@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import in_utc
 from quotemill.loads.dimensions import load_dimensions
-from quotemill.marts import views
-from quotemill.marts.returns import refresh_returns, returns_reached_by
+from quotemill.marts.returns import refresh_returns, restate_returns
 from quotemill.schemas import DAILY_VALUES, DIMENSIONS, FACT_PRICE, RETURNS_MART, STG_PRICE
-from quotemill.session import materialize
+from quotemill.session import concurrently
 from quotemill.storage.warehouse import Warehouse
 
 
-def restate_returns(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
+def apply_corrections(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
     """Write each price's latest staged version, and merge the returns it reaches into the mart.
 
     No batch is refused: of a key's rows, the one staged last wins, then the largest close. Returns
@@ -22,24 +21,26 @@ def restate_returns(warehouse: Warehouse, clock: datetime | None = None) -> Data
     """
     if not warehouse.has(RETURNS_MART):
         refresh_returns(warehouse)
+    fact = warehouse.table(FACT_PRICE)
     with warehouse.journal(STG_PRICE).consuming() as claim:
         load_dimensions(warehouse)
-        corrections = materialize(_latest_versions(warehouse, claim.rows, in_utc(clock)))
-        warehouse.table(FACT_PRICE).upsert(corrections)
-        restated = materialize(returns_reached_by(views.prices(warehouse), corrections))
-        warehouse.table(RETURNS_MART).upsert(restated)
+        corrections, touched = fact.pin(_latest_versions(warehouse, claim.rows, in_utc(clock)))
+        _, restated = concurrently(
+            warehouse.spark,
+            lambda: fact.upsert(corrections.withColumnRenamed("trade_date", "date"), touched),
+            lambda: restate_returns(warehouse, corrections),
+        )
     return restated
 
 
 def _latest_versions(warehouse: Warehouse, staged: DataFrame, clock: datetime) -> DataFrame:
     symbols, dates = map(warehouse.read, DIMENSIONS)
     others = [name for name in DAILY_VALUES if name != "close"]
-    latest = F.max(F.struct("load_ts", "close", *others)).alias("latest")
     return (
         staged.groupBy("symbol", "date_value")
-        .agg(latest)
+        .agg(F.max(F.struct("load_ts", "close", *others)).alias("latest"))
         .join(F.broadcast(dates), "date_value")
         .join(symbols, "symbol")
-        .selectExpr("symbol_id", "date_sk", "date_value AS date", "latest.*")
+        .selectExpr("symbol_id", "symbol", "date_sk", "date_value AS trade_date", "latest.*")
         .withColumn("load_ts", F.lit(clock))
     )

@@ -72,4 +72,5 @@ def returns_restatement(
 ) -> DataFrame:
     """The rows of the returns mart that the staged prices restate when applied as corrections."""
     warehouse = Warehouse(spark, data_dir).fork(schemas.STG_PRICE, *DIMENSIONS, schemas.FACT_PRICE)
-    return corrections.restate_returns(warehouse, clock).drop("symbol_id", "date_sk", "adj_close")
+    restated = corrections.apply_corrections(warehouse, clock)
+    return restated.drop("symbol_id", "date_sk", "adj_close")

@@ -7,6 +7,7 @@ import pytest
 
 from quotemill import Warehouse, build_session
 from tests.support.awkward import write_awkward_tables
+from tests.support.sessions import LIKE_A_CLUSTER
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -55,13 +56,9 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plans as for large data: nothing is broadcast for its size, and shuffles stay spread."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    """Plans as for large data, for the length of one test."""
+    for name, value in LIKE_A_CLUSTER.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LIKE_A_CLUSTER:
         spark.conf.unset(name)

@@ -15,7 +15,7 @@ from tests.support.build import at, bar_values, calendar_day, days, key_of, stor
 KNOWN = ["AAA", "aaa", " AAA", "BRK.B", "^IDX", 'Q"T,=', "Żuk", "Ａ", "\U0001d400", "", "A\nB"]
 UNKNOWN = ["Aaa ", "brk.b", "żuk", "NEW", "null"]
 SYMBOL_IDS = {symbol: 7 * index - 3 for index, symbol in enumerate(KNOWN)}
-ORPHAN_ID = 999
+ORPHAN_ID = max(SYMBOL_IDS.values()) + 1
 
 WEEKDAYS = [day for day in days(730, date(2024, 1, 1)) if day.weekday() < 5]
 UNLISTED_DATES = {date(2025, 3, 3), date(2025, 12, 25), date(2025, 12, 30)}

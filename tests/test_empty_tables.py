@@ -5,6 +5,7 @@ import pytest
 from quotemill import schemas
 from quotemill.queries import QUERIES
 from quotemill.storage.spec import TableSpec
+from tests.support.ahead import run_ahead
 from tests.support.build import write
 
 ROWS_ABOUT_NOTHING = {"warehouse_setup": 13, "integrity_checks": 22, "integrity_verdicts": 6}
@@ -19,6 +20,14 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    def run(name):
+        return QUERIES[name](spark.newSession(), empty_dir).toArrow()
+
+    yield from run_ahead(request, run)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).toArrow().num_rows == ROWS_ABOUT_NOTHING.get(name, 0)
+def test_on_empty_tables(empty_results, name):
+    assert empty_results[name,].result().num_rows == ROWS_ABOUT_NOTHING.get(name, 0)

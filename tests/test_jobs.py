@@ -73,7 +73,7 @@ def test_the_five_minute_job_never_adds_volume_twice(source, awkward_dir):
 
 def test_restated_returns_equal_a_full_rebuild(source):
     warehouse = source.fork(schemas.STG_PRICE, *DIMENSIONS, *FACTS)
-    run_with_a_stop_at_every_step(lambda: corrections.restate_returns(warehouse))
+    run_with_a_stop_at_every_step(lambda: corrections.apply_corrections(warehouse))
     assert_same(warehouse.read(RETURNS_MART), compute_returns(warehouse))
 
 

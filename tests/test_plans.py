@@ -11,6 +11,7 @@ from quotemill.marts.candles import refresh_candles
 from quotemill.operators.skew import with_keys_in
 from quotemill.queries import QUERIES
 from quotemill.sources import vendor
+from tests.support.sessions import LIKE_A_CLUSTER, session_with
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -86,12 +87,13 @@ def test_vendor_frames_are_reshaped_without_a_shuffle(spark, awkward_dir, explai
 
 
 def test_a_join_with_a_summary_splits_the_hot_key(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    session = session_with(spark, LIKE_A_CLUSTER | small_tasks)
     rows = session.range(0, 300_000, 1, 16).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
 
     joined = with_keys_in(rows, rows, ["key"]).withColumn("task", F.spark_partition_id())

@@ -95,7 +95,7 @@ def test_cuts_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch
         lambda: results.append(QUERIES[name](spark, str(tmp_path), Pace(batch_size=1)))
     )
     assert len(forks) > 2
-    assert_as_stated(name, results[0], awkward_dir)
+    assert_as_stated(name, results[0].toArrow(), awkward_dir)
 
 
 def test_the_producer_remembers_only_the_last_time_sent(warehouse, topic, polls):
