@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import price_ratio
-from quotemill.functions.smoothing import exponential_average, span_weight
 from quotemill.marts.returns import LONG_DAYS, SHORT_DAYS
 from quotemill.operators import series
 from quotemill.operators.bars import rolled_up
 from quotemill.operators.series import by_symbol, so_far
+from quotemill.operators.smoothing import Average, with_averages
 
 PERIODS = ("week", "month")
 RANGE_DAYS = 364
@@ -111,50 +111,45 @@ def macd(prices: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     Averaging is linear, so both are smoothed again before they are subtracted. That way each
     symbol's series leaves the JVM only once.
     """
-    closes = F.col("close").cast("array<double>")
-    averages = {
-        "fast": exponential_average(closes, span_weight(fast)),
-        "slow": exponential_average(closes, span_weight(slow)),
-    }
-    averages |= {
-        f"{name}_signal": exponential_average(average, span_weight(signal))
-        for name, average in averages.items()
-    }
-    return (
-        series.packed(prices.where("close > 0"), "close")
-        .withColumns(averages)
-        .select("symbol", F.inline(F.arrays_zip("trade_date", "close", *averages)))
-        .selectExpr(
-            "symbol",
-            "trade_date",
-            "close",
-            f"fast AS ema_{fast}",
-            f"slow AS ema_{slow}",
-            "fast - slow AS macd",
-            "fast_signal - slow_signal AS macd_signal",
-        )
+    closes = prices.where("close > 0").selectExpr(
+        "symbol_id", "symbol", "trade_date", "close", "double(close) AS level"
+    )
+    smoothed = with_averages(
+        closes,
+        fast=Average.spanning("level", fast),
+        slow=Average.spanning("level", slow),
+        fast_signal=Average.spanning("fast", signal),
+        slow_signal=Average.spanning("slow", signal),
+    )
+    return smoothed.selectExpr(
+        "symbol",
+        "trade_date",
+        "close",
+        f"fast AS ema_{fast}",
+        f"slow AS ema_{slow}",
+        "fast - slow AS macd",
+        "fast_signal - slow_signal AS macd_signal",
     )
 
 
 def relative_strength(prices: DataFrame, days: int = 14) -> DataFrame:
     """Wilder's relative strength index: the share of smoothed gains in all smoothed movement."""
-    change = F.col("close") - F.col("prev_close")
-    moves = {"avg_gain": F.greatest(change, F.lit(0)), "avg_loss": F.greatest(-change, F.lit(0))}
+    change = F.col("change")
+    moves = {"gain": F.greatest(F.lit(0.0), change), "loss": F.greatest(F.lit(0.0), -change)}
     seeded = {
-        name: F.when(_day_no() == days, F.avg(move.cast("double")).over(so_far())).otherwise(move)
+        name: F.when(_day_no() == days, F.avg(move).over(so_far())).otherwise(move)
         for name, move in moves.items()
     }
     from_seed = (
         series.with_returns(prices)
+        .withColumn("change", F.expr("double(close - prev_close)"))
         .withColumns({**seeded, "day_no": _day_no()})
         .where(F.col("day_no") >= days)
+        .select("symbol_id", "symbol", "trade_date", *moves)
     )
-    return (
-        series.packed(from_seed, *moves)
-        .withColumns({name: exponential_average(name, 1 / days) for name in moves})
-        .select("symbol", F.inline(F.arrays_zip("trade_date", *moves)))
-        .withColumn(f"rsi_{days}", F.expr("100 * try_divide(avg_gain, avg_gain + avg_loss)"))
-    )
+    averages = {f"avg_{name}": Average(name, 1 / days) for name in moves}
+    index = f"100 * try_divide(avg_gain, avg_gain + avg_loss) AS rsi_{days}"
+    return with_averages(from_seed, **averages).selectExpr("symbol", "trade_date", *averages, index)
 
 
 def _day_no() -> Column:

@@ -50,7 +50,7 @@ def drain_staging(warehouse: Warehouse, *, strict: bool = False, screen: bool =
         if strict:
             _require_distinct(fact, staged, symbols)
         bars = staged.select(*BAR, *OHLCV) if strict else merge_repeats(staged, BAR)
-        fact.upsert(with_symbol_id(bars, symbols))
+        fact.upsert(with_symbol_id(bars, symbols), fact.partitions_of(staged))
 
 
 def load_last_arrivals(fact: Table, staged: DataFrame, symbols: DataFrame, feed: str) -> None:
@@ -61,7 +61,8 @@ def load_last_arrivals(fact: Table, staged: DataFrame, symbols: DataFrame, feed:
     latest = last_row(staged.selectExpr(*BAR, *OHLCV, "seq AS load_no"), BAR, "load_no")
     changes = with_symbol_id(latest, symbols).withColumn("feed", F.lit(feed))
     is_outdated = _stored_load(feed) > F.col("load_no")
-    fact.upsert(changes, on_match=keep_stored_when(is_outdated, [*OHLCV, "load_no"]))
+    on_match = keep_stored_when(is_outdated, [*OHLCV, "load_no"])
+    fact.upsert(changes, fact.partitions_of(staged), on_match=on_match)
 
 
 def load_by_interval(
@@ -82,7 +83,7 @@ def load_by_interval(
         .otherwise(F.col(name))
         for name, merge in (MERGE_PARTS | {"load_no": F.greatest}).items()
     }
-    fact.upsert(changes, on_match=on_match, marks=marks)
+    fact.upsert(changes, fact.partitions_of(staged), on_match=on_match, marks=marks)
 
 
 def with_symbol_id(bars: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of
-from quotemill.operators.bars import candles
-from quotemill.quality.rules import require_valid
+from quotemill.operators.bars import CANDLE_MINUTES, candles
+from quotemill.quality.rules import require_one_per_step
 from quotemill.schemas import CANDLES_MART, DIMENSIONS, FACT_INTRADAY
 from quotemill.storage.spec import days_around
 from quotemill.storage.table import Table
@@ -59,10 +59,15 @@ def _refresh(warehouse: Warehouse, zone: str | None, whole: bool) -> None:
         rows.where(F.col("trade_date").isin(stale)) if stale else rows,
         stale,
         marks={"zone": zone} | {table.spec.name: table.version.number for table in sources},
-        check=lambda written: require_valid([(CANDLES_MART, written)]),
+        check=_require_one_per_interval,
     )
 
 
+def _require_one_per_interval(written: DataFrame) -> None:
+    interval_no = F.floor(F.unix_seconds("ts_5m") / (60 * CANDLE_MINUTES))
+    require_one_per_step(CANDLES_MART, written, interval_no)
+
+
 def _stale(mart: Table, fact: Table, symbols: Table, dates: Table, reach: int) -> list[str] | None:
     """The trade dates that changes since the last refresh can affect, or None for all.
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import ANNUALIZER, price_ratio
 from quotemill.marts import views
 from quotemill.operators.series import by_symbol, moving_mean, so_far, with_moving_totals
-from quotemill.operators.upsert import upsert
-from quotemill.quality.rules import require_valid
+from quotemill.quality.rules import require_one_per_step
 from quotemill.schemas import RETURNS_MART
 from quotemill.storage.warehouse import Warehouse
 
@@ -49,9 +48,7 @@ def compute_returns(warehouse: Warehouse) -> DataFrame:
 
 def refresh_returns(warehouse: Warehouse) -> None:
     """Rebuild the mart from all history. Readers keep the old one until the new one is checked."""
-    warehouse.table(RETURNS_MART).replace(
-        compute_returns(warehouse), check=lambda rows: require_valid([(RETURNS_MART, rows)])
-    )
+    warehouse.table(RETURNS_MART).replace(compute_returns(warehouse), check=_require_one_per_date)
 
 
 def restate_returns(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -70,9 +67,13 @@ def returns_reached_by(prices: DataFrame, changes: DataFrame) -> DataFrame:
     """
     affected = prices.join(changes.select("symbol_id").distinct(), "symbol_id", "left_semi")
     before = affected.withColumn("is_changed", F.lit(False))
+    after = changes.select(*prices.columns, F.lit(True).alias("is_changed"))
+    in_turn = Window.partitionBy("symbol_id").orderBy("trade_date", "is_changed")
     change_no = F.when(F.col("is_changed"), F.col("day_no"))
     relevant = (
-        upsert(before, changes.withColumn("is_changed", F.lit(True)), ["symbol_id", "date_sk"])
+        before.unionByName(after)
+        .withColumn("next_date", F.lead("trade_date").over(in_turn))
+        .where("next_date IS DISTINCT FROM trade_date")
         .withColumn("day_no", F.row_number().over(by_symbol()))
         .withColumns(
             {
@@ -84,3 +85,7 @@ def returns_reached_by(prices: DataFrame, changes: DataFrame) -> DataFrame:
     )
     reached = daily_returns(relevant).where(f"day_no - last_change < {LONG_DAYS}")
     return reached.select(*RETURNS_MART.fields)
+
+
+def _require_one_per_date(written: DataFrame) -> None:
+    require_one_per_step(RETURNS_MART, written, F.unix_date("trade_date"))

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import floor_time
+from quotemill.operators.ranking import rough_median
+from quotemill.operators.skew import join_summary
 from quotemill.schemas import DIM_SYMBOL, FACT_INTRADAY, OHLC
 from quotemill.session import materialize_with
 from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
 
 NEIGHBOURHOOD_MINUTES = 15
+# A neighbourhood's median price is found to within this share.
+LEVEL_STEP = 0.005
 LIVELY_QUANTILE = 0.9
 SKETCH_ACCURACY = 200
 # The typical symbol's range counts for as much as this many of a symbol's own bars.
@@ -72,35 +76,38 @@ def flag_bad_ticks(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     For the last three, `severity` is the multiple of the symbol's limit that the bar reaches.
     """
-    around = ["symbol", "neighbourhood"]
-    bars = staged.withColumns(
-        {"neighbourhood": floor_time("ts_utc", NEIGHBOURHOOD_MINUTES), "middle": _middle_price()}
+    shown, around = ["seq", "symbol", "ts_utc", "close", "volume"], ["symbol", "neighbourhood"]
+    bars = staged.select(
+        *shown,
+        floor_time("ts_utc", NEIGHBOURHOOD_MINUTES).alias("neighbourhood"),
+        _middle_price().alias("middle"),
+        _log_range().alias("log_range"),
+        ((F.least(*OHLC) <= 0) | F.expr("high < low OR volume < 0")).alias("is_impossible"),
     )
-    levels = bars.groupBy(*around).agg(_quantile("middle", 0.5).alias("expected_price"))
+    normal_range = F.greatest("lively_range", F.lit(LEAST_RANGE), TICK / F.col("expected_price"))
+    levels = rough_median(bars, around, "middle", LEVEL_STEP).toDF(*around, "expected_price")
+    profiled = bars.join(warehouse.read(MINUTE_PROFILES), "symbol")
     return (
-        bars.join(levels.join(warehouse.read(MINUTE_PROFILES), "symbol"), around)
-        .withColumn("finding", _first_finding())
-        .where("finding IS NOT NULL")
-        .select("seq", "symbol", "ts_utc", "close", "volume", "expected_price", "finding.*")
+        join_summary(profiled, levels, around, "left")
+        .withColumn("normal_range", normal_range)
+        .withColumns(_first_finding())
+        .where("reason IS NOT NULL")
+        .select(*shown, "expected_price", "reason", "severity")
     )
 
 
-def _first_finding() -> Column:
-    def found(reason: str, severity: Column) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), severity.alias("severity"))
-
-    expected = F.col("expected_price")
-    normal_range = F.greatest("lively_range", F.lit(LEAST_RANGE), TICK / expected)
+def _first_finding() -> dict[str, Column]:
+    normal_range, jump = F.col("normal_range"), F.expr("abs(ln(middle / expected_price))")
     severities = {
-        "price_spike": _log_range() / (RANGE_LIMIT * normal_range),
-        "level_jump": F.abs(F.ln(F.col("middle") / expected)) / (LEVEL_LIMIT * normal_range),
+        "price_spike": F.col("log_range") / (RANGE_LIMIT * normal_range),
+        "level_jump": jump / (LEVEL_LIMIT * normal_range),
         "volume_spike": F.col("volume") / F.col("lively_volume") / VOLUME_LIMIT,
     }
-    is_impossible = (F.least(*OHLC) <= 0) | F.expr("high < low OR volume < 0")
-    finding = F.when(is_impossible, found("impossible_value", F.lit(None).cast("double")))
-    for reason, severity in severities.items():
-        finding = finding.when(severity > 1, found(reason, severity))
-    return finding
+    reason = F.when(F.col("is_impossible"), "impossible_value")
+    severity = F.when(F.col("is_impossible"), None)
+    for name, multiple in severities.items():
+        reason, severity = reason.when(multiple > 1, name), severity.when(multiple > 1, multiple)
+    return {"reason": reason, "severity": severity}
 
 
 def _quantile(value: Column | str, level: float) -> Column:
@@ -108,7 +115,8 @@ def _quantile(value: Column | str, level: float) -> Column:
 
 
 def _log_range() -> Column:
-    return F.ln(F.greatest(*OHLC)) - F.ln(F.least(*OHLC))
+    highest, lowest = F.greatest(*OHLC).cast("double"), F.least(*OHLC).cast("double")
+    return F.when(lowest > 0, F.ln(highest / lowest))
 
 
 def _middle_price() -> Column:

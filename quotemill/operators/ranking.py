@@ -1,4 +1,4 @@
-"""The newest or best rows of each group. Groups are cut down before they are shuffled."""
+"""The newest, best or middle rows of each group. Groups are cut down before they are shuffled."""
 
 from collections.abc import Sequence
 
@@ -24,3 +24,21 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Data
     """The row of each group that is smallest in `order`."""
     values = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*values)
+
+
+def rough_median(rows: DataFrame, keys: Sequence[str], column: str, step: float) -> DataFrame:
+    """Per group, a positive value of a column whose logarithm is within `step` of their median's.
+
+    Values are counted in bins of that width, so only bins are sorted however large the group. On
+    many small groups that is several times faster than a sketch, and no order of rows changes it.
+    """
+    group = Window.partitionBy(*keys)
+    reached = F.sum("_count").over(group.orderBy("_bin"))
+    return (
+        rows.where(F.col(column) > 0)
+        .groupBy(*keys, F.floor(F.ln(column) / step).alias("_bin"))
+        .agg(F.count("*").alias("_count"), F.min(column).alias(column))
+        .withColumns({"_reached": reached, "_half": F.sum("_count").over(group) / 2})
+        .where("_reached >= _half AND _reached - _count < _half")
+        .select(*keys, column)
+    )

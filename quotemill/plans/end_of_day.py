@@ -37,7 +37,8 @@ def run_end_of_day(
 def finish_end_of_day(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
     """Do all that follows staging, for whatever batches wait, and return their load log entries.
 
-    The candles are rebuilt as well, since a new date reveals the bars loaded during that day.
+    The candle mart is rewritten as well, since a new date reveals the bars loaded during that day.
+    Dates on which nothing has changed keep their files, so a night never reads all stored bars.
     """
     clock = in_utc(clock)
     load_dimensions(warehouse)
@@ -47,7 +48,7 @@ def finish_end_of_day(warehouse: Warehouse, clock: datetime | None = None) -> Da
         lambda: daily.load_waiting_batches(warehouse, daily.DIVIDENDS, clock),
     )
     refresh_returns(warehouse)
-    refresh_candles(warehouse, whole=True)
+    refresh_candles(warehouse)
     return prices.union(dividends)
 
 

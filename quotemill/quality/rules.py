@@ -126,5 +126,19 @@ def require_valid(tables: Iterable[tuple[TableSpec, DataFrame]]) -> None:
         raise IntegrityError("; ".join(sorted(found)))
 
 
+def require_one_per_step(spec: TableSpec, rows: DataFrame, step: Column) -> None:
+    """Raise unless each row has a symbol and a `step`, a numbered day or interval, of its own.
+
+    Each row sets its step's bit in a word of 64, and a repeat leaves fewer bits than rows. So the
+    check is exact, but shuffles only the words instead of every key.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(step, F.lit(64)).cast("int"))
+    words = rows.groupBy("symbol", F.floor(step / 64)).agg(
+        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("steps")
+    )
+    if words.where("symbol IS NULL OR NOT rows <=> steps").count():
+        raise IntegrityError(f"{spec.name} repeats or lacks a key ({', '.join(spec.key)})")
+
+
 def _any_null(columns: Sequence[str]) -> Column:
     return reduce(operator.or_, map(F.isnull, columns), F.lit(False))

@@ -164,7 +164,7 @@ class Table:
         """Insert or overwrite one row per key.
 
         Only the partitions that the changes fall in are rewritten, and these are returned. A caller
-        that has pinned the changes itself passes them as `touched`.
+        that knows them passes them as `touched`, which saves materializing the changes.
         """
         if touched is None:
             changes, touched = self.pin(changes)

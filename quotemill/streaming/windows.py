@@ -14,7 +14,6 @@ from quotemill.functions.clock import floor_time, shift_time
 from quotemill.functions.numbers import PRICE
 from quotemill.operators.bars import CANDLE_MINUTES, candles
 from quotemill.operators.ranking import last_row
-from quotemill.operators.upsert import keep_stored_when, stored
 from quotemill.schemas import BAR_VALUES, CANDLE_VALUES, STG_INTRADAY
 from quotemill.session import concurrently
 from quotemill.storage.spec import TableSpec, by_utc_hour, hours_around
@@ -115,6 +114,8 @@ def sliding_activity(bars: DataFrame, minutes: int = ACTIVITY_MINUTES) -> DataFr
 
 def _keep_latest(bars: Table, rows: DataFrame) -> list[str]:
     """Store the row with each bar's highest `seq`, and return the hours written."""
-    latest = last_row(rows.select(*bars.spec.fields), bars.spec.key, "seq")
-    on_match = keep_stored_when(stored("seq") > F.col("seq"), [*BAR_VALUES, "seq"])
-    return bars.upsert(latest, on_match=on_match)
+    hours = bars.partitions_of(rows)
+    if hours:
+        versions = bars.read(hours).union(bars.spec.conform(rows))
+        bars.replace(last_row(versions, bars.spec.key, "seq"), hours)
+    return hours

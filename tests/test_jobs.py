@@ -9,7 +9,16 @@ from quotemill.marts.returns import compute_returns
 from quotemill.plans import corrections, end_of_day, intraday, setup
 from quotemill.quality.rules import IntegrityError
 from quotemill.schemas import CANDLES_MART, DIMENSIONS, FACTS, RETURNS_MART, STG_INTRADAY
-from tests.support.build import DAY, frame, staged_bar, staged_price, write, write_dimensions
+from tests.support.build import (
+    DAY,
+    at,
+    days,
+    frame,
+    staged_bar,
+    staged_price,
+    write,
+    write_dimensions,
+)
 from tests.support.compare import assert_same, rows_of, stated
 from tests.support.faults import run_with_a_stop_at_every_step
 
@@ -88,3 +97,18 @@ def test_the_nightly_job_reveals_the_candles_of_its_new_date(spark, warehouse):
     end_of_day.finish_end_of_day(warehouse)
     assert warehouse.read(CANDLES_MART).count() == 1
     assert_same(warehouse.read(CANDLES_MART), compute_candles(warehouse))
+
+
+def test_the_nightly_job_leaves_the_candles_of_unchanged_dates_alone(spark, warehouse):
+    today, tomorrow = days(2)
+    write_dimensions(warehouse, ["AAA"], [today])
+    bar = staged_bar(1, "14:30", (1, 1, 1, 1, 1))
+    write(warehouse, STG_INTRADAY, [bar, bar | {"seq": 2, "ts_utc": at("14:30", tomorrow)}])
+    intraday.run_intraday(warehouse)
+    earlier_files = warehouse.read(CANDLES_MART).inputFiles()
+
+    staged = frame(spark, schemas.STG_PRICE, [staged_price("BBB", tomorrow, 1)])
+    warehouse.journal(schemas.STG_PRICE).append(staged)
+    end_of_day.finish_end_of_day(warehouse)
+    assert set(earlier_files) < set(warehouse.read(CANDLES_MART).inputFiles())
+    assert_same(warehouse.read(CANDLES_MART), compute_candles(warehouse))

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.dashboard import daily, live, slices
@@ -10,7 +11,7 @@ from quotemill.dashboard.selection import Selection
 from quotemill.marts import catalog, views
 from quotemill.marts.candles import compute_candles, refresh_candles
 from quotemill.marts.returns import compute_returns, refresh_returns
-from quotemill.quality.rules import IntegrityError
+from quotemill.quality.rules import IntegrityError, require_one_per_step
 from quotemill.schemas import CANDLES_MART, FACT_INTRADAY
 from tests.support import build
 from tests.support.build import at, days, frame, write, write_closes, write_dimensions
@@ -76,6 +77,27 @@ def test_a_mart_that_repeats_a_key_is_withheld(spark, warehouse):
     assert rows_of(warehouse.read(schemas.RETURNS_MART).select("close")) == [(100,)]
 
 
+@pytest.mark.parametrize("extra", [("AAA", -65), ("AAA", 63), ("AAA", None), (None, 500)])
+def test_one_repeated_or_missing_key_among_many_is_found(spark, extra):
+    def check(keys):
+        rows = [{"symbol": symbol, "date_sk": step} for symbol, step in keys]
+        require_one_per_step(CANDLES_MART, frame(spark, CANDLES_MART, rows), F.col("date_sk"))
+
+    sound = [(symbol, step) for symbol in ("AAA", "BBB") for step in range(-130, 130)]
+    check(sound)
+    with pytest.raises(IntegrityError):
+        check([*sound, extra])
+
+
+def test_candles_of_a_symbol_that_is_listed_twice_are_withheld(warehouse):
+    write_dimensions(warehouse, ["AAA", "AAA"], [TUE])
+    bar = bars({at("14:30"): (1, 1, 1, 1, 1)})[0]
+    write(warehouse, FACT_INTRADAY, [bar, bar | {"intraday_id": 9, "symbol_id": 2}])
+    with pytest.raises(IntegrityError, match="mv_intraday_ohlcv_5m repeats"):
+        refresh_candles(warehouse)
+    assert not warehouse.has(CANDLES_MART)
+
+
 def test_candles_keep_a_null_open_and_skip_empty_intervals(warehouse):
     write_dimensions(warehouse, ["AAA"], [TUE])
     minutes = {

@@ -1,6 +1,9 @@
 """The general operators against plain Python, on generated input with a hot key."""
 
+import math
 from datetime import timedelta
+from itertools import accumulate
+from statistics import median_low
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -10,10 +13,13 @@ from pyspark.sql import functions as F
 from quotemill.operators import scan
 from quotemill.operators.asof import count_nearby
 from quotemill.operators.components import smallest_members
+from quotemill.operators.ranking import rough_median
+from quotemill.operators.smoothing import Average, with_averages
 from quotemill.operators.upsert import Surrogate, upsert, with_fresh_ids
 from quotemill.storage.spec import TableSpec
-from tests.support.build import at, frame
+from tests.support.build import at, days, frame
 from tests.support.compare import rows_of, sorted_rows
+from tests.support.sessions import session_with
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -102,6 +108,41 @@ def test_count_nearby_equals_pairing_all_rows(spark, probed, happened):
     assert sorted_rows(count_nearby(probes, events, ["key"], "at", 10)) == expected
 
 
+@few_examples
+@given(st.lists(st.tuples(keys, st.none() | st.floats(-1, 3)), min_size=5, max_size=80))
+def test_a_rough_median_is_within_a_step_of_the_true_one(spark, items):
+    rows = table(spark, items, key="string", value="double")
+    found = dict(rows_of(rough_median(rows, ["key"], "value", 0.1)))
+
+    positive = [(key, value) for key, value in items if value and value > 0]
+    assert found.keys() == dict(positive).keys() and found.items() <= set(positive)
+    for key, value in found.items():
+        true = median_low(v for k, v in positive if k == key)
+        assert abs(math.log(value) - math.log(true)) <= 0.1
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_smoothing_goes_on_across_batches_but_not_across_symbols(spark, batch_rows):
+    def smoothed(numbers, weight):
+        return list(accumulate(numbers, lambda mean, number: mean + weight * (number - mean)))
+
+    series = {-3: [1e6, 2e6] * 10, 0: [0.001], 2: [5.0] * 9, 2**40: [n / 7 for n in range(30)]}
+    rows = [(key, *row) for key in series for row in zip(days(30), series[key], strict=False)]
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+        "spark.sql.shuffle.partitions": "1",
+    }
+    fields = {"symbol_id": "bigint", "trade_date": "date", "value": "double"}
+    unordered = table(session_with(spark, settings), rows[::-1], **fields)
+
+    result = with_averages(unordered, once=Average("value", 0.25), twice=Average("once", 0.1))
+
+    *_, once, twice = map(list, zip(*sorted_rows(result), strict=True))
+    expected = [smoothed(numbers, 0.25) for numbers in series.values()]
+    assert once == pytest.approx(sum(expected, []), rel=1e-12)
+    assert twice == pytest.approx(sum((smoothed(means, 0.1) for means in expected), []), rel=1e-12)
+
+
 def test_components_follow_long_chains_and_stars(spark):
     path = [(17 * step) % 41 for step in range(41)]
     star = [(199, leaf) for leaf in range(100, 130)]
