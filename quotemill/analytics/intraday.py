@@ -118,17 +118,17 @@ def volume_profile(bars: DataFrame, minutes: int = PROFILE_MINUTES) -> DataFrame
     )
 
 
-def with_previous_close(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add `prev_date` and `prev_close`: the symbol's latest positive close before `bar_date`."""
-    closes = prices.where("close > 0").selectExpr(
-        "symbol_id", "trade_date AS prev_date", "close AS prev_close"
-    )
-    return join_latest_earlier(rows, closes, "symbol_id", "bar_date", "prev_date")
+def positive_daily_closes(prices: DataFrame, symbol: str) -> DataFrame:
+    """The closes that later bars are measured against: `symbol`, `prev_date` and `prev_close`."""
+    closes = prices.where("close > 0")
+    return closes.selectExpr(symbol, "trade_date AS prev_date", "close AS prev_close")
 
 
 def change_on_previous_close(bars: DataFrame, prices: DataFrame) -> DataFrame:
     """Each bar's close against its symbol's latest daily close of an earlier date, in percent."""
-    compared = with_previous_close(bars.withColumn("bar_date", date_of("ts_utc")), prices)
+    dated = bars.withColumn("bar_date", date_of("ts_utc"))
+    closes = positive_daily_closes(prices, "symbol_id")
+    compared = join_latest_earlier(dated, closes, "symbol_id", "bar_date", "prev_date")
     change = percent_change(F.col("close"), F.col("prev_close")).alias("change_pct")
     return compared.select("symbol_id", "ts_utc", "close", "prev_date", "prev_close", change)
 

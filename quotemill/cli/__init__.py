@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from quotemill.cli import jobs, reports, streams
+from quotemill.cli import jobs, models, queries, reports, streams
 from quotemill.session import build_session
 from quotemill.storage.warehouse import Warehouse
 
-COMMANDS = {**jobs.commands, **streams.commands, **reports.commands}
+COMMANDS = jobs.commands | streams.commands | queries.commands | reports.commands | models.commands
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -51,10 +51,29 @@ def flag(name: str, description: str) -> Option:
     return option(name, description, action="store_true")
 
 
+def assignments(name: str, description: str) -> Option:
+    """An option that takes any number of NAME=VALUE, and gives them as pairs."""
+
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    return option(name, description, nargs="+", default=[], type=pair, metavar="NAME=VALUE")
+
+
 def show(rows: DataFrame) -> None:
     """Print the first rows, and say so if there are more."""
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def deliver(rows: DataFrame, output: str | None) -> None:
+    """Write all rows to the new Parquet folder `output`, or without one print the first."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        show(rows)
+
+
+OUTPUT = option("--output", "new Parquet folder for the whole result (default: print its start)")
 CLOCK = option("--clock", "time of the run (default: now)", type=datetime.fromisoformat)
 FORMAT = option("--format", "of the vendor's files", default="parquet", choices=["parquet", "json"])

@@ -12,10 +12,10 @@ from quotemill.marts.candles import refresh_candles
 from quotemill.marts.returns import refresh_returns
 from quotemill.plans import corrections, end_of_day, intraday, setup
 from quotemill.quality.revisions import record_close_versions
-from quotemill.schemas import VENDOR_DAILY, VENDOR_DIVIDENDS
+from quotemill.schemas import DIM_SYMBOL, VENDOR_DAILY, VENDOR_DIVIDENDS, VENDOR_INTRADAY
 from quotemill.sources.files import read_table
 from quotemill.sources.price_files import READ_OPTIONS, read_price_files
-from quotemill.sources.vendor import Request
+from quotemill.sources.vendor import Request, of_active_symbols, polled_bars
 from quotemill.storage.warehouse import Warehouse
 
 PRICES = option("--prices", "the vendor's daily frames", required=True)
@@ -66,6 +66,14 @@ def _stage_files(warehouse: Warehouse, given: Namespace) -> None:
     print(staging.stage_prices(warehouse, prices, given.clock).row_count(), "rows staged")
 
 
+@commands.add("stage-bars", option("polls", "file or folder of the vendor's polls"), FORMAT)
+def _stage_bars(warehouse: Warehouse, given: Namespace) -> None:
+    """Stage every bar that some polls list, repeats included, to backfill missed minutes."""
+    polls = read_table(warehouse.spark, VENDOR_INTRADAY, given.polls, given.format)
+    bars = polled_bars(of_active_symbols(polls, warehouse.read(DIM_SYMBOL)))
+    print(staging.stage_polled_bars(warehouse, bars).row_count(), "rows staged")
+
+
 @commands.add("record-history")
 def _record_history(warehouse: Warehouse, given: Namespace) -> None:
     """Keep the versions of the staged closes, before a load overwrites the stored ones."""

@@ -1,21 +1,13 @@
-"""The commands that answer questions about a warehouse, and train its models."""
+"""The commands that answer questions about a warehouse."""
 
 from argparse import Namespace
-from datetime import date
 
-from pyspark.sql import DataFrame
-
-from quotemill.cli.commands import CLOCK, Commands, option, show
-from quotemill.marts import views
+from quotemill.cli.commands import CLOCK, OUTPUT, Commands, assignments, deliver, option
 from quotemill.marts.catalog import query_marts
-from quotemill.models import bad_ticks, clusters, forecasts, garch, linear
 from quotemill.quality.rules import check_warehouse, verdicts
-from quotemill.queries import QUERIES
 from quotemill.storage.warehouse import Warehouse
 
-OUTPUT = option("--output", "new Parquet folder for the whole result (default: print its start)")
-BIND = option("--bind", "named parameters", nargs="+", default=[], metavar="NAME=VALUE")
-CUTOFF = option("cutoff", "forecasts learn up to it, and are judged after", type=date.fromisoformat)
+BIND = assignments("--bind", "named parameters")
 
 commands = Commands()
 
@@ -23,25 +15,7 @@ commands = Commands()
 @commands.add("sql", option("statement", "SQL over the marts"), BIND, CLOCK, OUTPUT)
 def _sql(warehouse: Warehouse, given: Namespace) -> None:
     """Answer SQL over the marts."""
-    parameters = dict(binding.split("=", 1) for binding in given.bind)
-    _deliver(query_marts(warehouse, given.statement, parameters, given.clock), given)
-
-
-@commands.add("query", option("name", "%(choices)s", choices=QUERIES, metavar="name"), OUTPUT)
-def _query(warehouse: Warehouse, given: Namespace) -> None:
-    """Run a ready-made query with its defaults. The warehouse stays as it is."""
-    _deliver(QUERIES[given.name](warehouse.spark, warehouse.root.path), given)
-
-
-@commands.add("train", CUTOFF)
-def _train(warehouse: Warehouse, given: Namespace) -> None:
-    """Learn all models from the facts, and keep them in the warehouse."""
-    prices = views.prices(warehouse)
-    for forecast in forecasts.ALL_FORECASTS:
-        linear.backtest(warehouse, forecast, prices, given.cutoff)
-    clusters.cluster_symbols(warehouse, prices)
-    garch.fit_garch(warehouse, prices)
-    bad_ticks.learn_minute_profiles(warehouse)
+    deliver(query_marts(warehouse, given.statement, dict(given.bind), given.clock), given.output)
 
 
 @commands.add("check")
@@ -58,10 +32,3 @@ def _expendable(warehouse: Warehouse, given: Namespace) -> None:
     """List the superseded versions and consumed deliveries that retention may expire."""
     for path in warehouse.expendable_paths():
         print(path)
-
-
-def _deliver(result: DataFrame, given: Namespace) -> None:
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        show(result)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.models import store
+from quotemill.operators.ranking import last_row
 from quotemill.session import materialize
 from quotemill.storage.warehouse import Warehouse
 
@@ -65,6 +66,13 @@ def score(warehouse: Warehouse, forecast: Forecast, examples: DataFrame) -> Data
     return examples.withColumn(forecast.output, forecast.predict(sum(terms, model["intercept"])))
 
 
+def outlook(warehouse: Warehouse, forecast: Forecast, prices: DataFrame) -> DataFrame:
+    """The saved model's forecast as of each symbol's latest price, given enough history."""
+    scored = score(warehouse, forecast, forecast.examples(prices))
+    dated = scored.select("symbol", "trade_date", forecast.output)
+    return last_row(dated, ["symbol"], "trade_date")
+
+
 def backtest(
     warehouse: Warehouse, forecast: Forecast, prices: DataFrame, cutoff: date
 ) -> DataFrame:

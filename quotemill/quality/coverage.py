@@ -1,4 +1,4 @@
-"""Holes and contradictions in the stored prices and bars."""
+"""Holes and contradictions in the stored prices, dividends and bars."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from quotemill.operators.series import by_symbol, so_far
 
 STALE_DAYS = 5
 DORMANT_DAYS = 20
+GAPS_FOR_A_RHYTHM = 3
 
 
 def missing_days(prices: DataFrame, dates: DataFrame) -> DataFrame:
@@ -27,6 +28,32 @@ def missing_days(prices: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def missing_payments(dividends: DataFrame, min_gaps: int = GAPS_FOR_A_RHYTHM) -> DataFrame:
+    """The gaps between two of a symbol's dividends in which its usual rhythm has further ones.
+
+    The usual gap is the median one, so a few holes or special dividends don't shift it. A symbol
+    has at most one dividend a day, which bounds the windows.
+    """
+    symbol = Window.partitionBy("symbol_id")
+    return (
+        dividends.where("dividend > 0")
+        .withColumn("prev_ex_date", F.lag("ex_date").over(symbol.orderBy("ex_date")))
+        .withColumn("gap", F.datediff("ex_date", "prev_ex_date"))
+        .withColumn("usual_days", F.median("gap").over(symbol).cast("int"))
+        .withColumn("gaps", F.count("gap").over(symbol))
+        .where(F.col("gaps") >= min_gaps)
+        .selectExpr(
+            "symbol",
+            "prev_ex_date",
+            "ex_date AS next_ex_date",
+            "usual_days",
+            "int(round(gap / usual_days)) - 1 AS missing_payments",
+            "date_add(prev_ex_date, usual_days) AS expected_date",
+        )
+        .where("missing_payments > 0")
+    )
+
+
 def freshness(
     prices: DataFrame, symbols: DataFrame, dates: DataFrame, dormant_days: int = DORMANT_DAYS
 ) -> DataFrame:

@@ -64,6 +64,26 @@ def topic_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def missed_bars(polls: DataFrame) -> DataFrame:
+    """Per symbol and UTC date, the distinct bars that polls list, and those never last in one."""
+    newest = F.try_element_at("bars", F.lit(-1)).ts_utc.alias("newest")
+    missed = F.when(~F.col("was_last"), F.col("ts_utc"))
+    return (
+        polls.select("symbol", newest, F.col("bars.ts_utc").alias("times"))
+        .withColumn("ts_utc", F.explode("times"))
+        .where("ts_utc IS NOT NULL")
+        .groupBy("symbol", "ts_utc")
+        .agg(F.bool_or(F.expr("ts_utc <=> newest")).alias("was_last"))
+        .groupBy("symbol", date_of("ts_utc").alias("bar_date"))
+        .agg(
+            F.count("*").alias("delivered_bars"),
+            F.count(missed).alias("missed_bars"),
+            F.min(missed).alias("first_missed"),
+            F.max(missed).alias("last_missed"),
+        )
+    )
+
+
 def busiest_symbols(staged: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     """The symbols with at least `share` of a day's arrivals.
 

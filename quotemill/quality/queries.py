@@ -6,6 +6,7 @@ from quotemill import schemas
 from quotemill.marts import views
 from quotemill.quality import coverage, feed, quarantine, revisions, rules, staging
 from quotemill.schemas import DIM_DATE, DIM_SYMBOL, DIMENSIONS, FACT_INTRADAY, STG_INTRADAY
+from quotemill.sources.vendor import of_active_symbols
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -25,6 +26,12 @@ def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.dropped_rows(*map(read, schemas.STAGING), *map(read, DIMENSIONS))
 
 
+def refused_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated symbols and dates for which the nightly run will refuse a staged batch."""
+    tables = schemas.STG_PRICE, schemas.STG_DIVIDEND, *DIMENSIONS
+    return staging.repeated_keys(*map(Warehouse(spark, data_dir).read, tables))
+
+
 def merge_distortion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how far merging repeated bars departs from keeping the last arrival."""
     return staging.merge_distortion(Warehouse(spark, data_dir).read(STG_INTRADAY))
@@ -71,6 +78,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_days(views.prices(warehouse), warehouse.read(DIM_DATE))
 
 
+def missing_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in the rhythm of each symbol's dividends, whose history should be fetched again."""
+    return coverage.missing_payments(views.dividend_daily(Warehouse(spark, data_dir)))
+
+
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each symbol's prices lag the calendar: which to fetch again, or to stop polling."""
     warehouse = Warehouse(spark, data_dir)
@@ -92,6 +104,12 @@ def distinct_bars_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.coverage_estimates(Warehouse(spark, data_dir).read(STG_INTRADAY))
 
 
+def bars_missed_between_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that the streams lose by taking only each poll's last bar, to be backfilled."""
+    read = Warehouse(spark, data_dir).read
+    return of_active_symbols(feed.missed_bars(read(schemas.VENDOR_INTRADAY)), read(DIM_SYMBOL))
+
+
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick topic's valid, unreadable and redelivered messages, by partition and hour."""
     return feed.topic_health(Warehouse(spark, data_dir).read(schemas.TICK_MESSAGES))

@@ -1,10 +1,12 @@
-"""What the loads would drop or distort, judged from the rows that wait in staging."""
+"""What the loads would drop, refuse or distort, judged from the rows that wait in staging."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of
 from quotemill.functions.symbols import loose_spelling
+from quotemill.loads.daily import DIVIDENDS, PRICES, DailyLoad
+from quotemill.operators.skew import with_keys_in
 from quotemill.schemas import STG_DIVIDEND, STG_INTRADAY, STG_PRICE
 
 
@@ -50,6 +52,31 @@ def dropped_rows(
     )
 
 
+def repeated_keys(
+    prices: DataFrame, dividends: DataFrame, symbols: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """The symbols and dates for which a nightly run refuses a batch, and whether their rows agree.
+
+    Prices extend the dimensions, so all of them count. Dividends count only if they aren't dropped.
+    """
+
+    def repeats(load: DailyLoad, rows: DataFrame) -> DataFrame:
+        key = "batch_id", "symbol", "date_value"
+        return (
+            rows.withColumnRenamed(load.staged_date, "date_value")
+            .groupBy(*key, *load.values)
+            .count()
+            .groupBy(F.lit(load.fact.name).alias("target"), *key)
+            .agg(F.sum("count").alias("copies"), (F.count("*") == 1).alias("are_identical"))
+            .where("copies > 1")
+        )
+
+    kept = repeats(DIVIDENDS, dividends)
+    for column, members in [("symbol", symbols), ("date_value", dates)]:
+        kept = with_keys_in(kept, members.select(column).union(prices.select(column)), [column])
+    return repeats(PRICES, prices).unionByName(kept)
+
+
 def merge_distortion(bars: DataFrame) -> DataFrame:
     """Per symbol, how far merging repeated bars departs from keeping each one's last arrival."""
     volume = F.zeroifnull("volume")

@@ -4,18 +4,20 @@ What has been let through is its own memory, so a repeated micro-batch finds not
 Nothing is ever withdrawn, so "first" is the lowest `seq` as long as micro-batches come in order.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.analytics.intraday import with_previous_close
+from quotemill.analytics.intraday import positive_daily_closes
 from quotemill.functions.clock import date_of
 from quotemill.functions.numbers import PRICE, percent_change
 from quotemill.marts import views
-from quotemill.operators.ranking import first_row
-from quotemill.schemas import BAR_VALUES, DIM_SYMBOL, DIMENSIONS, FACT_PRICE
+from quotemill.operators.asof import join_latest_earlier
+from quotemill.operators.ranking import first_row, last_row
+from quotemill.schemas import BAR_VALUES, DIMENSIONS, FACT_PRICE
 from quotemill.session import materialize
 from quotemill.storage.spec import TableSpec, by_date, by_utc_day
 from quotemill.storage.table import Table
@@ -50,30 +52,29 @@ PRICE_ALERTS = TableSpec(
 )
 
 
-class PreviousCloses:
-    """Each symbol's previous close on the days that bars arrive for.
+class RecentCloses:
+    """The end of each symbol's daily history, which is all that arriving bars are compared with.
 
-    The daily prices are searched again only when they change or a new day comes up, rather than
-    for every micro-batch.
+    The daily prices are read again only when they change or an older bar comes up, rather than for
+    every micro-batch.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._versions: list[int] = []
-        self._days: set[str] = set()
+        self._since = date.max
         self._closes: DataFrame | None = None
 
-    def on(self, days: Collection[str]) -> DataFrame:
-        """`symbol`, `bar_date` and `prev_close` for at least the given days."""
+    def since(self, day: date) -> DataFrame:
+        """At least the positive closes from `day` on and each symbol's last one before."""
         tables = map(self._warehouse.table, (FACT_PRICE, *DIMENSIONS))
         versions = [table.version.number for table in tables]
-        covered = self._days if versions == self._versions else set()
-        if not covered.issuperset(days):
-            self._versions, self._days = versions, covered.union(days)
-            bar_date = F.explode(F.lit(sorted(self._days)).cast("array<date>"))
-            asked = self._warehouse.read(DIM_SYMBOL).withColumn("bar_date", bar_date)
-            found = with_previous_close(asked, views.prices(self._warehouse))
-            self._closes = materialize(found.select("symbol", "bar_date", "prev_close").dropna())
+        if versions != self._versions or day < self._since:
+            closes = positive_daily_closes(views.prices(self._warehouse), "symbol")
+            # All earlier days share one group, so each task keeps a single row of them per symbol.
+            recent = closes.withColumn("day", F.when(F.col("prev_date") >= day, F.col("prev_date")))
+            self._closes = materialize(last_row(recent, ["symbol", "day"], "prev_date").drop("day"))
+            self._versions, self._since = versions, day
         return self._closes
 
 
@@ -93,7 +94,7 @@ def start_price_alerts(
     warehouse: Warehouse, pace: Pace = EVERY_MINUTE, percent: int = ALERT_PERCENT
 ) -> StreamingQuery:
     """Raise one alert per symbol, day and direction, once a bar is `percent` off the last close."""
-    closes = PreviousCloses(warehouse)
+    closes = RecentCloses(warehouse)
     close, previous = F.col("close"), F.col("prev_close")
     direction = F.when(100 * close >= (100 + percent) * previous, "up").when(
         100 * close <= (100 - percent) * previous, "down"
@@ -102,8 +103,9 @@ def start_price_alerts(
     def append(batch: MicroBatch) -> None:
         alerts = warehouse.table(PRICE_ALERTS)
         if days := alerts.partitions_of(batch.rows):
+            history = closes.since(date.fromisoformat(days[0]))
             triggers = (
-                batch.rows.join(closes.on(days), ["symbol", "bar_date"])
+                join_latest_earlier(batch.rows, history, "symbol", "bar_date", "prev_date")
                 .withColumn("direction", direction)
                 .withColumn("change_pct", percent_change(close, previous))
                 .where("direction IS NOT NULL")

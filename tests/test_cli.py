@@ -4,8 +4,9 @@ import pytest
 
 from quotemill import cli, schemas
 from quotemill.models import garch, store
+from quotemill.queries import QUERIES
 from quotemill.streaming import boards, monitors
-from tests.support.build import DAY, poll, staged_bar, write, write_closes
+from tests.support.build import DAY, days, poll, staged_bar, write, write_closes
 from tests.support.compare import rows_of
 
 
@@ -58,7 +59,7 @@ def test_a_refused_strict_load_names_its_conflicts(spark, warehouse, capsys):
     assert "TWICE" in capsys.readouterr().out
 
 
-def test_models_are_kept_and_queries_written_out(spark, warehouse, tmp_path_factory):
+def test_models_are_kept_and_queries_written_out(spark, warehouse, tmp_path_factory, capsys):
     write_closes(warehouse, {"AAA": [10, 11, 9] * 90})
     output = str(tmp_path_factory.mktemp("reports") / "drawdowns")
 
@@ -69,6 +70,43 @@ def test_models_are_kept_and_queries_written_out(spark, warehouse, tmp_path_fact
     assert warehouse.read(garch.GARCH_FITS).count() == 1
     assert spark.read.parquet(output).first().max_drawdown == pytest.approx(9 / 11 - 1)
 
+    outlook = str(tmp_path_factory.mktemp("reports") / "outlook")
+    cli.main(["forecast", warehouse.root.path, "return_direction", "--output", outlook], spark)
+    [(symbol, as_of, p_up)] = rows_of(spark.read.parquet(outlook))
+    assert (symbol, as_of) == ("AAA", days(270)[-1]) and p_up > 0.5
+
+    write(warehouse, schemas.STG_INTRADAY, [staged_bar(1, "14:30", (9, 90, 9, 9, 1))])
+    cli.main(["flag-ticks", warehouse.root.path], spark)
+    assert "price_spike" in capsys.readouterr().out
+
+
+def test_a_query_takes_its_own_parameters_and_no_others(spark, warehouse, tmp_path_factory):
+    write_closes(warehouse, {"AAA": [1, 2, 3], "B=X": [4, 5, 6], "CCC": [7, 8, 9]})
+    output = str(tmp_path_factory.mktemp("reports") / "history")
+    command = ["query", warehouse.root.path, "price_history", "--output", output, "--set"]
+
+    cli.main([*command, "symbols=AAA,B=X", f"date_from={days(2)[-1]}"], spark)
+
+    assert sorted(row.close for row in spark.read.parquet(output).collect()) == [2, 3, 5, 6]
+    with pytest.raises(ValueError, match="no parameter clock"):
+        cli.main([*command, "clock=2024-01-02T14:30"], spark)
+
+
+def test_the_list_describes_every_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["query", "--list"])
+    listing = capsys.readouterr().out
+    assert "price_history(symbols, date_from, date_to)" in listing
+    assert all(query.__doc__.splitlines()[0] in listing for query in QUERIES.values())
+
+
+def test_a_backfill_stages_every_bar_of_the_active_symbols(spark, warehouse, tmp_path, capsys):
+    write_closes(warehouse, {"AAA": [1]})
+    bars = ("14:30", 1.0), ("14:31", 2.0)
+    write(warehouse, schemas.VENDOR_INTRADAY, [poll(1, *bars), poll(2, *bars, symbol="ZZZ")])
+    cli.main(["stage-bars", str(tmp_path), str(tmp_path / "vendor_intraday.parquet")], spark)
+    assert "2 rows staged" in capsys.readouterr().out
+
 
 def test_the_check_fails_on_broken_tables(spark, awkward_dir, capsys):
     assert cli.main(["check", awkward_dir], spark) == 1

@@ -1,9 +1,11 @@
 """Verdicts, histories and reports whose meaning shows best on a worked case."""
 
+from datetime import timedelta
+
 from quotemill import schemas
 from quotemill.loads import daily
-from quotemill.quality import feed, queries, revisions
-from tests.support.build import DAY, at, frame, staged_price, write_closes
+from quotemill.quality import coverage, feed, queries, revisions
+from tests.support.build import DAY, at, frame, poll, staged_price, write_closes
 from tests.support.compare import rows_of, sorted_rows, stated
 
 
@@ -33,6 +35,31 @@ def test_the_history_of_a_close_outlives_the_loads_that_overwrite_it(spark, ware
     ]
 
 
+def test_the_batches_with_repeated_keys_are_those_that_a_night_refuses(spark, awkward_dir):
+    named = queries.refused_batch_keys(spark, awkward_dir).select("target", "batch_id").distinct()
+    account = sorted_rows(stated("end_of_day_resume", awkward_dir))
+    assert sorted_rows(named) == [row[:2] for row in account if row[2] == "refused"] != []
+
+
+def test_a_skipped_dividend_shows_despite_a_special_one(spark):
+    offsets = {1: [0, 91, 182, 200, 273, 546, 637], 2: [0, 30, 400]}
+    rows = [
+        {"symbol_id": symbol_id, "ex_date": DAY + timedelta(days=offset), "dividend": 1}
+        for symbol_id in offsets
+        for offset in offsets[symbol_id]
+    ]
+    dividends = frame(spark, schemas.FACT_DIVIDEND, rows).selectExpr("*", "symbol_id AS symbol")
+    holes = coverage.missing_payments(dividends).drop("prev_ex_date", "next_ex_date")
+    assert rows_of(holes) == [(1, 91, 2, DAY + timedelta(days=364))]
+
+
+def test_a_bar_is_missed_only_if_no_poll_ends_with_it(spark):
+    listed = [("14:30", "14:31"), ("14:31", "14:32", "14:33"), ("14:32", "14:33")]
+    polls = [poll(n, *[(time, 1.0) for time in times]) for n, times in enumerate(listed)]
+    missed = feed.missed_bars(frame(spark, schemas.VENDOR_INTRADAY, polls))
+    assert rows_of(missed) == [("AAA", DAY, 4, 2, at("14:30"), at("14:32"))]
+
+
 def test_topic_health_counts_each_message_once(spark):
     # These messages are made up for the test, and two are corrupted on purpose.
     valid = b'{"symbol":"AAA","ts_utc":"2024-01-02T14:30:00Z"}'

@@ -15,16 +15,19 @@ from quotemill.schemas import CANDLES_MART, FACT_INTRADAY, STG_INTRADAY, VENDOR_
 from quotemill.sources.messages import encode_bars
 from quotemill.sources.topic import FolderTopic
 from quotemill.sources.vendor import offered_bars
-from quotemill.streaming import boards, chain, consumer, loaders, producer
+from quotemill.streaming import boards, chain, consumer, firsts, loaders, producer
 from quotemill.streaming.runner import CATCH_UP, Pace
 from tests.support.build import (
     DAY,
     at,
     calendar_day,
+    days,
     frame,
     poll,
     staged_bar,
     staged_price,
+    stored_price,
+    write_closes,
     write_dimensions,
 )
 from tests.support.compare import rows_of, sorted_rows
@@ -164,6 +167,20 @@ def test_a_symbol_added_between_loads_gets_its_later_bars(warehouse):
     assert rows_of(warehouse.read(CANDLES_MART).select("symbol", "ts_5m")) == [("BBB", at("14:35"))]
 
 
+def test_recent_closes_are_read_again_only_for_an_older_day_or_new_prices(spark, warehouse):
+    write_closes(warehouse, {"AAA": [1, 2, 3, 0, 5]})
+    dates, closes = days(5), firsts.RecentCloses(warehouse)
+
+    recent = closes.since(dates[3])
+    assert sorted_rows(recent.select("prev_close")) == [(3,), (5,)]
+    assert closes.since(dates[4]) is recent
+    assert sorted_rows(closes.since(dates[2]).select("prev_close")) == [(2,), (3,), (5,)]
+
+    correction = frame(spark, schemas.FACT_PRICE, [stored_price(1, dates[3], 4)])
+    warehouse.table(schemas.FACT_PRICE).upsert(correction)
+    assert sorted_rows(closes.since(dates[4]).select("prev_close")) == [(4,), (5,)]
+
+
 def test_bars_age_out_of_the_running_live_window_without_input(warehouse):
     write_dimensions(warehouse, ["AAA"], [])
     bars = [staged_bar(n, start, (0, 0, 0, n, 0)) for n, start in [(1, "14:30"), (3, "14:50")]]
