@@ -9,143 +9,245 @@ from quotemill.storage.warehouse import Warehouse
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily prices rolled up to weekly and monthly bars."""
+    """Daily prices rolled up to weekly and monthly bars.
+
+    Weeks start on Monday, and a bar is dated by its period's first calendar day. It has the first
+    open, the last close, the extremes and the total volume.
+    """
     return trend.period_bars(prices(Warehouse(spark, data_dir)))
 
 
 def range_52_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's rolling 52-week closing range, with new highs and lows flagged."""
+    """Each symbol's rolling 52-week closing range, with new highs and lows flagged.
+
+    There is a row per positive close, whose range spans the 364 days that end with it. A new high
+    or low must strictly beat an earlier close in that span.
+    """
     return trend.rolling_range(prices(Warehouse(spark, data_dir)))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when it recovered."""
+    """Each symbol's deepest fall from an earlier peak, and when it recovered.
+
+    The fall is a negative fraction of the peak, among positive closes. A symbol recovers when it
+    closes at the peak again, and has no dates if it never fell.
+    """
     return trend.max_drawdown(prices(Warehouse(spark, data_dir)))
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a symbol's 20-day average crosses its 50-day average."""
+    """The days on which a symbol's 20-day average crosses its 50-day average.
+
+    Crossings count from a symbol's 51st price on. Averages are compared exactly, so rounding makes
+    none.
+    """
     return trend.average_crossovers(prices(Warehouse(spark, data_dir)))
 
 
 def sma_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holding a symbol only while its 20-day average is above its 50-day one, against always."""
+    """Holding a symbol only while its 20-day average is above its 50-day one, against always.
+
+    Each day follows the signal of the day before, from the 51st positive close on. Growth is a
+    factor, before costs and dividends.
+    """
     return trend.average_rule_performance(prices(Warehouse(spark, data_dir)))
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 12- and 26-day exponential averages of the close, and their convergence signal."""
+    """The 12- and 26-day exponential averages of the close, and their convergence signal.
+
+    There is a row per positive close. The averages start at a symbol's first close, and the signal
+    is the 9-day average of their difference.
+    """
     return trend.macd(prices(Warehouse(spark, data_dir)))
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's recursively smoothed 14-day relative strength index."""
+    """Each symbol's recursively smoothed 14-day relative strength index.
+
+    It starts at the 15th positive close, from the plain means of the gains and losses so far. It
+    runs from 0 to 100, and is null while the price has never moved.
+    """
     return trend.relative_strength(prices(Warehouse(spark, data_dir)))
 
 
 def total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's index with dividends reinvested, beside its price-only index."""
+    """Each symbol's index with dividends reinvested, beside its price-only index.
+
+    There is a row per positive close, and both indexes start at 100. A dividend on a day without
+    one is reinvested at the next. Splits aren't adjusted for.
+    """
     warehouse = Warehouse(spark, data_dir)
     return dividends.total_return(prices(warehouse), warehouse.read(FACT_DIVIDEND))
 
 
 def trailing_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily close with its trailing twelve-month dividends and yield."""
+    """Every daily close with its trailing twelve-month dividends and yield.
+
+    The dividends are those of the 365 days that end with the price. The yield is a fraction, and
+    needs a positive close.
+    """
     warehouse = Warehouse(spark, data_dir)
     return dividends.trailing_yield(prices(warehouse), warehouse.read(FACT_DIVIDEND))
 
 
 def unexplained_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jumps in the adjustment factor that dividends don't explain: splits, or faulty data."""
+    """Jumps in the adjustment factor that dividends don't explain: splits, or faulty data.
+
+    The factor is the adjusted close over the close. `implied_ratio` is its change net of dividends,
+    about 2 for a two-for-one split, and is listed when more than 1% from 1.
+    """
     warehouse = Warehouse(spark, data_dir)
     return dividends.unexplained_adjustments(prices(warehouse), warehouse.read(FACT_DIVIDEND))
 
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes and volumes in today's shares, by the splits that the adjustment factor reveals."""
+    """Closes and volumes in today's shares, by the splits that the adjustment factor reveals.
+
+    There is a row per price with both closes. `split_ratio` is 1 except on the day of a split.
+    """
     warehouse = Warehouse(spark, data_dir)
     return dividends.split_adjusted(prices(warehouse), warehouse.read(FACT_DIVIDEND))
 
 
 def ex_dividend_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How prices behave in the five trading days before and after an ex-dividend date."""
+    """How prices behave in the five trading days before and after an ex-dividend date.
+
+    There is a row per offset from the ex-date, with the mean return over all dividends, and the
+    mean excess over that day's average return of all symbols.
+    """
     warehouse = Warehouse(spark, data_dir)
     return dividends.ex_dividend_study(prices(warehouse), warehouse.read(FACT_DIVIDEND))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trading day's ten biggest gainers and losers."""
+    """Each trading day's ten biggest gainers and losers.
+
+    Returns are between positive closes. Place 1 is the biggest move, and ties go to the smaller
+    symbol id.
+    """
     return market.top_movers(prices(Warehouse(spark, data_dir)))
 
 
 def market_breadth_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trading day's advancers and decliners, and an equal-weighted index."""
+    """Each trading day's advancers and decliners, and an equal-weighted index.
+
+    The index starts from 100 and compounds each day's mean return, outliers included. The
+    advance-decline line adds up advancers less decliners.
+    """
     return market.breadth(prices(Warehouse(spark, data_dir)))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each symbol moves with the equal-weighted market."""
+    """How strongly each symbol moves with the equal-weighted market.
+
+    Beta and alpha are the slope and intercept of its daily log returns against the mean of all
+    symbols'. It takes 60 returns, and nothing is annualised.
+    """
     warehouse = Warehouse(spark, data_dir)
     return with_symbol(market.betas(prices(warehouse)), warehouse.read(DIM_SYMBOL))
 
 
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What five groups of symbols, sorted by their last six months' return, earn the next month."""
+    """What five groups of symbols, sorted by their last six months' return, earn the next month.
+
+    There is a row per month and quintile, with 1 for the weakest. A symbol takes part if it has a
+    close in that month, the one before, and the one six months before that.
+    """
     return market.momentum_quintiles(prices(Warehouse(spark, data_dir)))
 
 
 def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's distribution of daily returns, including the loss tail for value at risk."""
+    """Each month's distribution of daily returns, including the loss tail for value at risk.
+
+    The returns of all symbols are pooled. Their number is exact, and the quantiles come from a
+    sketch whose ranks are off by at most 0.01%.
+    """
     return market.return_quantiles(prices(Warehouse(spark, data_dir)))
 
 
 def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of symbols that move together, directly or through a chain of others."""
+    """The groups of symbols that move together, directly or through a chain of others.
+
+    Two symbols are linked if their log returns correlate by 0.7 over at least 250 common dates.
+    Every symbol with that many returns has a row, and a group is named after its smallest symbol.
+    """
     return correlation.correlation_groups(prices(Warehouse(spark, data_dir)))
 
 
 def correlated_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all strongly correlated pairs of symbols, without comparing every pair."""
+    """Nearly all strongly correlated pairs of symbols, without comparing every pair.
+
+    Links are as in `correlation_groups`. Every pair returned is a true one with its exact figures.
+    In a universe large enough to be hashed, a few percent of the weakest may be missed.
+    """
     return correlation.correlated_pairs(prices(Warehouse(spark, data_dir)))
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's loading on the main common factor of daily returns."""
+    """Each symbol's loading on the main common factor of daily returns.
+
+    The factor is the first principal component of the standardised log returns of the symbols that
+    have at least 250. `explained_share` is its share of their variance.
+    """
     return factor.factor_loadings(prices(Warehouse(spark, data_dir)))
 
 
 def candles_multi_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars as 5-, 15- and 60-minute candles, on any date."""
+    """The stored bars as 5-, 15- and 60-minute candles, on any date.
+
+    There is a row per symbol, length and UTC clock interval with a bar. Unlike the mart, it doesn't
+    wait for the date dimension.
+    """
     read = Warehouse(spark, data_dir).read
     return with_symbol(intraday.resample(read(FACT_INTRADAY)), read(DIM_SYMBOL))
 
 
 def candles_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's day on an unbroken five-minute grid that carries the last close."""
+    """Each symbol's day on an unbroken five-minute grid that carries the last close.
+
+    The grid runs from the first to the last bar of a UTC date. Quiet intervals have no bars and no
+    volume, and nothing is carried into the next date.
+    """
     read = Warehouse(spark, data_dir).read
     return with_symbol(intraday.fill_gaps(read(FACT_INTRADAY)), read(DIM_SYMBOL))
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volume-weighted average price through the day."""
+    """Each symbol's volume-weighted average price through the day.
+
+    There is a row per bar with positive prices and volume. A bar trades at the mean of its high,
+    low and close, and the totals start afresh on each UTC date.
+    """
     read = Warehouse(spark, data_dir).read
     return with_symbol(intraday.running_vwap(read(FACT_INTRADAY)), read(DIM_SYMBOL))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volatility per day, from its five-minute returns."""
+    """Each symbol's volatility per day, from its five-minute returns.
+
+    It is the annualised root of the summed squares of the log returns between the occupied
+    intervals of a UTC date. Overnight moves don't count.
+    """
     read = Warehouse(spark, data_dir).read
     return with_symbol(intraday.realized_volatility(read(FACT_INTRADAY)), read(DIM_SYMBOL))
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each symbol's volume is spread over the half hours of the day."""
+    """How each symbol's volume is spread over the half hours of the day.
+
+    Half hours are given in minutes after midnight UTC, and pool all dates. A symbol's shares add up
+    to 1.
+    """
     read = Warehouse(spark, data_dir).read
     return with_symbol(intraday.volume_profile(read(FACT_INTRADAY)), read(DIM_SYMBOL))
 
 
 def bars_vs_previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored bar's change against its symbol's latest earlier daily close."""
+    """Every stored bar's change against its symbol's latest earlier daily close.
+
+    That close is the last positive one before the bar's UTC date, however long ago.
+    """
     warehouse = Warehouse(spark, data_dir)
     changes = intraday.change_on_previous_close(warehouse.read(FACT_INTRADAY), prices(warehouse))
     return with_symbol(changes, warehouse.read(DIM_SYMBOL))

@@ -16,7 +16,11 @@ REPORT = Selection(date_from=defaults.REPORT_FROM, date_to=defaults.REPORT_TO)
 
 
 def symbol_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All symbols in order, marking those with prices and the three selected by default."""
+    """All symbols in order, marking those with prices and the three selected by default.
+
+    This fills the symbol pickers. The order is that of Unicode code points, and the default
+    selection is the first three symbols that have prices.
+    """
     warehouse = Warehouse(spark, data_dir)
     return pickers.list_symbols(warehouse.read(DIM_SYMBOL), views.prices(warehouse))
 
@@ -24,41 +28,64 @@ def symbol_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_date_range(
     spark: SparkSession, data_dir: str, today: date = defaults.TODAY
 ) -> DataFrame:
-    """Each symbol's first and last date and default look-back, and the overall date bounds."""
+    """Each symbol's first and last date and default look-back, and the overall date bounds.
+
+    This fills the date pickers. The default range is a symbol's last 180 days, or the 180 days to
+    `today` if it has no prices.
+    """
     warehouse = Warehouse(spark, data_dir)
     return pickers.date_ranges(warehouse.read(DIM_SYMBOL), views.prices(warehouse), today)
 
 
 def price_history(spark: SparkSession, data_dir: str, selection: Selection = REPORT) -> DataFrame:
-    """The selected daily quotes by symbol, newest first."""
+    """The selected daily quotes by symbol, newest first.
+
+    This feeds the chart that compares symbols. Values are as stored, and gaps aren't filled.
+    """
     return daily.price_history(selection.prices(Warehouse(spark, data_dir)))
 
 
 def dividend_history(
     spark: SparkSession, data_dir: str, selection: Selection = REPORT
 ) -> DataFrame:
-    """The selected dividends by symbol, newest first, with the labels of their chart markers."""
+    """The selected dividends by symbol, newest first, with the labels of their chart markers.
+
+    This feeds the dividend table of a single symbol's page.
+    """
     return daily.dividend_history(selection.dividends(Warehouse(spark, data_dir)))
 
 
 def dividend_close(spark: SparkSession, data_dir: str, selection: Selection = REPORT) -> DataFrame:
-    """The selected dividends by symbol, newest first, each with that day's close."""
+    """The selected dividends by symbol, newest first, each with that day's close.
+
+    The close places the payment on the price chart. It is null if that very day has none.
+    """
     warehouse = Warehouse(spark, data_dir)
     return daily.dividends_with_close(selection.dividends(warehouse), selection.prices(warehouse))
 
 
 def volume_by_date(spark: SparkSession, data_dir: str, selection: Selection = REPORT) -> DataFrame:
-    """The selected volume by date and symbol, with each date's stacked total."""
+    """The selected volume by date and symbol, with each date's stacked total.
+
+    There is a row per price, for a stacked bar chart. A missing volume counts as 0.
+    """
     return daily.stacked_volumes(selection.prices(Warehouse(spark, data_dir)))
 
 
 def latest_metrics(spark: SparkSession, data_dir: str, selection: Selection = REPORT) -> DataFrame:
-    """Each selected symbol's last close, its change, and the last volume and date."""
+    """Each selected symbol's last close, its change, and the last volume and date.
+
+    The change is between the last two quotes within the selection, so a symbol with fewer has no
+    row. The labels are ready for display.
+    """
     return daily.latest_metrics(selection.prices(Warehouse(spark, data_dir)))
 
 
 def latest_quotes(spark: SparkSession, data_dir: str, selection: Selection = REPORT) -> DataFrame:
-    """Each selected symbol's 20 most recent quotes."""
+    """Each selected symbol's 20 most recent quotes.
+
+    They are chosen within the selected dates, and `recency` counts from 1 for the latest.
+    """
     return daily.latest_quotes(selection.prices(Warehouse(spark, data_dir)))
 
 
@@ -69,7 +96,10 @@ def returns_slice(
     date_from: date | None = None,
     date_to: date | None = None,
 ) -> DataFrame:
-    """A slice of the returns mart with percent columns; by default each symbol's last 180 days."""
+    """A slice of the returns mart with percent columns; by default each symbol's last 180 days.
+
+    The mart covers all history, so averages at the start of the slice reflect the days before it.
+    """
     return slices.returns_page(Warehouse(spark, data_dir), symbol, date_from, date_to)
 
 
@@ -79,7 +109,10 @@ def session_candles(
     trade_date: date = defaults.SESSION_DATE,
     symbol: str | None = None,
 ) -> DataFrame:
-    """The five-minute candles of one trade date, by symbol and time."""
+    """The five-minute candles of one trade date, by symbol and time.
+
+    It reads the candle mart, and so is empty until the date dimension knows the date.
+    """
     return slices.candle_page(Warehouse(spark, data_dir), trade_date, symbol)
 
 
@@ -89,7 +122,10 @@ def latest_ticks(
     clock: datetime | None = defaults.TICKS_CLOCK,
     symbols: Symbols = None,
 ) -> DataFrame:
-    """Each symbol's 50 most recent bars in the trailing 30 minutes."""
+    """Each symbol's 50 most recent bars in the trailing 30 minutes.
+
+    `recency` counts from 1 for the latest. The window has no end, so bars after `clock` count too.
+    """
     bars = views.trailing_bars(Warehouse(spark, data_dir), clock)
     return live.latest_ticks(bars.where(chosen(symbols)))
 
@@ -100,6 +136,9 @@ def live_deltas(
     clock: datetime | None = defaults.LIVE_CLOCK,
     symbols: Symbols = None,
 ) -> DataFrame:
-    """The bar-to-bar changes in the trailing 30 minutes, with each symbol's last ten marked."""
+    """The bar-to-bar changes in the trailing 30 minutes, with each symbol's last ten marked.
+
+    Only bars inside the window are compared, so each symbol's first has no change.
+    """
     bars = views.trailing_bars(Warehouse(spark, data_dir), clock)
     return live.deltas(bars.where(chosen(symbols)))

@@ -24,7 +24,11 @@ def stage_daily_prices(
     request: Request = defaults.NIGHTLY_REQUEST,
     clock: datetime = defaults.LOAD_CLOCK,
 ) -> DataFrame:
-    """The rows that the vendor's daily frames add to price staging."""
+    """The rows that the vendor's daily frames add to price staging.
+
+    Each line of a wide frame becomes a row per symbol that has any value, and each download gets a
+    fresh batch id. Repeats are kept, for the load to judge.
+    """
     source = Warehouse(spark, data_dir)
     prices = vendor.extract_prices(source.read(schemas.VENDOR_DAILY), request)
     return staging.stage_prices(source.fork(), prices, clock).rows.select(
@@ -38,7 +42,11 @@ def stage_dividends(
     request: Request = defaults.NIGHTLY_REQUEST,
     clock: datetime = defaults.LOAD_CLOCK,
 ) -> DataFrame:
-    """The rows that the vendor's payment histories add to dividend staging."""
+    """The rows that the vendor's payment histories add to dividend staging.
+
+    Each payment becomes a row, dated as at its exchange, and each download gets a fresh batch id.
+    Payments without a usable date or amount go to `set_aside_dividends` instead.
+    """
     source = Warehouse(spark, data_dir)
     dividends = vendor.extract_dividends(source.read(schemas.VENDOR_DIVIDENDS), request)
     return staging.stage_dividends(source.fork(), dividends, clock).rows.select(
@@ -47,7 +55,11 @@ def stage_dividends(
 
 
 def stage_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a backfill from every polled bar of the active symbols adds to staging."""
+    """The rows that a backfill from every polled bar of the active symbols adds to staging.
+
+    A bar needs a time and at least one value. It is staged as often as polls list it, and a missing
+    volume becomes 0.
+    """
     source = Warehouse(spark, data_dir)
     polls = vendor.of_active_symbols(source.read(schemas.VENDOR_INTRADAY), source.read(DIM_SYMBOL))
     staged = staging.stage_polled_bars(source.fork(), vendor.polled_bars(polls))
@@ -55,7 +67,10 @@ def stage_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_polled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest bar that the vendor has delivered for each active symbol."""
+    """The newest bar that the vendor has delivered for each active symbol.
+
+    Of several deliveries of that minute the last one counts, even if it has no values yet.
+    """
     source = Warehouse(spark, data_dir)
     newest = vendor.newest_bars(source.read(schemas.VENDOR_INTRADAY))
     active = newest.join(source.read(DIM_SYMBOL), "symbol")
@@ -63,7 +78,10 @@ def latest_polled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_symbol_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbol dimension once the staged symbols are added, with the additions marked."""
+    """The symbol dimension once the staged symbols are added, with the additions marked.
+
+    Stored members keep their id and name. New ones have no name, and ids above all earlier ones.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_PRICE, DIM_SYMBOL)
     before = warehouse.read(DIM_SYMBOL).selectExpr("symbol", "symbol_id AS earlier_id")
     dimensions.load_symbols(warehouse)
@@ -72,7 +90,11 @@ def dim_symbol_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension once the staged dates are added."""
+    """The date dimension once the staged dates are added.
+
+    The dimension lists the days on which any price was seen, not the whole calendar, which makes it
+    the warehouse's list of trading days.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_PRICE, DIM_DATE)
     dimensions.load_dates(warehouse)
     return warehouse.read(DIM_DATE)
@@ -84,7 +106,11 @@ def fact_price_upsert(
     batch_id: str | None = None,
     clock: datetime = defaults.LOAD_CLOCK,
 ) -> DataFrame:
-    """The price fact once one staged batch is loaded, or all that wait."""
+    """The price fact once one staged batch is loaded, or all that wait.
+
+    There is a row per symbol and date. Batches take effect in the order of their staging and
+    overwrite all values, with nulls too. One that repeats a key is refused and noted in `load_log`.
+    """
     return _daily_fact(Warehouse(spark, data_dir), daily.PRICES, batch_id, clock)
 
 
@@ -94,19 +120,31 @@ def fact_dividend_upsert(
     batch_id: str | None = None,
     clock: datetime = defaults.LOAD_CLOCK,
 ) -> DataFrame:
-    """The dividend fact once one staged batch is loaded, or all that wait."""
+    """The dividend fact once one staged batch is loaded, or all that wait.
+
+    There is a row per symbol and ex-date, which keeps its id when its amount is overwritten. A
+    batch that repeats a key is refused and noted in `load_log`.
+    """
     return _daily_fact(Warehouse(spark, data_dir), daily.DIVIDENDS, batch_id, clock)
 
 
 def intraday_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intraday fact once all staged bars are merged into it as one load."""
+    """The intraday fact once all staged bars are merged into it as one load.
+
+    The rows of one bar merge to their extremes and their total volume, so a redelivered copy
+    doubles the volume. The result replaces the stored bar, which keeps its id.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY, DIM_SYMBOL, FACT_INTRADAY)
     intraday.drain_staging(warehouse)
     return warehouse.read(FACT_INTRADAY).drop(*FACT_INTRADAY.lineage)
 
 
 def intraday_strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated bars for which a strict load of staging is refused; none if it succeeds."""
+    """The repeated bars for which a strict load of staging is refused; none if it succeeds.
+
+    A strict load merges nothing. If a known symbol has any time twice, fact and staging stay as
+    they are, and a row per such bar says how often it came and whether it is stored.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY, DIM_SYMBOL, FACT_INTRADAY)
     try:
         intraday.drain_staging(warehouse, strict=True)

@@ -13,31 +13,49 @@ from quotemill.storage.warehouse import Warehouse
 
 
 def returns_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns mart, rebuilt from all stored prices."""
+    """The returns mart, rebuilt from all stored prices.
+
+    Each price gets its simple and log return, its 20- and 50-row average close, and the annualised
+    deviation of its last 20 returns. All of them use `close`, and are null where undefined.
+    """
     warehouse = Warehouse(spark, data_dir).fork(FACT_PRICE, *DIMENSIONS)
     refresh_returns(warehouse)
     return warehouse.read(RETURNS_MART)
 
 
 def candles_mart_refresh(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
-    """The candle mart, rebuilt from all stored bars with trade dates in `zone`."""
+    """The candle mart, rebuilt from all stored bars with trade dates in `zone`.
+
+    There is a row per symbol and five minutes with a bar: the first open, the last close, the
+    extremes and the total volume. Dates that the date dimension lacks are left out.
+    """
     warehouse = Warehouse(spark, data_dir).fork(FACT_INTRADAY, *DIMENSIONS)
     refresh_candles(warehouse, zone, whole=True)
     return warehouse.read(CANDLES_MART)
 
 
 def price_daily_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily prices with symbol, name and date, also readable in SQL as `vw_price_daily`."""
+    """Daily prices with symbol, name and date, also readable in SQL as `vw_price_daily`.
+
+    There is a row per stored price that both dimensions know, with its values unchecked.
+    """
     return catalog.register_mart(Warehouse(spark, data_dir), catalog.PRICE_VIEW)
 
 
 def dividend_daily_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dividends with symbol, name and ex-date, also readable in SQL as `vw_dividend_daily`."""
+    """Dividends with symbol, name and ex-date, also readable in SQL as `vw_dividend_daily`.
+
+    There is a row per stored dividend that both dimensions know, with its amount unrounded.
+    """
     return catalog.register_mart(Warehouse(spark, data_dir), catalog.DIVIDEND_VIEW)
 
 
 def intraday_last_30m_view(
     spark: SparkSession, data_dir: str, clock: datetime | None = defaults.LIVE_CLOCK
 ) -> DataFrame:
-    """The last 30 minutes of bars by symbol and time, also in SQL as `vw_intraday_last_30m`."""
+    """The last 30 minutes of bars by symbol and time, also in SQL as `vw_intraday_last_30m`.
+
+    The window includes its start and has no end, so bars dated after `clock` show too. With None,
+    it follows the wall clock.
+    """
     return catalog.register_mart(Warehouse(spark, data_dir), catalog.TRAILING_VIEW, clock)

@@ -15,7 +15,11 @@ from quotemill.storage.warehouse import Warehouse
 def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The forecast and the true volatility of the next 20 days, for each day after `cutoff`."""
+    """The forecast and the true volatility of the next 20 days, for each day after `cutoff`.
+
+    This is a backtest of a linear model that learns only from outcomes known by `cutoff`. Its error
+    is saved beside that of expecting `past_vol` again.
+    """
     source = Warehouse(spark, data_dir)
     scored = backtest(source.fork(), forecasts.VOLATILITY, prices(source), cutoff)
     return scored.select("symbol", "trade_date", "past_vol", "future_vol", "predicted_vol")
@@ -24,7 +28,11 @@ def volatility_forecast(
 def return_direction_model(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """How likely the next close was to be higher, and whether it was, for days after `cutoff`."""
+    """How likely the next close was to be higher, and whether it was, for days after `cutoff`.
+
+    This is a backtest of a model that learns only from outcomes known by `cutoff`. Its Brier score
+    and area under the ROC curve are saved with it.
+    """
     source = Warehouse(spark, data_dir)
     scored = backtest(source.fork(), forecasts.DIRECTION, prices(source), cutoff)
     return scored.select("symbol", "trade_date", "went_up", "p_up")
@@ -33,26 +41,42 @@ def return_direction_model(
 def volume_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The forecast and the true next daily volume, for each day after `cutoff`."""
+    """The forecast and the true next daily volume, for each day after `cutoff`.
+
+    This is a backtest of a linear model in logarithms that learns only from outcomes known by
+    `cutoff`. Its error is saved beside that of expecting the same volume again.
+    """
     source = Warehouse(spark, data_dir)
     scored = backtest(source.fork(), forecasts.VOLUME, prices(source), cutoff)
     return scored.select("symbol", "trade_date", "volume", "next_volume", "predicted_volume")
 
 
 def symbol_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols in four profiles of risk and liquidity."""
+    """The symbols in four profiles of risk and liquidity.
+
+    Symbols with at least 20 returns are clustered by k-means on the standardised logarithms of
+    their volatility and mean volume. Cluster 0 is the calmest.
+    """
     source = Warehouse(spark, data_dir)
     return clusters.cluster_symbols(source.fork(), prices(source))
 
 
 def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volatility persistence, and its volatility for the next day."""
+    """Each symbol's volatility persistence, and its volatility for the next day.
+
+    Every symbol with 250 returns gets a GARCH(1,1) fit by maximum likelihood. `alpha` weighs the
+    last squared return and `beta` the last variance.
+    """
     source = Warehouse(spark, data_dir)
     return garch.fit_garch(source.fork(), prices(source))
 
 
 def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged bars that look like vendor errors, by what the stored bars show to be normal."""
+    """The staged bars that look like vendor errors, by what the stored bars show to be normal.
+
+    A row names the first `reason` that applies: an impossible value, prices far apart within the
+    bar, a level far from its neighbours', or a volume far above the symbol's usual.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY, FACT_INTRADAY, DIM_SYMBOL)
     bad_ticks.learn_minute_profiles(warehouse)
     return bad_ticks.flag_bad_ticks(warehouse, warehouse.read(STG_INTRADAY))

@@ -15,7 +15,11 @@ from quotemill.storage.warehouse import Warehouse
 def warehouse_setup(
     spark: SparkSession, data_dir: str, clock: datetime = defaults.LIVE_CLOCK
 ) -> DataFrame:
-    """The thirteen objects of a new warehouse filled from the tables, with their row counts."""
+    """The thirteen objects of a new warehouse filled from the tables, with their row counts.
+
+    Eight tables are checked and copied, the two stored marts are built, and all five marts become
+    readable in SQL. Each count is of what reading the object back gives.
+    """
     source = Warehouse(spark, data_dir)
     warehouse = setup.set_up_warehouse(spark, source.fork().root.path, clock, source)
     return setup.inventory(warehouse, clock)
@@ -27,7 +31,13 @@ def end_of_day_job(
     request: Request = defaults.NIGHTLY_REQUEST,
     clock: datetime = defaults.LOAD_CLOCK,
 ) -> DataFrame:
-    """The returns mart after a nightly run over the vendor's downloads."""
+    """The returns mart after a nightly run over the vendor's downloads.
+
+    The run stages prices and dividends, adds new symbols and dates to the dimensions, upserts both
+    daily facts and brings the marts up to date. Each download is a batch: later ones overwrite
+    earlier ones, and one that repeats a symbol and date is refused. There is a row per symbol and
+    trading day.
+    """
     source = Warehouse(spark, data_dir)
     warehouse = source.fork(*DIMENSIONS, *FACTS)
     frames, histories = source.read(schemas.VENDOR_DAILY), source.read(schemas.VENDOR_DIVIDENDS)
@@ -38,7 +48,11 @@ def end_of_day_job(
 def end_of_day_resume(
     spark: SparkSession, data_dir: str, clock: datetime = defaults.LOAD_CLOCK
 ) -> DataFrame:
-    """What becomes of each waiting batch when the runs that staged them are finished."""
+    """What becomes of each waiting batch when the runs that staged them are finished.
+
+    A row per fact and batch says whether it was loaded or refused, and how many of its rows were
+    dropped as unknown, inserted, or written over a key that was there already.
+    """
     warehouse = Warehouse(spark, data_dir).fork(
         schemas.STG_PRICE, schemas.STG_DIVIDEND, *DIMENSIONS, *FACTS
     )
@@ -51,7 +65,11 @@ def dividend_load_job(
     request: Request = defaults.NIGHTLY_REQUEST,
     clock: datetime = defaults.LOAD_CLOCK,
 ) -> DataFrame:
-    """The dividend mart after the vendor's payment histories are loaded."""
+    """The dividend mart after the vendor's payment histories are loaded.
+
+    Each download is a batch, and later ones overwrite earlier ones. Dividends extend neither
+    dimension, so payments of unknown symbols or on unknown dates are dropped.
+    """
     source = Warehouse(spark, data_dir)
     warehouse = source.fork(*DIMENSIONS, schemas.FACT_DIVIDEND)
     end_of_day.run_dividend_load(warehouse, source.read(schemas.VENDOR_DIVIDENDS), request, clock)
@@ -59,7 +77,11 @@ def dividend_load_job(
 
 
 def intraday_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candle mart after one run of the five-minute job over all staged bars."""
+    """The candle mart after one run of the five-minute job over all staged bars.
+
+    Staged repeats of a bar merge into one, which replaces the stored bar however old that is. There
+    is a row per symbol and five minutes with a bar, on the dates that the date dimension knows.
+    """
     warehouse = Warehouse(spark, data_dir).fork(
         schemas.STG_INTRADAY, *DIMENSIONS, schemas.FACT_INTRADAY
     )
@@ -70,7 +92,11 @@ def intraday_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_restatement(
     spark: SparkSession, data_dir: str, clock: datetime = defaults.LOAD_CLOCK
 ) -> DataFrame:
-    """The rows of the returns mart that the staged prices restate when applied as corrections."""
+    """The rows of the returns mart that the staged prices restate when applied as corrections.
+
+    A close enters the averages of its own row and the next 49, so just those rows are computed
+    again and merged into the stored mart. The fork's mart is built from its facts first.
+    """
     warehouse = Warehouse(spark, data_dir).fork(schemas.STG_PRICE, *DIMENSIONS, schemas.FACT_PRICE)
     restated = corrections.apply_corrections(warehouse, clock)
     return restated.drop("symbol_id", "date_sk", "adj_close")

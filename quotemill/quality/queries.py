@@ -11,48 +11,78 @@ from quotemill.storage.warehouse import Warehouse
 
 
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations of each not-null, unique and foreign-key rule in staging and the facts."""
+    """The violations of each not-null, unique and foreign-key rule in staging and the facts.
+
+    There is a row per table and rule, also where nothing is wrong. Of the rows that share a key,
+    all but one count as violations.
+    """
     return rules.check_warehouse(Warehouse(spark, data_dir).read)
 
 
 def integrity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each staging table and fact passes its rules, and which ones it breaks."""
+    """Whether each staging table and fact passes its rules, and which ones it breaks.
+
+    This is `integrity_checks` in a form that a scheduler can act on.
+    """
     return rules.verdicts(integrity_checks(spark, data_dir))
 
 
 def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows that the key lookups would silently drop, by symbol and reason."""
+    """The staged rows that the key lookups would silently drop, by symbol and reason.
+
+    A symbol is 'misspelt' if it differs from a known one only by ASCII case or surrounding spaces,
+    and 'unknown' otherwise. Rows are judged against the dimensions as they stand now.
+    """
     read = Warehouse(spark, data_dir).read
     return staging.dropped_rows(*map(read, schemas.STAGING), *map(read, DIMENSIONS))
 
 
 def refused_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated symbols and dates for which the nightly run will refuse a staged batch."""
+    """The repeated symbols and dates for which the nightly run will refuse a staged batch.
+
+    Copies that `are_identical` can simply be thinned out. The others need a choice between values.
+    """
     tables = schemas.STG_PRICE, schemas.STG_DIVIDEND, *DIMENSIONS
     return staging.repeated_keys(*map(Warehouse(spark, data_dir).read, tables))
 
 
 def merge_distortion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, how far merging repeated bars departs from keeping the last arrival."""
+    """Per symbol, how far merging repeated bars departs from keeping the last arrival.
+
+    The merge takes the highest close and adds up volumes. This counts the bars whose close comes
+    out differently for that, and the volume that is counted too often.
+    """
     return staging.merge_distortion(Warehouse(spark, data_dir).read(STG_INTRADAY))
 
 
 def bar_quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged bars that screening puts in quarantine, with the reason."""
+    """The staged bars that screening puts in quarantine, with the reason.
+
+    A bar fails for a missing or non-positive price, an open or close outside its range, a negative
+    volume, or a time that is off the minute or later than its arrival. The first fault is named.
+    """
     source = Warehouse(spark, data_dir)
     screened = quarantine.screen_bars(source.fork(), source.read(STG_INTRADAY))
     return screened.quarantined.select("seq", "symbol", "ts_utc", "reason")
 
 
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each staged daily close, with the period in which each was valid."""
+    """The versions of each staged daily close, with the period in which each was valid.
+
+    The stored close and all staged ones are put in order of their load time, and each change of
+    value starts a version. The current version has no `valid_to`.
+    """
     warehouse = Warehouse(spark, data_dir).fork(schemas.STG_PRICE, schemas.FACT_PRICE, *DIMENSIONS)
     revisions.record_close_versions(warehouse)
     return warehouse.read(revisions.CLOSE_HISTORY).drop("batch_id")
 
 
 def candle_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published candles that the late and corrected bars in staging would change."""
+    """The published candles that the late and corrected bars in staging would change.
+
+    There is a row per candle that exists already and would differ in any value, with its new values
+    and its old close and volume. Nothing is loaded.
+    """
     warehouse = Warehouse(spark, data_dir)
     staged, fact = warehouse.read(STG_INTRADAY), warehouse.table(FACT_INTRADAY)
     bars = fact.read(fact.partitions_of(staged))
@@ -60,61 +90,103 @@ def candle_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candles_awaiting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intraday data that the candle mart hides because the date dimension lacks its day."""
+    """The intraday data that the candle mart hides because the date dimension lacks its day.
+
+    There is a row per such UTC date, which counts the distinct symbols, bars and candles among both
+    stored and staged bars.
+    """
     read = Warehouse(spark, data_dir).read
     return coverage.days_awaiting_calendar(*map(read, (STG_INTRADAY, FACT_INTRADAY, *DIMENSIONS)))
 
 
 def daily_intraday_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's stored bars beside the end-of-day price of the same symbol."""
+    """Each day's stored bars beside the end-of-day price of the same symbol.
+
+    There is a row per symbol and UTC date with bars. Its `status` tells whether the daily price is
+    missing, or the bars leave its range or exceed its volume.
+    """
     warehouse = Warehouse(spark, data_dir)
     bars, symbols = warehouse.read(FACT_INTRADAY), warehouse.read(DIM_SYMBOL)
     return coverage.reconcile_days(bars, views.prices(warehouse), symbols)
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of trading days missing from each symbol's history, to be fetched again."""
+    """The stretches of trading days missing from each symbol's history, to be fetched again.
+
+    Trading days are those of the date dimension, and a null close counts as missing. Only gaps
+    between two closes are listed; `symbol_freshness` covers the end of a history.
+    """
     warehouse = Warehouse(spark, data_dir)
     return coverage.missing_days(views.prices(warehouse), warehouse.read(DIM_DATE))
 
 
 def missing_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in the rhythm of each symbol's dividends, whose history should be fetched again."""
+    """The holes in the rhythm of each symbol's dividends, whose history should be fetched again.
+
+    A hole is a gap of at least one and a half times the symbol's median gap, which takes four
+    payments to establish. `expected_date` is when the first missing one was due.
+    """
     return coverage.missing_payments(views.dividend_daily(Warehouse(spark, data_dir)))
 
 
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each symbol's prices lag the calendar: which to fetch again, or to stop polling."""
+    """How far each symbol's prices lag the calendar: which to fetch again, or to stop polling.
+
+    A symbol is 'current', 'behind', 'dormant' from 20 trading days on, or 'never_priced'.
+    """
     warehouse = Warehouse(spark, data_dir)
     return coverage.freshness(views.prices(warehouse), *map(warehouse.read, DIMENSIONS))
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frozen quotes: runs of five or more daily prices with the same close."""
+    """Frozen quotes: runs of five or more daily prices with the same close.
+
+    A null close ends a run, but a missing day doesn't. The run's volume tells a halt from a stuck
+    feed.
+    """
     return coverage.stale_runs(views.prices(Warehouse(spark, data_dir)))
 
 
 def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how long bars take to reach staging."""
+    """Hour by hour, how long bars take to reach staging.
+
+    Delays are in seconds from a bar's start. The largest is exact, and the percentiles come from a
+    sketch whose ranks are off by at most 0.01%.
+    """
     return feed.delay_percentiles(Warehouse(spark, data_dir).read(STG_INTRADAY))
 
 
 def distinct_bars_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour and day, about how many different symbols and bars the feed's rows amount to."""
+    """Per hour and day, about how many different symbols and bars the feed's rows amount to.
+
+    Row counts are exact. The others come from sketches that err by about 1%, and that redelivered
+    rows don't change.
+    """
     return feed.coverage_estimates(Warehouse(spark, data_dir).read(STG_INTRADAY))
 
 
 def bars_missed_between_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes that the streams lose by taking only each poll's last bar, to be backfilled."""
+    """The minutes that the streams lose by taking only each poll's last bar, to be backfilled.
+
+    There is a row per active symbol and UTC date on which any poll lists a bar, also where none is
+    missed.
+    """
     read = Warehouse(spark, data_dir).read
     return of_active_symbols(feed.missed_bars(read(schemas.VENDOR_INTRADAY)), read(DIM_SYMBOL))
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tick topic's valid, unreadable and redelivered messages, by partition and hour."""
+    """The tick topic's valid, unreadable and redelivered messages, by partition and hour.
+
+    A message is counted once, as 'valid' or under the fault for which the consumer sets it aside.
+    Its further copies are `redeliveries`.
+    """
     return feed.topic_health(Warehouse(spark, data_dir).read(schemas.TICK_MESSAGES))
 
 
 def busiest_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that make up at least one percent of a day's feed."""
+    """The symbols that make up at least one percent of a day's feed.
+
+    Days are UTC dates of arrival, and repeats count. Such symbols dominate the cost of a load.
+    """
     return feed.busiest_symbols(Warehouse(spark, data_dir).read(STG_INTRADAY))

@@ -15,7 +15,11 @@ from quotemill.streaming.runner import CATCH_UP, Pace
 
 
 def intraday_direct_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The intraday fact once the newest bar of each poll is loaded straight into it."""
+    """The intraday fact once the newest bar of each poll is loaded straight into it.
+
+    This is the path without a topic. Of the polls that end with the same bar the last one wins, so
+    volumes never add up.
+    """
     warehouse = Warehouse(spark, data_dir).fork(VENDOR_INTRADAY, DIM_SYMBOL, FACT_INTRADAY)
     loaders.start_direct_load(warehouse, _polls(warehouse, pace), pace).awaitTermination()
     return warehouse.read(FACT_INTRADAY).drop(*FACT_INTRADAY.lineage)
@@ -24,7 +28,11 @@ def intraday_direct_stream(spark: SparkSession, data_dir: str, pace: Pace = CATC
 def intraday_producer_stream(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The messages that the producer publishes for the polls, decoded again."""
+    """The messages that the producer publishes for the polls, decoded again.
+
+    Each poll of an active symbol offers its last bar, which is sent as JSON unless the symbol's
+    previous message had the same time.
+    """
     warehouse = Warehouse(spark, data_dir).fork(VENDOR_INTRADAY, DIM_SYMBOL)
     topic = _topic(warehouse)
     producer.start_producer(warehouse, _polls(warehouse, pace), topic, pace).awaitTermination()
@@ -36,7 +44,11 @@ def intraday_producer_stream(
 def intraday_consumer_stream(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The bars that the consumer lands in staging from the beginning of the tick topic."""
+    """The bars that the consumer lands in staging from the beginning of the tick topic.
+
+    A message lands once, however often it is delivered. One that isn't a well-formed bar goes to
+    `unreadable_messages` with its bytes, and the stream goes on.
+    """
     warehouse = Warehouse(spark, data_dir).fork(schemas.TICK_MESSAGES)
     consumer.start_consumer(warehouse, _topic(warehouse), "earliest", pace).awaitTermination()
     landed = warehouse.read(STG_INTRADAY)
@@ -46,7 +58,11 @@ def intraday_consumer_stream(
 def intraday_scheduled_stream(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The candle mart once the staged bars have gone through their five-minute loads."""
+    """The candle mart once the staged bars have gone through their five-minute loads.
+
+    Rows that arrive within the same five minutes merge, and a later load replaces an earlier one's
+    bar. No bar is too late to restate its candle.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY, *DIMENSIONS, FACT_INTRADAY)
     loaders.start_scheduled_load(warehouse, pace).awaitTermination()
     return warehouse.read(schemas.CANDLES_MART)
@@ -55,7 +71,11 @@ def intraday_scheduled_stream(
 def intraday_feed_to_candles(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The candles once the polls have passed the producer, topic, consumer and loads."""
+    """The candles once the polls have passed the producer, topic, consumer and loads.
+
+    Three streams do this, each with its own checkpoint. A bar belongs to the load of the five
+    minutes in which it was polled.
+    """
     warehouse = Warehouse(spark, data_dir).fork(VENDOR_INTRADAY, *DIMENSIONS, FACT_INTRADAY)
     start_feed_to_candles(warehouse, _polls(warehouse, pace), _topic(warehouse), pace)
     return warehouse.read(schemas.CANDLES_MART).select("symbol", "ts_5m", *schemas.CANDLE_VALUES)
@@ -64,7 +84,11 @@ def intraday_feed_to_candles(
 def stream_live_window(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP, clock: datetime = defaults.FEED_CLOCK
 ) -> DataFrame:
-    """Each symbol's last ten bars of the trailing 30 minutes, once the staged bars are loaded."""
+    """Each symbol's last ten bars of the trailing 30 minutes, once the staged bars are loaded.
+
+    Each bar has its change on the one before. The table is published after every load, and bars age
+    out of it as the clock advances.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY, DIM_SYMBOL, FACT_INTRADAY)
     publishers = [boards.live_window_publisher(lambda: clock)]
     loaders.start_scheduled_load(warehouse, pace, publishers).awaitTermination()
@@ -72,49 +96,77 @@ def stream_live_window(
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The quote board with each symbol's newest close."""
+    """The quote board with each symbol's newest close.
+
+    The latest bar time wins, then the latest arrival. A row older than one that came before it
+    never shows, and counts among the `late_rows`.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY)
     boards.start_quote_board(warehouse, pace).awaitTermination()
     return warehouse.read(boards.QUOTE_BOARD)
 
 
 def stream_distinct_bars(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The feed without its redelivered copies."""
+    """The feed without its redelivered copies.
+
+    Of rows equal in symbol, time and all values, only the first passes. A revision differs in some
+    value, so it passes too.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY)
     firsts.start_distinct_bars(warehouse, pace).awaitTermination()
     return warehouse.read(firsts.DISTINCT_BARS)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The first bar per symbol, day and direction that is three percent off the previous close."""
+    """The first bar per symbol, day and direction that is three percent off the previous close.
+
+    The previous close is the last positive daily one before the bar's UTC date. An alert stands
+    even if its bar is revised later.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY, *DIMENSIONS, schemas.FACT_PRICE)
     firsts.start_price_alerts(warehouse, pace).awaitTermination()
     return warehouse.read(firsts.PRICE_ALERTS)
 
 
 def stream_timely_candles(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Five-minute candles of the bars that arrived within ten minutes of the candle's close."""
+    """Five-minute candles of the bars that arrived within ten minutes of the candle's close.
+
+    Of a bar's timely versions the last one counts. Later rows go to `late_bars`, so a candle never
+    changes once its time is up.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY)
     windows.start_timely_candles(warehouse, pace).awaitTermination()
     return warehouse.read(windows.TIMELY_CANDLES)
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Each symbol's 30-minute range and volume, stepping every five minutes."""
+    """Each symbol's 30-minute range and volume, stepping every five minutes.
+
+    There is a row per symbol and window with a bar, so each bar is in six. Its last version counts,
+    however late that comes.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY)
     windows.start_sliding_activity(warehouse, pace).awaitTermination()
     return warehouse.read(windows.SLIDING_ACTIVITY)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The stretches in which each symbol's feed was delivering."""
+    """The stretches in which each symbol's feed was delivering.
+
+    A silence of more than ten minutes between two arrivals starts a new stretch, so outages show as
+    the gaps between rows. Stretches that are still open are included.
+    """
     warehouse = Warehouse(spark, data_dir).fork(STG_INTRADAY)
     monitors.start_feed_sessions(warehouse, pace).awaitTermination()
     return warehouse.read(monitors.FEED_SESSIONS)
 
 
 def stream_delivery_audit(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """For each poll, how often its last bar was staged within ten minutes, and when first."""
+    """For each poll, how often its last bar was staged within ten minutes, and when first.
+
+    The ten minutes reach both before and after the poll. A `match_count` of 0 marks a bar that the
+    vendor had but the feed didn't deliver in time.
+    """
     warehouse = Warehouse(spark, data_dir).fork(VENDOR_INTRADAY, STG_INTRADAY)
     monitors.start_delivery_audit(warehouse, _polls(warehouse, pace), pace).awaitTermination()
     return warehouse.read(monitors.DELIVERY_AUDIT).drop("polled_at")
