@@ -39,7 +39,7 @@ def _setup(warehouse: Warehouse, given: Namespace) -> None:
 
 @commands.add("end-of-day", PRICES, DIVIDENDS, FORMAT, *REQUEST, CLOCK)
 def _end_of_day(warehouse: Warehouse, given: Namespace) -> None:
-    """Load vendor prices and dividends, and rebuild the marts."""
+    """Load vendor prices and dividends, and bring the marts up to date."""
     frames = read_table(warehouse.spark, VENDOR_DAILY, given.prices, given.format)
     histories = read_table(warehouse.spark, VENDOR_DIVIDENDS, given.dividends, given.format)
     log = end_of_day.run_end_of_day(warehouse, frames, histories, _request(given), given.clock)

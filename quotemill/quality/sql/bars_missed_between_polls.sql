@@ -5,7 +5,9 @@ WITH delivered AS (
     SEMI JOIN dim_symbol USING (symbol)
     WHERE bar.ts_utc IS NOT NULL
 ),
-offered AS (SELECT DISTINCT symbol, bars[-1].ts_utc AS ts_utc, true AS was_last FROM vendor_intraday)
+offered AS (
+    SELECT DISTINCT symbol, bars[-1].ts_utc AS ts_utc, true AS was_last FROM vendor_intraday
+)
 SELECT symbol, ts_utc::DATE AS bar_date, count(*) AS delivered_bars,
        count(*) FILTER (was_last IS NULL) AS missed_bars,
        min(ts_utc) FILTER (was_last IS NULL) AS first_missed,

@@ -70,7 +70,7 @@ class Journal:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All rows, past and future, as a stream, each with the name of its `delivery`."""
-        folder_name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+        folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         sources = [(path, F.lit(OPENING)) for path in self._opening]
         sources.append(((self._deliveries / "[^_]*").path, folder_name))
         streams = [

@@ -1,5 +1,7 @@
 """A warehouse's first day, from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from quotemill import cli, schemas
@@ -100,6 +102,11 @@ def test_the_list_describes_every_query(capsys):
     assert all(query.__doc__.splitlines()[0] in listing for query in QUERIES.values())
 
 
+def test_the_readme_names_every_query_and_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*QUERIES, *cli.COMMANDS] if f"`{name}`" not in readme] == []
+
+
 def test_a_backfill_stages_every_bar_of_the_active_symbols(spark, warehouse, tmp_path, capsys):
     write_closes(warehouse, {"AAA": [1]})
     bars = ("14:30", 1.0), ("14:31", 2.0)
