@@ -124,7 +124,7 @@ def _records(content: bytes) -> Iterator[tuple[bytes, bytes | None, str | None]]
     """A file's headers and blocks. Where its framing breaks, one row stands for all the rest."""
     stream = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     header = b""
     try:
         for line in stream:
