@@ -1,7 +1,7 @@
 """The commands that run a batch job."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -10,16 +10,17 @@ from quotemill.loads import daily, staging
 from quotemill.loads.intraday import RepeatedBarsError
 from quotemill.marts.candles import refresh_candles
 from quotemill.marts.returns import refresh_returns
-from quotemill.plans import corrections, end_of_day, intraday, setup
+from quotemill.plans import backfill, catch_up, corrections, end_of_day, intraday, setup
 from quotemill.quality.revisions import record_close_versions
 from quotemill.schemas import DIM_SYMBOL, VENDOR_DAILY, VENDOR_DIVIDENDS, VENDOR_INTRADAY
 from quotemill.sources.files import read_table
 from quotemill.sources.price_files import READ_OPTIONS, read_price_files
-from quotemill.sources.vendor import Request, of_active_symbols, polled_bars
+from quotemill.sources.vendor import Request, final_bars, of_active_symbols
 from quotemill.storage.warehouse import Warehouse
 
 PRICES = option("--prices", "the vendor's daily frames", required=True)
 DIVIDENDS = option("--dividends", "the vendor's payment histories", required=True)
+POLLS = option("polls", "file or folder of the vendor's polls")
 REQUEST = (
     option("--tickers", "symbols to load (default: all)", nargs="+"),
     option("--start", "first date to load", type=date.fromisoformat),
@@ -62,18 +63,41 @@ def _dividends(warehouse: Warehouse, given: Namespace) -> None:
 )
 def _stage_files(warehouse: Warehouse, given: Namespace) -> None:
     """Stage a delivery of flat price files as one batch, for resume or correct to load."""
-    prices = read_price_files(warehouse.spark, given.files, given.file_format, _request(given))
-    print(staging.stage_prices(warehouse, prices, given.clock).row_count(), "rows staged")
+    delivery = read_price_files(warehouse.spark, given.files, given.file_format, _request(given))
+    staged = staging.stage_price_files(warehouse, delivery, given.clock)
+    print(staged.row_count(), "rows staged,", delivery.set_aside.count(), "set aside")
 
 
-@commands.add("stage-bars", option("polls", "file or folder of the vendor's polls"), FORMAT)
+@commands.add("stage-bars", POLLS, FORMAT)
 def _stage_bars(warehouse: Warehouse, given: Namespace) -> None:
-    """Stage every bar that some polls list, repeats included, to backfill missed minutes."""
+    """Stage each bar that some polls list once, in its last version, for the next load."""
     polls = read_table(warehouse.spark, VENDOR_INTRADAY, given.polls, given.format)
-    bars = polled_bars(of_active_symbols(polls, warehouse.read(DIM_SYMBOL)))
+    bars = final_bars(of_active_symbols(polls, warehouse.read(DIM_SYMBOL)))
     print(staging.stage_polled_bars(warehouse, bars).row_count(), "rows staged")
 
 
+@commands.add(
+    "backfill",
+    POLLS,
+    FORMAT,
+    option("--symbols", "to backfill (default: all)", nargs="+"),
+    option("--since", "first bar time", type=datetime.fromisoformat),
+    option("--until", "bars stop before it", type=datetime.fromisoformat),
+)
+def _backfill(warehouse: Warehouse, given: Namespace) -> None:
+    """Write every bar that some polls list straight into the fact, and restate its candle."""
+    polls = read_table(warehouse.spark, VENDOR_INTRADAY, given.polls, given.format)
+    restated = backfill.run_backfill(warehouse, polls, given.symbols, given.since, given.until)
+    print(restated.count(), "candles restated")
+
+
+@commands.add("catch-up", CLOCK)
+def _catch_up(warehouse: Warehouse, given: Namespace) -> None:
+    """Work off all of staging through the nightly and five-minute runs that it was due for."""
+    catch_up.catch_up(warehouse, given.clock)
+    show(warehouse.read(catch_up.RUN_LOG).orderBy("run_at", ascending=False))
+
+
 @commands.add("record-history")
 def _record_history(warehouse: Warehouse, given: Namespace) -> None:
     """Keep the versions of the staged closes, before a load overwrites the stored ones."""

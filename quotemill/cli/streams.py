@@ -13,11 +13,13 @@ from quotemill.sources.topic import FolderTopic, KafkaTopic, Topic
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import boards, consumer, firsts, loaders, monitors, producer, windows
 from quotemill.streaming.chain import start_feed_to_candles
-from quotemill.streaming.runner import Pace
+from quotemill.streaming.live_page import start_live_page
+from quotemill.streaming.runner import Pace, await_all
 
 PUBLISHERS = {"candles": refresh_candles, "live-window": boards.live_window_publisher()}
 
 WATCHERS = {
+    "live-window": boards.start_live_window,
     "quote-board": boards.start_quote_board,
     "distinct-bars": firsts.start_distinct_bars,
     "price-alerts": firsts.start_price_alerts,
@@ -30,10 +32,12 @@ POLLS = option("--polls", "folder in which the vendor's polls arrive", required=
 KAFKA = option("--kafka", "default: a folder topic", nargs=2, metavar=("SERVERS", "TOPIC"))
 START = option("--start", "without saved offsets", default="latest", choices=["earliest", "latest"])
 PUBLISH = option("--publish", "default: candles", nargs="+", choices=PUBLISHERS)
+REFRESH = option("--refresh", "seconds between refreshes of the page", type=int, default=5)
 PACE = (
     option("--every", 'interval between micro-batches, such as "30 seconds"'),
     flag("--once", "work off what has arrived, then stop"),
     option("--batch-size", "files or messages per micro-batch of --every or --once", type=int),
+    flag("--warn-only", "with --every or --once: go on when input arrives out of order"),
 )
 
 commands = Commands()
@@ -73,6 +77,13 @@ def _feed(warehouse: Warehouse, given: Namespace) -> None:
     _await(*start_feed_to_candles(warehouse, polls, topic, **_pace(given)))
 
 
+@commands.add("live-page", POLLS, FORMAT, REFRESH, *PACE)
+def _live_page(warehouse: Warehouse, given: Namespace) -> None:
+    """Stream polls into the intraday fact, and refresh and log the live page apart from that."""
+    polls = _polls(warehouse, given)
+    _await(*start_live_page(warehouse, polls, refresh_seconds=given.refresh, **_pace(given)))
+
+
 @commands.add("watch", option("table", "to keep current", choices=WATCHERS), *PACE)
 def _watch(warehouse: Warehouse, given: Namespace) -> None:
     """Keep a table about the staged bars current."""
@@ -89,7 +100,7 @@ def _pace(given: Namespace) -> dict[str, Pace]:
     """Nothing unless a pace is asked for, which leaves each stream at its usual one."""
     if not (given.once or given.every):
         return {}
-    return {"pace": Pace(None if given.once else given.every, given.batch_size)}
+    return {"pace": Pace(None if given.once else given.every, given.batch_size, given.warn_only)}
 
 
 def _polls(warehouse: Warehouse, given: Namespace) -> DataFrame:
@@ -104,7 +115,4 @@ def _topic(warehouse: Warehouse, given: Namespace) -> Topic:
 
 
 def _await(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended, and raise as soon as one fails."""
-    running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(1)]
+    await_all(queries)

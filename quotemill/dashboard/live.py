@@ -10,6 +10,7 @@ from quotemill.schemas import OHLCV
 
 RECENT_TICKS = 50
 TAIL_BARS = 10
+CHUNK_MINUTES = 15
 
 
 def latest_ticks(bars: DataFrame, count: int = RECENT_TICKS) -> DataFrame:
@@ -21,7 +22,7 @@ def latest_ticks(bars: DataFrame, count: int = RECENT_TICKS) -> DataFrame:
 def deltas(bars: DataFrame, tail: int = TAIL_BARS) -> DataFrame:
     """Every bar, oldest first, with its change on the bar before. The last few are marked."""
     scanned = scan(
-        cut_by(bars, floor_time("ts_utc", 1)),
+        cut_by(bars, floor_time("ts_utc", CHUNK_MINUTES)),
         keys=["symbol"],
         order=["ts_utc"],
         previous=max_before(F.struct("ts_utc", "close")),

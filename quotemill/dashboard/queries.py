@@ -5,11 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import defaults
-from quotemill.dashboard import daily, live, pickers, slices
+from quotemill.dashboard import daily, live, pickers, publishing, slices
 from quotemill.dashboard.selection import Selection
 from quotemill.functions.symbols import Symbols, chosen
 from quotemill.marts import views
-from quotemill.schemas import DIM_SYMBOL
+from quotemill.schemas import DIM_SYMBOL, DIMENSIONS, FACT_INTRADAY, FACT_PRICE
 from quotemill.storage.warehouse import Warehouse
 
 REPORT = Selection(date_from=defaults.REPORT_FROM, date_to=defaults.REPORT_TO)
@@ -142,3 +142,19 @@ def live_deltas(
     """
     bars = views.trailing_bars(Warehouse(spark, data_dir), clock)
     return live.deltas(bars.where(chosen(symbols)))
+
+
+def dashboard_publish(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = REPORT,
+    clock: datetime | None = defaults.TICKS_CLOCK,
+) -> DataFrame:
+    """The outline of the returns, volume, quotes and ticks pages, once they are published together.
+
+    There is a row per page, symbol and time shown, with its `position` in the symbol's display
+    order and the figure that is charted. All four pages show the same state of the warehouse.
+    """
+    warehouse = Warehouse(spark, data_dir).fork(FACT_PRICE, FACT_INTRADAY, *DIMENSIONS)
+    publishing.publish_pages(warehouse, selection, clock)
+    return warehouse.read(publishing.PAGES).select(*publishing.OUTLINE)

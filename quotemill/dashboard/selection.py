@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import dated
 from quotemill.functions.symbols import Symbols, chosen
 from quotemill.marts import views
-from quotemill.schemas import DIM_DATE
+from quotemill.schemas import DIM_DATE, FACT_DIVIDEND, FACT_PRICE
+from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -22,14 +23,20 @@ class Selection(NamedTuple):
 
     def prices(self, warehouse: Warehouse) -> DataFrame:
         """The selected daily prices."""
-        return views.prices(warehouse).where(self._condition(warehouse, "trade_date"))
+        rows = views.prices(warehouse, self._periods(warehouse, FACT_PRICE))
+        return rows.where(self._condition("trade_date"))
 
     def dividends(self, warehouse: Warehouse) -> DataFrame:
         """The selected dividends."""
-        return views.dividend_daily(warehouse).where(self._condition(warehouse, "ex_date"))
+        rows = views.dividend_daily(warehouse, self._periods(warehouse, FACT_DIVIDEND))
+        return rows.where(self._condition("ex_date"))
 
-    def _condition(self, warehouse: Warehouse, day: str) -> Column:
+    def _periods(self, warehouse: Warehouse, fact: TableSpec) -> DataFrame:
         """The dates are the dimension's. Bounding their keys too lets the fact's scan skip data."""
         dates = warehouse.read(DIM_DATE).where(dated("date_value", self.date_from, self.date_to))
-        in_keys = F.col("date_sk").between(*dates.agg(F.min("date_sk"), F.max("date_sk")).first())
-        return chosen(self.symbols) & dated(day, self.date_from, self.date_to) & in_keys
+        first, last = dates.agg(F.min("date_sk"), F.max("date_sk")).first()
+        table = warehouse.table(fact)
+        return table.read([]) if first is None else table.read_between(first, last)
+
+    def _condition(self, day: str) -> Column:
+        return chosen(self.symbols) & dated(day, self.date_from, self.date_to)

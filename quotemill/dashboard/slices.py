@@ -1,18 +1,21 @@
-"""The pages that read a slice of a stored mart, through SQL with named parameters."""
+"""The pages that read a slice of a stored mart."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from quotemill.dashboard.pickers import LOOK_BACK_DAYS
-from quotemill.marts.catalog import query_marts
+from quotemill.functions.symbols import chosen
+from quotemill.marts.candles import candles_on
+from quotemill.marts.catalog import read_mart
+from quotemill.schemas import CANDLE_VALUES, RETURNS_MART
 from quotemill.storage.warehouse import Warehouse
 
 RETURNS_PAGE = """
     WITH chosen AS (
         SELECT *, max(trade_date) OVER (PARTITION BY symbol_id) AS last_date
-        FROM mv_returns_daily
-        WHERE (:symbol IS NULL OR symbol = :symbol) AND (:date_to IS NULL OR trade_date <= :date_to)
+        FROM {mart}
+        WHERE :date_to IS NULL OR trade_date <= :date_to
     )
     SELECT symbol, trade_date, close, adj_close, daily_return, log_return,
            sma_20, sma_50, vol_20d_annualized,
@@ -21,34 +24,33 @@ RETURNS_PAGE = """
     WHERE trade_date >= coalesce(:date_from, date_sub(last_date, :look_back_days))
 """
 
-CANDLE_PAGE = """
-    SELECT symbol, ts_5m, open_5m, high_5m, low_5m, close_5m, volume_5m
-    FROM mv_intraday_ohlcv_5m
-    WHERE trade_date = :trade_date AND (:symbol IS NULL OR symbol = :symbol)
-    ORDER BY symbol, ts_5m
-"""
-
 
 def returns_page(
     warehouse: Warehouse,
     symbol: str | None = None,
     date_from: date | None = None,
     date_to: date | None = None,
-    look_back_days: int = LOOK_BACK_DAYS,
 ) -> DataFrame:
     """The returns of one symbol or all, with percent columns; by default each one's last 180 days.
 
     The mart is computed on all history, so the first rows of a slice reflect the days before it.
     """
-    parameters = {
-        "symbol": symbol,
-        "date_from": date_from,
-        "date_to": date_to,
-        "look_back_days": look_back_days,
-    }
-    return query_marts(warehouse, RETURNS_PAGE, parameters)
+    mart = read_mart(warehouse, RETURNS_MART.name)
+    return returns_between(mart.where(chosen(symbol)), date_from, date_to)
+
+
+def returns_between(
+    mart: DataFrame,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    look_back_days: int = LOOK_BACK_DAYS,
+) -> DataFrame:
+    """That page for any rows of the returns mart."""
+    parameters = {"date_from": date_from, "date_to": date_to, "look_back_days": look_back_days}
+    return mart.sparkSession.sql(RETURNS_PAGE, args=parameters, mart=mart)
 
 
 def candle_page(warehouse: Warehouse, trade_date: date, symbol: str | None = None) -> DataFrame:
     """One trade date's candles of one symbol or all, in time order."""
-    return query_marts(warehouse, CANDLE_PAGE, {"trade_date": trade_date, "symbol": symbol})
+    page = candles_on(warehouse, trade_date).where(chosen(symbol))
+    return page.select("symbol", "ts_5m", *CANDLE_VALUES).orderBy("symbol", "ts_5m")

@@ -18,5 +18,7 @@ SESSION_DATE = date(2025, 12, 23)
 TICKS_CLOCK = datetime(2025, 12, 26, 18, tzinfo=UTC)
 LIVE_CLOCK = datetime(2025, 12, 26, 19, tzinfo=UTC)
 FEED_CLOCK = datetime(2025, 12, 30, 16, tzinfo=UTC)
+FIRST_REFRESH = datetime(2025, 12, 26, 19, 5, tzinfo=UTC)
+END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
 TRAINING_CUTOFF = date(2025, 6, 30)

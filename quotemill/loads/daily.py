@@ -63,7 +63,7 @@ def load_waiting_batches(
     a key is refused whole, while the others still load.
     """
     with warehouse.journal(load.staging).consuming() as claim:
-        return _load(warehouse, load, claim.rows, in_utc(clock))
+        return load_rows(warehouse, load, claim.rows, in_utc(clock))
 
 
 def load_batch(
@@ -71,7 +71,7 @@ def load_batch(
 ) -> DataFrame:
     """Load one staged batch, waiting or not, and return its entry in the load log."""
     staged = warehouse.journal(load.staging).history().where(F.col("batch_id") == batch_id)
-    return _load(warehouse, load, staged, in_utc(clock))
+    return load_rows(warehouse, load, staged, in_utc(clock))
 
 
 def refused(log: DataFrame) -> DataFrame:
@@ -79,7 +79,10 @@ def refused(log: DataFrame) -> DataFrame:
     return log.where("status = 'refused'")
 
 
-def _load(warehouse: Warehouse, load: DailyLoad, staged: DataFrame, clock: datetime) -> DataFrame:
+def load_rows(
+    warehouse: Warehouse, load: DailyLoad, staged: DataFrame, clock: datetime
+) -> DataFrame:
+    """Load the batches that some staged rows make up, and return their entries in the load log."""
     fact = warehouse.table(load.fact)
     entries = materialize(_entries(warehouse, load, staged))
     batches, refusals = materialize_with(_batches(entries), F.count_if("is_refused"))

@@ -1,6 +1,8 @@
 """Extending the dimensions by the symbols and dates of staged prices. Members never change."""
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,49 +11,84 @@ from quotemill.functions.clock import date_key
 from quotemill.operators.scan import cut_evenly, scan, sum_before
 from quotemill.schemas import DIM_DATE, DIM_SYMBOL, FACTS, STG_PRICE
 from quotemill.session import concurrently, materialize_with
+from quotemill.storage.spec import TableSpec
+from quotemill.storage.table import Marks, Table
 from quotemill.storage.warehouse import Warehouse
 
+ISSUED = "issued_ids"
 
-def load_symbols(warehouse: Warehouse) -> None:
-    """Add the staged symbols that the dimension lacks, numbered on from the last id by spelling."""
+
+def load_symbols(warehouse: Warehouse, staged: DataFrame | None = None) -> None:
+    """Add the symbols that the dimension lacks, numbered on from the last id by spelling.
+
+    They come from `staged` prices, by default from the deliveries that it hasn't seen yet.
+    """
     dimension = warehouse.table(DIM_SYMBOL)
-    unknown = cut_evenly(_unknown(warehouse, dimension.read(), "symbol"), "symbol")
-    if unknown.isEmpty():
-        return
-    counted = scan(unknown, keys=[], order=["symbol"], earlier=sum_before(F.lit(1)))
-    symbol_id = F.col("earlier") + _last_symbol_id(warehouse) + 1
-    dimension.append(counted.withColumns({"symbol_id": symbol_id, "name": F.lit(None)}))
+    with _unknown(warehouse, dimension, "symbol", staged) as unknown:
+        unknown = cut_evenly(unknown, "symbol")
+        if unknown.isEmpty():
+            return
+        last_id, since = _last_symbol_id(warehouse, dimension)
+        counted = scan(unknown, keys=[], order=["symbol"], earlier=sum_before(F.lit(1)))
+        added = {"symbol_id": F.col("earlier") + last_id + 1, "name": F.lit(None)}
+        issued = last_id + unknown.count(), since, dimension.version.number + 1
+        dimension.append(counted.withColumns(added), marks={ISSUED: issued})
 
 
-def load_dates(warehouse: Warehouse) -> None:
-    """Add the staged dates that the dimension lacks. Days without any price stay absent."""
+def load_dates(warehouse: Warehouse, staged: DataFrame | None = None) -> None:
+    """Add the dates that the dimension lacks, likewise. Days without any price stay absent."""
     dimension = warehouse.table(DIM_DATE)
-    members = dimension.read()
-    unknown, count = materialize_with(_unknown(warehouse, members, "date_value"), F.count("*"))
-    if not count:
-        return
-    added = unknown.withColumns(
-        {
+    with _unknown(warehouse, dimension, "date_value", staged) as unknown:
+        unknown, count = materialize_with(unknown, F.count("*"))
+        parts = {
             "date_sk": date_key("date_value"),
             "year": F.year("date_value"),
             "month": F.month("date_value"),
             "day": F.dayofmonth("date_value"),
         }
-    )
-    dimension.replace(members.unionByName(added))
+        if count:
+            dimension.replace(dimension.read().unionByName(unknown.withColumns(parts)))
 
 
-def load_dimensions(warehouse: Warehouse) -> None:
+def load_dimensions(warehouse: Warehouse, staged: DataFrame | None = None) -> None:
     """Extend both dimensions."""
-    concurrently(warehouse.spark, lambda: load_symbols(warehouse), lambda: load_dates(warehouse))
+    loads = [partial(load, warehouse, staged) for load in (load_symbols, load_dates)]
+    concurrently(warehouse.spark, *loads)
+
+
+def opening_marks(read: Callable[[TableSpec], DataFrame]) -> Marks:
+    """What a new symbol dimension notes, so that not even its first new symbol searches a fact."""
+    return {ISSUED: (_highest_id(read), 1, 1)}
+
+
+def only_issued_ids_since(dimension: Table, number: int) -> bool:
+    """Whether all symbols added after version `number` got fresh ids, which no fact had before."""
+    _, since, until = dimension.marks.get(ISSUED, (0, 0, 0))
+    return dimension.version.number in (number, until) and since <= number
+
+
+def _last_symbol_id(warehouse: Warehouse, dimension: Table) -> tuple[int, int]:
+    """The highest id in use, and the version since which only this module has added symbols.
+
+    It is kept with the dimension. Only after another writer are the facts searched, once, since a
+    new symbol must not inherit the history of one that was removed.
+    """
+    last_id, since, until = dimension.marks.get(ISSUED, (0, 0, None))
+    if until == dimension.version.number:
+        return last_id, since
+    return max(last_id, _highest_id(warehouse.read)), dimension.version.number
 
 
-def _last_symbol_id(warehouse: Warehouse) -> int:
-    """The facts count too, or a new symbol could inherit the history of one that was removed."""
-    ids = [warehouse.read(spec).select("symbol_id") for spec in (DIM_SYMBOL, *FACTS)]
+def _highest_id(read: Callable[[TableSpec], DataFrame]) -> int:
+    ids = [read(spec).select("symbol_id") for spec in (DIM_SYMBOL, *FACTS)]
     return reduce(DataFrame.union, ids).agg(F.max("symbol_id")).first()[0] or 0
 
 
-def _unknown(warehouse: Warehouse, members: DataFrame, column: str) -> DataFrame:
-    staged = warehouse.journal(STG_PRICE).history().select(column).distinct()
-    return staged.join(members, column, "left_anti")
+@contextmanager
+def _unknown(
+    warehouse: Warehouse, dimension: Table, column: str, staged: DataFrame | None
+) -> Iterator[DataFrame]:
+    unseen = warehouse.journal(STG_PRICE, reader=dimension.spec.name)
+    with unseen.consuming(among=None if staged is None else []) as claim:
+        values = (claim.rows if staged is None else staged).select(column).distinct()
+        yield values.join(dimension.read(), column, "left_anti")

@@ -4,10 +4,13 @@ A loaded bar replaces the stored one entirely, however old that is, and bars of
 dropped. Repeats are collapsed before the symbol lookup, so a flooded minute costs one row there.
 """
 
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import floor_time
 from quotemill.functions.numbers import add_present
 from quotemill.operators.bars import merge_repeats
 from quotemill.operators.ranking import last_row
@@ -15,10 +18,12 @@ from quotemill.operators.upsert import keep_stored_when, stored
 from quotemill.quality.quarantine import screen_bars
 from quotemill.schemas import DIM_SYMBOL, FACT_INTRADAY, OHLCV, STG_INTRADAY
 from quotemill.session import materialize
-from quotemill.storage.table import Marks, Table
+from quotemill.storage.journal import Claim
+from quotemill.storage.table import Table
 from quotemill.storage.warehouse import Warehouse
 
 BAR = ("symbol", "ts_utc")
+LOADED = "loaded_deliveries"
 
 # How each value of two parts of one merged bar combines.
 MERGE_PARTS = {
@@ -38,52 +43,80 @@ class RepeatedBarsError(ValueError):
         self.conflicts = conflicts
 
 
+class Load(NamedTuple):
+    """Staged rows on their way into the fact, and the symbols known when the load began."""
+
+    fact: Table
+    symbols: DataFrame
+    claim: Claim
+
+    def write(self, bars: DataFrame, on_match: Mapping[str, Column] | None = None) -> None:
+        """Upsert one row per bar, rewriting only the hours in which known symbols have one."""
+        marks = {LOADED: self.claim.deliveries}
+        self.fact.upsert(with_symbol_id(bars, self.symbols), on_match=on_match, marks=marks)
+
+
+@contextmanager
+def loading(warehouse: Warehouse, among: Collection[str] | None = None) -> Iterator[Load]:
+    """Hand over the waiting deliveries, or those `among` some, and consume them if all goes well.
+
+    Every loader comes through here, so each staged row is loaded once, whichever of them runs next.
+    """
+    fact = settle_staging(warehouse)
+    with warehouse.journal(STG_INTRADAY).consuming(among) as claim:
+        yield Load(fact, warehouse.read(DIM_SYMBOL), claim)
+
+
+def settle_staging(warehouse: Warehouse) -> Table:
+    """Open the fact, and write the receipt for its last load if the loader stopped before that.
+
+    The fact names a load's deliveries in the same step as it takes their rows.
+    """
+    fact = warehouse.table(FACT_INTRADAY)
+    warehouse.journal(STG_INTRADAY).mark_consumed(fact.marks.get(LOADED, []))
+    return fact
+
+
 def drain_staging(warehouse: Warehouse, *, strict: bool = False, screen: bool = False) -> None:
     """Consume all that waits in intraday staging as one load.
 
     Rows that share a symbol and time are merged, or with `strict` make the load fail and leave fact
     and staging as they are. With `screen`, implausible bars go to a quarantine instead of the fact.
     """
-    fact, symbols = warehouse.table(FACT_INTRADAY), warehouse.read(DIM_SYMBOL)
-    with warehouse.journal(STG_INTRADAY).consuming() as claim:
+    with loading(warehouse) as load:
+        claim = load.claim
         staged = screen_bars(warehouse, claim.rows, claim.name).sound if screen else claim.rows
         if strict:
-            _require_distinct(fact, staged, symbols)
-        bars = staged.select(*BAR, *OHLCV) if strict else merge_repeats(staged, BAR)
-        fact.upsert(with_symbol_id(bars, symbols), fact.partitions_of(staged))
+            _require_distinct(load.fact, staged, load.symbols)
+        load.write(staged.select(*BAR, *OHLCV) if strict else merge_repeats(staged, BAR))
 
 
-def load_last_arrivals(fact: Table, staged: DataFrame, symbols: DataFrame, feed: str) -> None:
+def load_last_arrivals(load: Load, feed: str) -> None:
     """Upsert rows of the stream `feed` so that each bar's highest `seq` wins.
 
     The fact remembers the winner's `seq`, so rows may come in any order and more than once.
     """
-    latest = last_row(staged.selectExpr(*BAR, *OHLCV, "seq AS load_no"), BAR, "load_no")
-    changes = with_symbol_id(latest, symbols).withColumn("feed", F.lit(feed))
+    latest = last_row(load.claim.rows.selectExpr(*BAR, *OHLCV, "seq AS load_no"), BAR, "load_no")
     is_outdated = _stored_load(feed) > F.col("load_no")
     on_match = keep_stored_when(is_outdated, [*OHLCV, "load_no"])
-    fact.upsert(changes, fact.partitions_of(staged), on_match=on_match)
+    load.write(latest.withColumn("feed", F.lit(feed)), on_match)
 
 
-def load_by_interval(
-    fact: Table, staged: DataFrame, symbols: DataFrame, feed: str, minutes: int, marks: Marks
-) -> None:
-    """Upsert rows of the stream `feed`, of which those staged in one clock interval form a load.
+def load_in_turns(load: Load, numbered: DataFrame, feed: str) -> None:
+    """Upsert rows of `feed` in one pass, as if those with each `load_no` were loaded in turn.
 
-    Rows of a load merge, and a later load replaces an earlier one. The fact remembers each bar's
-    load, so loads may come in parts and in any order; `marks` must record which parts it has had.
+    Rows of a turn merge, and a later turn replaces an earlier one. The fact remembers each bar's
+    turn, so turns may come in parts and in any order.
     """
-    numbered = staged.withColumn("load_no", F.unix_seconds(floor_time("staged_at", minutes)))
     latest = last_row(merge_repeats(numbered, [*BAR, "load_no"]), BAR, "load_no")
-    changes = with_symbol_id(latest, symbols).withColumn("feed", F.lit(feed))
-    stored_load, load = _stored_load(feed), F.col("load_no")
+    stored_turn, turn = _stored_load(feed), F.col("load_no")
     on_match = {
-        name: F.when(stored_load > load, stored(name))
-        .when(stored_load == load, merge(stored(name), F.col(name)))
+        name: F.when(stored_turn > turn, stored(name))
+        .when(stored_turn == turn, merge(stored(name), F.col(name)))
         .otherwise(F.col(name))
         for name, merge in (MERGE_PARTS | {"load_no": F.greatest}).items()
     }
-    fact.upsert(changes, fact.partitions_of(staged), on_match=on_match, marks=marks)
+    load.write(latest.withColumn("feed", F.lit(feed)), on_match)
 
 
 def with_symbol_id(bars: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -108,7 +141,7 @@ def _require_distinct(fact: Table, staged: DataFrame, symbols: DataFrame) -> Non
         .join(symbols, "symbol")
         .select("symbol_id", *BAR, "staged_rows", "first_seq", "last_seq")
     )
-    if days := fact.partitions_of(repeated):
-        conflicts = repeated.join(fact.read(days), list(fact.spec.key), "left")
+    if hours := fact.partitions_of(repeated):
+        conflicts = repeated.join(fact.read(hours), list(fact.spec.key), "left")
         is_stored = F.isnotnull("intraday_id").alias("is_stored")
         raise RepeatedBarsError(conflicts.select(*repeated.columns, is_stored))

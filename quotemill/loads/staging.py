@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import in_utc
 from quotemill.schemas import STG_DIVIDEND, STG_INTRADAY, STG_PRICE
 from quotemill.session import concurrently
+from quotemill.sources.price_files import Delivery
 from quotemill.sources.vendor import Dividends
 from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
@@ -30,6 +31,11 @@ SET_ASIDE_DIVIDENDS = TableSpec(
     },
 )
 
+SET_ASIDE_PRICES = TableSpec(
+    "set_aside_prices",
+    {"line": "string", "reason": "string", "batch_id": "string", "load_ts": "timestamp"},
+)
+
 
 class Staged(NamedTuple):
     """What one call has appended to staging."""
@@ -54,6 +60,16 @@ def stage_prices(
     return Staged(warehouse.journal(STG_PRICE).append(prices.withColumns(_tags(clock, source))))
 
 
+def stage_price_files(
+    warehouse: Warehouse, delivery: Delivery, clock: datetime | None = None, source: str = VENDOR
+) -> Staged:
+    """Append a delivery's prices to staging as one fresh batch, and keep its unreadable lines."""
+    tags, no_download = _tags(clock, source), F.lit(None).cast("bigint")
+    prices, set_aside = (rows.withColumn("download_id", no_download) for rows in delivery)
+    warehouse.journal(SET_ASIDE_PRICES).append(set_aside.withColumns(tags))
+    return Staged(warehouse.journal(STG_PRICE).append(prices.withColumns(tags)))
+
+
 def stage_dividends(
     warehouse: Warehouse, dividends: Dividends, clock: datetime | None = None, source: str = VENDOR
 ) -> Staged:

@@ -1,14 +1,19 @@
 """The candle mart: five-minute candles on the dates that the date dimension knows."""
 
+from collections.abc import Collection
+from contextlib import suppress
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import date_of
+from quotemill.loads.dimensions import only_issued_ids_since
 from quotemill.operators.bars import CANDLE_MINUTES, candles
 from quotemill.quality.rules import require_one_per_step
 from quotemill.schemas import CANDLES_MART, DIMENSIONS, FACT_INTRADAY
-from quotemill.storage.spec import days_around
-from quotemill.storage.table import Table
+from quotemill.storage.partitioning import hours_around
+from quotemill.storage.table import Table, versions_of
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -26,41 +31,46 @@ def dated_candles(
     )
 
 
-def compute_candles(warehouse: Warehouse, zone: str = "UTC") -> DataFrame:
-    """The rows that the mart should hold for the stored bars."""
-    return dated_candles(*map(warehouse.read, (FACT_INTRADAY, *DIMENSIONS)), zone)
+def compute_candles(
+    warehouse: Warehouse, zone: str = "UTC", hours: Collection[str] | None = None
+) -> DataFrame:
+    """The rows that the mart should hold for the stored bars, or for those of some `hours`."""
+    bars = warehouse.table(FACT_INTRADAY).read(hours)
+    return dated_candles(bars, *map(warehouse.read, DIMENSIONS), zone)
+
+
+def candles_on(warehouse: Warehouse, trade_date: date) -> DataFrame:
+    """One trade date's candles, reading only its hours of the mart or, without one, of the fact."""
+    mart = warehouse.table(CANDLES_MART)
+    hours = _hours_of([trade_date], mart.marks.get("zone", "UTC"))
+    rows = mart.read(hours) if mart.exists() else compute_candles(warehouse, hours=hours)
+    return rows.where(F.col("trade_date") == trade_date)
 
 
 def refresh_candles(warehouse: Warehouse, zone: str | None = None, *, whole: bool = False) -> None:
     """Bring the mart up to date. Readers keep the old one until the new one is checked.
 
-    Unless `whole` is set, only the trade dates that have gone stale are computed again. Without a
-    `zone`, the mart keeps the one it has, which at first is UTC.
+    Unless `whole` is set, only the hours that have gone stale are computed again. Without a `zone`,
+    the mart keeps the one it has, which at first is UTC.
     """
-    try:
-        _refresh(warehouse, zone, whole)
-    except FileExistsError:
-        # The nightly job and the intraday load share this mart, and the other one was faster.
-        _refresh(warehouse, zone, whole)
+    while True:
+        # The nightly job and the intraday load share this mart. The slower one starts over.
+        with suppress(FileExistsError):
+            return _refresh(warehouse, zone, whole)
 
 
 def _refresh(warehouse: Warehouse, zone: str | None, whole: bool) -> None:
     mart, *sources = map(warehouse.table, (CANDLES_MART, FACT_INTRADAY, *DIMENSIONS))
     fact, symbols, dates = sources
     zone = zone or mart.marks.get("zone", "UTC")
-    # The fact is partitioned by UTC date, from which a local date is at most a day away.
-    reach = 0 if zone == "UTC" else 1
-    stale = None if whole or zone != mart.marks.get("zone") else _stale(mart, *sources, reach)
-    if stale == []:
-        return
-    bars = fact.read(stale and days_around(stale, reach, reach))
-    rows = dated_candles(bars, symbols.read(), dates.read(), zone)
-    mart.replace(
-        rows.where(F.col("trade_date").isin(stale)) if stale else rows,
-        stale,
-        marks={"zone": zone} | {table.spec.name: table.version.number for table in sources},
-        check=_require_one_per_interval,
-    )
+    marks = {"zone": zone, "calendar": _calendar(mart, dates)} | versions_of(sources)
+    is_comparable = zone == mart.marks.get("zone") and "calendar" in mart.marks
+    stale = _stale(mart, fact, symbols, marks["calendar"]) if is_comparable and not whole else None
+    if stale != []:
+        rows = dated_candles(fact.read(stale), symbols.read(), dates.read(), zone)
+        mart.replace(rows, stale, marks=marks, check=_require_one_per_interval)
+    elif marks != mart.marks:
+        mart.append(CANDLES_MART.empty(warehouse.spark), marks=marks)
 
 
 def _require_one_per_interval(written: DataFrame) -> None:
@@ -68,18 +78,32 @@ def _require_one_per_interval(written: DataFrame) -> None:
     require_one_per_step(CANDLES_MART, written, interval_no)
 
 
-def _stale(mart: Table, fact: Table, symbols: Table, dates: Table, reach: int) -> list[str] | None:
-    """The trade dates that changes since the last refresh can affect, or None for all.
+def _calendar(mart: Table, dates: Table) -> str:
+    """The dimension's dates and keys as text, by which the next refresh sees which have changed."""
+    if "calendar" in mart.marks and mart.marks[dates.spec.name] == dates.version.number:
+        return mart.marks["calendar"]
+    members = dates.read().select("date_value", "date_sk").dropna().collect()
+    return " ".join(sorted(f"{day}={key}" for day, key in members))
 
-    Added symbols have no bars yet, but a rewritten symbol dimension can affect any candle.
-    """
-    bar_days, symbol_changes, date_changes = (
-        table.changed_since(mart.marks[table.spec.name]) for table in (fact, symbols, dates)
-    )
-    if bar_days is None or symbol_changes is None:
+
+def _stale(mart: Table, fact: Table, symbols: Table, calendar: str) -> list[str] | None:
+    """The hours that changes since the last refresh can affect, or None for all."""
+    symbols_seen = mart.marks[symbols.spec.name]
+    hours = fact.changed_since(mart.marks[fact.spec.name])
+    if hours is None:
         return None
-    stale = set(days_around(bar_days, reach, reach))
-    if date_changes != []:
-        listed = mart.partitions_of(dates.read().selectExpr("date_value AS trade_date"))
-        stale |= set(listed) ^ set(mart.partitions())
-    return sorted(stale)
+    if not only_issued_ids_since(symbols, symbols_seen):
+        if not symbols.only_appended_since(symbols_seen):
+            return None
+        added = symbols.read_written_since(symbols_seen)
+        hours += fact.partitions_of(fact.read().join(added, "symbol_id", "left_semi"))
+    changed = set(calendar.split()) ^ set(mart.marks["calendar"].split())
+    days = [date.fromisoformat(member.partition("=")[0]) for member in changed]
+    return sorted({*hours, *_hours_of(days, mart.marks["zone"])})
+
+
+def _hours_of(days: Collection[date], zone: str) -> list[str]:
+    """The partitions that can hold candles of some trade dates. No zone is a day off UTC."""
+    reach = 0 if zone == "UTC" else 24
+    midnights = [CANDLES_MART.partitioning.number_at(day) for day in days]
+    return hours_around(midnights, reach, 23 + reach)

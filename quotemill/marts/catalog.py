@@ -1,29 +1,49 @@
-"""The marts by name, for SQL."""
+"""The marts by name, for SQL.
+
+A registered mart follows the loads: whenever this process publishes one of its tables, the name is
+pointed at the new version. `streaming.boards.start_following` extends that to other processes.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.functions.clock import in_utc
 from quotemill.marts import views
 from quotemill.marts.candles import compute_candles
 from quotemill.marts.returns import compute_returns
-from quotemill.schemas import CANDLES_MART, RETURNS_MART
+from quotemill.schemas import (
+    CANDLES_MART,
+    DIM_SYMBOL,
+    DIMENSIONS,
+    FACT_DIVIDEND,
+    FACT_INTRADAY,
+    FACT_PRICE,
+    RETURNS_MART,
+)
+from quotemill.storage import followers
 from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
 
 PRICE_VIEW = "vw_price_daily"
 DIVIDEND_VIEW = "vw_dividend_daily"
 TRAILING_VIEW = "vw_intraday_last_30m"
-MARTS = (PRICE_VIEW, DIVIDEND_VIEW, TRAILING_VIEW, RETURNS_MART.name, CANDLES_MART.name)
+CLOCK_VARIABLE = "market_clock"
 
+# The tables that each mart is read from.
+MARTS = {
+    PRICE_VIEW: (FACT_PRICE, *DIMENSIONS),
+    DIVIDEND_VIEW: (FACT_DIVIDEND, *DIMENSIONS),
+    TRAILING_VIEW: (FACT_INTRADAY, DIM_SYMBOL),
+    RETURNS_MART.name: (RETURNS_MART, FACT_PRICE, *DIMENSIONS),
+    CANDLES_MART.name: (CANDLES_MART, FACT_INTRADAY, *DIMENSIONS),
+}
 
-def register_mart(warehouse: Warehouse, name: str, clock: datetime | None = None) -> DataFrame:
-    """Make a mart, as it is now, readable under its name in the session's SQL, and return it.
 
-    A stored mart that has never been refreshed is computed from the facts on reading.
-    """
+def read_mart(warehouse: Warehouse, name: str, clock: datetime | None = None) -> DataFrame:
+    """A mart as it is now. A stored one that was never refreshed is computed from the facts."""
 
     def stored_or(spec: TableSpec, compute: Callable[[Warehouse], DataFrame]) -> DataFrame:
         table = warehouse.table(spec)
@@ -32,20 +52,47 @@ def register_mart(warehouse: Warehouse, name: str, clock: datetime | None = None
     definitions = {
         PRICE_VIEW: lambda: views.price_daily(warehouse),
         DIVIDEND_VIEW: lambda: views.dividend_daily(warehouse),
-        TRAILING_VIEW: lambda: views.trailing_bars(warehouse, clock).orderBy("symbol", "ts_utc"),
+        TRAILING_VIEW: lambda: views.trailing_bars(warehouse, clock),
         RETURNS_MART.name: lambda: stored_or(RETURNS_MART, compute_returns),
         CANDLES_MART.name: lambda: stored_or(CANDLES_MART, compute_candles),
     }
-    mart = definitions[name]()
-    mart.createOrReplaceTempView(name)
-    return mart
+    return definitions[name]()
+
+
+def register_mart(warehouse: Warehouse, name: str, clock: datetime | None = None) -> DataFrame:
+    """Make a mart readable under its name in the session's SQL, and return it as it is now.
+
+    The trailing window starts out at `clock`, or follows the wall clock.
+    """
+    spark, rows = warehouse.spark, f"{name}_bars" if name == TRAILING_VIEW else name
+
+    def point_at_newest() -> None:
+        read_mart(warehouse, name, clock).createOrReplaceTempView(rows)
+
+    tables = [warehouse.root / spec.name for spec in MARTS[name]]
+    followers.follow(spark, rows, tables, point_at_newest)
+    if name == TRAILING_VIEW:
+        advance_clock(spark, clock)
+        spark.sql(
+            f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {rows}
+                WHERE ts_utc >= coalesce({CLOCK_VARIABLE}, current_timestamp())
+                                - INTERVAL {views.TRAILING_MINUTES} MINUTES
+                ORDER BY symbol, ts_utc"""
+        )
+    return spark.table(name)
 
 
 def register_marts(warehouse: Warehouse, clock: datetime | None = None) -> dict[str, DataFrame]:
-    """Make all five marts readable by name. Register them again to see later loads."""
+    """Make all five marts readable by name."""
     return {name: register_mart(warehouse, name, clock) for name in MARTS}
 
 
+def advance_clock(spark: SparkSession, clock: datetime | None) -> None:
+    """Move the trailing view's window on to a later time, or leave it to the wall clock."""
+    time = "NULL" if clock is None else f"TIMESTAMP '{in_utc(clock).isoformat()}'"
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {CLOCK_VARIABLE} TIMESTAMP DEFAULT {time}")
+
+
 def query_marts(
     warehouse: Warehouse,
     statement: str,

@@ -12,7 +12,9 @@ from quotemill.functions.numbers import ANNUALIZER, price_ratio
 from quotemill.marts import views
 from quotemill.operators.series import by_symbol, moving_mean, so_far, with_moving_totals
 from quotemill.quality.rules import require_one_per_step
-from quotemill.schemas import RETURNS_MART
+from quotemill.schemas import DIMENSIONS, FACT_PRICE, RETURNS_MART
+from quotemill.session import concurrently
+from quotemill.storage.table import versions_of
 from quotemill.storage.warehouse import Warehouse
 
 SHORT_DAYS = 20
@@ -48,14 +50,34 @@ def compute_returns(warehouse: Warehouse) -> DataFrame:
 
 def refresh_returns(warehouse: Warehouse) -> None:
     """Rebuild the mart from all history. Readers keep the old one until the new one is checked."""
-    warehouse.table(RETURNS_MART).replace(compute_returns(warehouse), check=_require_one_per_date)
+    mart, marks = warehouse.table(RETURNS_MART), _source_versions(warehouse)
+    mart.replace(compute_returns(warehouse), marks=marks, check=_require_one_per_date)
 
 
-def restate_returns(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Merge new and corrected prices into the stored mart, and return the rows that they reach."""
-    mart = warehouse.table(RETURNS_MART)
-    restated, touched = mart.pin(returns_reached_by(mart.read().select(*PRICE_COLUMNS), changes))
-    mart.upsert(restated, touched)
+def refresh_returns_if_stale(warehouse: Warehouse) -> None:
+    """Rebuild the mart unless it reflects the price fact and the dimensions as they are."""
+    if warehouse.table(RETURNS_MART).marks != _source_versions(warehouse):
+        refresh_returns(warehouse)
+
+
+def correct_prices(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Upsert prices into the fact, merge the returns they reach into the mart, and return those.
+
+    History comes from the fact. If the mart lags that, it is rebuilt rather than merged into.
+    """
+    fact, mart = warehouse.table(FACT_PRICE), warehouse.table(RETURNS_MART)
+    was_current = mart.marks.get(FACT_PRICE.name) == fact.version.number
+    history = views.prices(warehouse, fact.read()).select(*PRICE_COLUMNS)
+    changes, months = fact.pin(changes)
+    _, (restated, touched) = concurrently(
+        warehouse.spark,
+        lambda: fact.upsert(changes.withColumnRenamed("trade_date", "date"), months),
+        lambda: mart.pin(returns_reached_by(history, changes)),
+    )
+    if was_current:
+        mart.upsert(restated, touched, marks=_source_versions(warehouse) | versions_of([fact]))
+    else:
+        refresh_returns(warehouse)
     return restated
 
 
@@ -87,5 +109,9 @@ def returns_reached_by(prices: DataFrame, changes: DataFrame) -> DataFrame:
     return reached.select(*RETURNS_MART.fields)
 
 
+def _source_versions(warehouse: Warehouse) -> dict[str, int]:
+    return versions_of([warehouse.table(spec) for spec in (FACT_PRICE, *DIMENSIONS)])
+
+
 def _require_one_per_date(written: DataFrame) -> None:
     require_one_per_step(RETURNS_MART, written, F.unix_date("trade_date"))

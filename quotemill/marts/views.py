@@ -28,25 +28,26 @@ def with_dimensions(fact: DataFrame, symbols: DataFrame, dates: DataFrame) -> Da
     return fact.join(calendar, "date_sk").join(symbols, "symbol_id")
 
 
-def price_daily(warehouse: Warehouse) -> DataFrame:
-    """Daily prices with their symbol, name and calendar date."""
-    rows = with_dimensions(*map(warehouse.read, (schemas.FACT_PRICE, *schemas.DIMENSIONS)))
+def price_daily(warehouse: Warehouse, fact: DataFrame | None = None) -> DataFrame:
+    """Daily prices with their symbol, name and calendar date. `fact` may give a part of them."""
+    fact = warehouse.read(schemas.FACT_PRICE) if fact is None else fact
+    rows = with_dimensions(fact, *map(warehouse.read, schemas.DIMENSIONS))
     labels = "symbol_id", "symbol", "name", "date_sk", "date_value"
     return rows.select(*labels, *schemas.DAILY_VALUES)
 
 
-def prices(warehouse: Warehouse) -> DataFrame:
+def prices(warehouse: Warehouse, fact: DataFrame | None = None) -> DataFrame:
     """Daily prices as the analytics take them, dated by `trade_date`.
 
     A symbol has at most one per calendar day, which bounds every window over one symbol's prices.
     """
-    return price_daily(warehouse).withColumnRenamed("date_value", "trade_date").drop("name")
+    return price_daily(warehouse, fact).withColumnRenamed("date_value", "trade_date").drop("name")
 
 
-def dividend_daily(warehouse: Warehouse) -> DataFrame:
+def dividend_daily(warehouse: Warehouse, fact: DataFrame | None = None) -> DataFrame:
     """Dividends with their symbol, name and the ex-date that the date dimension gives them."""
-    rows = with_dimensions(*map(warehouse.read, (schemas.FACT_DIVIDEND, *schemas.DIMENSIONS)))
-    return rows.selectExpr(
+    fact = warehouse.read(schemas.FACT_DIVIDEND) if fact is None else fact
+    return with_dimensions(fact, *map(warehouse.read, schemas.DIMENSIONS)).selectExpr(
         "symbol_id", "symbol", "name", "date_sk", "date_value AS ex_date", "dividend"
     )
 
@@ -54,13 +55,13 @@ def dividend_daily(warehouse: Warehouse) -> DataFrame:
 def trailing_bars(
     warehouse: Warehouse, clock: datetime | None = None, minutes: int = TRAILING_MINUTES
 ) -> DataFrame:
-    """The bars from `minutes` before the clock on, later ones included. Earlier days aren't read.
+    """The bars from `minutes` before the clock on, later ones included. Earlier hours aren't read.
 
     Without a clock, the window moves on with each query of the result.
     """
-    first_day = (in_utc(clock) - timedelta(minutes=minutes)).date()
+    start = in_utc(clock) - timedelta(minutes=minutes)
     now = F.current_timestamp() if clock is None else F.lit(in_utc(clock))
-    bars = warehouse.table(schemas.FACT_INTRADAY).read_since(first_day)
+    bars = warehouse.table(schemas.FACT_INTRADAY).read_since(start)
     recent = bars.where(F.col("ts_utc") >= shift_time(now, -minutes))
     symbols = warehouse.read(schemas.DIM_SYMBOL)
     return with_symbol(recent.select("symbol_id", "ts_utc", *schemas.OHLCV), symbols)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import in_utc
 from quotemill.loads.dimensions import load_dimensions
-from quotemill.marts.returns import refresh_returns, restate_returns
-from quotemill.schemas import DAILY_VALUES, DIMENSIONS, FACT_PRICE, RETURNS_MART, STG_PRICE
-from quotemill.session import concurrently
+from quotemill.marts.returns import correct_prices, refresh_returns_if_stale
+from quotemill.schemas import DAILY_VALUES, DIMENSIONS, STG_PRICE
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -19,18 +18,10 @@ def apply_corrections(warehouse: Warehouse, clock: datetime | None = None) -> Da
     No batch is refused: of a key's rows, the one staged last wins, then the largest close. Returns
     the restated rows of the mart, which afterwards equals a full rebuild.
     """
-    if not warehouse.has(RETURNS_MART):
-        refresh_returns(warehouse)
-    fact = warehouse.table(FACT_PRICE)
+    refresh_returns_if_stale(warehouse)
     with warehouse.journal(STG_PRICE).consuming() as claim:
         load_dimensions(warehouse)
-        corrections, touched = fact.pin(_latest_versions(warehouse, claim.rows, in_utc(clock)))
-        _, restated = concurrently(
-            warehouse.spark,
-            lambda: fact.upsert(corrections.withColumnRenamed("trade_date", "date"), touched),
-            lambda: restate_returns(warehouse, corrections),
-        )
-    return restated
+        return correct_prices(warehouse, _latest_versions(warehouse, claim.rows, in_utc(clock)))
 
 
 def _latest_versions(warehouse: Warehouse, staged: DataFrame, clock: datetime) -> DataFrame:

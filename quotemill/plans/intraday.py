@@ -6,7 +6,7 @@ from quotemill.storage.warehouse import Warehouse
 
 
 def run_intraday(warehouse: Warehouse, *, strict: bool = False, screen: bool = False) -> None:
-    """Drain intraday staging into the fact and restate the candles of the days that it touches.
+    """Drain intraday staging into the fact and restate the candles of the hours that it touches.
 
     A loaded bar replaces the stored one, so repeating a run that has stopped adds no volume.
     """

@@ -3,14 +3,29 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill import defaults, schemas
-from quotemill.marts import views
-from quotemill.plans import corrections, end_of_day, intraday, setup
+from quotemill.functions.symbols import Symbols
+from quotemill.loads import daily
+from quotemill.loads.intraday import drain_staging
+from quotemill.marts import catalog, views
+from quotemill.plans import backfill, catch_up, corrections, end_of_day, intraday, setup
 from quotemill.schemas import DIMENSIONS, FACTS
+from quotemill.session import concurrently, materialize
 from quotemill.sources.vendor import Request
 from quotemill.storage.warehouse import Warehouse
 
+VIEW_TOTALS = """
+    SELECT view_name, symbol, count(*) AS row_count, sum(value) AS value_sum
+    FROM (
+        SELECT 'vw_dividend_daily' AS view_name, symbol, dividend AS value FROM vw_dividend_daily
+        UNION ALL SELECT 'vw_price_daily', symbol, close FROM vw_price_daily
+        UNION ALL SELECT 'vw_intraday_last_30m', symbol, close FROM vw_intraday_last_30m
+    )
+    GROUP BY view_name, symbol
+"""
+
 
 def warehouse_setup(
     spark: SparkSession, data_dir: str, clock: datetime = defaults.LIVE_CLOCK
@@ -100,3 +115,51 @@ def returns_restatement(
     warehouse = Warehouse(spark, data_dir).fork(schemas.STG_PRICE, *DIMENSIONS, schemas.FACT_PRICE)
     restated = corrections.apply_corrections(warehouse, clock)
     return restated.drop("symbol_id", "date_sk", "adj_close")
+
+
+def intraday_backfill_job(spark: SparkSession, data_dir: str, symbols: Symbols = None) -> DataFrame:
+    """The candles that a backfill from all polled bars restates.
+
+    Of a bar's many listings the last one replaces the stored bar, so its volume counts once. There
+    is a row per symbol and five minutes with such a bar, on the dates that the dimension knows.
+    """
+    source = Warehouse(spark, data_dir)
+    warehouse = source.fork(*DIMENSIONS, schemas.FACT_INTRADAY)
+    return backfill.run_backfill(warehouse, source.read(schemas.VENDOR_INTRADAY), symbols)
+
+
+def schedule_catch_up(
+    spark: SparkSession, data_dir: str, clock: datetime = defaults.LOAD_CLOCK
+) -> DataFrame:
+    """The run log once all of staging has gone through the runs that it was due for.
+
+    Five-minute runs fall from 15:00 to 22:55 and the nightly one at 23:30, on weekdays in Warsaw. A
+    row per run says how many rows it got and dropped, and how many the facts and candles then had.
+    """
+    warehouse = Warehouse(spark, data_dir).fork(*schemas.STAGING, *DIMENSIONS, *FACTS)
+    catch_up.catch_up(warehouse, clock)
+    return warehouse.read(catch_up.RUN_LOG)
+
+
+def views_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's rows and total in the three SQL views, before and after staging is loaded.
+
+    A reader who stays connected takes both readings with the same statement, while the facts are
+    loaded against the dimensions as they stand and the clock moves on by four days.
+    """
+    warehouse = Warehouse(spark, data_dir).fork(*schemas.STAGING, *DIMENSIONS, *FACTS)
+    for name in (catalog.PRICE_VIEW, catalog.DIVIDEND_VIEW, catalog.TRAILING_VIEW):
+        catalog.register_mart(warehouse, name, defaults.LIVE_CLOCK)
+
+    def reading(phase: str) -> DataFrame:
+        return materialize(spark.sql(VIEW_TOTALS).select(F.lit(phase).alias("phase"), "*"))
+
+    before = reading("before")
+    concurrently(
+        spark,
+        lambda: daily.load_waiting_batches(warehouse, daily.PRICES, defaults.FEED_CLOCK),
+        lambda: daily.load_waiting_batches(warehouse, daily.DIVIDENDS, defaults.FEED_CLOCK),
+        lambda: drain_staging(warehouse),
+    )
+    catalog.advance_clock(spark, defaults.FEED_CLOCK)
+    return before.union(reading("after"))

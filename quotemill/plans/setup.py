@@ -1,16 +1,18 @@
 """Creating a warehouse, empty or from the tables of another."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.loads.dimensions import opening_marks
 from quotemill.marts.candles import refresh_candles
 from quotemill.marts.catalog import register_marts
 from quotemill.marts.returns import refresh_returns
 from quotemill.quality.rules import require_valid
-from quotemill.schemas import DIMENSIONS, FACTS, STAGING
+from quotemill.schemas import DIM_SYMBOL, DIMENSIONS, FACTS, STAGING
 from quotemill.session import concurrently
 from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
@@ -26,14 +28,11 @@ def set_up_warehouse(
     Nothing is written unless all tables satisfy their rules. A table that is already there is left
     alone, so running the setup again neither loses nor doubles rows.
     """
-    tables = [
-        (spec, source.read(spec) if source else spec.empty(spark))
-        for specs in LAYERS.values()
-        for spec in specs
-    ]
-    require_valid(tables)
+    read = source.read if source else lambda spec: spec.empty(spark)
+    tables = [spec for specs in LAYERS.values() for spec in specs]
+    require_valid((spec, read(spec)) for spec in tables)
     warehouse = Warehouse(spark, folder, create=True)
-    concurrently(spark, *[partial(_create, warehouse, spec, rows) for spec, rows in tables])
+    concurrently(spark, *[partial(_create, warehouse, spec, read) for spec in tables])
     concurrently(spark, lambda: refresh_returns(warehouse), lambda: refresh_candles(warehouse))
     register_marts(warehouse, clock)
     return warehouse
@@ -56,10 +55,11 @@ def inventory(warehouse: Warehouse, clock: datetime | None = None) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _create(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+def _create(warehouse: Warehouse, spec: TableSpec, read: Callable[[TableSpec], DataFrame]) -> None:
     if warehouse.has(spec):
         return
     if spec.key:
-        warehouse.table(spec).replace(rows)
+        marks = opening_marks(read) if spec is DIM_SYMBOL else None
+        warehouse.table(spec).replace(read(spec), marks=marks)
     else:
-        warehouse.journal(spec).append(rows)
+        warehouse.journal(spec).append(read(spec))

@@ -11,7 +11,8 @@ from quotemill.operators.bars import CANDLE_MINUTES, merge_repeats, rolled_up
 from quotemill.operators.scan import cut_evenly, max_before, min_after, scan, sum_before
 from quotemill.schemas import DIMENSIONS, FACT_PRICE, OHLCV, STG_PRICE
 from quotemill.session import materialize
-from quotemill.storage.spec import Partitioning, TableSpec
+from quotemill.storage.partitioning import by_days
+from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
 
 CLOSE_HISTORY = TableSpec(
@@ -26,7 +27,7 @@ CLOSE_HISTORY = TableSpec(
         "batch_id": "string",
     },
     key=("symbol", "date_value", "version"),
-    partitioning=Partitioning("quarter", lambda: F.trunc("date_value", "quarter")),
+    partitioning=by_days("date_value", 91),
 )
 
 PRICE_KEY = ["symbol", "date_value"]

@@ -1,7 +1,8 @@
 """The vendor's feeds and the star schema that they are loaded into."""
 
 from quotemill.functions.numbers import CASH, PRICE
-from quotemill.storage.spec import BY_MONTH_KEY, BY_YEAR_KEY, TableSpec, by_date, by_utc_day
+from quotemill.storage.partitioning import BY_MONTH_KEY, BY_YEAR_KEY, by_utc_hour
+from quotemill.storage.spec import TableSpec
 
 OHLC = ("open", "high", "low", "close")
 OHLCV = (*OHLC, "volume")
@@ -41,6 +42,12 @@ VENDOR_INTRADAY = TableSpec(
     },
 )
 
+# Of the notices for one symbol and date, that with the highest id counts.
+CORPORATE_ACTIONS = TableSpec(
+    "corporate_actions",
+    {"action_id": "bigint", "symbol": "string", "ex_date": "date", "split_ratio": PRICE},
+)
+
 TICK_MESSAGES = TableSpec(
     "tick_messages",
     {
@@ -82,7 +89,7 @@ STG_DIVIDEND = TableSpec(
     lineage=("download_id",),
 )
 
-# `seq` is a symbol's order of arrival: the poll's id, or the offset within `msg_partition`.
+# `seq` is the order of arrival: the poll's id, or the number that the topic's consumer gave.
 STG_INTRADAY = TableSpec(
     "stg_price_intraday",
     {
@@ -92,9 +99,10 @@ STG_INTRADAY = TableSpec(
         **BAR_VALUES,
         "staged_at": "timestamp",
         "msg_partition": "int",
+        "msg_offset": "bigint",
     },
     not_null=("seq", "symbol", "ts_utc", "staged_at"),
-    lineage=("msg_partition",),
+    lineage=("msg_partition", "msg_offset"),
 )
 
 DIM_SYMBOL = TableSpec(
@@ -155,7 +163,7 @@ FACT_INTRADAY = TableSpec(
     key=("symbol_id", "ts_utc"),
     id_column="intraday_id",
     lineage=("feed", "load_no"),
-    partitioning=by_utc_day("ts_utc"),
+    partitioning=by_utc_hour("ts_utc"),
 )
 
 RETURNS_MART = TableSpec(
@@ -188,7 +196,7 @@ CANDLES_MART = TableSpec(
         **CANDLE_VALUES,
     },
     key=("symbol", "ts_5m"),
-    partitioning=by_date("trade_date", "ts_5m"),
+    partitioning=by_utc_hour("ts_5m"),
 )
 
 STAGING = (STG_PRICE, STG_DIVIDEND, STG_INTRADAY)

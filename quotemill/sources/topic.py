@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import TICK_MESSAGES
@@ -22,6 +22,8 @@ KAFKA_COLUMNS = {
     "msg_key": "key",
     "msg_value": "value",
 }
+POLL_ID, POLLED_AT = "poll_id", "polled_at"
+POLL_PARTITION = -1
 
 SKIPPED_OFFSETS = TableSpec(
     "skipped_offsets", {"msg_partition": "int", "last_skipped": "bigint"}, key=("msg_partition",)
@@ -71,7 +73,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, which needs Spark's Kafka connector. `batch_size` counts messages.
 
-    Publishing is at least once: a batch that was interrupted is sent again in full.
+    Publishing is at least once: a batch that was interrupted is sent again in full. The consumer
+    knows such repeats by their poll, and lands them once.
     """
 
     spark: SparkSession
@@ -95,6 +98,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
+            "includeHeaders": "true",
         }
         if batch_size:
             options["maxOffsetsPerTrigger"] = str(batch_size)
@@ -102,11 +106,39 @@ class KafkaTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Keys and values for Kafka's sink. A key keeps its order only if one task sends it."""
+    """Records for Kafka's sink. A key keeps its order only if one task sends it.
+
+    Headers carry the poll's id and time, which unlike Kafka's offset and timestamp stay the same
+    if the record is sent again.
+    """
+    values = {POLL_ID: F.col("msg_offset"), POLLED_AT: F.unix_micros("sent_at")}
+    headers = [
+        F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for key, value in values.items()
+    ]
     ordered = messages.repartition("msg_key").sortWithinPartitions("msg_offset")
-    return ordered.selectExpr("msg_key AS key", "msg_value AS value")
+    records = ordered.withColumn("headers", F.array(*headers))
+    return records.selectExpr("msg_key AS key", "msg_value AS value", "headers")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The rows of Kafka's source as messages."""
-    return records.select(*[F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()])
+    """The rows of Kafka's source as messages.
+
+    A record that names its poll takes its identity and time from that, in a partition that Kafka
+    doesn't have. Those of other producers keep Kafka's.
+    """
+
+    def header(key: str) -> Column:
+        found = F.get(F.filter("headers", lambda header: header["key"] == key), 0)
+        return found["value"].cast("string").try_cast("bigint")
+
+    of_poll = {
+        "msg_offset": header(POLL_ID),
+        "msg_partition": F.lit(POLL_PARTITION),
+        "sent_at": F.timestamp_micros(header(POLLED_AT)),
+    }
+    names_poll = header(POLL_ID).isNotNull() & header(POLLED_AT).isNotNull()
+    columns = {ours: F.col(theirs) for ours, theirs in KAFKA_COLUMNS.items()}
+    for name, value in of_poll.items():
+        columns[name] = F.when(names_poll, value).otherwise(columns[name])
+    return records.select(*[value.alias(name) for name, value in columns.items()])

@@ -15,27 +15,40 @@ from quotemill.storage.records import Records
 from quotemill.storage.spec import TableSpec
 
 OPENING = "opening"
+RECEIPTS = "consumed"
 
 
 class Claim(NamedTuple):
-    """The rows that wait for a load, under a name that only these very deliveries have."""
+    """The rows that wait for a load, and the `deliveries` that they came in."""
 
     rows: DataFrame
-    name: str
+    deliveries: list[str]
+
+    @property
+    def name(self) -> str:
+        """A name that only these very deliveries have."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, "/".join(self.deliveries)).hex
 
 
 class Journal:
     """A folder of deliveries, each of which appears whole. Many jobs can append at once.
 
     A loader drains it by recording the deliveries that it has consumed, so rows that arrive during
-    a load stay for the next one. `opening` are paths that count as its first delivery.
+    a load stay for the next one. `opening` are paths that count as its first delivery. A named
+    `reader` keeps receipts of its own, so what it consumes still waits for the loaders.
     """
 
-    def __init__(self, spec: TableSpec, location: Location, opening: Collection[str] = ()):
+    def __init__(
+        self,
+        spec: TableSpec,
+        location: Location,
+        opening: Collection[str] = (),
+        reader: str | None = None,
+    ):
         self.spec = spec
         self._spark = location.spark
         self._deliveries = location / "deliveries"
-        self._receipts = Records(location / "consumed")
+        self._receipts = Records(location / (f"{RECEIPTS}_by_{reader}" if reader else RECEIPTS))
         self._opening = list(opening)
 
     def exists(self) -> bool:
@@ -69,36 +82,48 @@ class Journal:
         return self._paths(self._waiting())
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """All rows, past and future, as a stream, each with the name of its `delivery`."""
+        """All rows, past and future, as a stream, each with the paths of its whole `delivery`."""
         folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        sources = [(path, F.lit(OPENING)) for path in self._opening]
-        sources.append(((self._deliveries / "[^_]*").path, folder_name))
+        folder = F.concat_ws("/", F.lit(self._deliveries.path), folder_name)
+        sources = [(path, F.lit(self._opening)) for path in self._opening]
+        sources.append(((self._deliveries / "[^_]*").path, F.array(folder)))
         streams = [
-            stream_table(self._spark, self.spec, path, files_per_batch).withColumn("delivery", name)
-            for path, name in sources
+            stream_table(self._spark, self.spec, at, files_per_batch).withColumn("delivery", paths)
+            for at, paths in sources
         ]
         return reduce(DataFrame.union, streams)
 
+    def name_of(self, path: str) -> str:
+        """The delivery that one of a stream's paths belongs to."""
+        return OPENING if path in self._opening else path.rpartition("/")[2]
+
+    def claim(self, among: Collection[str] | None = None) -> Claim:
+        """The deliveries that wait, or those `among` some that still do. Nothing is marked."""
+        names = self._waiting(among)
+        return Claim(self._scan(self._paths(names)), names)
+
     @contextmanager
-    def consuming(self) -> Iterator[Claim]:
-        """Hand over the waiting rows, and mark just those as consumed if the block succeeds."""
-        names = self._waiting()
-        fingerprint = uuid.uuid5(uuid.NAMESPACE_URL, "/".join(names)).hex
-        yield Claim(self._scan(self._paths(names)), fingerprint)
-        self.mark_consumed(names)
+    def consuming(self, among: Collection[str] | None = None) -> Iterator[Claim]:
+        """Hand over a `claim`, and mark just its deliveries as consumed if the block succeeds."""
+        claim = self.claim(among)
+        yield claim
+        self.mark_consumed(claim.deliveries)
 
     def mark_consumed(self, names: Collection[str]) -> None:
         """Record that these deliveries are loaded. Those that have expired since are forgotten."""
+        if not names:
+            return
         number, earlier = self._receipts.latest(default=[])
         if set(names) - set(earlier):
-            self._receipts.publish(number + 1, sorted({*earlier, *names} & set(self._names())))
+            self._receipts.publish(number + 1, sorted({*earlier} & {*self._names()} | {*names}))
 
     def _names(self) -> list[str]:
         return ([OPENING] if self._opening else []) + self._deliveries.names()
 
-    def _waiting(self) -> list[str]:
+    def _waiting(self, among: Collection[str] | None = None) -> list[str]:
         consumed = set(self._receipts.latest(default=[]).value)
-        return [name for name in self._names() if name not in consumed]
+        names = self._names() if among is None else sorted(set(among))
+        return [name for name in names if name not in consumed]
 
     def _paths(self, names: Collection[str]) -> list[str]:
         own = [(self._deliveries / name).path for name in names if name != OPENING]
@@ -112,6 +137,8 @@ class Journal:
 
 def consumed_paths(location: Location) -> list[str]:
     """The deliveries of a journal that a load has consumed, and its superseded receipts."""
-    receipts, deliveries = Records(location / "consumed"), location / "deliveries"
+    receipts, deliveries = Records(location / RECEIPTS), location / "deliveries"
     consumed = set(receipts.latest(default=[]).value) & set(deliveries.names())
-    return [(deliveries / name).path for name in sorted(consumed)] + receipts.superseded_paths()
+    books = [Records(location / name) for name in location.names() if name.startswith(RECEIPTS)]
+    superseded = [path for book in books for path in book.superseded_paths()]
+    return [(deliveries / name).path for name in sorted(consumed)] + superseded

@@ -1,13 +1,16 @@
 """Paths on any file system that Spark can read."""
 
+import os
 import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from quotemill.session import shared_folder
+
 
 class Location:
-    """A file or folder. Nothing here overwrites or removes anything."""
+    """A file or folder. Nothing that has been published is ever overwritten or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -36,8 +39,11 @@ class Location:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = [entries[index].getPath().getName() for index in range(len(entries))]
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        # The paths cross to Python as one string, since a call per entry is slow for thousands.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = [path.rpartition("/")[2] for path in joined.split("\0") if path]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def draft(self) -> "Location":
@@ -46,18 +52,22 @@ class Location:
 
     def publish(self, draft: "Location") -> None:
         """Make a finished draft appear here in one step. The place must still be free."""
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+        if self.exists() or not self._take(draft):
             raise FileExistsError(f"Another job has written {self.path} in the meantime.")
 
     def publish_text(self, text: str) -> None:
-        """Create a small file that readers see either whole or not at all."""
+        """Create a small file that readers see whole or not at all. Of two writers, one fails."""
         draft = self.draft()
-        stream = self._file_system.create(draft._hadoop_path, False)
+        draft.write_text(text)
+        self.publish(draft)
+
+    def write_text(self, text: str) -> None:
+        """Write a small file in place. A reader may find it half written."""
+        stream = self._file_system.create(self._hadoop_path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft)
 
     def read_text(self) -> str:
         """The contents of a small file."""
@@ -66,3 +76,20 @@ class Location:
             return stream.readAllBytes().decode()
         finally:
             stream.close()
+
+    def _take(self, draft: "Location") -> bool:
+        """A rename on a local disk would replace another writer's file, but a hard link can't."""
+        files, paths = self._file_system, (draft._hadoop_path, self._hadoop_path)
+        if files.getUri().getScheme() != "file" or files.isDirectory(paths[0]):
+            return files.rename(*paths)
+        os.link(*(files.makeQualified(path).toUri().getPath() for path in paths))
+        files.delete(paths[0], False)
+        return True
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """Make a new folder that all executors share. It is removed when the application ends."""
+    folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    folder._file_system.deleteOnExit(folder._hadoop_path)
+    return folder

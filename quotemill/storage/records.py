@@ -1,8 +1,11 @@
 """Small values that change over time, kept as numbered JSON files of which the newest counts."""
 
 import json
+from contextlib import suppress
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
+
 from quotemill.storage.location import Location
 
 
@@ -14,23 +17,38 @@ class Record(NamedTuple):
 
 
 class Records:
-    """The records in one folder."""
+    """The records in one folder. A hint names a recent one, so readers needn't list them all."""
 
     def __init__(self, folder: Location):
         self._folder = folder
+        self._hint = folder / "_latest"
 
     def latest(self, default: Any = None) -> Record:
         """The newest record."""
-        names = self._folder.names()
-        if not names:
-            return Record(0, default)
-        text = (self._folder / names[-1]).read_text()
-        return Record(int(names[-1].removesuffix(".json")), json.loads(text))
+        number = self._hinted() or self._listed()
+        while number and self._file(number + 1).exists():
+            number += 1
+        return Record(number, json.loads(self._file(number).read_text()) if number else default)
 
     def publish(self, number: int, value: Any) -> None:
         """Add a record. Of two jobs that go on from the same one, the second fails here."""
-        (self._folder / f"{number:012d}.json").publish_text(json.dumps(value, indent=1))
+        self._file(number).publish_text(json.dumps(value, indent=1))
+        with suppress(Py4JJavaError):
+            self._hint.write_text(f"{number:012d}")
 
     def superseded_paths(self) -> list[str]:
         """The files of all records but the newest."""
         return [(self._folder / name).path for name in self._folder.names()[:-1]]
+
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:012d}.json"
+
+    def _hinted(self) -> int:
+        """0 if the hint is absent, is being written, or names a record that has expired."""
+        with suppress(Py4JJavaError, ValueError):
+            if self._hint.exists() and self._file(number := int(self._hint.read_text())).exists():
+                return number
+        return 0
+
+    def _listed(self) -> int:
+        return max((int(name.removesuffix(".json")) for name in self._folder.names()), default=0)

@@ -1,60 +1,18 @@
 """Declarations of tables: columns, rules and layout."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import date_of, floor_time
+from quotemill.functions.clock import floor_time
+from quotemill.storage.partitioning import Partitioning
 
 # The only partition of a table without a partitioning.
 WHOLE = "whole"
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """The period of time by which a table's files are grouped into folders.
-
-    With a `time` column, the hours of a period are written by different tasks.
-    """
-
-    column: str
-    value: Callable[[], Column]
-    time: str | None = None
-
-
-def by_date(column: str, time: str | None = None) -> Partitioning:
-    """A folder per value of a date column."""
-    return Partitioning(column, lambda: F.col(column), time)
-
-
-def by_utc_day(time: str) -> Partitioning:
-    """A folder per UTC date of a timestamp column."""
-    return Partitioning("utc_day", lambda: date_of(time), time)
-
-
-def by_utc_hour(time: str) -> Partitioning:
-    """A folder per hour of a timestamp column, numbered from the start of 1970."""
-    return Partitioning("hour_no", lambda: F.floor(F.unix_seconds(time) / 3600))
-
-
-def hours_around(hours: Collection[str], before: int, after: int) -> list[str]:
-    """The partitions of some hours, together with their neighbours."""
-    return sorted({str(int(hour) + step) for hour in hours for step in range(-before, after + 1)})
-
-
-def days_around(days: Collection[str], before: int, after: int) -> list[str]:
-    """The partitions of some days, together with their neighbours."""
-    steps = [timedelta(days=offset) for offset in range(-before, after + 1)]
-    return sorted({(date.fromisoformat(day) + step).isoformat() for day in days for step in steps})
-
-
-BY_MONTH_KEY = Partitioning("month_sk", lambda: F.expr("date_sk div 100"))
-BY_YEAR_KEY = Partitioning("year_sk", lambda: F.expr("date_sk div 10000"))
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds.

@@ -8,7 +8,7 @@ make up the table. Partitions that a write doesn't touch are neither read nor co
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from typing import Any
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.upsert import Surrogate, upsert
 from quotemill.session import materialize_with
+from quotemill.storage import followers
 from quotemill.storage.location import Location
 from quotemill.storage.records import Records
 from quotemill.storage.spec import WHOLE, TableSpec
@@ -33,7 +34,8 @@ class Version:
 
     `folders` lists the data folders of each partition. `marks` are notes that must change together
     with the data, such as the last micro-batch applied. The table's opening rows count until
-    version `replaced_at` rewrites it whole, except in the `rewritten` partitions.
+    version `replaced_at` rewrites it whole, except in the `rewritten` partitions, the last of them
+    by version `rewritten_at`.
     """
 
     number: int = 0
@@ -41,6 +43,7 @@ class Version:
     marks: Marks = field(default_factory=dict)
     rewritten: Collection[str] = ()
     replaced_at: int = 0
+    rewritten_at: int = 0
 
     @classmethod
     def latest(cls, location: Location) -> "Version":
@@ -58,6 +61,7 @@ class Table:
     def __init__(self, spec: TableSpec, location: Location, opening: DataFrame | None = None):
         self.spec = spec
         self.version = Version.latest(location)
+        self._location = location
         self._versions = Records(location / "versions")
         self._data = location / "data"
         self._opening = opening
@@ -73,21 +77,40 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later writes don't change the result."""
-        if partitions is None:
+        if partitions is None or WHOLE in partitions:
             return self._read(self.version.folders)
-        return self._read(partitions, self.spec.partition().isin(list(partitions)))
-
-    def read_since(self, day: date) -> DataFrame:
-        """The rows from `day` on, of a table partitioned by day."""
-        return self._read(self.partitions_since(day), self.spec.partition() >= day)
+        if not partitions:
+            return self.spec.empty(self._data.spark)
+        return self._read(partitions, self.spec.partitioning.holds(partitions))
+
+    def read_since(self, start: date | datetime) -> DataFrame:
+        """The rows from the partition that holds `start` on, of a table partitioned by time."""
+        return self._read(self.partitions_since(start), self.spec.partitioning.since(start))
+
+    def read_between(self, first_key: int, last_key: int) -> DataFrame:
+        """The rows whose `date_sk` lies in a range, of a table partitioned by that key."""
+        partitioning = self.spec.partitioning
+        in_range = F.col("date_sk").between(first_key, last_key)
+        first, last = first_key // partitioning.width, last_key // partitioning.width
+        partitions = [part for part in self.partitions() if first <= int(part) <= last]
+        periods = F.col(partitioning.column).between(first, last)
+        return self._read(partitions, periods=periods).where(in_range)
+
+    def read_written_since(self, number: int) -> DataFrame:
+        """The rows in the files that were written after version `number`."""
+        folders = [name for names in self.version.folders.values() for name in names]
+        newer = [name for name in folders if name >= _folder_prefix(number + 1)]
+        return self._scan(newer) if newer else self.spec.empty(self._data.spark)
 
     def partitions(self) -> list[str]:
         """The partitions that rows have been written to."""
         return [partition for partition, folders in self.version.folders.items() if folders]
 
-    def partitions_since(self, day: date) -> list[str]:
-        """The written partitions from `day` on, of a table partitioned by day."""
-        return [partition for partition in self.partitions() if partition >= day.isoformat()]
+    def partitions_since(self, start: date | datetime) -> list[str]:
+        """The written partitions from that of `start` on, of a table partitioned by time."""
+        partitioning = self.spec.partitioning
+        first = partitioning.number_at(start)
+        return [part for part in self.partitions() if partitioning.number(part) >= first]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall in. Being periods of time, they are few."""
@@ -108,6 +131,10 @@ class Table:
             if not folders or max(folders) >= _folder_prefix(number + 1)
         ]
 
+    def only_appended_since(self, number: int) -> bool:
+        """Whether every row of version `number` still lies where it did."""
+        return max(self.version.replaced_at, self.version.rewritten_at) <= number
+
     def last_id(self) -> int:
         """A number that no stored surrogate id exceeds.
 
@@ -135,11 +162,14 @@ class Table:
             kept = replace(
                 self.version, folders={}, rewritten=(), replaced_at=self.version.number + 1
             )
+        elif not partitions:
+            kept = self.version
         else:
             kept = replace(
                 self.version,
                 folders={**self.version.folders, **{partition: [] for partition in partitions}},
                 rewritten=sorted({*self.version.rewritten, *partitions}),
+                rewritten_at=self.version.number + 1,
             )
         self._publish(kept, rows, marks or {}, check)
 
@@ -178,20 +208,27 @@ class Table:
         periods = F.sort_array(F.collect_set(self.spec.partition()))
         return F.concat_ws(" ", periods.cast("array<string>"))
 
-    def _read(self, partitions: Collection[str], wanted: Column | None = None) -> DataFrame:
+    def _read(
+        self,
+        partitions: Collection[str],
+        wanted: Column | None = None,
+        periods: Column | None = None,
+    ) -> DataFrame:
+        """The partitions' folders, filtered by `periods`, and the `wanted` opening rows."""
         folders = [name for part in set(partitions) for name in self.version.folders.get(part, [])]
-        parts = [self._scan(folders)] if folders else []
-        if self._opening is not None and not self.version.replaced_at:
+        parts = [self._scan(folders, periods)] if folders else []
+        rewritten = self.version.rewritten
+        if self._opening is not None and not self.version.replaced_at and WHOLE not in rewritten:
             opening = self._opening if wanted is None else self._opening.where(wanted)
-            if self.version.rewritten:
-                opening = opening.where(~self.spec.partition().isin(list(self.version.rewritten)))
+            if rewritten:
+                opening = opening.where(~self.spec.partitioning.holds(rewritten))
             parts.append(opening)
         return reduce(DataFrame.union, parts) if parts else self.spec.empty(self._data.spark)
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+    def _scan(self, folders: Collection[str], periods: Column | None = None) -> DataFrame:
         reader = self._data.spark.read.schema(self.spec.ddl).option("basePath", self._data.path)
         rows = reader.parquet(*[(self._data / name).path for name in sorted(folders)])
-        return rows.select(*self.spec.fields)
+        return (rows if periods is None else rows.where(periods)).select(*self.spec.fields)
 
     def _publish(
         self,
@@ -211,6 +248,7 @@ class Table:
         )
         self._versions.publish(number, asdict(version))
         self.version = version
+        followers.notify(self._location)
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Returns the folder of each partition written."""
@@ -223,6 +261,11 @@ class Table:
         return {name.partition("=")[2]: f"{folder}/{name}" for name in target.names()}
 
 
+def versions_of(tables: Collection[Table]) -> dict[str, int]:
+    """The marks by which a derived table remembers what it was made from."""
+    return {table.spec.name: table.version.number for table in tables}
+
+
 def superseded_paths(location: Location) -> list[str]:
     """The version files and data folders of a table that its newest version doesn't need."""
     version, data = Version.latest(location), location / "data"

@@ -1,13 +1,12 @@
 """A folder of tables."""
 
-import uuid
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.session import shared_folder
 from quotemill.sources.files import read_table, table_path
 from quotemill.storage.journal import Journal, consumed_paths
-from quotemill.storage.location import Location
+from quotemill.storage.location import Location, scratch_folder
 from quotemill.storage.spec import TableSpec
 from quotemill.storage.table import Table, superseded_paths
 
@@ -22,6 +21,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, *, create: bool = False):
         self.spark = spark
         self.root = Location(spark, root)
+        self._held: dict[str, Table] = {}
         if create:
             self.root.make_folder()
         elif not self.root.exists():
@@ -29,11 +29,13 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a keyed table at its newest version."""
+        if spec.name in self._held:
+            return self._held[spec.name]
         return Table(spec, self.root / spec.name, self._opening_rows(spec))
 
-    def journal(self, spec: TableSpec) -> Journal:
-        """Open a table that only gains rows."""
-        return Journal(spec, self.root / spec.name, self._opening_paths(spec))
+    def journal(self, spec: TableSpec, reader: str | None = None) -> Journal:
+        """Open a table that only gains rows, as the loaders or as some other `reader` see it."""
+        return Journal(spec, self.root / spec.name, self._opening_paths(spec), reader)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of any table; for staging, those that wait to be loaded."""
@@ -46,10 +48,19 @@ class Warehouse:
     def fork(self, *specs: TableSpec) -> "Warehouse":
         """A scratch warehouse that starts with the given tables, without copying them.
 
-        Jobs that run on it leave this warehouse as it is.
+        Jobs that run on it leave this warehouse as it is. It ends with the Spark application.
         """
         return _Fork(self, specs)
 
+    def snapshot(self, *specs: TableSpec) -> "Warehouse":
+        """For reading: this warehouse with some keyed tables held at the versions they have now.
+
+        Facts should be named before the dimensions, which then hold all their members.
+        """
+        view = copy(self)
+        view._held = {spec.name: self.table(spec) for spec in specs}
+        return view
+
     def expendable_paths(self) -> list[str]:
         """Superseded versions and consumed deliveries, for a retention policy to expire."""
         tables = [self.root / name for name in self.root.names() if not name.endswith(".parquet")]
@@ -68,8 +79,7 @@ class _Fork(Warehouse):
     """A warehouse in the shared folder whose opening contents are another one's."""
 
     def __init__(self, origin: Warehouse, specs: tuple[TableSpec, ...]):
-        root = f"{shared_folder(origin.spark)}/fork-{uuid.uuid4().hex}"
-        super().__init__(origin.spark, root, create=True)
+        super().__init__(origin.spark, scratch_folder(origin.spark, "fork").path)
         self._rows = {spec.name: origin.read(spec) for spec in specs if spec.key}
         self._paths = {
             spec.name: origin.journal(spec).waiting_paths() for spec in specs if not spec.key

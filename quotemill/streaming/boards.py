@@ -10,10 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.dashboard.live import tail_deltas
 from quotemill.functions.clock import in_utc
 from quotemill.functions.numbers import PRICE
+from quotemill.marts.catalog import MARTS
 from quotemill.marts.views import trailing_bars
 from quotemill.operators.scan import cut_evenly, max_before, scan
 from quotemill.schemas import BAR_VALUES
+from quotemill.storage import followers
+from quotemill.storage.location import scratch_folder
 from quotemill.storage.spec import TableSpec
+from quotemill.storage.table import Version
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import runner
 from quotemill.streaming.loaders import Publisher
@@ -42,16 +46,39 @@ def live_window_publisher(clock: Callable[[], datetime] = in_utc) -> Publisher:
     return publish
 
 
+def start_live_window(
+    warehouse: Warehouse, pace: Pace = EVERY_FIVE_SECONDS, clock: Callable[[], datetime] = in_utc
+) -> StreamingQuery:
+    """Publish the live window on a trigger of its own, so that bars age out while no load runs."""
+    publish, ticks = live_window_publisher(clock), runner.ticks(warehouse.spark)
+    return runner.start_stream(warehouse, "live_window", ticks, lambda _: publish(warehouse), pace)
+
+
+def start_following(warehouse: Warehouse, interval: str = "5 seconds") -> StreamingQuery:
+    """For a reader: keep its registered marts current with the loads of other processes too."""
+    seen: dict[str, int] = {}
+
+    def look(*_) -> None:
+        for name in {spec.name for specs in MARTS.values() for spec in specs}:
+            if seen.get(name) != (number := Version.latest(warehouse.root / name).number):
+                followers.notify(warehouse.root / name)
+                seen[name] = number
+
+    checkpoint = scratch_folder(warehouse.spark, "following").path
+    ticks = runner.ticks(warehouse.spark).writeStream.option("checkpointLocation", checkpoint)
+    return ticks.foreachBatch(look).trigger(processingTime=interval).start()
+
+
 def start_quote_board(warehouse: Warehouse, pace: Pace = EVERY_FIVE_SECONDS) -> StreamingQuery:
     """Keep each symbol's newest close, which late bars can't roll back, and count those bars."""
 
     def update(batch: MicroBatch) -> None:
         board = warehouse.table(QUOTE_BOARD)
         if batch.is_new_to(board):
-            board.replace(advance_board(board.read(), batch.rows), marks=batch.marks)
+            quotes = batch.rows.where("close IS NOT NULL").select("symbol", *QUOTE)
+            board.replace(advance_board(board.read(), quotes), marks=batch.marks)
 
-    quotes = runner.staged_bars(warehouse, pace).where("close IS NOT NULL").select("symbol", *QUOTE)
-    return runner.start_stream(warehouse, QUOTE_BOARD.name, quotes, update, pace)
+    return runner.start_on_staged_bars(warehouse, QUOTE_BOARD.name, update, pace)
 
 
 def advance_board(board: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -1,19 +1,24 @@
 """From the tick topic to intraday staging."""
 
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.clock import date_of
+from quotemill.operators.scan import cut_evenly, scan, sum_before
 from quotemill.schemas import STG_INTRADAY, TICK_MESSAGES
 from quotemill.session import concurrently, materialize
 from quotemill.sources.messages import decode_messages
 from quotemill.sources.topic import Start, Topic
-from quotemill.storage.spec import TableSpec, by_utc_day
+from quotemill.storage.partitioning import by_utc_hour
+from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import runner
 from quotemill.streaming.runner import EVERY_FIVE_SECONDS, MicroBatch, Pace
 
 MESSAGE_ID = ["msg_partition", "msg_offset"]
+LAST_SEQ = "last_seq"
 
 UNREADABLE_MESSAGES = TableSpec("unreadable_messages", {**TICK_MESSAGES.fields, "fault": "string"})
 
@@ -22,7 +27,7 @@ RECEIVED_MESSAGES = TableSpec(
     "received_messages",
     {"msg_partition": "int", "msg_offset": "bigint", "sent_at": "timestamp"},
     key=tuple(MESSAGE_ID),
-    partitioning=by_utc_day("sent_at"),
+    partitioning=by_utc_hour("sent_at"),
 )
 
 
@@ -32,28 +37,37 @@ def start_consumer(
     """Land each message once: its bar in staging, or its bytes in a quarantine if it is invalid.
 
     `start` says where to begin when there are no saved offsets. A bar counts as staged when its
-    message was sent, so the loads that it falls in don't depend on when the consumer ran.
+    message was sent, so the loads that it falls in don't depend on when the consumer ran. Its `seq`
+    counts on across all partitions, within a micro-batch in the order of sending.
     """
+    staging = warehouse.journal(STG_INTRADAY)
 
     def land(batch: MicroBatch) -> None:
         received = warehouse.table(RECEIVED_MESSAGES)
-        oldest = F.min("sent_at")
-        day, micros = batch.rows.agg(date_of(oldest), F.unix_micros(oldest)).first()
-        if day is None:
+        oldest, count = batch.rows.agg(F.unix_seconds(F.min("sent_at")), F.count("*")).first()
+        if oldest is None or not batch.is_new_to(received):
             return
-        known = received.read_since(day).where(f"sent_at >= timestamp_micros({micros})")
+        since = datetime.fromtimestamp(oldest, UTC)
+        known = received.read_since(since).where(F.col("sent_at") >= since)
         fresh = batch.rows.dropDuplicates(MESSAGE_ID).join(known, MESSAGE_ID, "left_anti")
-        decoded = materialize(decode_messages(fresh))
-        bars = decoded.where("fault IS NULL").withColumnsRenamed(
-            {"msg_offset": "seq", "sent_at": "staged_at"}
-        )
+        last_seq = received.marks.get(LAST_SEQ)
+        if last_seq is None:
+            last_seq = staging.history().agg(F.max("seq")).first()[0] or 0
+        decoded = materialize(decode_messages(_numbered(fresh, last_seq)))
+        bars = decoded.where("fault IS NULL").withColumnRenamed("sent_at", "staged_at")
         unreadable = decoded.where("fault IS NOT NULL")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.journal(STG_INTRADAY).append(bars, batch.name),
+            lambda: staging.append(bars, batch.name),
             lambda: warehouse.journal(UNREADABLE_MESSAGES).append(unreadable, batch.name),
         )
-        received.append(decoded)
+        received.append(decoded, marks={**batch.marks, LAST_SEQ: last_seq + count})
 
     messages = topic.subscribe(start, runner.checkpoint_of(warehouse, "consumer"), pace.batch_size)
     return runner.start_stream(warehouse, "consumer", messages, land, pace)
+
+
+def _numbered(messages: DataFrame, last_seq: int) -> DataFrame:
+    order = ["sent_at", "msg_offset", "msg_partition"]
+    counted = scan(cut_evenly(messages, *order), [], order, earlier=sum_before(F.lit(1)))
+    return counted.withColumn("seq", F.col("earlier") + last_seq + 1)

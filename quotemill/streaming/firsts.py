@@ -1,7 +1,7 @@
 """Streams that let only the first row of a kind through: distinct bars, and price alerts.
 
 What has been let through is its own memory, so a repeated micro-batch finds nothing to add.
-Nothing is ever withdrawn, so "first" is the lowest `seq` as long as micro-batches come in order.
+Nothing is ever withdrawn, so deliveries are taken whole and must come in the order of `seq`.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,8 @@ from quotemill.operators.asof import join_latest_earlier
 from quotemill.operators.ranking import first_row, last_row
 from quotemill.schemas import BAR_VALUES, DIMENSIONS, FACT_PRICE
 from quotemill.session import materialize
-from quotemill.storage.spec import TableSpec, by_date, by_utc_day
+from quotemill.storage.partitioning import by_date, by_utc_hour
+from quotemill.storage.spec import TableSpec
 from quotemill.storage.table import Table
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import runner
@@ -32,7 +33,7 @@ DISTINCT_BARS = TableSpec(
     "distinct_bars",
     {"seq": "bigint", **BAR_CONTENT, "staged_at": "timestamp"},
     key=("symbol", "ts_utc", "seq"),
-    partitioning=by_utc_day("ts_utc"),
+    partitioning=by_utc_hour("ts_utc"),
 )
 
 PRICE_ALERTS = TableSpec(
@@ -82,12 +83,10 @@ def start_distinct_bars(warehouse: Warehouse, pace: Pace = EVERY_MINUTE) -> Stre
     """Pass on the first of all identical copies of a bar, however far apart, and every revision."""
 
     def append(batch: MicroBatch) -> None:
-        passed = warehouse.table(DISTINCT_BARS)
-        if days := passed.partitions_of(batch.rows):
-            _append_firsts(passed, days, batch.rows, list(BAR_CONTENT))
+        passed, bars = warehouse.table(DISTINCT_BARS), batch.rows.select(*DISTINCT_BARS.fields)
+        _append_firsts(passed, passed.partitions_of(bars), bars, list(BAR_CONTENT))
 
-    rows = runner.staged_bars(warehouse, pace).select(*DISTINCT_BARS.fields)
-    return runner.start_stream(warehouse, DISTINCT_BARS.name, rows, append, pace)
+    return runner.start_on_staged_bars(warehouse, DISTINCT_BARS.name, append, pace)
 
 
 def start_price_alerts(
@@ -102,24 +101,24 @@ def start_price_alerts(
 
     def append(batch: MicroBatch) -> None:
         alerts = warehouse.table(PRICE_ALERTS)
-        if days := alerts.partitions_of(batch.rows):
+        bars = batch.rows.where("close > 0").select("symbol", "seq", "ts_utc", "close")
+        bars = bars.withColumn("bar_date", date_of("ts_utc"))
+        if days := alerts.partitions_of(bars):
             history = closes.since(date.fromisoformat(days[0]))
             triggers = (
-                join_latest_earlier(batch.rows, history, "symbol", "bar_date", "prev_date")
+                join_latest_earlier(bars, history, "symbol", "bar_date", "prev_date")
                 .withColumn("direction", direction)
                 .withColumn("change_pct", percent_change(close, previous))
                 .where("direction IS NOT NULL")
             )
             _append_firsts(alerts, days, triggers, PRICE_ALERTS.key)
 
-    rows = runner.staged_bars(warehouse, pace).where("close > 0")
-    dated = rows.select("symbol", date_of("ts_utc").alias("bar_date"), "seq", "ts_utc", "close")
-    return runner.start_stream(warehouse, PRICE_ALERTS.name, dated, append, pace)
+    return runner.start_on_staged_bars(warehouse, PRICE_ALERTS.name, append, pace)
 
 
-def _append_firsts(table: Table, days: list[str], rows: DataFrame, kind: Sequence[str]) -> None:
+def _append_firsts(table: Table, periods: list[str], rows: DataFrame, kind: Sequence[str]) -> None:
     """Append the lowest `seq` of each kind that the table lacks. In a struct, nulls are equal."""
-    known = table.read(days).select(F.struct(*kind).alias("kind"))
+    known = table.read(periods).select(F.struct(*kind).alias("kind"))
     candidates = rows.withColumn("kind", F.struct(*kind)).drop(*kind)
     firsts = first_row(candidates, ["kind"], "seq").join(known, "kind", "left_anti")
     table.append(firsts.select("kind.*", "*"))

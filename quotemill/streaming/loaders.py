@@ -1,4 +1,4 @@
-"""The streams that write the intraday fact. A warehouse runs one of them, or the batch job."""
+"""The streams that write the intraday fact. They and the batch jobs may take turns."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.loads.intraday import load_by_interval, load_last_arrivals
+from quotemill.functions.clock import floor_time
+from quotemill.loads.intraday import load_in_turns, load_last_arrivals, loading
 from quotemill.loads.staging import stage_polled_bars
 from quotemill.marts.candles import refresh_candles
-from quotemill.schemas import DIM_SYMBOL, FACT_INTRADAY, STG_INTRADAY
+from quotemill.schemas import DIM_SYMBOL, STG_INTRADAY
 from quotemill.sources.vendor import of_active_symbols, offered_bars
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import runner
@@ -28,8 +29,8 @@ def start_direct_load(
     def load(batch: MicroBatch) -> None:
         symbols = warehouse.read(DIM_SYMBOL)
         stage_polled_bars(warehouse, of_active_symbols(batch.rows, symbols), batch.name)
-        with warehouse.journal(STG_INTRADAY).consuming() as claim:
-            load_last_arrivals(warehouse.table(FACT_INTRADAY), claim.rows, symbols, batch.stream)
+        with loading(warehouse) as waiting:
+            load_last_arrivals(waiting, batch.stream)
 
     return runner.start_stream(warehouse, "direct_load", offered_bars(polls), load, pace)
 
@@ -44,24 +45,19 @@ def start_scheduled_load(
 
     The rows staged in one clock interval form a load, however the stream is cut, and no bar is too
     late. The `publishers` also run when nothing has arrived, since the clock and the dimensions
-    move on without the feed. Staging is drained too, unless a `batch_size` may split deliveries.
+    move on without the feed. Deliveries are loaded whole, and only if no loader has consumed them.
     """
     staging = warehouse.journal(STG_INTRADAY)
+    load_no = F.unix_seconds(floor_time("staged_at", load_minutes))
 
     def load(batch: MicroBatch) -> None:
-        fact = warehouse.table(FACT_INTRADAY)
-        if batch.is_new_to(fact):
-            bars, symbols = batch.rows.where("tick IS NULL"), warehouse.read(DIM_SYMBOL)
-            load_by_interval(fact, bars, symbols, batch.stream, load_minutes, batch.marks)
-        if not pace.batch_size:
-            staging.mark_consumed(batch.rows.agg(F.collect_set("delivery")).first()[0])
+        with loading(warehouse, list(map(staging.name_of, batch.delivery_paths()))) as waiting:
+            if waiting.claim.deliveries:
+                numbered = waiting.claim.rows.withColumn("load_no", load_no)
+                load_in_turns(waiting, numbered, batch.stream)
         for publish in publishers:
             publish(warehouse)
 
-    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(
-        rowsPerBatch=1, numPartitions=1
-    )
-    rows = staging.stream(pace.batch_size).unionByName(
-        ticks.selectExpr("value AS tick"), allowMissingColumns=True
-    )
+    arrivals = staging.stream(pace.batch_size).select("delivery")
+    rows = arrivals.unionByName(runner.ticks(warehouse.spark), allowMissingColumns=True)
     return runner.start_stream(warehouse, "scheduled_load", rows, load, pace)

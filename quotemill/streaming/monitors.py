@@ -8,7 +8,8 @@ from quotemill.functions.clock import date_of, floor_time, shift_time
 from quotemill.operators.asof import count_nearby
 from quotemill.operators.skew import with_keys_in
 from quotemill.sources.vendor import offered_bars
-from quotemill.storage.spec import TableSpec, by_utc_day
+from quotemill.storage.partitioning import by_utc_day, by_utc_hour
+from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import runner
 from quotemill.streaming.runner import EVERY_MINUTE, MicroBatch, Pace
@@ -40,7 +41,7 @@ BAR_ARRIVALS = TableSpec(
         "weight": "bigint",
     },
     key=("symbol", "ts_utc", "at", "micro_batch"),
-    partitioning=by_utc_day("ts_utc"),
+    partitioning=by_utc_hour("ts_utc"),
 )
 
 DELIVERY_AUDIT = TableSpec(
@@ -54,7 +55,7 @@ DELIVERY_AUDIT = TableSpec(
         "polled_at": "timestamp",
     },
     key=("poll_id",),
-    partitioning=by_utc_day("ts_utc"),
+    partitioning=by_utc_hour("ts_utc"),
 )
 
 
@@ -111,16 +112,16 @@ def start_delivery_audit(
 
     def update(batch: MicroBatch) -> None:
         arrivals, audit = warehouse.table(BAR_ARRIVALS), warehouse.table(DELIVERY_AUDIT)
-        days = audit.partitions_of(batch.rows)
+        hours = audit.partitions_of(batch.rows)
         arrived = batch.rows.where("poll_id IS NULL")
         if batch.is_new_to(arrivals):
             moments = arrived.groupBy(*BAR, "at", F.lit(batch.number).alias("micro_batch"))
             arrivals.append(moments.agg(F.count("*").alias("weight")), marks=batch.marks)
-        reopened = with_keys_in(audit.read(days), arrived, BAR)
+        reopened = with_keys_in(audit.read(hours), arrived, BAR)
         due = batch.rows.where("poll_id IS NOT NULL").unionByName(
             reopened.selectExpr(*BAR, "polled_at AS at", "poll_id")
         )
-        counted = count_nearby(due, arrivals.read(days), BAR, "at", minutes)
+        counted = count_nearby(due, arrivals.read(hours), BAR, "at", minutes)
         names = {"at": "polled_at", "first_match": "first_staged_at"}
         audit.upsert(counted.withColumnsRenamed(names))
 

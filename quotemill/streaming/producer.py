@@ -13,7 +13,7 @@ from quotemill.sources.topic import Topic
 from quotemill.sources.vendor import of_active_symbols, offered_bars
 from quotemill.storage.spec import TableSpec
 from quotemill.storage.warehouse import Warehouse
-from quotemill.streaming.runner import EVERY_MINUTE, MicroBatch, Pace, start_stream
+from quotemill.streaming.runner import EVERY_MINUTE, MicroBatch, Pace, start_ordered_stream
 
 LAST_SENT = TableSpec(
     "last_sent_bars", {"symbol": "string", "poll_id": "bigint", "ts_utc": "timestamp"}, ("symbol",)
@@ -33,7 +33,7 @@ def start_producer(
         last_sent = warehouse.table(LAST_SENT)
         if not batch.is_new_to(last_sent):
             return
-        offers = of_active_symbols(batch.rows, warehouse.read(DIM_SYMBOL))
+        offers = of_active_symbols(offered_bars(batch.rows), warehouse.read(DIM_SYMBOL))
         sequence = cut_evenly(
             offers.unionByName(last_sent.read(), allowMissingColumns=True), "symbol", "poll_id"
         )
@@ -45,4 +45,4 @@ def start_producer(
         newest = last_row(sequence.select(*LAST_SENT.fields), ["symbol"], "poll_id")
         last_sent.replace(newest, marks=batch.marks)
 
-    return start_stream(warehouse, "producer", offered_bars(polls), publish, pace)
+    return start_ordered_stream(warehouse, "producer", polls, "poll_id", publish, pace)

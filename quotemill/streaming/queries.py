@@ -11,7 +11,8 @@ from quotemill.sources.topic import FolderTopic
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import boards, consumer, firsts, loaders, monitors, producer, windows
 from quotemill.streaming.chain import start_feed_to_candles
-from quotemill.streaming.runner import CATCH_UP, Pace
+from quotemill.streaming.live_page import PAGE_CHANGES, start_live_page
+from quotemill.streaming.runner import CATCH_UP, Pace, await_all
 
 
 def intraday_direct_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -51,8 +52,7 @@ def intraday_consumer_stream(
     """
     warehouse = Warehouse(spark, data_dir).fork(schemas.TICK_MESSAGES)
     consumer.start_consumer(warehouse, _topic(warehouse), "earliest", pace).awaitTermination()
-    landed = warehouse.read(STG_INTRADAY)
-    return landed.selectExpr("msg_partition", "seq AS msg_offset", *BAR_FIELDS)
+    return warehouse.read(STG_INTRADAY).select(*consumer.MESSAGE_ID, *BAR_FIELDS)
 
 
 def intraday_scheduled_stream(
@@ -95,6 +95,23 @@ def stream_live_window(
     return warehouse.read(boards.LIVE_WINDOW)
 
 
+def live_page_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    pace: Pace = CATCH_UP,
+    clock: datetime = defaults.END_OF_TIME,
+) -> DataFrame:
+    """Every change of the live page, refreshed each five seconds until all bars have aged out.
+
+    A row gives a symbol's number of bars in the trailing 30 minutes, and the latest one's time,
+    close and change. A refresh sees the stored bars and the last bar of each poll made by then.
+    """
+    warehouse = Warehouse(spark, data_dir).fork(VENDOR_INTRADAY, DIM_SYMBOL, FACT_INTRADAY)
+    polls, first = _polls(warehouse, pace), defaults.FIRST_REFRESH
+    await_all(start_live_page(warehouse, polls, pace, lambda: clock, first_refresh=first))
+    return warehouse.read(PAGE_CHANGES)
+
+
 def stream_latest_quote(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The quote board with each symbol's newest close.
 

@@ -1,26 +1,37 @@
 """Running a step on every micro-batch of a stream, in a way that survives restarts."""
 
+import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.schemas import STG_INTRADAY
 from quotemill.storage.location import Location
+from quotemill.storage.records import Records
 from quotemill.storage.table import Marks, Table
 from quotemill.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class Pace(NamedTuple):
     """How often a stream looks for input, and at most how many files or messages it takes at once.
 
-    Without an `interval`, such as "60 seconds", it works off what has arrived and then stops.
+    Without an `interval`, such as "60 seconds", it works off what has arrived and then stops. A
+    stream that depends on the order of arrival fails on a step back, unless told to `warn_only`.
     """
 
     interval: str | None = None
     batch_size: int | None = None
+    warn_only: bool = False
+
+
+class OutOfOrderError(ValueError):
+    """Rows have arrived after some that should follow them, which have already been acted on."""
 
 
 CATCH_UP = Pace()
@@ -50,6 +61,11 @@ class MicroBatch(NamedTuple):
         """Whether the table has yet to be written with these `marks`."""
         return table.marks.get(self.stream, -1) < self.number
 
+    def delivery_paths(self) -> list[str]:
+        """Where the deliveries lie that these rows of a journal's stream come from."""
+        paths = F.array_distinct(F.flatten(F.collect_set("delivery")))
+        return sorted(self.rows.agg(paths).first()[0])
+
 
 def checkpoint_of(warehouse: Warehouse, name: str) -> Location:
     """Where a stream keeps its progress, beside the tables that it writes."""
@@ -61,6 +77,12 @@ def staged_bars(warehouse: Warehouse, pace: Pace) -> DataFrame:
     return warehouse.journal(STG_INTRADAY).stream(pace.batch_size).drop("delivery")
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with a `tick` at every trigger, for work that is due even if nothing arrives."""
+    rate = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return rate.selectExpr("value AS tick")
+
+
 def start_stream(
     warehouse: Warehouse, name: str, rows: DataFrame, step: Callable[[MicroBatch], None], pace: Pace
 ) -> StreamingQuery:
@@ -79,3 +101,69 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise."""
+    try:
+        while not all([query.awaitTermination(0.05) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def start_ordered_stream(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    order: str,
+    step: Callable[[MicroBatch], None],
+    pace: Pace,
+) -> StreamingQuery:
+    """As `start_stream`, for a step that needs the column `order` to rise from call to call.
+
+    A delivery's files aren't in order, so each delivery of a journal is handed over whole, in the
+    first micro-batch that has a row of it. Rows of a plain folder of files come as they are cut.
+    """
+    checkpoint = checkpoint_of(warehouse, name)
+
+    def in_order(batch: MicroBatch) -> None:
+        if "delivery" in rows.columns:
+            batch = batch._replace(rows=_whole_deliveries(batch, checkpoint / "taken"))
+        first, last = batch.rows.agg(F.min(order), F.max(order)).first()
+        if first is None:
+            return
+        reached = Records(checkpoint / "reached")
+        number, (batch_no, highest) = reached.latest(default=(-1, first))
+        if batch_no < batch.number:
+            if first < highest:
+                message = f"{name} got {order} {first} after {highest}."
+                if not pace.warn_only:
+                    raise OutOfOrderError(message)
+                logger.warning(message)
+            reached.publish(number + 1, (batch.number, max(highest, last)))
+        step(batch)
+
+    return start_stream(warehouse, name, rows, in_order, pace)
+
+
+def start_on_staged_bars(
+    warehouse: Warehouse, name: str, step: Callable[[MicroBatch], None], pace: Pace
+) -> StreamingQuery:
+    """Start an ordered stream over intraday staging, along `seq`."""
+    rows = warehouse.journal(STG_INTRADAY).stream(pace.batch_size)
+    return start_ordered_stream(warehouse, name, rows, "seq", step, pace)
+
+
+def _whole_deliveries(batch: MicroBatch, taken: Location) -> DataFrame:
+    """All rows of the deliveries that no earlier micro-batch has taken."""
+
+    def take(path: str) -> bool:
+        taker = taken / uuid.uuid5(uuid.NAMESPACE_URL, path.rpartition("/")[2]).hex
+        if not taker.exists():
+            taker.publish_text(str(batch.number))
+        return int(taker.read_text()) == batch.number
+
+    rows, paths = batch.rows.drop("delivery"), list(filter(take, batch.delivery_paths()))
+    return taken.spark.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)

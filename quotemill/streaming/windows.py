@@ -16,7 +16,8 @@ from quotemill.operators.bars import CANDLE_MINUTES, candles
 from quotemill.operators.ranking import last_row
 from quotemill.schemas import BAR_VALUES, CANDLE_VALUES, STG_INTRADAY
 from quotemill.session import concurrently
-from quotemill.storage.spec import TableSpec, by_utc_hour, hours_around
+from quotemill.storage.partitioning import by_utc_hour, hours_around
+from quotemill.storage.spec import TableSpec
 from quotemill.storage.table import Table
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import runner

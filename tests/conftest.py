@@ -37,13 +37,13 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables with about a hundred symbols."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """Sample tables with about a thousand symbols."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +62,9 @@ def like_a_cluster(spark):
     yield
     for name in LIKE_A_CLUSTER:
         spark.conf.unset(name)
+
+
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of sample tables to run this test.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

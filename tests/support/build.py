@@ -54,6 +54,11 @@ def write(folder: Warehouse | Path, spec: TableSpec, rows: Iterable[dict]) -> No
     pq.write_table(arrow_table(spec, rows), f"{root}/{spec.name}.parquet")
 
 
+def deliver(warehouse: Warehouse, spec: TableSpec, *rows: dict) -> None:
+    """Append rows to a journal as one delivery."""
+    warehouse.journal(spec).append(frame(warehouse.spark, spec, rows))
+
+
 def write_dimensions(folder: Warehouse | Path, symbols: Iterable[str], dates: Iterable[date]):
     """Dimensions in which the symbols are numbered from 1."""
     members = [{"symbol_id": n, "symbol": symbol} for n, symbol in enumerate(symbols, 1)]

@@ -110,9 +110,13 @@ def test_the_readme_names_every_query_and_command():
 def test_a_backfill_stages_every_bar_of_the_active_symbols(spark, warehouse, tmp_path, capsys):
     write_closes(warehouse, {"AAA": [1]})
     bars = ("14:30", 1.0), ("14:31", 2.0)
-    write(warehouse, schemas.VENDOR_INTRADAY, [poll(1, *bars), poll(2, *bars, symbol="ZZZ")])
-    cli.main(["stage-bars", str(tmp_path), str(tmp_path / "vendor_intraday.parquet")], spark)
-    assert "2 rows staged" in capsys.readouterr().out
+    polls = [poll(1, *bars), poll(2, *bars)]
+    write(warehouse, schemas.VENDOR_INTRADAY, [*polls, poll(3, *bars, symbol="ZZZ")])
+    for command, report in [("backfill", "1 candles restated"), ("stage-bars", "2 rows staged")]:
+        cli.main([command, str(tmp_path), str(tmp_path / "vendor_intraday.parquet")], spark)
+        assert report in capsys.readouterr().out
+    cli.main(["catch-up", str(tmp_path)], spark)
+    assert rows_of(warehouse.read(schemas.CANDLES_MART).select("volume_5m")) == [(20,)]
 
 
 def test_the_check_fails_on_broken_tables(spark, awkward_dir, capsys):

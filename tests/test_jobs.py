@@ -1,25 +1,30 @@
 """The batch jobs give the same warehouse however often they are stopped and started again."""
 
+from datetime import UTC, datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill import Warehouse, defaults, schemas
 from quotemill.marts import catalog
 from quotemill.marts.candles import compute_candles
 from quotemill.marts.returns import compute_returns
-from quotemill.plans import corrections, end_of_day, intraday, setup
+from quotemill.plans import catch_up, corrections, end_of_day, intraday, setup
+from quotemill.plans.timetable import INTRADAY, NIGHTLY
 from quotemill.quality.rules import IntegrityError
 from quotemill.schemas import CANDLES_MART, DIMENSIONS, FACTS, RETURNS_MART, STG_INTRADAY
 from tests.support.build import (
     DAY,
     at,
     days,
+    deliver,
     frame,
     staged_bar,
     staged_price,
     write,
     write_dimensions,
 )
-from tests.support.compare import assert_same, rows_of, stated
+from tests.support.compare import assert_same, rows_of, sorted_rows, stated
 from tests.support.faults import run_with_a_stop_at_every_step
 
 
@@ -112,3 +117,57 @@ def test_the_nightly_job_leaves_the_candles_of_unchanged_dates_alone(spark, ware
     end_of_day.finish_end_of_day(warehouse)
     assert set(earlier_files) < set(warehouse.read(CANDLES_MART).inputFiles())
     assert_same(warehouse.read(CANDLES_MART), compute_candles(warehouse))
+
+
+@pytest.mark.parametrize(
+    ("timetable", "instant", "run"),
+    [
+        (INTRADAY, "2024-01-02T03:00", "2024-01-02T14:00"),
+        (INTRADAY, "2024-01-02T14:04:59.999999", "2024-01-02T14:05"),
+        (INTRADAY, "2024-01-02T14:05", "2024-01-02T14:10"),
+        (INTRADAY, "2024-03-29T21:55", "2024-04-01T13:00"),
+        (NIGHTLY, "2024-07-02T21:29", "2024-07-02T21:30"),
+        (NIGHTLY, "2024-07-04T21:30", "2024-07-05T21:30"),
+        (NIGHTLY, "2024-10-27T12:00", "2024-10-28T22:30"),
+    ],
+)
+def test_the_next_run_is_strictly_later_on_a_weekday_in_local_time(spark, timetable, instant, run):
+    instant, run = (datetime.fromisoformat(text).replace(tzinfo=UTC) for text in (instant, run))
+    assert rows_of(spark.range(1).select(timetable.next_run(F.lit(instant)))) == [(run,)]
+
+
+def test_catching_up_equals_making_each_run_in_turn(spark, warehouse):
+    write_dimensions(warehouse, ["AAA"], [])
+    in_turn, tomorrow = warehouse.fork(*DIMENSIONS), at("14:31", days(2)[1])
+    bars = [staged_bar(n, "14:30", (n,) * 5, name) for n, name in enumerate(["NEW", "AAA", "AAA"])]
+    runs = [
+        (STG_INTRADAY, bars),
+        (schemas.STG_PRICE, [staged_price("NEW", DAY, 1) | {"load_ts": at("20:00")}]),
+        (STG_INTRADAY, [staged_bar(3, "14:40", (5,) * 5, "NEW", tomorrow)]),
+    ]
+    for spec, rows in runs:
+        deliver(warehouse, spec, *rows)
+        deliver(in_turn, spec, *rows)
+        (intraday.run_intraday if spec is STG_INTRADAY else end_of_day.finish_end_of_day)(in_turn)
+
+    catch_up.catch_up(warehouse)
+
+    for spec in (*DIMENSIONS, RETURNS_MART, CANDLES_MART):
+        assert_same(warehouse.read(spec), in_turn.read(spec))
+    assert sorted_rows(warehouse.read(catch_up.RUN_LOG)) == [
+        ("intraday", at("14:35"), 3, 1, 0, 0, 1, 0),
+        ("intraday", at("14:35", tomorrow.date()), 1, 0, 1, 0, 2, 2),
+        ("nightly", at("22:30"), 1, 0, 1, 0, 1, 1),
+    ]
+
+
+def test_catching_up_recovers_from_a_stop_at_any_step(source, awkward_dir):
+    warehouse = source.fork(*schemas.STAGING, *DIMENSIONS, *FACTS)
+    run_with_a_stop_at_every_step(lambda: catch_up.catch_up(warehouse))
+
+    log = warehouse.read(catch_up.RUN_LOG)
+    assert_same(log, stated("schedule_catch_up", awkward_dir))
+    totals = log.orderBy(F.desc("run_at")).select(*catch_up.TOTALS).first()
+    assert list(totals) == [warehouse.read(spec).count() for spec in (*FACTS, CANDLES_MART)]
+    assert all(warehouse.read(spec).isEmpty() for spec in schemas.STAGING)
+    assert_same(warehouse.read(RETURNS_MART), compute_returns(warehouse))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.dashboard import daily, live, slices
+from quotemill.dashboard import daily, live, publishing, slices
 from quotemill.dashboard.selection import Selection
 from quotemill.marts import catalog, views
 from quotemill.marts.candles import compute_candles, refresh_candles
@@ -181,3 +181,32 @@ def test_history_comes_by_symbol_with_the_newest_date_first(warehouse):
     history = daily.price_history(Selection(["DDD", "AAA"], WED, THU).prices(warehouse))
     assert [row[:2] for row in rows_of(history)] == [("AAA", THU), ("AAA", WED), ("DDD", WED)]
     assert Selection([]).prices(warehouse).isEmpty()
+
+
+def test_a_registered_view_shows_a_later_load_and_a_later_clock(spark, warehouse):
+    def closes(view):
+        return sorted_rows(spark.sql(f"SELECT close FROM {view}"))
+
+    write_closes(warehouse, {"AAA": [10]})
+    write(warehouse, FACT_INTRADAY, bars({at("14:30"): (1,) * 5, at("14:50"): (2,) * 5}))
+    catalog.register_marts(warehouse, at("15:00"))
+    assert closes("vw_price_daily") == [(10,)] and closes("vw_intraday_last_30m") == [(1,), (2,)]
+
+    revised = frame(spark, schemas.FACT_PRICE, [build.stored_price(1, TUE, 20)])
+    warehouse.table(schemas.FACT_PRICE).upsert(revised)
+    catalog.advance_clock(spark, at("15:01"))
+    assert closes("vw_price_daily") == [(20,)] and closes("vw_intraday_last_30m") == [(2,)]
+
+
+def test_published_pages_come_in_their_display_order(warehouse):
+    def page(name, column, symbols=None):
+        return [row[column] for row in publishing.read_page(warehouse, name, symbols).collect()]
+
+    write_closes(warehouse, CLOSES)
+    write(warehouse, FACT_INTRADAY, bars({at(f"14:3{n}"): (n,) * 5 for n in (2, 1, 3)}))
+    publishing.publish_pages(warehouse, Selection(["AAA", "DDD"], date_to=THU), at("15:00"))
+    assert page("returns", "close", "AAA") == [100, 110, 99, 99]
+    assert page("quotes", "close") == [99, 110, 100, 0, 10]
+    assert page("ticks", "close") == [3, 2, 1]
+    assert page("volume", "trade_date") == [TUE, TUE, WED, WED, THU]
+    assert page("volume", "date_volume", "AAA") == [2000, 2000, 1000]

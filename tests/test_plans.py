@@ -1,12 +1,14 @@
 """The physical plans have the shape that large data needs."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill import Warehouse, defaults, schemas
 from quotemill.dashboard import slices
+from quotemill.dashboard.selection import Selection
 from quotemill.marts.candles import refresh_candles
 from quotemill.operators.skew import with_keys_in
 from quotemill.queries import QUERIES
@@ -66,19 +68,34 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, awkward_dir, explain, nam
 
 
 @pytest.mark.parametrize(
-    ("name", "column"), [("price_history", "date_sk"), ("intraday_last_30m_view", "ts_utc")]
+    ("name", "column"),
+    [
+        ("price_history", "date_sk"),
+        ("intraday_last_30m_view", "ts_utc"),
+        ("session_candles", "ts_utc"),
+        ("candle_restatement", "ts_utc"),
+    ],
 )
 def test_time_bounds_reach_the_scan_of_the_fact(spark, awkward_dir, explain, name, column):
     plan = explain(QUERIES[name](spark, awkward_dir), "formatted")
     assert re.search(rf"fact_price.*\nPushedFilters: .*GreaterThanOrEqual\({column}", plan)
 
 
-def test_a_page_of_candles_reads_one_partition_and_one_symbol(spark, awkward_dir, explain):
+def test_a_page_of_candles_reads_one_day_and_one_symbol(spark, awkward_dir, explain):
     warehouse = Warehouse(spark, awkward_dir).fork(schemas.FACT_INTRADAY, *schemas.DIMENSIONS)
     refresh_candles(warehouse)
-    plan = explain(slices.candle_page(warehouse, defaults.SESSION_DATE, "AAA"), "formatted")
-    assert re.search(r"PartitionFilters: .*trade_date#\d+ = 2025-12-23", plan)
-    assert "EqualTo(symbol,AAA)" in plan
+    page = slices.candle_page(warehouse, defaults.SESSION_DATE, "AAA")
+    hours = re.findall(r"hour_no=(\d+)", " ".join(page.inputFiles()))
+    assert {date(1970, 1, 1) + timedelta(hours=int(n)) for n in hours} == {defaults.SESSION_DATE}
+    assert "EqualTo(symbol,AAA)" in explain(page, "formatted")
+
+
+def test_a_price_history_reads_only_its_months_of_a_written_fact(spark, awkward_dir, explain):
+    warehouse = Warehouse(spark, awkward_dir).fork(schemas.FACT_PRICE, *schemas.DIMENSIONS)
+    warehouse.table(schemas.FACT_PRICE).replace(warehouse.read(schemas.FACT_PRICE))
+    prices = Selection(None, date(2025, 3, 5), date(2025, 4, 20)).prices(warehouse)
+    assert set(re.findall(r"month_sk=(\d+)", " ".join(prices.inputFiles()))) == {"202503", "202504"}
+    assert re.search(r"PartitionFilters: .*month_sk#\d+ >= 202503", explain(prices, "formatted"))
 
 
 def test_vendor_frames_are_reshaped_without_a_shuffle(spark, awkward_dir, explain):

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from quotemill import schemas
+from quotemill.loads.staging import SET_ASIDE_PRICES, stage_price_files
 from quotemill.sources import frames, messages, topic, vendor
 from quotemill.sources.price_files import read_price_files
 from quotemill.sources.vendor import Request
@@ -77,19 +78,45 @@ def test_intraday_frames_name_the_symbol_first_or_not_at_all(spark):
 )
 def test_price_files_in_any_column_order_and_case(spark, tmp_path, file_format, text, adj_close):
     (tmp_path / "prices").write_text(text)
-    prices = read_price_files(spark, str(tmp_path), file_format)
+    prices = read_price_files(spark, str(tmp_path), file_format).prices
     adjusted = adj_close and Decimal(adj_close)
     assert rows_of(prices) == [(' A,"B', TUE, None, None, None, Decimal("1.000001"), adjusted, 7)]
 
 
 def test_a_price_file_without_symbols_needs_its_ticker(spark, tmp_path):
     (tmp_path / "prices").write_text("Date,Close\n2024-01-02,5\n")
-    prices = read_price_files(spark, str(tmp_path), "csv", Request("AAA"))
+    prices = read_price_files(spark, str(tmp_path), "csv", Request("AAA")).prices
     assert rows_of(prices.select("symbol", "close")) == [("AAA", 5)]
     with pytest.raises(ValueError, match="need a symbol"):
         read_price_files(spark, str(tmp_path), "csv")
 
 
+@pytest.mark.parametrize(
+    ("file_format", "lines"),
+    [
+        ("csv", ["Date,Symbol", "2024-01-02,A", "2024-02-30,B", "2024-01-02,", "1,2,3"]),
+        (
+            "json",
+            [
+                '{"Date": "2024-01-02", "Symbol": "A", "symbol": "twice"}',
+                '{"Date": "2024-02-30", "Symbol": "B"}',
+                '{"Date": "2024-01-02"}',
+                '{"Date": 1,2,3',
+            ],
+        ),
+    ],
+)
+def test_unreadable_lines_are_set_aside(spark, warehouse, tmp_path, file_format, lines):
+    # All lines but the first price are made up to be unreadable.
+    (tmp_path / "prices").write_text("\n".join(lines))
+    delivery = read_price_files(spark, str(tmp_path / "prices"), file_format)
+    assert not delivery.prices.inputFiles()
+    assert rows_of(stage_price_files(warehouse, delivery).rows.select("symbol")) == [("A",)]
+    kept = dict(rows_of(warehouse.read(SET_ASIDE_PRICES).select("reason", "line")))
+    assert kept.keys() == {"invalid_date", "no_symbol", "malformed"}
+    assert kept["malformed"] == lines[-1] and "2024-02-30" in kept["invalid_date"]
+
+
 def test_each_kind_of_invalid_message_gets_its_fault(spark):
     # These messages are made up for the test, and most are corrupted on purpose.
     head = b'{"symbol":"AAA","ts_utc":"2025-12-29T14:31:00Z"'

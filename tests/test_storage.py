@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quotemill import Warehouse
 from quotemill.session import shared_folder
-from quotemill.storage.spec import TableSpec, by_date
+from quotemill.storage.partitioning import by_date
+from quotemill.storage.spec import TableSpec
 from tests.support.build import days, frame, write
 from tests.support.compare import sorted_rows
 

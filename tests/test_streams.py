@@ -1,27 +1,32 @@
 """The streams give the same tables however they are cut, stopped and started again."""
 
 import os
+import shutil
 import time
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from quotemill import Warehouse, schemas
+from quotemill import Warehouse, defaults, schemas
 from quotemill.loads.dimensions import load_symbols
+from quotemill.marts import catalog
 from quotemill.queries import QUERIES
 from quotemill.schemas import CANDLES_MART, FACT_INTRADAY, STG_INTRADAY, VENDOR_INTRADAY
 from quotemill.sources.messages import encode_bars
-from quotemill.sources.topic import FolderTopic
+from quotemill.sources.topic import FolderTopic, from_kafka_records, to_kafka_records
 from quotemill.sources.vendor import offered_bars
-from quotemill.streaming import boards, chain, consumer, firsts, loaders, producer
-from quotemill.streaming.runner import CATCH_UP, Pace
+from quotemill.streaming import boards, chain, consumer, firsts, live_page, loaders, producer
+from quotemill.streaming.runner import CATCH_UP, Pace, await_all
 from tests.support.build import (
     DAY,
     at,
     calendar_day,
     days,
+    deliver,
     frame,
     poll,
     staged_bar,
@@ -35,20 +40,21 @@ from tests.support.faults import run_with_a_stop_at_every_step
 from tests.support.statements import assert_as_stated
 
 STREAMS = [name for name, query in QUERIES.items() if "streaming" in query.__module__]
-# These are defined on the order of arrival. All others must also cope with shuffled files.
-NEED_ARRIVAL_ORDER = {
+# These are defined on the order of arrival, so they take each delivery whole.
+NEED_ARRIVAL_ORDER = [
     "intraday_producer_stream",
     "intraday_feed_to_candles",
     "stream_latest_quote",
     "stream_distinct_bars",
     "stream_price_alerts",
-}
+]
 FEEDS = {spec.name for spec in (STG_INTRADAY, VENDOR_INTRADAY, schemas.TICK_MESSAGES)}
+FROM_POLLS = (VENDOR_INTRADAY, *schemas.DIMENSIONS, FACT_INTRADAY)
 PIECES = 3
 
 
 def cut_feeds(source: str, target: Path, in_order: bool) -> None:
-    """Copy the tables, with each feed cut into files that arrive one after another."""
+    """Copy the tables, with each feed cut into successive deliveries or one of unsorted files."""
     for file in Path(source).iterdir():
         table = pq.read_table(file)
         if file.stem not in FEEDS:
@@ -56,17 +62,14 @@ def cut_feeds(source: str, target: Path, in_order: bool) -> None:
             continue
         table = table.sort_by(table.column_names[0]) if in_order else table
         size = table.num_rows // PIECES + 1
-        (target / file.name).mkdir()
         for piece in range(PIECES):
-            path = target / file.name / f"{piece}.parquet"
+            folder = f"{file.stem}/deliveries/{piece}" if in_order else file.name
+            path = target / folder / f"{piece}.parquet"
+            path.parent.mkdir(parents=True, exist_ok=True)
             pq.write_table(table.slice(piece * size, size), path)
             os.utime(path, (time.time(), time.time() - PIECES + piece))
 
 
-def deliver(warehouse, spec, *rows):
-    warehouse.journal(spec).append(frame(warehouse.spark, spec, rows))
-
-
 def wait_until(condition, seconds=120):
     deadline = time.monotonic() + seconds
     while not condition():
@@ -90,17 +93,124 @@ def test_cuts_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch
     forks, results, fork = [], [], Warehouse.fork
 
     def same_fork(origin, *specs):
-        forks.append(forks[0] if forks else fork(origin, *specs))
+        if not forks:
+            delivered = [spec for spec in specs if (tmp_path / spec.name).exists()]
+            forks.append(fork(origin, *[spec for spec in specs if spec not in delivered]))
+            for table in (spec.name for spec in delivered):
+                shutil.copytree(tmp_path / table, urlparse((forks[0].root / table).path).path)
+        forks.append(forks[0])
         return forks[0]
 
     monkeypatch.setattr(Warehouse, "fork", same_fork)
     run_with_a_stop_at_every_step(
         lambda: results.append(QUERIES[name](spark, str(tmp_path), Pace(batch_size=1)))
     )
-    assert len(forks) > 2
+    assert len(forks) > 3
     assert_as_stated(name, results[0].toArrow(), awkward_dir)
 
 
+@pytest.mark.parametrize("name", NEED_ARRIVAL_ORDER)
+def test_a_delivery_of_unsorted_files_is_never_split(spark, awkward_dir, tmp_path, name):
+    cut_feeds(awkward_dir, tmp_path, in_order=False)
+    result = QUERIES[name](spark, str(tmp_path), Pace(batch_size=1))
+    assert_as_stated(name, result.toArrow(), awkward_dir)
+
+
+def test_a_step_back_in_the_order_of_arrival_is_never_silent(warehouse, caplog):
+    deliver(warehouse, STG_INTRADAY, *[staged_bar(seq, "14:30", (1,) * 5) for seq in (1, 3)])
+    boards.start_quote_board(warehouse, CATCH_UP).awaitTermination()
+    deliver(warehouse, STG_INTRADAY, staged_bar(2, "14:31", (1,) * 5))
+    with pytest.raises(StreamingQueryException, match="got seq 2 after 3"):
+        boards.start_quote_board(warehouse, CATCH_UP).awaitTermination()
+    assert warehouse.read(boards.QUOTE_BOARD).first().rows_seen == 2
+
+    caplog.clear()
+    boards.start_quote_board(warehouse, Pace(warn_only=True)).awaitTermination()
+    assert "got seq 2 after 3" in caplog.text
+    assert warehouse.read(boards.QUOTE_BOARD).first().rows_seen == 3
+
+
+def test_the_consumer_numbers_all_partitions_in_one_sequence(warehouse, topic):
+    deliver(warehouse, STG_INTRADAY, staged_bar(50, "14:00", (1,) * 5))
+    value = b'{"symbol":"AAA","ts_utc":"2024-01-02T14:30:00Z"}'
+    for offset in (1, 2):
+        sent = {partition: at(f"14:{offset}{9 - partition}") for partition in range(3)}
+        messages = [{"msg_partition": key, "sent_at": time} for key, time in sent.items()]
+        same = {"msg_offset": offset, "msg_value": value}
+        deliver(warehouse, schemas.TICK_MESSAGES, *[message | same for message in messages])
+        consumer.start_consumer(warehouse, topic, "earliest", CATCH_UP).awaitTermination()
+    staged = sorted_rows(warehouse.read(STG_INTRADAY).select("staged_at", "seq"))
+    assert [seq for _, seq in staged] == list(range(50, 57))
+
+
+def test_kafka_records_that_are_sent_twice_give_the_same_candles(spark, awkward_dir, tmp_path):
+    class ResendingTopic:
+        """Keeps records as a broker would: under new offsets and times whenever they are sent."""
+
+        def publish(self, messages, name):
+            for attempt in range(2):
+                to_kafka_records(messages).selectExpr(
+                    "*",
+                    "0 AS partition",
+                    f"2 * monotonically_increasing_id() + {attempt} AS offset",
+                    "current_timestamp() AS timestamp",
+                ).coalesce(1).write.mode("append").parquet(str(tmp_path))
+
+        def subscribe(self, start, checkpoint, batch_size):
+            reader = spark.readStream.schema(spark.read.parquet(str(tmp_path)).schema)
+            return from_kafka_records(reader.option("maxFilesPerTrigger", 1).parquet(str(tmp_path)))
+
+    warehouse = Warehouse(spark, awkward_dir).fork(*FROM_POLLS)
+    polls = warehouse.journal(VENDOR_INTRADAY).stream()
+    chain.start_feed_to_candles(warehouse, polls, ResendingTopic(), CATCH_UP)
+    candles = warehouse.read(CANDLES_MART).select("symbol", "ts_5m", *schemas.CANDLE_VALUES)
+    assert_as_stated("intraday_feed_to_candles", candles.toArrow(), awkward_dir)
+
+
+def test_refreshing_the_page_in_steps_logs_the_same_changes(spark, awkward_dir):
+    warehouse = Warehouse(spark, awkward_dir).fork(*FROM_POLLS)
+    polls, first = warehouse.journal(VENDOR_INTRADAY).stream(), defaults.FIRST_REFRESH
+    await_all(live_page.start_live_page(warehouse, polls, CATCH_UP, lambda: first))
+    for seconds in (4, 607, 1800, 245_000):
+        live_page.refresh(warehouse, first + timedelta(seconds=seconds))
+    live_page.refresh(warehouse, defaults.END_OF_TIME)
+    logged = warehouse.read(live_page.PAGE_CHANGES).toArrow()
+    assert_as_stated("live_page_refresh", logged, awkward_dir)
+    assert warehouse.read(live_page.LIVE_PAGE).isEmpty()
+
+
+def test_a_poll_that_misses_its_refresh_shows_in_the_next(warehouse, polls):
+    write_dimensions(warehouse, ["AAA"], [])
+    for number, now in [(1, at("15:00:10")), (2, at("15:00:30"))]:
+        deliver(warehouse, VENDOR_INTRADAY, poll(number, (f"14:5{number}", 5.0 * number)))
+        await_all(live_page.start_live_page(warehouse, polls, CATCH_UP, lambda now=now: now, 10))
+    assert sorted_rows(warehouse.read(live_page.PAGE_CHANGES)) == [
+        ("AAA", at("15:00:10"), 1, at("14:51"), 5, None),
+        ("AAA", at("15:00:20"), 2, at("14:52"), 10, 5),
+    ]
+    page = warehouse.read(live_page.LIVE_PAGE).select("close", "delta")
+    assert rows_of(page) == [(5, None), (10, 5)]
+    assert warehouse.read(FACT_INTRADAY).count() == 2
+
+
+def test_a_reader_follows_the_loads_of_another_process(spark, warehouse, monkeypatch):
+    def closes():
+        return rows_of(spark.sql("SELECT close FROM vw_price_daily"))
+
+    write_closes(warehouse, {"AAA": [10]})
+    catalog.register_mart(warehouse, catalog.PRICE_VIEW)
+    with monkeypatch.context() as patch:
+        patch.setattr("quotemill.storage.followers.notify", lambda _: None)
+        revised = frame(spark, schemas.FACT_PRICE, [stored_price(1, DAY, 20)])
+        warehouse.table(schemas.FACT_PRICE).upsert(revised)
+    assert closes() == [(10,)]
+    query = boards.start_following(warehouse, "1 second")
+    try:
+        wait_until(lambda: closes() == [(20,)])
+    finally:
+        query.stop()
+
+
 def test_the_producer_remembers_only_the_last_time_sent(warehouse, topic, polls):
     write_dimensions(warehouse, ["AAA"], [])
     runs = [[(1, "14:30"), (2, "14:30")], [(3, "14:30"), (4, "14:31")], [(5, "14:30")]]
@@ -116,7 +226,7 @@ def test_where_to_start_counts_only_without_saved_offsets(spark, warehouse, topi
         offers = offered_bars(frame(spark, VENDOR_INTRADAY, [poll(offset, ("14:30", 1.0))]))
         topic.publish(encode_bars(offers), f"run-{offset}")
         consumer.start_consumer(warehouse, topic, asked, CATCH_UP).awaitTermination()
-    assert sorted(row.seq for row in warehouse.read(STG_INTRADAY).collect()) == landed
+    assert sorted(row.msg_offset for row in warehouse.read(STG_INTRADAY).collect()) == landed
 
 
 def test_an_unreadable_message_is_kept_once_with_its_bytes(warehouse, topic):
@@ -190,8 +300,8 @@ def test_bars_age_out_of_the_running_live_window_without_input(warehouse):
     def shown():
         return sorted_rows(warehouse.read(boards.LIVE_WINDOW).select("close", "delta"))
 
-    publishers = [boards.live_window_publisher(lambda: times[-1])]
-    query = loaders.start_scheduled_load(warehouse, Pace("1 second"), publishers)
+    loaders.start_scheduled_load(warehouse, CATCH_UP, publishers=[]).awaitTermination()
+    query = boards.start_live_window(warehouse, Pace("1 second"), lambda: times[-1])
     try:
         wait_until(lambda: shown() == [(1, None), (3, 2)])
         times.append(at("15:01"))
