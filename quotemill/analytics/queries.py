@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics import correlation, dividends, factor, intraday, market, trend
 from quotemill.marts.views import prices, with_symbol
-from quotemill.schemas import DIM_SYMBOL, FACT_DIVIDEND, FACT_INTRADAY
+from quotemill.schemas import CORPORATE_ACTIONS, DIM_SYMBOL, FACT_DIVIDEND, FACT_INTRADAY
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -104,10 +104,12 @@ def unexplained_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes and volumes in today's shares, by the splits that the adjustment factor reveals.
 
-    There is a row per price with both closes. `split_ratio` is 1 except on the day of a split.
+    There is a row per positive close. `split_ratio` is 1 except on the day of a split. The
+    exchanges' notices confirm the splits that the prices alone leave in doubt.
     """
     warehouse = Warehouse(spark, data_dir)
-    return dividends.split_adjusted(prices(warehouse), warehouse.read(FACT_DIVIDEND))
+    payments, notices = warehouse.read(FACT_DIVIDEND), warehouse.read(CORPORATE_ACTIONS)
+    return dividends.split_adjusted(prices(warehouse), payments, notices)
 
 
 def ex_dividend_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +181,7 @@ def correlated_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all strongly correlated pairs of symbols, without comparing every pair.
 
     Links are as in `correlation_groups`. Every pair returned is a true one with its exact figures.
-    In a universe large enough to be hashed, a few percent of the weakest may be missed.
+    Candidates come from hashing windows of dates, so a few of the weakest may be missed.
     """
     return correlation.correlated_pairs(prices(Warehouse(spark, data_dir)))
 

@@ -4,7 +4,9 @@ What is normal is learnt with quantiles, so the errors among the stored bars don
 it is aggregates and joins on bounded summaries: no symbol's bars are sorted in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import floor_time
@@ -18,6 +20,8 @@ from quotemill.storage.warehouse import Warehouse
 NEIGHBOURHOOD_MINUTES = 15
 # A neighbourhood's median price is found to within this share.
 LEVEL_STEP = 0.005
+# With fewer bars than this, a neighbourhood can't outvote an error among them.
+QUORUM = 3
 LIVELY_QUANTILE = 0.9
 SKETCH_ACCURACY = 200
 # The typical symbol's range counts for as much as this many of a symbol's own bars.
@@ -31,10 +35,18 @@ TICK = 0.0001
 RANGE_LIMIT = 12
 LEVEL_LIMIT = 25
 VOLUME_LIMIT = 40
+# However long ago the last known level was, a price this many times off it is suspect.
+WIDEST_DRIFT = 3
 
 MINUTE_PROFILES = TableSpec(
     "minute_profiles",
-    {"symbol": "string", "bars": "bigint", "lively_range": "double", "lively_volume": "bigint"},
+    {
+        "symbol": "string",
+        "bars": "bigint",
+        "lively_range": "double",
+        "lively_volume": "bigint",
+        "last_level": "struct<neighbourhood: timestamp, middle: double>",
+    },
     key=("symbol",),
 )
 
@@ -43,6 +55,7 @@ def learn_minute_profiles(warehouse: Warehouse) -> None:
     """Store the range and the volume that nine in ten of each known symbol's bars stay under.
 
     With few bars, a symbol's range leans on the typical symbol's. Volumes differ too much for that.
+    The price level at which its stored bars end is kept as well.
     """
     volume = F.when(F.col("volume") > 0, F.col("volume"))
     own, typical_range = materialize_with(
@@ -63,7 +76,10 @@ def learn_minute_profiles(warehouse: Warehouse) -> None:
         "lively_volume": F.when(bars >= PRIOR_BARS, F.col("lively_volume")),
     }
     profiles = warehouse.read(DIM_SYMBOL).join(own, "symbol_id", "left").withColumns(learnt)
-    warehouse.table(MINUTE_PROFILES).replace(profiles)
+    levels = _levels(warehouse.read(FACT_INTRADAY), "symbol_id").groupBy("symbol_id")
+    last = F.max_by(_level(), F.struct(F.col("value_count") >= QUORUM, "neighbourhood"))
+    levels = levels.agg(last.alias("last_level"))
+    warehouse.table(MINUTE_PROFILES).replace(profiles.join(levels, "symbol_id", "left"))
 
 
 def flag_bad_ticks(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -71,7 +87,8 @@ def flag_bad_ticks(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     - 'impossible_value': a price of 0 or less, a high below the low, or a negative volume.
     - 'price_spike': the bar's own prices lie far apart.
-    - 'level_jump': they lie far from `expected_price`, the median of the bars around it.
+    - 'level_jump': they lie far from `expected_price`, the median of the bars around it, or where
+      these are too few the last level before, staged or stored. The older that is, the more leeway.
     - 'volume_spike': its volume is far beyond a lively minute's.
 
     For the last three, `severity` is the multiple of the symbol's limit that the bar reaches.
@@ -85,10 +102,10 @@ def flag_bad_ticks(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         ((F.least(*OHLC) <= 0) | F.expr("high < low OR volume < 0")).alias("is_impossible"),
     )
     normal_range = F.greatest("lively_range", F.lit(LEAST_RANGE), TICK / F.col("expected_price"))
-    levels = rough_median(bars, around, "middle", LEVEL_STEP).toDF(*around, "expected_price")
-    profiled = bars.join(warehouse.read(MINUTE_PROFILES), "symbol")
+    profiles = warehouse.read(MINUTE_PROFILES)
+    profiled = bars.join(profiles.drop("last_level"), "symbol")
     return (
-        join_summary(profiled, levels, around, "left")
+        join_summary(profiled, _expected_prices(staged, profiles), around, "left")
         .withColumn("normal_range", normal_range)
         .withColumns(_first_finding())
         .where("reason IS NOT NULL")
@@ -96,11 +113,38 @@ def flag_bad_ticks(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     )
 
 
+def _levels(bars: DataFrame, symbol: str) -> DataFrame:
+    """The median `middle` price of each symbol's neighbourhoods, with their `value_count`."""
+    neighbourhood = floor_time("ts_utc", NEIGHBOURHOOD_MINUTES).alias("neighbourhood")
+    prices = bars.select(symbol, neighbourhood, _middle_price().alias("middle"))
+    return rough_median(prices, [symbol, "neighbourhood"], "middle", LEVEL_STEP)
+
+
+def _level() -> Column:
+    return F.struct("neighbourhood", "middle")
+
+
+def _expected_prices(staged: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each neighbourhood's `expected_price`, and its `age` in neighbourhoods."""
+    in_time = Window.partitionBy("symbol").orderBy("neighbourhood")
+    trusted = F.max(F.when(F.col("value_count") >= QUORUM, _level())).over(in_time)
+    levels = _levels(staged, "symbol").join(profiles.select("symbol", "last_level"), "symbol")
+    seconds = F.abs(F.unix_seconds("neighbourhood") - F.unix_seconds("level.neighbourhood"))
+    return levels.withColumn("level", F.coalesce(trusted, "last_level", _level())).select(
+        "symbol",
+        "neighbourhood",
+        F.col("level.middle").alias("expected_price"),
+        (seconds / (60 * NEIGHBOURHOOD_MINUTES)).alias("age"),
+    )
+
+
 def _first_finding() -> dict[str, Column]:
     normal_range, jump = F.col("normal_range"), F.expr("abs(ln(middle / expected_price))")
+    step = LEVEL_LIMIT * normal_range
+    drift = F.least(step * F.sqrt("age"), F.lit(math.log(WIDEST_DRIFT)))
     severities = {
         "price_spike": F.col("log_range") / (RANGE_LIMIT * normal_range),
-        "level_jump": jump / (LEVEL_LIMIT * normal_range),
+        "level_jump": jump / F.greatest(step, drift),
         "volume_spike": F.col("volume") / F.col("lively_volume") / VOLUME_LIMIT,
     }
     reason = F.when(F.col("is_impossible"), "impossible_value")

@@ -1,10 +1,12 @@
 """Profiles of risk and liquidity, by k-means over each symbol's volatility and volume.
 
 One run of k-means often ends far from the best clustering, and many runs over all symbols are
-costly. So Spark tallies the points on a grid with a bounded number of cells, many runs compete on
-the cells, and Spark gives every symbol the nearest of the winning centres.
+costly. So Spark tallies the points on a grid with a bounded number of cells, and many runs compete
+on the cells. The winner is only the start of Lloyd's steps, which Spark takes over all points.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,10 @@ TRAITS = ("volatility", "mean_volume")
 CLUSTERS = 4
 MIN_RETURNS = 20
 
-GRID_RESOLUTIONS = [16**power for power in range(1, 15)]
-ENOUGH_CELLS = 256
+GRID_RESOLUTION = 32
 RUNS = 64
-MAX_STEPS = 100
+# Squared distances up to this come from rounding the mean of equal points.
+ROUNDING = 1e-24
 
 
 def risk_profiles(prices: DataFrame) -> DataFrame:
@@ -50,25 +52,55 @@ def cluster_symbols(warehouse: Warehouse, prices: DataFrame, clusters: int = CLU
     ]
     scaling = profiles.agg(*moments).toDF(*TRAITS).first().asDict(recursive=True)
     cells, weights = _grid_cells(profiles, _point(scaling))
-    centres = _best_centres(cells, weights, clusters) if len(cells) > clusters else cells
-    store.save(warehouse, MODEL, {"log_scaling": scaling, "centres": sorted(centres.tolist())})
+    seeds = _best_centres(cells, weights, min(clusters, len(cells))).tolist() if len(cells) else []
+    centres = _settled(profiles, _point(scaling), seeds, clusters)
+    store.save(warehouse, MODEL, {"log_scaling": scaling, "centres": sorted(centres)})
     return assign_clusters(warehouse, profiles)
 
 
 def assign_clusters(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
     """Add the nearest saved centre to each profile. Centres are numbered by rising volatility."""
     model = store.load(warehouse, MODEL)
-    point = _point(model["log_scaling"])
-    distances = F.array(
-        *[
-            sum((own - theirs) ** 2 for own, theirs in zip(point, centre, strict=True))
-            for centre in model["centres"]
-        ]
-    ).cast("array<double>")
+    distances = _distances_to(_point(model["log_scaling"]), model["centres"])
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return profiles.withColumn("cluster_id", nearest.cast("int"))
 
 
+def _settled(
+    profiles: DataFrame, point: list[Column], centres: list[list[float]], clusters: int
+) -> list[list[float]]:
+    """Move each centre to the mean of its points until a step no longer lowers their distances.
+
+    While there are too few clusters, the point farthest from its centre founds another.
+    """
+    cost = math.inf
+    while centres:
+        distances = _distances_to(point, centres)
+        gap = F.array_min(distances)
+        groups = profiles.groupBy(F.array_position(distances, gap)).agg(
+            F.array(*map(F.avg, point)).alias("mean"),
+            F.sum(gap).alias("cost"),
+            F.max(F.array(gap, *point)).alias("farthest"),
+        )
+        groups = sorted(groups.collect())
+        before, cost = cost, sum(group.cost for group in groups)
+        centres = [group.mean for group in groups]
+        largest_gap, *farthest = max(group.farthest for group in groups)
+        if len(centres) < clusters and largest_gap > ROUNDING:
+            centres.append(farthest)
+        elif cost >= before * (1 - 1e-12):
+            break
+    return centres
+
+
+def _distances_to(point: list[Column], centres: list[list[float]]) -> Column:
+    squares = [
+        sum((own - theirs) ** 2 for own, theirs in zip(point, centre, strict=True))
+        for centre in centres
+    ]
+    return F.array(*squares).cast("array<double>")
+
+
 def _point(scaling: dict[str, dict[str, float]]) -> list[Column]:
     return [
         F.zeroifnull(F.try_divide(F.ln(name) - F.lit(scale["mean"]), F.lit(scale["deviation"])))
@@ -79,19 +111,13 @@ def _point(scaling: dict[str, dict[str, float]]) -> list[Column]:
 def _grid_cells(profiles: DataFrame, point: list[Column]) -> tuple[np.ndarray, np.ndarray]:
     """The mean and number of the points in each occupied cell.
 
-    Cells widen away from the middle, which bounds their number for any number of symbols. The grid
-    is refined only while it has few cells and some of them mix different points.
+    Cells widen away from the middle, which bounds their number for any number of symbols.
     """
-    for resolution in GRID_RESOLUTIONS:
-        cell = F.array(*[F.floor(F.asinh(axis) * resolution) for axis in point]).alias("cell")
-        tallies = profiles.groupBy(cell).agg(
-            F.array(*map(F.avg, point)).alias("mean"),
-            F.count("*").alias("weight"),
-            (F.array(*map(F.min, point)) != F.array(*map(F.max, point))).alias("is_mixed"),
-        )
-        cells = sorted(tallies.collect())
-        if len(cells) >= ENOUGH_CELLS or not any(cell.is_mixed for cell in cells):
-            break
+    cell = F.array(*[F.floor(F.asinh(axis) * GRID_RESOLUTION) for axis in point])
+    tallies = profiles.groupBy(cell).agg(
+        F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
+    )
+    cells = sorted(tallies.collect())
     return np.array([cell.mean for cell in cells]), np.array([cell.weight for cell in cells])
 
 
@@ -108,13 +134,12 @@ def _k_means(
     while len(centres) < clusters:
         centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
         odds = weights * _distances(points, centres).min(axis=1)
-    for _ in range(MAX_STEPS):
-        members = weights * (_distances(points, centres).argmin(axis=1) == np.c_[:clusters])
+    cost, distances = math.inf, _distances(points, centres)
+    while cost > (cost := weights @ distances.min(axis=1)):
+        members = weights * (distances.argmin(axis=1) == np.c_[:clusters])
         sizes = members.sum(axis=1, keepdims=True)
-        moved = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
+        centres = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
+        distances = _distances(points, centres)
     return centres
 
 

@@ -31,6 +31,7 @@ def rough_median(rows: DataFrame, keys: Sequence[str], column: str, step: float)
 
     Values are counted in bins of that width, so only bins are sorted however large the group. On
     many small groups that is several times faster than a sketch, and no order of rows changes it.
+    `value_count` is the number of positive values.
     """
     group = Window.partitionBy(*keys)
     reached = F.sum("_count").over(group.orderBy("_bin"))
@@ -40,5 +41,5 @@ def rough_median(rows: DataFrame, keys: Sequence[str], column: str, step: float)
         .agg(F.count("*").alias("_count"), F.min(column).alias(column))
         .withColumns({"_reached": reached, "_half": F.sum("_count").over(group) / 2})
         .where("_reached >= _half AND _reached - _count < _half")
-        .select(*keys, column)
+        .select(*keys, column, F.expr("bigint(2 * _half) AS value_count"))
     )

@@ -22,7 +22,8 @@ def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staging table and fact passes its rules, and which ones it breaks.
 
-    This is `integrity_checks` in a form that a scheduler can act on.
+    This is `integrity_checks` as a gate for a scheduler. A table fails only on rules that block its
+    load: new dates and symbols in staging, and revised bars, are listed as tolerated.
     """
     return rules.verdicts(integrity_checks(spark, data_dir))
 

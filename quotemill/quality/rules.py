@@ -21,6 +21,7 @@ class Rules(NamedTuple):
 
     `symbol` is the key column found in the symbol dimension. `date` pairs the key column found in
     the date dimension with its name there. The key and the `required` columns are never null.
+    Breaking a `tolerated` rule doesn't block the load, which adds, merges or drops such rows.
     """
 
     table: TableSpec
@@ -28,6 +29,7 @@ class Rules(NamedTuple):
     symbol: str
     date: tuple[str, str] | None = None
     required: tuple[str, ...] = ()
+    tolerated: tuple[str, ...] = ()
 
 
 WAREHOUSE_RULES = (
@@ -36,6 +38,7 @@ WAREHOUSE_RULES = (
         key=("batch_id", "symbol", "date_value"),
         symbol="symbol",
         date=("date_value", "date_value"),
+        tolerated=("date_known", "symbol_known"),
     ),
     Rules(
         schemas.STG_DIVIDEND,
@@ -43,8 +46,14 @@ WAREHOUSE_RULES = (
         symbol="symbol",
         date=("ex_date", "date_value"),
         required=("dividend",),
+        tolerated=("date_known", "symbol_known"),
+    ),
+    Rules(
+        schemas.STG_INTRADAY,
+        key=("symbol", "ts_utc"),
+        symbol="symbol",
+        tolerated=("unique", "symbol_known"),
     ),
-    Rules(schemas.STG_INTRADAY, key=("symbol", "ts_utc"), symbol="symbol"),
     Rules(
         schemas.FACT_PRICE,
         key=schemas.FACT_PRICE.key,
@@ -105,10 +114,17 @@ def check_warehouse(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
 
 
 def verdicts(violations: DataFrame) -> DataFrame:
-    """Per table, whether it `passed` and which rules it has broken."""
-    broken = F.collect_list(F.when(F.col("violations") > 0, F.col("rule")))
+    """Per table, whether it `passed`, the `broken_rules` that fail it, and `tolerated_rules`."""
+    lenient = [f"{r.table.name}.{rule}" for r in WAREHOUSE_RULES for rule in r.tolerated]
+    is_tolerated = F.concat_ws(".", "table_name", "rule").isin(lenient)
+
+    def violated(kind: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(kind & (F.col("violations") > 0), F.col("rule"))))
+
     return violations.groupBy("table_name").agg(
-        (F.sum("violations") == 0).alias("passed"), F.sort_array(broken).alias("broken_rules")
+        (F.size(violated(~is_tolerated)) == 0).alias("passed"),
+        violated(~is_tolerated).alias("broken_rules"),
+        violated(is_tolerated).alias("tolerated_rules"),
     )
 
 

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill import Warehouse
 from quotemill.analytics import correlation, factor
 from quotemill.analytics.correlation import LinkRule
 from quotemill.marts.views import prices
-from tests.support.build import write_closes
+from tests.support.build import days, key_of, write_closes, write_dimensions
 from tests.support.compare import assert_same, log_returns, rows_of, sorted_rows, stated
 
 
@@ -41,7 +43,7 @@ def test_a_chain_and_a_crowd_of_copies_each_make_one_group(warehouse):
 @pytest.mark.parametrize("seed", [0, 1])
 def test_hashing_finds_nearly_all_linked_pairs_and_no_others(spark, large_sample_dir, seed):
     daily = prices(Warehouse(spark, large_sample_dir))
-    pairs = correlation.correlated_pairs(daily, planes=6, seed=seed)
+    pairs = correlation.correlated_pairs(daily, LinkRule(block_size=4), seed)
     found = {row[:2]: row[2:] for row in rows_of(pairs)}
     linked = {row[:2]: row[2:] for row in rows_of(stated("linked_pairs", large_sample_dir))}
 
@@ -49,10 +51,33 @@ def test_hashing_finds_nearly_all_linked_pairs_and_no_others(spark, large_sample
     assert all(figures == pytest.approx(linked[pair]) for pair, figures in found.items())
 
 
-def test_a_crowded_bucket_loses_no_pair(warehouse):
+def test_a_short_common_stretch_of_ten_year_histories_is_found(warehouse):
+    random, years, common, frames = np.random.default_rng(0), 2520, 260, []
+    dates, linked = np.array(days(2 * years + 200)), set()
+    for pair in range(100):
+        old, new = random.normal(0, 0.01, (2, years))
+        new[:common] = 0.73 * old[-common:] + 0.68 * new[:common]
+        if np.corrcoef(old[-common:], new[:common])[0, 1] >= 0.7:
+            linked.add((f"{pair}a", f"{pair}b"))
+        for returns, start in ((old, 2 * pair), (new, 2 * pair + years - common)):
+            keys = list(map(key_of, dates[start : start + years + 1]))
+            closes = pa.array(closes_of(returns)).cast(pa.decimal128(18, 6), safe=False)
+            ids = [len(frames) + 1] * len(keys)
+            frames.append(pa.table({"symbol_id": ids, "date_sk": keys, "close": closes}))
+    write_dimensions(warehouse, [f"{pair}{side}" for pair in range(100) for side in "ab"], dates)
+    pq.write_table(pa.concat_tables(frames), f"{warehouse.root.path}/fact_price.parquet")
+
+    pairs = correlation.correlated_pairs(prices(warehouse), LinkRule(block_size=1))
+
+    found = {row[:2] for row in rows_of(pairs)}
+    assert found <= linked and len(found) >= 0.95 * len(linked) > 60
+
+
+def test_a_crowded_bucket_loses_no_pair(warehouse, monkeypatch):
+    monkeypatch.setattr("quotemill.analytics.partners.BUCKET_SYMBOLS", 8)
     returns = np.random.default_rng(0).normal(0, 0.01, 260)
     write_closes(warehouse, {f"COPY{n:02d}": closes_of(returns) for n in range(30)})
-    pairs = correlation.correlated_pairs(prices(warehouse), LinkRule(block_size=8), planes=2)
+    pairs = correlation.correlated_pairs(prices(warehouse), LinkRule(block_size=1))
     assert pairs.count() == 30 * 29 / 2
 
 

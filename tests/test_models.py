@@ -154,7 +154,7 @@ def test_clusters_of_many_symbols_repeat_and_are_settled(spark, large_sample_dir
     points = (logs - logs.mean(0)) / logs.std(0)
     centres = pd.DataFrame(points).groupby(labels).mean().to_numpy()
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-    assert len(centres) == 4 and scatter(points, labels) < 1.001 * scatter(points, nearest)
+    assert len(centres) == 4 and (labels == nearest).all()
 
 
 @pytest.mark.parametrize("highs", [[2], [2, 2, 3], [2, 2, 2.000001, 2.000002, 900]])
@@ -198,3 +198,19 @@ def test_planted_errors_are_flagged_by_each_symbols_own_normal(spark, warehouse)
     flagged = dict(rows_of(bad_ticks.flag_bad_ticks(warehouse, rows).select("seq", "reason")))
 
     assert flagged == {seq: reason for seq, (reason, _) in planted.items()}
+
+
+def test_a_lone_bar_is_held_against_the_last_level_before_it(spark, warehouse):
+    write_dimensions(warehouse, ["AAA"], [])
+    flat = {"symbol_id": 1} | build.bar_values(100, 100, 100, 100, 10)
+    minutes = [{"ts_utc": at("12:50") + timedelta(minutes=minute)} for minute in range(100)]
+    write(warehouse, schemas.FACT_INTRADAY, [flat | minute for minute in minutes])
+    # The prices of 1,000 and 100 are errors made up for the test.
+    prices = {"14:30": 1000, "14:50": 101, "15:00": 300, "15:01": 301, "15:02": 302, "15:20": 100}
+    prices["23:00"] = 330
+    staged = [build.staged_bar(price, time, (*[price] * 4, 10)) for time, price in prices.items()]
+
+    bad_ticks.learn_minute_profiles(warehouse)
+    flagged = bad_ticks.flag_bad_ticks(warehouse, build.frame(spark, schemas.STG_INTRADAY, staged))
+
+    assert dict(rows_of(flagged.select("seq", "reason"))) == {1000: "level_jump", 100: "level_jump"}

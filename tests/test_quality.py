@@ -5,19 +5,37 @@ from datetime import timedelta
 from quotemill import schemas
 from quotemill.loads import daily
 from quotemill.quality import coverage, feed, queries, revisions
-from tests.support.build import DAY, at, frame, poll, staged_price, write_closes
+from tests.support.build import (
+    DAY,
+    at,
+    deliver,
+    frame,
+    poll,
+    staged_bar,
+    staged_price,
+    write_closes,
+)
 from tests.support.compare import rows_of, sorted_rows, stated
 
 
-def test_a_table_passes_only_without_any_violation(spark, awkward_dir, sample_dir):
+def test_a_table_fails_only_on_the_rules_that_block_its_load(spark, awkward_dir, sample_dir):
     for data_dir in (awkward_dir, sample_dir):
         broken = {}
         for table, rule, _, violations in sorted_rows(stated("integrity_checks", data_dir)):
-            broken.setdefault(table, []).extend([rule] if violations else [])
-        expected = [(table, not rules, rules) for table, rules in broken.items()]
+            merges = (table, rule) == ("stg_price_intraday", "unique")
+            is_tolerated = merges or table.startswith("stg_") and rule.endswith("_known")
+            broken.setdefault(table, ([], []))[is_tolerated].extend([rule] if violations else [])
+        expected = [(table, not rules[0], *rules) for table, rules in broken.items()]
         assert sorted_rows(queries.integrity_verdicts(spark, data_dir)) == expected
 
 
+def test_the_next_days_batch_and_a_revised_bar_pass(spark, warehouse):
+    write_closes(warehouse, {"AAA": [100]})
+    deliver(warehouse, schemas.STG_PRICE, staged_price("NEW", DAY + timedelta(days=1), 101))
+    deliver(warehouse, schemas.STG_INTRADAY, *[staged_bar(n, "14:30", (n,) * 5) for n in (1, 2)])
+    assert queries.integrity_verdicts(spark, warehouse.root.path).where("NOT passed").isEmpty()
+
+
 def test_the_history_of_a_close_outlives_the_loads_that_overwrite_it(spark, warehouse):
     write_closes(warehouse, {"AAA": [100]})
     staged = [staged_price("AAA", DAY, *row) for row in [(101, "a", "10:00"), (100, "b", "11:00")]]

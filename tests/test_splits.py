@@ -31,10 +31,36 @@ def test_splits_are_undone_but_bad_closes_are_not_taken_for_them(spark, warehous
     assert [row[5] for row in found] == pytest.approx([3000] * len(dates))
 
 
-def test_every_price_with_both_closes_is_restated(spark, awkward_dir):
+@pytest.mark.parametrize("ratio", [2, 5 / 4, 4 / 3, 1 / 3, 0.1])
+def test_a_split_is_found_on_any_day_even_without_an_adjusted_close(spark, warehouse, ratio):
+    dates, split_days = days(8), {"SECOND": 1, "MIDDLE": 4, "LAST": 7, "UNADJUSTED": 3}
+    write_dimensions(warehouse, split_days, dates)
+    rows = [
+        stored_price(symbol_id, day, round((60 + n) * (ratio if n < split else 1), 6))
+        | {"adj_close": None if symbol == "UNADJUSTED" and 2 <= n <= 4 else 60 + n}
+        for symbol_id, (symbol, split) in enumerate(split_days.items(), 1)
+        for n, day in enumerate(dates)
+    ]
+    write(warehouse, schemas.FACT_PRICE, rows)
+    if ratio == 0.1:
+        # At either end of a history, only a notice tells this ratio from a slipped decimal point.
+        notices = [
+            {"action_id": n, "symbol": name, "ex_date": dates[split_days[name]], "split_ratio": r}
+            for name in ("SECOND", "LAST")
+            for n, r in enumerate([10, 0.1])
+        ]
+        write(warehouse, schemas.CORPORATE_ACTIONS, notices)
+
+    found = sorted_rows(split_adjusted_prices(spark, warehouse.root.path))
+
+    assert {row[0]: dates.index(row[1]) for row in found if row[3] != 1} == split_days
+    assert [row[4] for row in found] == pytest.approx([*range(60, 68)] * 4)
+
+
+def test_every_positive_close_is_restated(spark, awkward_dir):
     usable = """SELECT symbol, date_value, close
                 FROM fact_price JOIN dim_symbol USING (symbol_id) JOIN dim_date USING (date_sk)
-                WHERE close > 0 AND adj_close > 0"""
+                WHERE close > 0"""
     found = sorted_rows(split_adjusted_prices(spark, awkward_dir))
     assert [row[:3] for row in found] == sorted_rows(run_sql(usable, awkward_dir))
     assert all(row[3] > 0 and row[4] > 0 for row in found)
