@@ -1,13 +1,12 @@
 """Keying documents, keeping intermediate tables, and numbering rows without a global sort."""
 
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.session import shared_folder
+from quotemill.storage.location import scratch_folder
 
 BROADCAST_ROWS = 500_000
 STRIPE_BITS = 12
@@ -36,11 +35,8 @@ def hadoop_path(spark: SparkSession, path: str):
 
 def scratch_path(spark: SparkSession) -> str:
     """A free path in a new folder that all executors share, which ends with the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    file_system, place = hadoop_path(spark, folder)
-    file_system.mkdirs(place)
-    file_system.deleteOnExit(place)
-    return f"{file_system.makeQualified(place).toString()}/data"
+    file_system, place = hadoop_path(spark, (scratch_folder(spark, "corpus") / "data").path)
+    return file_system.makeQualified(place).toString()
 
 
 @contextmanager

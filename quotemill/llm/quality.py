@@ -4,11 +4,11 @@ Texts are read once, to build the ledger. A policy is a mask over its bits, so c
 comparing two versions or asking what one rule costs never touches the texts again.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,9 +171,10 @@ def _measure(text: bytes) -> dict[str, int]:
 
 
 def _words_in_repeated_windows(words: list[bytes]) -> int:
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    """Words, then pairs, then windows get numbers that are equal only for equal ones."""
+    if len(words) < 3:
         return 0
-    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-    return len({start + offset for start in starts for offset in range(3)})
+    ids = np.fromiter(map({}.setdefault, words, range(len(words))), np.int64, len(words))
+    pairs = np.unique_inverse(ids[:-2] * len(ids) + ids[1:-1]).inverse_indices
+    windows = np.unique_inverse(pairs * len(ids) + ids[2:]).inverse_indices
+    return np.count_nonzero(np.convolve(np.bincount(windows)[windows] > 1, [1, 1, 1]))

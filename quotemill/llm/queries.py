@@ -173,3 +173,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds 80% of the five-word shingles of some benchmark item."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return flag_contaminated(docs, benchmark, shingle_words=5, threshold=0.8)
+
+
+QUERIES = (
+    quality_verdicts,
+    repeated_substrings,
+    boilerplate_lines,
+    simhash_classes,
+    benchmark_leaks,
+    license_mentions,
+    mixture_rates,
+    shard_assignments,
+    training_sequences,
+    archived_pages,
+)

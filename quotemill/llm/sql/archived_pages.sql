@@ -1,3 +1,4 @@
+-- What reading the pages back from archives must give.
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digits,
            min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id

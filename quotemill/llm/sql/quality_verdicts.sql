@@ -1,3 +1,4 @@
+-- Each text measured, and judged by the base and the standard rules.
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,

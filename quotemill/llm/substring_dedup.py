@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     covered = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     spans = starts.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("spans"))
     spans = stored(spans.select("key", let(F.col("spans"), _merged).alias("spans")))
-    cut = texts.join(spans.hint("shuffle_hash"), "key", "left")
+    cut = texts.join(spans, "key", "left")
     return cut.withColumn("spans", F.coalesce("spans", F.array())).select(
         "key.doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
@@ -92,7 +92,7 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFra
         data = F.substring("bytes", run["start"] + 1, run["n_starts"] + (length - 1))
         return run.dropFields("n_starts").withField("bytes", data)
 
-    pieces = texts.join(wanted.hint("shuffle_hash"), "key")
+    pieces = texts.join(wanted, "key")
     pieces = pieces.select("key", "copies", F.inline(F.transform("runs", cut)))
     return pieces.withColumn("piece", F.unhex(F.substring(F.sha2("bytes", 256), 1, 32)))
 

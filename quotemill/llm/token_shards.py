@@ -23,6 +23,7 @@ from quotemill.llm.feistel import permute
 from quotemill.llm.frames import releasing_shuffles, stored, stripe_bases, stripe_of
 from quotemill.llm.tokenizer import Tokenizer
 from quotemill.session import send_with_tasks
+from quotemill.storage.location import Location
 
 send_with_tasks(__name__)
 
@@ -99,7 +100,10 @@ def write_token_shards(
     per_pass = max(1, -(-manifest.n_shards // passes))
     for first in range(0, manifest.n_shards, per_pass):
         _write_range(fragments, range(first, first + per_pass), path, manifest)
-    _index(fragments).write.mode("ignore").parquet(f"{path}/index")
+    index = Location(docs.sparkSession, path) / "index"
+    if not index.exists():
+        _index(fragments).write.parquet((draft := index.draft()).path)
+        index.publish(draft)
     _publish(f"{path}/manifest.json", json.dumps(asdict(manifest), indent=2).encode())
     return manifest
 

@@ -1,12 +1,14 @@
 """Each stage's decisions take effect, on planted cases and on awkward tables."""
 
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from quotemill.llm import frames, queries
+from quotemill.llm.__main__ import main
 from tests.llm.corpus import ODD_ROWS, bag, prose, table, with_clashes
 
 LANGUAGES = ["en"] * 7 + ["de", "fr", "es"]
@@ -72,3 +74,15 @@ def test_operators_of_built_in_functions_run_no_python_and_no_cross_join(
     monkeypatch.setattr(type(docs), "write", property(recording))
     frames.stored(getattr(queries, query)(spark, folder))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_the_command_line_and_the_guide_name_every_query(spark, tmp_path, monkeypatch, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"])
+    texts = capsys.readouterr().out, Path(queries.__file__).with_name("README.md").read_text()
+    assert all(query.__name__ in text for query in queries.QUERIES for text in texts)
+
+    monkeypatch.setattr("quotemill.llm.__main__.build_session", lambda: spark)
+    folder = write_tables(spark, tmp_path, table(spark, [(7, prose(7), "en")], **COLUMNS))
+    main(["quality_verdicts", folder, f"{tmp_path}/verdicts"])
+    assert bag(spark.read.parquet(f"{tmp_path}/verdicts"), "doc_id", "kept") == {(7, True): 1}
