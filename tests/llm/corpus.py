@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support.compare import rows_of
+from tests.support.compare import ROOT, rows_of, run_sql
 
 SYLLABLES = {
     "en": "th an er on re in ed nd ha at".split(),
@@ -70,3 +70,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, in any order."""
     return Counter(rows_of(rows.select(*columns) if columns else rows))
+
+
+def stated(name: str, data_dir: str) -> pa.Table:
+    """The result of one of the subpackage's SQL files."""
+    return run_sql((ROOT / "llm" / "sql" / f"{name}.sql").read_text(encoding="utf-8"), data_dir)

@@ -6,8 +6,8 @@ import pytest
 
 from quotemill.llm import quality, queries
 from quotemill.llm.quality import BASE, BITS, STANDARD, STRICT
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-from tests.support.compare import assert_same, sorted_rows, stated
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stated
+from tests.support.compare import assert_same, sorted_rows
 
 # Made-up junk, each kind of which breaks just the rule that it is listed under.
 JUNK = {

@@ -10,8 +10,8 @@ import pyarrow as pa
 from quotemill.llm import queries
 from quotemill.llm.warc_reader import header_field, read_archives, resolve_revisits
 from quotemill.llm.warc_writer import PAGE_ID_FIELD, ArchiveLayout, write_archives
-from tests.llm.corpus import ODD_ROWS, bag, prose, table, with_clashes
-from tests.support.compare import assert_same, stated
+from tests.llm.corpus import ODD_ROWS, bag, prose, stated, table, with_clashes
+from tests.support.compare import assert_same
 
 HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
