@@ -4,7 +4,7 @@ Payments are sorted in among each symbol's prices and summed as they pass, in ex
 replaces a join on date ranges, and takes the same single shuffle as any window over the prices.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import price_ratio
@@ -56,73 +56,6 @@ def unexplained_adjustments(
     )
 
 
-def split_adjusted(
-    prices: DataFrame,
-    dividends: DataFrame,
-    notices: DataFrame,
-    tolerance: float = ADJUSTMENT_TOLERANCE,
-) -> DataFrame:
-    """The prices with a positive close, restated in today's shares so that a split is no return.
-
-    A split is an unexplained jump of the adjustment factor by a ratio of small whole numbers. A bad
-    close jumps there and back, so the days around a split must have no jump. On a symbol's first
-    and last days one of these is missing, and a jump by a power of ten, or to or from a close
-    outside its day's range, counts as a bad close. An exchange's notice of that very ratio and
-    date settles any doubt. If days without an adjusted close lie in the jump, the split is put on
-    the one whose close moves most like it.
-    """
-    own, before = by_symbol(), so_far().rowsBetween(Window.unboundedPreceding, -1)
-    newest_first = Window.partitionBy("symbol_id").orderBy(F.desc("trade_date"))
-    after = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-
-    def nearest(value: Column, rows: WindowSpec) -> Column:
-        """The value on the closest of these rows that has a factor."""
-        return F.last(F.when(F.isnotnull("factor"), value), ignorenulls=True).over(rows)
-
-    def is_near(value: Column, target: Column | int) -> Column:
-        return F.abs(F.try_divide(value, F.lit(target)) - 1) <= tolerance
-
-    close, factor, implied = F.col("close"), F.col("factor"), F.col("implied")
-    paid = (F.col("total_paid") - nearest(F.col("total_paid"), before)).cast("double")
-    in_range = F.coalesce(close.between(F.col("low") * 0.9, F.col("high") * 1.1), F.lit(True))
-    calm = [is_near(nearest(implied, rows), 1) for rows in (before, after)]
-    is_slip = is_near(implied, F.pow(F.lit(10), F.round(F.log10(implied))))
-    is_sound = ~is_slip & in_range & nearest(in_range, before)
-    stands_alone = F.coalesce(calm[0], is_sound) & F.coalesce(calm[1], is_sound)
-    simple = _simple_ratio(implied)
-    found = F.when(is_near(implied, F.col("noticed")), F.col("noticed")).when(
-        is_near(implied, simple) & stands_alone, simple
-    )
-    jump = Window.partitionBy("symbol_id", "jump_no")
-    misfit = F.abs(F.ln(F.col("move") * F.col("found")))
-    is_day = F.min_by("trade_date", misfit).over(jump) == F.col("trade_date")
-    payments = _payments(dividends, F.col("ex_date"), 1)
-    return (
-        _with_totals(_with_notices(prices.where("close > 0"), notices), payments)
-        .withColumn("factor", price_ratio(F.expr("if(adj_close > 0, adj_close, NULL)"), close))
-        .withColumns(
-            {
-                "implied": factor / nearest(factor, before) * (1 - paid / nearest(close, before)),
-                "move": price_ratio(close, F.lag(close).over(own)),
-                "jump_no": F.count(factor).over(before),
-            }
-        )
-        .withColumn("noticed", F.max("noticed").over(jump))
-        .withColumn("found", found)
-        .withColumn("found", F.max("found").over(jump))
-        .withColumn("split_ratio", F.when(is_day, F.col("found")).otherwise(1.0))
-        .withColumn("shares_today", F.coalesce(F.product("split_ratio").over(after), F.lit(1.0)))
-        .selectExpr(
-            "symbol",
-            "trade_date",
-            "close",
-            "split_ratio",
-            "close / shares_today AS split_adjusted_close",
-            "volume * shares_today AS split_adjusted_volume",
-        )
-    )
-
-
 def ex_dividend_study(prices: DataFrame, dividends: DataFrame, days: int = EVENT_DAYS) -> DataFrame:
     """The mean return, plain and above the market's, on each trading day around an ex-date."""
     events = dividends.select("symbol_id", "date_sk", F.lit(True).alias("is_event"))
@@ -151,20 +84,9 @@ def ex_dividend_study(prices: DataFrame, dividends: DataFrame, days: int = EVENT
     )
 
 
-def _simple_ratio(value: Column) -> Column:
-    """The nearest ratio in which shares are split: 5 for 4, 4 for 3, 3 for 2 and so on, or back."""
-    size = F.greatest(value, F.try_divide(F.lit(1), value))
-    fractions = [F.when((size < 2) | F.lit(n == 2), F.round(n * size) / n) for n in (2, 3, 4)]
-    misses = [F.when(f.isNotNull(), F.struct(F.abs(f - size), f.alias("ratio"))) for f in fractions]
-    ratio = F.least(*misses)["ratio"]
-    return F.when(value >= 1, ratio).when(value > 0, 1 / ratio)
-
-
-def _with_notices(prices: DataFrame, notices: DataFrame) -> DataFrame:
-    """Add the ratio that the last notice for a price's symbol and date has `noticed`."""
-    noticed = F.max_by("split_ratio", "action_id").cast("double").alias("noticed")
-    latest = notices.groupBy("symbol", F.col("ex_date").alias("trade_date")).agg(noticed)
-    return prices.join(latest.where("noticed > 0"), ["symbol", "trade_date"], "left")
+def with_total_paid(prices: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Add the `total_paid` on each share up to and including a price's date."""
+    return _with_totals(prices, _payments(dividends, F.col("ex_date"), 1))
 
 
 def _with_implied_ratio(prices: DataFrame, dividends: DataFrame) -> DataFrame:
@@ -199,5 +121,4 @@ def _with_totals(prices: DataFrame, payments: DataFrame) -> DataFrame:
 def _with_paid(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     """Add what was `paid` since the previous price, which is 0 for a symbol's first."""
     since = F.col("total_paid") - F.lag("total_paid").over(by_symbol())
-    totals = _with_totals(prices, _payments(dividends, F.col("ex_date"), 1))
-    return totals.withColumn("paid", F.zeroifnull(since.cast("double")))
+    return with_total_paid(prices, dividends).withColumn("paid", F.zeroifnull(since.cast("double")))

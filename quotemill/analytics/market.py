@@ -12,6 +12,7 @@ from quotemill.functions.sketches import approximate_quantiles
 from quotemill.operators.ranking import top_rows
 from quotemill.operators.scan import cut_evenly, scan, sum_before
 from quotemill.operators.series import with_returns
+from quotemill.session import materialize
 
 MOVERS = 10
 BETA_MIN_RETURNS = 60
@@ -57,7 +58,7 @@ def breadth(prices: DataFrame) -> DataFrame:
 
 def betas(prices: DataFrame, min_returns: int = BETA_MIN_RETURNS) -> DataFrame:
     """Per `symbol_id`, the regression of its log returns on the equal-weighted market's."""
-    returns = with_returns(prices)
+    returns = materialize(with_returns(prices).select("symbol_id", "trade_date", "log_return"))
     market = returns.groupBy("trade_date").agg(F.avg("log_return").alias("market"))
     covariance = F.covar_pop("log_return", "market")
     slope = F.try_divide(covariance, F.var_pop("market"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import correlation, dividends, factor, intraday, market, trend
+from quotemill.analytics import correlation, dividends, factor, intraday, market, splits, trend
 from quotemill.marts.views import prices, with_symbol
 from quotemill.schemas import CORPORATE_ACTIONS, DIM_SYMBOL, FACT_DIVIDEND, FACT_INTRADAY
 from quotemill.storage.warehouse import Warehouse
@@ -107,9 +107,16 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row per positive close. `split_ratio` is 1 except on the day of a split. The
     exchanges' notices confirm the splits that the prices alone leave in doubt.
     """
-    warehouse = Warehouse(spark, data_dir)
-    payments, notices = warehouse.read(FACT_DIVIDEND), warehouse.read(CORPORATE_ACTIONS)
-    return dividends.split_adjusted(prices(warehouse), payments, notices)
+    return splits.split_adjusted(*_split_evidence(Warehouse(spark, data_dir)))
+
+
+def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits that the prices show or the exchanges announce, and whether the two agree.
+
+    Only dates within a symbol's priced history count, and only the last notice for each. A split
+    that is 'not_in_prices' or 'not_noticed' is a question for the vendor or the exchange.
+    """
+    return splits.reconcile_splits(*_split_evidence(Warehouse(spark, data_dir)))
 
 
 def ex_dividend_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,3 +260,8 @@ def bars_vs_previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     changes = intraday.change_on_previous_close(warehouse.read(FACT_INTRADAY), prices(warehouse))
     return with_symbol(changes, warehouse.read(DIM_SYMBOL))
+
+
+def _split_evidence(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    notices = warehouse.read(CORPORATE_ACTIONS).join(warehouse.read(DIM_SYMBOL), "symbol")
+    return prices(warehouse), warehouse.read(FACT_DIVIDEND), notices

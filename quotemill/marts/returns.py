@@ -12,7 +12,7 @@ from quotemill.functions.numbers import ANNUALIZER, price_ratio
 from quotemill.marts import views
 from quotemill.operators.series import by_symbol, moving_mean, so_far, with_moving_totals
 from quotemill.quality.rules import require_one_per_step
-from quotemill.schemas import DIMENSIONS, FACT_PRICE, RETURNS_MART
+from quotemill.schemas import DIM_DATE, DIMENSIONS, FACT_PRICE, RETURNS_MART
 from quotemill.session import concurrently
 from quotemill.storage.table import versions_of
 from quotemill.storage.warehouse import Warehouse
@@ -60,21 +60,24 @@ def refresh_returns_if_stale(warehouse: Warehouse) -> None:
         refresh_returns(warehouse)
 
 
-def correct_prices(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+def correct_prices(warehouse: Warehouse, changes: DataFrame, before: Warehouse) -> DataFrame:
     """Upsert prices into the fact, merge the returns they reach into the mart, and return those.
 
-    History comes from the fact. If the mart lags that, it is rebuilt rather than merged into.
+    History comes from the fact, as the snapshot from `before` the dimensions took the changes' new
+    members has it. The mart is rebuilt if it lags that, or if a new date reveals stored prices.
     """
     fact, mart = warehouse.table(FACT_PRICE), warehouse.table(RETURNS_MART)
-    was_current = mart.marks.get(FACT_PRICE.name) == fact.version.number
-    history = views.prices(warehouse, fact.read()).select(*PRICE_COLUMNS)
+    new_dates = warehouse.read(DIM_DATE).subtract(before.read(DIM_DATE))
     changes, months = fact.pin(changes)
-    _, (restated, touched) = concurrently(
+    revealed = fact.read(months).join(F.broadcast(new_dates), "date_sk", "left_semi")
+    is_current = mart.marks == _source_versions(before) | versions_of([fact])
+    _, is_complete, (restated, touched) = concurrently(
         warehouse.spark,
         lambda: fact.upsert(changes.withColumnRenamed("trade_date", "date"), months),
-        lambda: mart.pin(returns_reached_by(history, changes)),
+        revealed.isEmpty,
+        lambda: mart.pin(returns_reached_by(views.prices(before).select(*PRICE_COLUMNS), changes)),
     )
-    if was_current:
+    if is_current and is_complete:
         mart.upsert(restated, touched, marks=_source_versions(warehouse) | versions_of([fact]))
     else:
         refresh_returns(warehouse)

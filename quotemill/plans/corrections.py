@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import in_utc
 from quotemill.loads.dimensions import load_dimensions
 from quotemill.marts.returns import correct_prices, refresh_returns_if_stale
-from quotemill.schemas import DAILY_VALUES, DIMENSIONS, STG_PRICE
+from quotemill.schemas import DAILY_VALUES, DIMENSIONS, FACT_PRICE, STG_PRICE
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -19,9 +19,11 @@ def apply_corrections(warehouse: Warehouse, clock: datetime | None = None) -> Da
     the restated rows of the mart, which afterwards equals a full rebuild.
     """
     refresh_returns_if_stale(warehouse)
+    before = warehouse.snapshot(FACT_PRICE, *DIMENSIONS)
     with warehouse.journal(STG_PRICE).consuming() as claim:
-        load_dimensions(warehouse)
-        return correct_prices(warehouse, _latest_versions(warehouse, claim.rows, in_utc(clock)))
+        load_dimensions(warehouse, claim.rows)
+        corrections = _latest_versions(warehouse, claim.rows, in_utc(clock))
+        return correct_prices(warehouse, corrections, before)
 
 
 def _latest_versions(warehouse: Warehouse, staged: DataFrame, clock: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming.consumer import start_consumer
 from quotemill.streaming.loaders import start_scheduled_load
 from quotemill.streaming.producer import start_producer
-from quotemill.streaming.runner import Pace
+from quotemill.streaming.runner import Pace, start_in_turn
 
 
 def start_feed_to_candles(
@@ -26,9 +26,5 @@ def start_feed_to_candles(
         partial(start_consumer, warehouse, topic, "earliest"),
         partial(start_scheduled_load, warehouse),
     ]
-    queries = []
-    for start in stages:
-        queries.append(start(pace=pace) if pace else start())
-        if pace and not pace.interval:
-            queries[-1].awaitTermination()
-    return queries
+    paced = [partial(start, pace=pace) if pace else start for start in stages]
+    return start_in_turn(paced, wait=pace is not None and not pace.interval)

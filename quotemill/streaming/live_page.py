@@ -109,13 +109,12 @@ def start_live_page(
 
     own_pace = Pace(pace.interval and f"{bars.marks['seconds']} seconds")
     start, ticks = partial(runner.start_stream, warehouse), runner.ticks(warehouse.spark)
-    feeds = [
-        start_direct_load(warehouse, polls, pace),
-        start(PAGE_BARS.name, offered_bars(polls), record, pace),
+    starts = [
+        lambda: start_direct_load(warehouse, polls, pace),
+        lambda: start(PAGE_BARS.name, offered_bars(polls), record, pace),
+        lambda: start(LIVE_PAGE.name, ticks, lambda _: refresh(warehouse, clock()), own_pace),
     ]
-    if not pace.interval:
-        runner.await_all(feeds)
-    return [*feeds, start(LIVE_PAGE.name, ticks, lambda _: refresh(warehouse, clock()), own_pace)]
+    return runner.start_in_turn(starts, wait=not pace.interval)
 
 
 def refresh(warehouse: Warehouse, clock: datetime) -> None:

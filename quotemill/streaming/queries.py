@@ -12,7 +12,7 @@ from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import boards, consumer, firsts, loaders, monitors, producer, windows
 from quotemill.streaming.chain import start_feed_to_candles
 from quotemill.streaming.live_page import PAGE_CHANGES, start_live_page
-from quotemill.streaming.runner import CATCH_UP, Pace, await_all
+from quotemill.streaming.runner import CATCH_UP, Pace
 
 
 def intraday_direct_stream(spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -108,7 +108,7 @@ def live_page_refresh(
     """
     warehouse = Warehouse(spark, data_dir).fork(VENDOR_INTRADAY, DIM_SYMBOL, FACT_INTRADAY)
     polls, first = _polls(warehouse, pace), defaults.FIRST_REFRESH
-    await_all(start_live_page(warehouse, polls, pace, lambda: clock, first_refresh=first))
+    start_live_page(warehouse, polls, pace, lambda: clock, first_refresh=first)
     return warehouse.read(PAGE_CHANGES)
 
 

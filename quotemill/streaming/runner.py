@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,14 +104,19 @@ def start_stream(
     )
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise."""
-    try:
-        while not all([query.awaitTermination(0.05) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+def start_in_turn(
+    starts: Sequence[Callable[[], StreamingQuery]], wait: bool
+) -> list[StreamingQuery]:
+    """Start several streams or none. With `wait`, each ends before the next one starts."""
+    queries = []
+    with ExitStack() as on_failure:
+        for start in starts:
+            queries.append(start())
+            on_failure.callback(queries[-1].stop)
+            if wait:
+                queries[-1].awaitTermination()
+        on_failure.pop_all()
+    return queries
 
 
 def start_ordered_stream(

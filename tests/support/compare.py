@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 import quotemill
+from quotemill.queries import PACKAGES
 
-SQL_FILES = {file.stem: file for file in Path(quotemill.__file__).parent.glob("*/sql/*.sql")}
+ROOT = Path(quotemill.__file__).parent
+SQL_FILES = {file.stem: file for name in PACKAGES for file in ROOT.glob(f"{name}/sql/*.sql")}
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quotemill import schemas
-from quotemill.analytics.queries import split_adjusted_prices
+from quotemill.analytics.queries import split_adjusted_prices, split_reconciliation
 from tests.support.build import days, stored_price, write, write_dimensions
 from tests.support.compare import run_sql, sorted_rows
 
@@ -64,3 +64,24 @@ def test_every_positive_close_is_restated(spark, awkward_dir):
     found = sorted_rows(split_adjusted_prices(spark, awkward_dir))
     assert [row[:3] for row in found] == sorted_rows(run_sql(usable, awkward_dir))
     assert all(row[3] > 0 and row[4] > 0 for row in found)
+
+
+def test_notices_are_held_against_the_prices(spark, warehouse):
+    dates, splits = days(20), {3: 2, 6: 3, 9: 4}
+    write_dimensions(warehouse, ["AAA"], dates)
+    shares = [np.prod([ratio for at, ratio in splits.items() if at > n]) for n in range(20)]
+    prices = [stored_price(1, dates[n], shares[n], adj_close=1) for n in range(1, 19) if n != 3]
+    write(warehouse, schemas.FACT_PRICE, prices)
+    notices = [(0, 2), (3, 2), (6, 5), (12, 2), (15, 2), (15, 1), (16, -2), (17, None), (19, 2)]
+    rows = [
+        {"action_id": number, "symbol": "AAA", "ex_date": dates[day], "split_ratio": ratio}
+        for number, (day, ratio) in enumerate(notices)
+    ]
+    write(warehouse, schemas.CORPORATE_ACTIONS, rows)
+
+    assert sorted_rows(split_reconciliation(spark, warehouse.root.path)) == [
+        ("AAA", dates[4], 2, 2, "confirmed"),
+        ("AAA", dates[6], 3, 5, "other_ratio"),
+        ("AAA", dates[9], 4, None, "not_noticed"),
+        ("AAA", dates[12], None, 2, "not_in_prices"),
+    ]

@@ -20,7 +20,7 @@ from quotemill.sources.messages import encode_bars
 from quotemill.sources.topic import FolderTopic, from_kafka_records, to_kafka_records
 from quotemill.sources.vendor import offered_bars
 from quotemill.streaming import boards, chain, consumer, firsts, live_page, loaders, producer
-from quotemill.streaming.runner import CATCH_UP, Pace, await_all
+from quotemill.streaming.runner import CATCH_UP, Pace
 from tests.support.build import (
     DAY,
     at,
@@ -170,7 +170,7 @@ def test_kafka_records_that_are_sent_twice_give_the_same_candles(spark, awkward_
 def test_refreshing_the_page_in_steps_logs_the_same_changes(spark, awkward_dir):
     warehouse = Warehouse(spark, awkward_dir).fork(*FROM_POLLS)
     polls, first = warehouse.journal(VENDOR_INTRADAY).stream(), defaults.FIRST_REFRESH
-    await_all(live_page.start_live_page(warehouse, polls, CATCH_UP, lambda: first))
+    live_page.start_live_page(warehouse, polls, CATCH_UP, lambda: first)
     for seconds in (4, 607, 1800, 245_000):
         live_page.refresh(warehouse, first + timedelta(seconds=seconds))
     live_page.refresh(warehouse, defaults.END_OF_TIME)
@@ -183,7 +183,7 @@ def test_a_poll_that_misses_its_refresh_shows_in_the_next(warehouse, polls):
     write_dimensions(warehouse, ["AAA"], [])
     for number, now in [(1, at("15:00:10")), (2, at("15:00:30"))]:
         deliver(warehouse, VENDOR_INTRADAY, poll(number, (f"14:5{number}", 5.0 * number)))
-        await_all(live_page.start_live_page(warehouse, polls, CATCH_UP, lambda now=now: now, 10))
+        live_page.start_live_page(warehouse, polls, CATCH_UP, lambda now=now: now, 10)
     assert sorted_rows(warehouse.read(live_page.PAGE_CHANGES)) == [
         ("AAA", at("15:00:10"), 1, at("14:51"), 5, None),
         ("AAA", at("15:00:20"), 2, at("14:52"), 10, 5),
