@@ -112,13 +112,14 @@ def test_count_nearby_equals_pairing_all_rows(spark, probed, happened):
 @given(st.lists(st.tuples(keys, st.none() | st.floats(-1, 3)), min_size=5, max_size=80))
 def test_a_rough_median_is_within_a_step_of_the_true_one(spark, items):
     rows = table(spark, items, key="string", value="double")
-    found = dict(rows_of(rough_median(rows, ["key"], "value", 0.1)))
+    medians = rows_of(rough_median(rows, ["key"], "value", 0.1))
+    found = {key: value for key, value, _ in medians}
 
     positive = [(key, value) for key, value in items if value and value > 0]
     assert found.keys() == dict(positive).keys() and found.items() <= set(positive)
-    for key, value in found.items():
-        true = median_low(v for k, v in positive if k == key)
-        assert abs(math.log(value) - math.log(true)) <= 0.1
+    for key, value, count in medians:
+        own = [v for k, v in positive if k == key]
+        assert abs(math.log(value) - math.log(median_low(own))) <= 0.1 and count == len(own)
 
 
 @pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
