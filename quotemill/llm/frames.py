@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.storage.location import scratch_folder
 
 BROADCAST_ROWS = 500_000
-STRIPE_BITS = 12
+STRIPE_BITS = 14
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -68,9 +68,18 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def stripe_of(order: Column) -> Column:
-    """Which of 4,096 equal ranges a 64-bit hash falls in. Stripes rise with the hash."""
-    return F.shiftright(order, 64 - STRIPE_BITS).cast("int").alias("stripe")
+def by_shuffle(exploded: DataFrame) -> DataFrame:
+    """Keep both sides of the next join from being broadcast.
+
+    The planner sizes exploded rows, and aggregates of them, by the far smaller table they are from.
+    """
+    return exploded.hint("merge")
+
+
+def stripe_of(order: Column, groups: int = 1) -> Column:
+    """Which equal range a 64-bit hash falls in, if so many groups share about 16,384 stripes."""
+    bits = max(1, STRIPE_BITS + 1 - groups.bit_length())
+    return F.shiftright(order, 64 - bits).cast("int").alias("stripe")
 
 
 def stripe_bases(rows: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:

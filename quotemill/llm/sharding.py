@@ -113,7 +113,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, ties: Sequence[str] = ("text
     placed = docs.select(
         F.struct("*").alias("row"),
         order.alias("order"),
-        stripe_of(order),
+        stripe_of(order, len(tree.shards)),
         F.inline(F.array(tree.place(F.col("doc_id")))),
     )
     along = Window.partitionBy("shard", "stripe").orderBy(
