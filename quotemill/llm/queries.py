@@ -159,7 +159,8 @@ def training_sequences(
     token_shards.write_token_shards(read_table(spark, data_dir, "documents"), path, tokenizer)
     written = token_shards.read_token_shards(spark, path)
     written = written.withColumn("tokens_crc32", F.crc32("tokens")).drop("tokens")
-    return token_shards.read_index(spark, path).join(written, "slot")
+    # The planner sizes `written` by its list of shards, and would broadcast it however large it is.
+    return token_shards.read_index(spark, path).join(written.hint("merge"), "slot")
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
