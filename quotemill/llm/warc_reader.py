@@ -130,8 +130,10 @@ def _records(content: bytes) -> Iterator[tuple[bytes, bytes | None, str | None]]
         for line in stream:
             if not line.isspace():
                 header += line
+                if not header.startswith(b"WARC/"):
+                    break
             elif header:
-                length = _CONTENT_LENGTH.search(header) if header.startswith(b"WARC/") else None
+                length = _CONTENT_LENGTH.search(header)
                 if not length or len(block := stream.read(int(length[1]))) < int(length[1]):
                     break
                 yield header, block, None
