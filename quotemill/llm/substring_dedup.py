@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.anchors import anchor_runs
-from quotemill.llm.columns import concat_bytes, let, utf8
+from quotemill.llm.columns import concat_bytes, utf8
 from quotemill.llm.frames import broadcast_if_few, document_key, stored
 from quotemill.llm.suffix_array import BUCKET_SUFFIXES, prefixes, sorted_buckets
 from quotemill.operators.skew import join_summary
@@ -45,10 +45,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError("A repeat must be at least one byte long.")
     texts = docs.select(document_key(), utf8("text").alias("bytes"))
     anchor_length = math.ceil(length * ANCHOR_SHARE)
-    starts = _repeated_starts(texts.withColumn("copies", F.lit(1)), length, anchor_length)
-    covered = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    spans = starts.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("spans"))
-    spans = stored(spans.select("key", let(F.col("spans"), _merged).alias("spans")))
+    spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), length, anchor_length)
     cut = texts.join(spans, "key", "left")
     return cut.withColumn("spans", F.coalesce("spans", F.array())).select(
         "key.doc_id",
@@ -58,8 +55,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     )
 
 
-def _repeated_starts(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """For texts with `key`, `bytes` and `copies`: where repeats start, `first` to `last`."""
+def _repeated_spans(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """For texts with `key`, `bytes` and `copies`: each key with repeats, and their `spans`."""
     pieces = stored(_shared_pieces(texts, length, anchor_length))
     distinct = pieces.groupBy("anchor", "piece", "bytes").agg(F.sum("copies").alias("copies"))
     distinct = stored(distinct.withColumn("size", F.length("bytes")))
@@ -73,10 +70,12 @@ def _repeated_starts(texts: DataFrame, length: int, anchor_length: int) -> DataF
         crowded = broadcast_if_few(crowded)
         again = distinct.join(crowded, "anchor", "left_semi")
         again = again.selectExpr("piece AS key", "bytes", "copies")
-        found = _sort_in_blocks(distinct.join(crowded, "anchor", "left_anti"), length)
-        found = found.union(_repeated_starts(again, length, anchor_length=length))
-    places = pieces.select("piece", "key", "start").join(stored(found), "piece")
-    return places.selectExpr("key", "start + first AS first", "start + last AS last")
+        again = _repeated_spans(again, length, length).select("key", F.inline("spans"))
+        found = _sort_in_blocks(distinct.join(crowded, "anchor", "left_anti"), length).union(again)
+    places = pieces.selectExpr("piece", "key", "start AS offset").join(stored(found), "piece")
+    span = F.expr("struct(offset + start AS start, offset + end AS end)")
+    spans = places.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return stored(spans.select("key", _merged(F.col("spans")).alias("spans")))
 
 
 def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
@@ -102,7 +101,7 @@ def _sort_in_blocks(pieces: DataFrame, length: int) -> DataFrame:
     block = F.pmod(F.xxhash64("anchor"), F.lit(total // BLOCK_BYTES + 1)).alias("block")
     blocks = pieces.select(block, "piece", "bytes", "copies").groupBy("block")
     return blocks.applyInArrow(
-        lambda block: _repeats_in_block(block, length), "piece binary, first long, last long"
+        lambda block: _repeats_in_block(block, length), "piece binary, start long, end long"
     )
 
 
@@ -127,8 +126,8 @@ def _repeats_in_block(block: pa.Table, length: int) -> pa.Table:
     return pa.table(
         {
             "piece": block["piece"].take(owners[opens]),
-            "first": within[opens],
-            "last": within[np.roll(opens, -1)],
+            "start": within[opens],
+            "end": within[np.roll(opens, -1)] + length,
         }
     )
 
