@@ -99,7 +99,9 @@ def fit_rates(
     """
     rated = members.withColumn("rate", (F.col("n_tokens") > 0).cast("double"))
     available = expected = _totals(rated, len(domains))
-    wanted = _wanted(domains, available, recipe)
+    # Tokens count towards what a domain can supply only as far as their document is the domain's.
+    own = rated.withColumn("posteriors", F.transform("posteriors", lambda share: share * share))
+    wanted = _wanted(domains, _totals(own, len(domains)), sum(available), recipe)
     if wanted is None:
         return rated, available, available
     ceiling = F.when(F.col("n_tokens") > 0, recipe.max_rate).otherwise(0.0)
@@ -122,9 +124,11 @@ def fit_rates(
     return rated, wanted, expected
 
 
-def _wanted(domains: list[str], available: list[float], recipe: Recipe) -> list[float] | None:
+def _wanted(
+    domains: list[str], supplies: list[float], corpus_tokens: float, recipe: Recipe
+) -> list[float] | None:
     """The tokens wanted of each domain, or nothing if no domain with a weight has a token."""
-    present = {name: tokens for name, tokens in zip(domains, available, strict=True) if tokens >= 1}
+    present = {name: tokens for name, tokens in zip(domains, supplies, strict=True) if tokens >= 1}
     asked = {name: weight for name, weight in recipe.weights.items() if weight > 0}
     if present and (absent := sorted(asked.keys() - present.keys())):
         warnings.warn(f"The corpus has no tokens of {', '.join(absent)}.", stacklevel=3)
@@ -135,7 +139,7 @@ def _wanted(domains: list[str], available: list[float], recipe: Recipe) -> list[
     total = recipe.total_tokens
     if total is None:
         limits = (recipe.max_rate * present[name] / share for name, share in shares.items())
-        total = min(sum(available), *limits)
+        total = min(corpus_tokens, *limits)
     return [total * shares.get(name, 0.0) for name in domains]
 
 
