@@ -2,6 +2,6 @@
 
 Bars are corrected days after the fact, and one symbol can make up a third of the feed. A watermark
 would drop the former, and per-key state functions would put the latter in one task. So a stream
-whose result must be whole keeps its state in warehouse tables, partitioned by day, and folds each
+whose result must be whole keeps its state in warehouse tables, partitioned by time, and folds each
 micro-batch into them with ordinary distributed joins and aggregates.
 """
