@@ -19,7 +19,9 @@ def document_key() -> Column:
     Nulls inside a struct are equal in joins, so findings get back to the right rows even where
     ids are null or used twice. Only rows that repeat both id and text share a key.
     """
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    # Nullable like a key read back from Parquet, or joins would cast it and lose its partitioning.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")
+    return F.struct(F.col("doc_id"), text_hash).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
