@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import let, or_empty, steps
-from quotemill.llm.frames import broadcast_if_few, document_key, keyed, stored
+from quotemill.llm.frames import broadcast_if_few, by_shuffle, document_key, keyed, stored
 from quotemill.operators.skew import join_summary
 
 # Hashes in a sketch beyond those that a contained item may lack: one common phrase is no candidate.
@@ -113,7 +113,7 @@ def _verified(
     vocabulary = broadcast_if_few(shingles.select("shingle"))
     present = present.join(vocabulary, "shingle", "left_semi")
     wanted = candidates.join(shingles, "wording")
-    shared = wanted.join(present, ["key", "shingle"], "left_semi")
+    shared = wanted.join(by_shuffle(present), ["key", "shingle"], "left_semi")
     shared = shared.groupBy("key", "wording", "size").agg(F.count("*").alias("shared"))
     enough = F.col("size") - F.col("shared") <= _may_lack(F.col("size"), threshold)
     return shared.where(enough).selectExpr("key", "wording", "shared / size AS containment")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import let, steps, words_of
-from quotemill.llm.frames import document_key, keyed, stored
+from quotemill.llm.frames import by_shuffle, document_key, keyed, stored
 from quotemill.operators.skew import join_summary
 
 FIELD = "<*>"
@@ -86,7 +86,7 @@ def _suspect_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     parts = parts.select("key", F.posexplode("lines").alias("line_no", "parts"))
     parts = parts.select("key", "line_no", F.explode("parts").alias("part"))
     common = parts.groupBy("part").count().where(F.col("count") >= tree.min_docs).select("part")
-    wanted = join_summary(parts, common, ["part"], "left_semi")
+    wanted = join_summary(by_shuffle(parts), common, ["part"], "left_semi")
     wanted = stored(wanted.groupBy("key").agg(F.collect_set("line_no").alias("wanted")))
 
     def picked(lines: Column) -> Column:
@@ -114,8 +114,8 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = shapes.select("shape", "copies", cell)
     supports = tokens.groupBy("cell").agg(F.sum("copies").alias("support"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "support")))["support"]
-    supports = join_summary(tokens, supports, ["cell"]).groupBy("shape")
-    supported = shapes.join(supports.agg(in_order.alias("supports")), "shape")
+    supports = join_summary(by_shuffle(tokens), supports, ["cell"]).groupBy("shape")
+    supported = shapes.join(by_shuffle(supports.agg(in_order.alias("supports"))), "shape")
     size = F.size("supports")
     share = F.ceil(size * F.lit(tree.similarity).cast("decimal(10,9)")).cast("int")
     n_staying = F.greatest(share, size - tree.max_fields, F.lit(1))

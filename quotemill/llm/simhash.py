@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import constant, utf8
-from quotemill.llm.frames import document_key, keyed, stored
+from quotemill.llm.frames import by_shuffle, document_key, keyed, stored
 from quotemill.operators.components import smallest_members
 from quotemill.operators.skew import join_summary
 from quotemill.session import send_with_tasks
@@ -87,7 +87,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .where("fingerprint & first_flip = first_flip")
         .selectExpr("table", "(fingerprint ^ flips) & mask AS bucket", "fingerprint")
     )
-    matches = lookups.join(entries, ["table", "bucket"])
+    matches = by_shuffle(lookups).join(entries, ["table", "bucket"])
     distance = F.expr("bit_count(fingerprint ^ other)")
     return matches.where(distance.between(1, max_distance)).select("fingerprint", "other")
 

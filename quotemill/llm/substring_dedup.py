@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.anchors import anchor_runs
 from quotemill.llm.columns import concat_bytes, utf8
-from quotemill.llm.frames import broadcast_if_few, document_key, stored
+from quotemill.llm.frames import broadcast_if_few, by_shuffle, document_key, stored
 from quotemill.llm.suffix_array import BUCKET_SUFFIXES, prefixes, sorted_buckets
 from quotemill.operators.skew import join_summary
 from quotemill.session import send_with_tasks
@@ -83,7 +83,8 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFra
     runs = anchor_runs(F.col("bytes"), length, anchor_length).alias("runs")
     runs = stored(texts.select("key", "copies", runs)).select("key", "copies", F.inline("runs"))
     counts = runs.groupBy("anchor").agg(F.expr("sum(copies * occurrences) AS total"))
-    shared = join_summary(runs, counts.where("total > 1").select("anchor"), ["anchor"], "left_semi")
+    recurring = counts.where("total > 1").select("anchor")
+    shared = join_summary(by_shuffle(runs), recurring, ["anchor"], "left_semi")
     wanted = F.collect_set(F.struct("anchor", "start", "n_starts")).alias("runs")
     wanted = stored(shared.groupBy("key").agg(wanted))
 
