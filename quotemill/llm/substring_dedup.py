@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.anchors import anchor_runs
-from quotemill.llm.columns import concat_bytes, utf8
-from quotemill.llm.frames import broadcast_if_few, by_shuffle, document_key, stored
+from quotemill.llm.columns import concat_bytes, let, utf8
+from quotemill.llm.frames import broadcast_if_few, by_shuffle, document_key, keyed, stored
 from quotemill.llm.suffix_array import BUCKET_SUFFIXES, prefixes, sorted_buckets
 from quotemill.operators.skew import join_summary
 from quotemill.session import send_with_tasks
@@ -41,18 +41,28 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     empty and shorter texts lose nothing. Repeated rows are copies of each other, and a null id is
     like any other. Texts of any length are searched whole.
     """
+    cut = _cut(docs.select("doc_id", "text"), length)
+    return cut.selectExpr("row.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "kept")
+
+
+def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """The rows with what `remove_repeats` keeps as their `text`, and otherwise unchanged.
+
+    The rest of a character that a span cuts through becomes U+FFFD. A null text stays null.
+    """
+    text = F.when(F.col("row.text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string")))
+    return _cut(docs, length).select(F.inline(F.array(F.col("row").withField("text", text))))
+
+
+def _cut(docs: DataFrame, length: int) -> DataFrame:
+    """Each `row` with its text's `bytes`, their removed `spans` and those that are `kept`."""
     if length < 1:
         raise ValueError("A repeat must be at least one byte long.")
-    texts = docs.select(document_key(), utf8("text").alias("bytes"))
-    anchor_length = math.ceil(length * ANCHOR_SHARE)
-    spans = _repeated_spans(texts.withColumn("copies", F.lit(1)), length, anchor_length)
-    cut = texts.join(spans, "key", "left")
-    return cut.withColumn("spans", F.coalesce("spans", F.array())).select(
-        "key.doc_id",
-        F.length("bytes").cast("long").alias("n_bytes"),
-        "spans",
-        _between(F.col("bytes"), F.col("spans")).alias("kept"),
-    )
+    texts = docs.select(document_key(), utf8("text").alias("bytes"), F.lit(1).alias("copies"))
+    spans = _repeated_spans(texts, length, anchor_length=math.ceil(length * ANCHOR_SHARE))
+    cut = keyed(docs).join(spans, "key", "left")
+    cut = cut.withColumns({"bytes": utf8("row.text"), "spans": F.coalesce("spans", F.array())})
+    return cut.withColumn("kept", let(F.col("bytes"), lambda data: _between(data, F.col("spans"))))
 
 
 def _repeated_spans(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:

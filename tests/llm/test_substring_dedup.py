@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm import queries, substring_dedup, suffix_array
-from quotemill.llm.substring_dedup import remove_repeats
+from quotemill.llm.substring_dedup import remove_repeats, without_repeats
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from tests.support.compare import rows_of
 
@@ -88,6 +88,13 @@ def test_odd_rows(odd_docs):
     assert by_operator(odd_docs, 200) == by_counting(ODD_ROWS, 200)
 
 
+def test_cleaned_rows_keep_their_columns(odd_docs):
+    cleaned, copied = without_repeats(odd_docs), (prose(1), prose(5))
+    assert cleaned.dtypes == odd_docs.dtypes
+    expected = Counter((doc_id, "" if text in copied else text) for doc_id, text in ODD_ROWS)
+    assert bag(cleaned, "doc_id", "text") == expected
+
+
 def test_an_empty_table(no_docs):
     assert not by_operator(no_docs, 200)
 
