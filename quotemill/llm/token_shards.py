@@ -27,7 +27,7 @@ from quotemill.storage.location import Location
 
 send_with_tasks(__name__)
 
-_INDEX = "slot long, sequence long, n_tokens long, doc_ids array<long>"
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -129,8 +129,9 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
             with _open(_shard_file(path, shard)) as file:
                 if file.size() != len(slots) * manifest.stride:
                     raise OSError(f"Shard {shard} of {path} doesn't have the manifest's size.")
-                tokens = pa.array((file.read(manifest.stride) for _ in slots), pa.binary())
-            yield pa.record_batch({"slot": np.array(slots, np.int64), "tokens": tokens})
+                for some in np.array_split(slots, file.size() // _BATCH_BYTES + 1):
+                    tokens = pa.array([file.read(manifest.stride) for _ in some], pa.binary())
+                    yield pa.record_batch({"slot": some, "tokens": tokens})
 
     shards = spark.range(manifest.n_shards, numPartitions=max(1, manifest.n_shards))
     return shards.mapInArrow(sequences, "slot long, tokens binary").selectExpr(
@@ -178,14 +179,16 @@ def _fragments(stream: DataFrame, manifest: Manifest) -> DataFrame:
 
 
 def _write_range(fragments: DataFrame, shards: range, path: str, manifest: Manifest) -> None:
-    def write_shard(key: tuple, fragments: pa.Table) -> pa.Table:
+    def write_shard(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         slots = manifest.slots(key[0].as_py())
         ids = np.full((len(slots), manifest.sequence_length), manifest.pad_id, manifest.dtype)
-        for fragment in fragments.to_pylist():
+        for fragment in (fragment for batch in batches for fragment in batch.to_pylist()):
             tokens, offset = np.frombuffer(fragment["tokens"], manifest.dtype), fragment["offset"]
             ids[fragment["slot"] - slots.start, offset : offset + len(tokens)] = tokens
         _publish(_shard_file(path, key[0].as_py()), ids.data)
-        return pa.table({"n_sequences": [len(slots)]})
+        yield pa.record_batch({"n_sequences": [len(slots)]})
 
     shard = F.expr(f"int(slot div {manifest.shard_sequences})").alias("shard")
     mine = fragments.select(shard, "slot", "offset", "tokens")

@@ -3,7 +3,6 @@
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +19,8 @@ send_with_tasks(__name__)
 
 # How the GPT-2 family of vocabularies splits a text before merging its bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED_WORDS = 1 << 19
-_BYTES_AT_ONCE = 8 << 20
+_REMEMBERED_WORDS = 340_000
+_BYTES_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -61,12 +60,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids_of = _encoding(ranks).encode_ordinary
-
-            @lru_cache(_REMEMBERED_WORDS)
-            def packed(word: bytes) -> bytes:
-                return np.array(ids_of(word.decode(errors="replace")), dtype).tobytes()
-
+            packed = _PackedIds(ranks, dtype).__getitem__
             for texts in batches:
                 step = max(1, len(texts) * _BYTES_AT_ONCE // max(1, texts.nbytes))
                 for start in range(0, len(texts), step):
@@ -75,10 +69,25 @@ class Tokenizer:
                     ids = pa.array(map(packed, distinct.dictionary.to_pandas()), pa.binary())
                     ids = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
                     yield pc.binary_join(ids, b"")
+            pa.default_memory_pool().release_unused()
 
         return F.concat(encode(utf8(text)), F.lit(np.array([self.end_id], dtype).tobytes()))
 
 
+class _PackedIds(dict):
+    """The packed ids of words. The first to come up, mostly common ones, are remembered."""
+
+    def __init__(self, ranks: dict[bytes, int], dtype: np.dtype):
+        self._ids_of = _encoding(ranks).encode_ordinary
+        self._dtype = dtype
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = np.array(self._ids_of(word.decode(errors="replace")), self._dtype).tobytes()
+        if len(self) < _REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+
 def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
