@@ -12,6 +12,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, with `value` computed once per row.
 
     Catalyst would inline it into the lambdas of `body`, and so compute it once per array element.
+    Even a stored binary column would be copied whole each time.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 

@@ -98,12 +98,14 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFra
     wanted = F.collect_set(F.struct("anchor", "start", "n_starts")).alias("runs")
     wanted = stored(shared.groupBy("key").agg(wanted))
 
-    def cut(run: Column) -> Column:
-        data = F.substring("bytes", run["start"] + 1, run["n_starts"] + (length - 1))
-        return run.dropFields("n_starts").withField("bytes", data)
+    def cut(data: Column) -> Column:
+        def piece(run: Column) -> Column:
+            own = F.substring(data, run["start"] + 1, run["n_starts"] + (length - 1))
+            return run.dropFields("n_starts").withField("bytes", own)
 
-    pieces = texts.join(wanted, "key")
-    pieces = pieces.select("key", "copies", F.inline(F.transform("runs", cut)))
+        return F.transform("runs", piece)
+
+    pieces = texts.join(wanted, "key").select("key", "copies", F.inline(let(F.col("bytes"), cut)))
     return pieces.withColumn("piece", F.unhex(F.substring(F.sha2("bytes", 256), 1, 32)))
 
 

@@ -16,9 +16,10 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.llm.columns import let
 from quotemill.llm.feistel import permute
 from quotemill.llm.frames import releasing_shuffles, stored, stripe_bases, stripe_of
 from quotemill.llm.tokenizer import Tokenizer
@@ -168,13 +169,21 @@ def _fragments(stream: DataFrame, manifest: Manifest) -> DataFrame:
         return pa.array(permute(sequences.to_numpy(), manifest.n_sequences, manifest.key))
 
     length, width = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
-    first = f"greatest(start, number * {length})"
-    count = f"(least(start + n_tokens, (number + 1) * {length}) - {first})"
-    fragment = f"""struct(
-        number AS sequence, {first} % {length} AS offset, {count} AS n_tokens,
-        substring(tokens, ({first} - start) * {width} + 1, {count} * {width}) AS tokens)"""
-    numbers = f"sequence(start div {length}, (start + n_tokens - 1) div {length})"
-    fragments = stream.selectExpr("doc_id", f"inline(transform({numbers}, number -> {fragment}))")
+    start, end = F.col("start"), F.col("start") + F.col("n_tokens")
+    numbers = F.expr(f"sequence(start div {length}, (start + n_tokens - 1) div {length})")
+
+    def fragment(tokens: Column, number: Column) -> Column:
+        first = F.greatest(start, number * length)
+        count = F.least(end, (number + 1) * length) - first
+        return F.struct(
+            number.alias("sequence"),
+            (first % length).alias("offset"),
+            count.alias("n_tokens"),
+            F.substring(tokens, (first - start) * width + 1, count * width).alias("tokens"),
+        )
+
+    cut = let(F.col("tokens"), lambda tokens: F.transform(numbers, lambda n: fragment(tokens, n)))
+    fragments = stream.select("doc_id", F.inline(cut))
     return fragments.withColumn("slot", slot_of("sequence"))
 
 

@@ -142,7 +142,10 @@ def _record(date: str) -> Column:
 
 
 def _slices(name: str, size: int) -> Column:
-    return F.transform(steps(F.length(name), size), lambda at: F.substring(name, at + 1, size))
+    def cut(data: Column) -> Column:
+        return F.transform(steps(F.length(data), size), lambda at: F.substring(data, at + 1, size))
+
+    return let(F.col(name), cut)
 
 
 def _record_id(name: Column) -> Column:
