@@ -70,12 +70,12 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def by_shuffle(exploded: DataFrame) -> DataFrame:
-    """Keep both sides of the next join from being broadcast.
+def by_shuffle(rows: DataFrame) -> DataFrame:
+    """Keep both sides of the next join from being broadcast, as both grow with the corpus.
 
-    The planner sizes exploded rows, and aggregates of them, by the far smaller table they are from.
+    The planner would size them by the compressed table that they are read or exploded from.
     """
-    return exploded.hint("merge")
+    return rows.hint("merge")
 
 
 def stripe_of(order: Column, groups: int = 1) -> Column:

@@ -42,7 +42,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     any length are parsed whole.
     """
     dropped = _boilerplate(docs, tree).groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
-    rows = keyed(docs).join(stored(dropped), "key", "left")
+    rows = keyed(docs).join(by_shuffle(stored(dropped)), "key", "left")
     dropped = F.coalesce("dropped", F.array())
 
     def cleaned(lines: Column) -> Column:
@@ -96,7 +96,7 @@ def _suspect_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
         return F.transform("wanted", line)
 
-    lines = texts.join(wanted, "key")
+    lines = texts.join(by_shuffle(wanted), "key")
     lines = lines.select("key", F.inline(let(_lines("text"), picked)))
     return lines.withColumn("shape", _digest("masked"))
 

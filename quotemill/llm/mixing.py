@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.columns import constant, or_empty, steps, uniform, words_of
 from quotemill.llm.domains import DomainClassifier
-from quotemill.llm.frames import document_key, keyed, stored
+from quotemill.llm.frames import by_shuffle, document_key, keyed, stored
 from quotemill.operators.skew import join_summary
 from quotemill.session import materialize
 
@@ -61,7 +61,7 @@ class Mixture:
     def apply(self, docs: DataFrame) -> DataFrame:
         """Each row of the fitted documents, unchanged, as many times as it was drawn."""
         drawn = self.plan.where("copies > 0").select("key", "copies").distinct()
-        rows = join_summary(keyed(docs), drawn, ["key"])
+        rows = join_summary(by_shuffle(keyed(docs)), drawn, ["key"])
         return rows.select("row", F.explode(steps(F.col("copies")))).select("row.*")
 
 

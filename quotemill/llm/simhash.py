@@ -53,7 +53,7 @@ def drop_near_duplicates(
     classes = _classes(docs, shingle_words, max_distance)
     keepers = stored(classes.groupBy("root").agg(F.min(precedence)["key"].alias("key")))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = keyed(docs).join(keepers, "key", "left_semi").withColumn("copy", copy)
+    kept = keyed(docs).join(by_shuffle(keepers), "key", "left_semi").withColumn("copy", copy)
     return kept.where("copy = 1").select("row.*")
 
 

@@ -60,7 +60,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
         raise ValueError("A repeat must be at least one byte long.")
     texts = docs.select(document_key(), utf8("text").alias("bytes"), F.lit(1).alias("copies"))
     spans = _repeated_spans(texts, length, anchor_length=math.ceil(length * ANCHOR_SHARE))
-    cut = keyed(docs).join(spans, "key", "left")
+    cut = keyed(docs).join(by_shuffle(spans), "key", "left")
     cut = cut.withColumns({"bytes": utf8("row.text"), "spans": F.coalesce("spans", F.array())})
     return cut.withColumn("kept", let(F.col("bytes"), lambda data: _between(data, F.col("spans"))))
 
@@ -105,7 +105,8 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFra
 
         return F.transform("runs", piece)
 
-    pieces = texts.join(wanted, "key").select("key", "copies", F.inline(let(F.col("bytes"), cut)))
+    pieces = texts.join(by_shuffle(wanted), "key")
+    pieces = pieces.select("key", "copies", F.inline(let(F.col("bytes"), cut)))
     return pieces.withColumn("piece", F.unhex(F.substring(F.sha2("bytes", 256), 1, 32)))
 
 

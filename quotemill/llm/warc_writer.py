@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import concat_bytes, let, steps, utf8
-from quotemill.llm.frames import hadoop_path, releasing_shuffles, stored
+from quotemill.llm.frames import broadcast_if_few, hadoop_path, releasing_shuffles, stored
 from quotemill.session import send_with_tasks
 from quotemill.storage.location import Location
 
@@ -90,7 +90,7 @@ def _captures(pages: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id"))["record_id"]
     repeats = captures.groupBy("content").agg(first.alias("first"), F.count("*").alias("copies"))
     repeats = stored(repeats.where("copies > 1").drop("copies"))
-    captures = captures.join(repeats, "content", "left")
+    captures = captures.join(broadcast_if_few(repeats), "content", "left")
     return captures.withColumn("refers_to", F.nullif("first", "record_id"))
 
 
