@@ -4,6 +4,9 @@ A short item is never similar to a long document, so the search is one-sided: an
 its smallest shingle hashes, and the share of them that a document has estimates the containment.
 Items are partitioned by size, and each partition's sketches are just long enough that no contained
 item can be missed. Candidates are then verified on the shingles themselves.
+
+Each pass over the corpus goes through a sieve of bounded size first. So even a benchmark that is
+too large to broadcast moves little more than the shingles and documents that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.columns import let, or_empty, steps
 from quotemill.llm.frames import broadcast_if_few, by_shuffle, document_key, keyed, stored
+from quotemill.llm.sieve import Sieve
 from quotemill.operators.skew import join_summary
 
 # Hashes in a sketch beyond those that a contained item may lack: one common phrase is no candidate.
@@ -56,7 +60,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds no item, unchanged and as often as they came."""
     leaks = stored(_leaks(docs, benchmark, shingle_words, threshold).select("key").distinct())
-    return keyed(docs).join(broadcast_if_few(leaks), "key", "left_anti").select("row.*")
+    rows, leaking = keyed(docs), Sieve(leaks, "key.doc_id")
+    cleared = leaking.possible(rows, "key.doc_id").join(by_shuffle(leaks), "key", "left_anti")
+    return leaking.ruled_out(rows, "key.doc_id").union(cleared).select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -99,6 +105,7 @@ def _sketches(shingles: DataFrame, width: int, threshold: float) -> DataFrame:
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     """The pairs of `key` and `wording` whose estimated containment is high enough."""
     hashes = texts.select("key", F.explode(_shingle_hashes(_words(), width)).alias("hash"))
+    hashes = Sieve(sketches, "hash").possible(hashes, "hash")
     hits = hashes.join(broadcast_if_few(sketches), "hash").groupBy("key", "wording", "hits_needed")
     hits = hits.agg(F.size(F.collect_set("rank")).alias("hits"))
     return hits.where("hits >= hits_needed").select("key", "wording")
@@ -108,10 +115,9 @@ def _verified(
     texts: DataFrame, candidates: DataFrame, shingles: DataFrame, width: int, threshold: float
 ) -> DataFrame:
     """The candidates that reach the threshold on the shingles' text, with their `containment`."""
-    suspects = texts.join(broadcast_if_few(candidates.select("key")), "key", "left_semi")
+    suspects = Sieve(candidates, "key.doc_id").possible(texts, "key.doc_id")
     present = suspects.select("key", F.explode(_shingles(_words(), width)).alias("shingle"))
-    vocabulary = broadcast_if_few(shingles.select("shingle"))
-    present = present.join(vocabulary, "shingle", "left_semi")
+    present = Sieve(shingles, "shingle").possible(present, "shingle")
     wanted = candidates.join(shingles, "wording")
     shared = wanted.join(by_shuffle(present), ["key", "shingle"], "left_semi")
     shared = shared.groupBy("key", "wording", "size").agg(F.count("*").alias("shared"))

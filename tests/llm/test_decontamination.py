@@ -56,6 +56,22 @@ def test_the_threshold_itself_counts_and_neither_case_nor_distance_hides_an_item
     assert sorted(bag(found)) == [(0, 7, 0.8), (2, 7, 1.0), (3, 7, 0.8)]
 
 
+def test_a_benchmark_too_large_to_broadcast_leaves_clean_documents_where_they_are(
+    spark, monkeypatch, like_a_cluster
+):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    texts = [prose(doc_id, 2000) for doc_id in range(200)]
+    docs, before = documents(spark, enumerate(texts)), shuffled_bytes()
+    kept = decontamination.drop_contaminated(docs, items(spark, [(1, prose(7, 30))]))
+    assert bag(kept) == Counter(row for row in enumerate(texts) if row[0] != 7)
+    assert 0 < shuffled_bytes() - before < sum(map(len, texts)) / 50
+
+
 def test_a_short_item_matches_only_the_same_text(spark):
     docs = documents(spark, enumerate(["Yes, sir", f"yes sir {prose(1)}", "yes"]))
     assert bag(decontamination.find_leaks(docs, items(spark, [(1, "yes sir")]))) == {(0, 1, 1): 1}
