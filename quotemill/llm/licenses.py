@@ -3,11 +3,15 @@
 Words are ordered by how many blocks of the corpus have them, rarest first. A block that contains
 enough of a template shares one of the first few words of both, so the join is on those prefixes
 alone. Length and position rule out more pairs, and the rest are verified.
+
+One join serves all templates, on blocks that are wide enough for the longest. A match is then
+narrowed to the passages of its own template's size, so no template changes what another finds.
 """
 
 import math
 import re
 import string
+import zlib
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -26,9 +30,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: `doc_id`, `n_words`, and its `findings` in order of their `start` word.
 
-    Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. Blocks are
-    twice as long as the longest template and overlap by half, so every notice lies whole in one. A
-    notice is found in each block that has `threshold` of its distinct words, with that share as its
+    Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. A notice's
+    passages are twice its length and overlap by half, so wherever it stands it lies whole in one.
+    It is found in each passage that has `threshold` of its distinct words, with that share as its
     `containment`; a `phrase` is found at each word where it starts. Null and empty texts have no
     words and no findings. Texts are scanned whole, and each row alone, whatever its id.
     """
@@ -42,8 +46,8 @@ def scan_licenses(
     wordings = [[codes[word] for word in wording] for wording in wordings]
 
     row = F.monotonically_increasing_id().alias("row")
-    coded = stored(docs.select(row, "doc_id", _coded(or_empty("text"), vocabulary).alias("codes")))
-    stride = max(map(len, wordings))
+    coded = stored(docs.select(row, "doc_id", _coded(or_empty("text"), codes).alias("codes")))
+    stride = 2 * max(map(len, wordings))
     blocks = _blocks(coded, stride)
     ranks = _ranks_by_frequency(blocks, len(vocabulary))
     patterns = _patterns(docs, templates, wordings, ranks, threshold)
@@ -83,14 +87,22 @@ def _prefix(name: str, needed: Column) -> Column:
     return F.posexplode(F.slice(name, 1, F.size(name) - needed + 1))
 
 
-def _coded(text: Column, vocabulary: list[str]) -> Column:
-    """Each word's place in the templates' vocabulary from 1, or 0 if no template can use it."""
+def _coded(text: Column, codes: dict[str, int]) -> Column:
+    """Each word's code, or 0 if no template can use it.
+
+    Spark searches a map entry by entry, so the codes are hashed into many small ones.
+    """
+    maps = [{} for _ in range(2 * len(codes))]
+    for word, code in codes.items():
+        maps[zlib.crc32(word.encode()) % len(maps)][word] = code
+    table = constant(maps, "array<map<string, int>>")
+
+    def code_of(word: Column) -> Column:
+        own = table[(F.crc32(word.cast("binary")) % len(maps)).cast("int")]
+        return F.coalesce(own[word], F.lit(0))
+
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    known = constant(vocabulary, "array<string>")
-    return F.transform(
-        F.regexp_extract_all(lowered, F.lit(WORD), 0),
-        lambda word: F.when(word.isin(vocabulary), F.array_position(known, word)).otherwise(0),
-    ).cast("array<int>")
+    return F.transform(F.regexp_extract_all(lowered, F.lit(WORD), 0), code_of)
 
 
 def _blocks(coded: DataFrame, stride: int) -> DataFrame:
@@ -129,16 +141,19 @@ def _patterns(
 
 
 def _findings(matches: DataFrame, stride: int) -> DataFrame:
-    """A phrase is looked for only in the first half of a block, so that each place counts once."""
-    places = F.filter(
-        steps(F.lit(stride)),
-        lambda at: F.slice("codes", at + 1, F.size("wording")) == F.col("wording"),
-    )
-    offset = F.explode(F.when(F.col("phrase"), places).otherwise(F.array(F.lit(0))))
-    return matches.select("*", offset.alias("offset")).selectExpr(
-        "row",
-        "bigint(start + offset) AS start",
-        "label",
-        "phrase",
-        "overlap / size(tokens) AS containment",
+    """Phrases and passages count in the block in whose first half they start, and so only once."""
+    wording, length = F.col("wording"), F.size("wording")
+
+    def opens(at: Column) -> Column:
+        is_phrase = F.slice("codes", at + 1, length) == wording
+        return F.when(F.col("phrase"), is_phrase).otherwise((F.col("start") + at) % length == 0)
+
+    def passage(at: Column) -> Column:
+        shared = F.size(F.array_intersect(wording, F.slice("codes", at + 1, 2 * length)))
+        return F.struct((F.col("start") + at).cast("long").alias("start"), shared.alias("shared"))
+
+    passages = F.inline(F.transform(F.filter(steps(F.lit(stride)), opens), passage))
+    found = matches.select("row", "label", "phrase", "tokens", "needed", passages)
+    return found.where("shared >= needed").selectExpr(
+        "row", "start", "label", "phrase", "shared / size(tokens) AS containment"
     )

@@ -1,4 +1,4 @@
-"""The filtered join finds exactly what comparing every block with every template finds."""
+"""The filtered join finds exactly what comparing every passage with every template finds."""
 
 import random
 import re
@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from quotemill.llm import queries
-from quotemill.llm.license_templates import TEMPLATES
+from quotemill.llm.license_templates import TEMPLATES, Template
 from quotemill.llm.licenses import WORD, containment_join, scan_licenses
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table
 from tests.support.compare import rows_of, sorted_rows
@@ -21,9 +21,9 @@ def words_in(text):
 
 def plain_findings(text, percent=90):
     words, found = words_in(text), []
-    stride = max(len(words_in(template.text)) for template in TEMPLATES)
     for template in TEMPLATES:
         wording = words_in(template.text)
+        stride = len(wording)
         for at in range(0, len(words), 1 if template.phrase else stride):
             if template.phrase:
                 shared = len(set(wording)) * (words[at : at + len(wording)] == wording)
@@ -75,6 +75,17 @@ def test_no_notice_earns_the_label_of_another():
         assert one.label == other.label or other.label not in labels
 
 
+def test_a_long_template_changes_nothing_that_the_others_find(spark):
+    whole_license = prose(1, 3000, "de")
+    scattered = f"All {prose(2, 20)} rights {prose(3, 20)} reserved"
+    rows = list(enumerate([scattered, f"{prose(4, 77)} All rights reserved.", "cc by nc"]))
+    docs = documents(spark, [*rows, (3, f"{prose(5, 4000)} {whole_license}")])
+    found = scanned(docs, templates=[*TEMPLATES, Template("long", whole_license)])
+    expected = Counter((n, *plain_findings(text)) for n, text in rows)
+    assert found == expected + Counter([(3, 7000, ((3000, "long", False, 1.0),))])
+    assert (0, 43, ()) in found
+
+
 def test_odd_rows(odd_docs):
     assert scanned(odd_docs) == Counter((n, *plain_findings(text)) for n, text in ODD_ROWS)
 
