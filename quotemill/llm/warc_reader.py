@@ -9,39 +9,53 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import concat_bytes, let
-from quotemill.llm.frames import stored
+from quotemill.llm.frames import hadoop_path, stored
 from quotemill.llm.warc_writer import payload_digest
 from quotemill.operators.skew import join_summary
 from quotemill.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+_Record = tuple[bytes, bytes | None, str | None]
+
 _BATCH_BYTES = 4 << 20
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
+_SEGMENT_NUMBER = re.compile(rb"\nwarc-segment-number:[ \t]*\S", re.IGNORECASE)
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, streamed: bool | None = None) -> DataFrame:
     """The records of the plain or gzipped archives at `path`, with their segments put together.
 
     Columns: `record_id`, `record_type`, `target_uri`, `refers_to`, the whole `header`, `payload`,
     its `payload_digest`, and `fault`. The payload of an HTTP message is its body without transfer
-    framing, and is checked against the header's SHA-1; a revisit has none. A task holds one
-    compressed file at a time, which must be under 2 GB.
+    framing, and is checked against the header's SHA-1; a revisit has none.
+
+    If `streamed`, tasks read files of any size record by record, through PyArrow. That is the
+    default for mounted folders; choose it for any other store that PyArrow is set up to open.
+    Otherwise Spark hands each file over whole, and it must be under 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path).select("content")
-    records = files.mapInArrow(_split_files, "header string, block binary, fault string")
-    is_segment = header_field("WARC-Segment-Number").isNotNull()
-    records = records.where(~is_segment).union(reassemble(records.where(is_segment)))
+    if streamed is None:
+        streamed = hadoop_path(spark, path)[0].getUri().getScheme() == "file"
+    source = F.col("_metadata.file_path" if streamed else "content").alias("source")
+    files = spark.read.format("binaryFile").load(path).select(source)
+    # Reading twice costs less than shuffling or storing the records that need no reassembly.
+    schema = "header string, block binary, fault string"
+    whole = files.mapInArrow(partial(_split_files, segments=False), schema)
+    segments = files.mapInArrow(partial(_split_files, segments=True), schema)
+    records = whole.union(reassemble(segments))
 
     is_http = header_field("Content-Type").ilike("application/http%")
     block = F.when(header_field("WARC-Type").eqNullSafe("revisit"), None).otherwise(F.col("block"))
@@ -107,11 +121,14 @@ def header_field(name: str) -> Column:
     return let(F.rtrim(value), lambda value: F.when(value != "", value))
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_files(batches: Iterator[pa.RecordBatch], segments: bool) -> Iterator[pa.RecordBatch]:
+    """Either the sound segments of some files, or all their other records."""
     schema = pa.schema({"header": pa.string(), "block": pa.binary(), "fault": pa.string()})
     rows, size = [], 0
-    for content in (content for batch in batches for content in batch["content"]):
-        for header, block, fault in _records(content.as_py()):
+    for source in (source for batch in batches for source in batch["source"]):
+        for header, block, fault in _file_records(source.as_py()):
+            if segments != bool(not fault and _SEGMENT_NUMBER.search(header)):
+                continue
             rows.append({"header": header.decode(errors="replace"), "block": block, "fault": fault})
             size += len(header) + len(block or b"")
             if size >= _BATCH_BYTES:
@@ -120,11 +137,20 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _records(content: bytes) -> Iterator[tuple[bytes, bytes | None, str | None]]:
-    """A file's headers and blocks. Where its framing breaks, one row stands for all the rest."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+def _file_records(source: str | bytes) -> Iterator[_Record]:
+    """The records of a plain or gzipped file, given its URI or its content."""
+    if isinstance(source, bytes):
+        raw = io.BytesIO(source)
+    else:
+        file_system, name = FileSystem.from_uri(quote(source, safe=":/@%"))
+        raw = file_system.open_input_stream(name, compression=None)
+    with io.BufferedReader(raw, 1 << 20) as file:
+        is_gzipped = file.peek(2).startswith(b"\x1f\x8b")
+        yield from _records(gzip.GzipFile(fileobj=file) if is_gzipped else file)
+
+
+def _records(stream: io.BufferedIOBase) -> Iterator[_Record]:
+    """Headers, blocks and faults. Where the framing breaks, one row stands for all the rest."""
     header = b""
     try:
         for line in stream:

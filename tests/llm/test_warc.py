@@ -2,12 +2,14 @@
 
 import gzip
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
-from quotemill.llm import queries
+from quotemill.llm import queries, warc_reader
 from quotemill.llm.warc_reader import header_field, read_archives, resolve_revisits
 from quotemill.llm.warc_writer import PAGE_ID_FIELD, ArchiveLayout, write_archives
 from tests.llm.corpus import ODD_ROWS, bag, prose, stated, table, with_clashes
@@ -62,7 +64,8 @@ def test_tiny_segments_over_many_files_come_back_whole(spark, tmp_path, like_a_c
             data = member.unused_data
 
 
-def test_segments_are_ordered_and_verified(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [True, False])
+def test_segments_are_ordered_and_verified(spark, tmp_path, streamed):
     body = HEAD + b"4;note=1\r\nWiki\r\nA \r\npedia in\r\n\r\n0\r\nExpires: never\r\n\r\n"
     gap = segments("<gap>", body)
     records = [
@@ -77,9 +80,9 @@ def test_segments_are_ordered_and_verified(spark, tmp_path):
         record(body, record_id="<altered>", payload_digest="sha1:" + "A" * 32),
     ]
     random.Random(0).shuffle(records)
-    (tmp_path / "a.warc").write_bytes(b"".join(records[::2]))
+    (tmp_path / "a é+100%.warc").write_bytes(b"".join(records[::2]))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records[1::2])))
-    found = bag(read_archives(spark, str(tmp_path)), "record_id", "payload", "fault")
+    found = bag(read_archives(spark, str(tmp_path), streamed), "record_id", "payload", "fault")
     assert sorted(found.elements()) == [
         ("<altered>", None, "wrong digest"),
         ("<cut>", None, "broken chunks"),
@@ -102,6 +105,23 @@ def test_a_damaged_file_gives_its_sound_records_and_a_fault(spark, tmp_path):
     assert found == {(b"fine", None): 2, (None, "damaged file"): 3}
 
 
+def test_damage_inside_a_segment_shows_for_the_file_and_for_the_record(spark, tmp_path):
+    (tmp_path / "cut.warc").write_bytes(b"".join(segments("<long>", HEAD)[:3])[:-7])
+    found = bag(read_archives(spark, str(tmp_path)), "record_id", "fault")
+    assert found == {("<long>", "missing segment"): 1, (None, "damaged file"): 1}
+
+
+def test_a_file_is_never_held_whole(tmp_path):
+    (file := tmp_path / "large.warc").write_bytes(record(bytes(100_000)) * 500)
+    tracemalloc.start()
+    try:
+        sizes = Counter(len(block) for _, block, _ in warc_reader._file_records(file.as_uri()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == {100_000: 500} and peak < file.stat().st_size / 10
+
+
 def test_odd_rows(spark, tmp_path):
     rows = with_clashes(pages(spark, [(n, None, text) for n, text in ODD_ROWS]))
     firsts = {None: 2, "": 2, prose(1): -(2**63)}
