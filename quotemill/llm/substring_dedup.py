@@ -11,6 +11,7 @@ Hashes only decide where suffixes meet. Whether two are equal is decided on thei
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -126,9 +127,7 @@ def _repeats_in_block(block: pa.Table, length: int) -> pa.Table:
     fits = np.arange(len(text)) + length <= np.repeat(ends, sizes)
     repeated = fits & np.repeat(block["copies"].to_numpy() > 1, sizes)
     strings = prefixes(text, length)
-    order = np.concatenate(list(sorted_buckets(text, np.flatnonzero(fits))))
-    for offset in range(0, len(order), BUCKET_SUFFIXES):
-        suffixes = order[offset : offset + BUCKET_SUFFIXES + 1]
+    for suffixes in _neighbours(sorted_buckets(text, np.flatnonzero(fits))):
         heads = strings[suffixes]
         equal = heads[1:] == heads[:-1]
         repeated[suffixes[1:][equal]] = repeated[suffixes[:-1][equal]] = True
@@ -146,6 +145,15 @@ def _repeats_in_block(block: pa.Table, length: int) -> pa.Table:
     )
 
 
+def _neighbours(buckets: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The sorted suffixes in stretches that overlap by one. Only one bucket is held at a time."""
+    stretch = np.empty(0, np.int64)
+    for bucket in buckets:
+        for offset in range(0, len(bucket), BUCKET_SUFFIXES):
+            stretch = np.concatenate([stretch[-1:], bucket[offset : offset + BUCKET_SUFFIXES]])
+            yield stretch
+
+
 def _merged(spans: Column) -> Column:
     """Join the spans that touch or overlap. Both their starts and their ends must rise."""
 

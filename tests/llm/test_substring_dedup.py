@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -52,6 +53,13 @@ def test_the_buckets_make_up_the_suffix_array(parts):
     assert np.concatenate(buckets).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
 
 
+def test_neighbours_meet_once_within_and_across_buckets(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_SUFFIXES", 3)
+    buckets = np.split(np.arange(20), [0, 1, 1, 4, 12])
+    met = [pair for some in substring_dedup._neighbours(iter(buckets)) for pair in pairwise(some)]
+    assert met == list(pairwise(range(20)))
+
+
 def test_a_repeat_needs_the_full_length_within_single_documents(spark):
     exact, short, split = (prose(seed)[:size] for seed, size in [(1, 200), (2, 199), (3, 200)])
     texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", split[:99], split[99:], split]
