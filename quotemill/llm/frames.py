@@ -35,10 +35,15 @@ def hadoop_path(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full and with its scheme, so that it means the same outside Spark."""
+    file_system, place = hadoop_path(spark, path)
+    return file_system.makeQualified(place).toString()
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A free path in a new folder that all executors share, which ends with the application."""
-    file_system, place = hadoop_path(spark, (scratch_folder(spark, "corpus") / "data").path)
-    return file_system.makeQualified(place).toString()
+    return qualified(spark, (scratch_folder(spark, "corpus") / "data").path)
 
 
 @contextmanager

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,7 @@ def write_token_shards(
     """
     if min(sequence_length, shard_sequences, passes) < 1:
         raise ValueError("Lengths and the number of passes must be positive.")
-    file_system, folder = FileSystem.from_uri(path)
+    file_system, folder = _locate(path)
     if file_system.get_file_info(f"{folder}/manifest.json").type != FileType.NotFound:
         raise FileExistsError(f"{path} already holds token shards.")
     file_system.create_dir(folder)
@@ -217,14 +218,19 @@ def _shard_file(path: str, shard: int) -> str:
     return f"{path}/shard-{shard:07d}.bin"
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Paths come as Spark takes them, but PyArrow wants those with a scheme escaped."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+
+
 def _open(path: str) -> pa.NativeFile:
-    file_system, name = FileSystem.from_uri(path)
+    file_system, name = _locate(path)
     return file_system.open_input_file(name)
 
 
 def _publish(path: str, data: bytes | memoryview) -> None:
     """Make a file appear whole, so that an executor lost while writing leaves no half of it."""
-    file_system, name = FileSystem.from_uri(path)
+    file_system, name = _locate(path)
     draft = f"{name.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None) as file:
         file.write(data)
