@@ -5,13 +5,16 @@
 3. Equal pieces collapse into one with a count, so that no group of copies makes a large bucket.
 4. Buckets are dealt into blocks of about `BLOCK_BYTES`. Each block's suffixes are sorted with a
    difference cover, and neighbours that agree in `length` bytes are repeats.
-5. The repeats go back to the documents, where they merge into spans.
+5. A bucket too large for a block is sorted in parts. Each part passes on one of each of its
+   strings, and only these are searched again, anchored by all of their bytes.
+6. The repeats go back to the documents, where they merge into spans.
 
 Hashes only decide where suffixes meet. Whether two are equal is decided on their bytes.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,15 @@ BLOCK_BYTES = 1 << 19
 ANCHOR_SHARE = 0.32
 
 
+class _Strings(NamedTuple):
+    """A block's strings in order of their place: the piece's row, and the start within it."""
+
+    row: np.ndarray
+    start: np.ndarray
+    rank: np.ndarray
+    is_repeat: np.ndarray
+
+
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """Remove each byte that lies in a string of `length` bytes which also starts somewhere else.
 
@@ -71,22 +83,23 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_length: int) -> DataFr
     pieces = stored(_shared_pieces(texts, length, anchor_length))
     distinct = pieces.groupBy("anchor", "piece", "bytes").agg(F.sum("copies").alias("copies"))
     distinct = stored(distinct.withColumn("size", F.length("bytes")))
-    sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
-    crowded = stored(sizes.where(F.col("size") > BLOCK_BYTES).select("anchor"))
+    sizes = distinct.groupBy("anchor").agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("parts"))
+    crowded = stored(sizes.where("parts > 1"))
     if anchor_length == length or crowded.isEmpty():
         found = _sort_in_blocks(distinct, length)
     else:
-        # A phrase in very many contexts fills one bucket. Anchoring the strings of those pieces by
-        # all of their bytes spreads them out again, or lets them collapse.
         crowded = broadcast_if_few(crowded)
-        again = distinct.join(crowded, "anchor", "left_semi")
-        again = again.selectExpr("piece AS key", "bytes", "copies")
-        again = _repeated_spans(again, length, length).select("key", F.inline("spans"))
-        found = _sort_in_blocks(distinct.join(crowded, "anchor", "left_anti"), length).union(again)
+        found = _sort_in_blocks(distinct.join(crowded, "anchor", "left_anti"), length)
+        found = found.union(_sort_in_parts(distinct.join(crowded, "anchor"), length))
     places = pieces.selectExpr("piece", "key", "start AS offset").join(stored(found), "piece")
+    return stored(_spans_by(places, "key"))
+
+
+def _spans_by(ranges: DataFrame, key: str) -> DataFrame:
+    """Each key's merged `spans`, from ranges whose `start` and `end` count from an `offset`."""
     span = F.expr("struct(offset + start AS start, offset + end AS end)")
-    spans = places.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    return stored(spans.select("key", _merged(F.col("spans")).alias("spans")))
+    spans = ranges.groupBy(key).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return spans.select(key, _merged(F.col("spans")).alias("spans"))
 
 
 def _shared_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
@@ -120,31 +133,77 @@ def _sort_in_blocks(pieces: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _sort_in_parts(pieces: DataFrame, length: int) -> DataFrame:
+    """The repeats in buckets of several `parts`, as near copies or a very common phrase make them.
+
+    Strings that many pieces share are settled within each part. One of them goes on all the same,
+    since its equal may be alone in another part.
+    """
+    part = F.pmod(F.xxhash64("piece"), F.col("parts")).alias("part")
+    parts = pieces.select("anchor", part, "piece", "bytes", "copies").groupBy("anchor", "part")
+    schema = "piece binary, offset long, size long, copies long, bytes binary"
+    ranges = stored(parts.applyInArrow(lambda block: _ranges_in_part(block, length), schema))
+    key = F.struct("piece", "offset", "copies").alias("key")
+    onward = ranges.where("bytes IS NOT NULL").select(key, "bytes", "copies")
+    across = _repeated_spans(onward, length, length).where("key.copies = 1")
+    across = across.select("key.piece", "key.offset", F.inline("spans"))
+    within = ranges.where("copies > 1").selectExpr("piece", "offset", "0L AS start", "size AS end")
+    return _spans_by(within.union(across), "piece").select("piece", F.inline("spans"))
+
+
 def _repeats_in_block(block: pa.Table, length: int) -> pa.Table:
-    text = b"".join(block["bytes"].to_pylist())
-    sizes = pc.binary_length(block["bytes"]).to_numpy().astype(np.int64)
-    ends = np.cumsum(sizes)
-    fits = np.arange(len(text)) + length <= np.repeat(ends, sizes)
-    repeated = fits & np.repeat(block["copies"].to_numpy() > 1, sizes)
-    strings = prefixes(text, length)
-    for suffixes in _neighbours(sorted_buckets(text, np.flatnonzero(fits))):
-        heads = strings[suffixes]
-        equal = heads[1:] == heads[:-1]
-        repeated[suffixes[1:][equal]] = repeated[suffixes[:-1][equal]] = True
-    starts = np.flatnonzero(repeated)
-    owners = np.searchsorted(ends, starts, side="right")
-    # Adding the owner makes a gap between pieces, where a range has to end as well.
-    opens = np.diff(starts + owners, prepend=-2) > 1
-    within = starts - (ends - sizes)[owners]
+    """The maximal ranges of each piece that repeated strings cover."""
+    strings = _ranked_strings(block, length)
+    rows, starts = strings.row[strings.is_repeat], strings.start[strings.is_repeat]
+    opens = (np.diff(rows, prepend=-1) > 0) | (np.diff(starts, prepend=0) > length)
     return pa.table(
         {
-            "piece": block["piece"].take(owners[opens]),
-            "start": within[opens],
-            "end": within[np.roll(opens, -1)] + length,
+            "piece": block["piece"].take(rows[opens]),
+            "start": starts[opens],
+            "end": starts[np.roll(opens, -1)] + length,
         }
     )
 
 
+def _ranges_in_part(block: pa.Table, length: int) -> pa.Table:
+    """Cut pieces into ranges of strings that the block has once, or in 2 or more `copies`.
+
+    Only the ranges in which strings occur for the first time have their `bytes`.
+    """
+    strings = _ranked_strings(block, length)
+    is_first = np.zeros(len(strings.rank), bool)
+    is_first[np.unique(strings.rank, return_index=True)[1]] = True
+    opens = np.diff([strings.row, strings.is_repeat, is_first], prepend=-1).any(axis=0)
+    rows, starts = strings.row[opens], strings.start[opens]
+    ends, texts = strings.start[np.roll(opens, -1)] + length, block["bytes"].to_pylist()
+    cuts = zip(rows, starts, ends, is_first[opens], strict=True)
+    onward = [texts[row][start:end] if goes_on else None for row, start, end, goes_on in cuts]
+    return pa.table(
+        {
+            "piece": block["piece"].take(rows),
+            "offset": starts,
+            "size": ends - starts,
+            "copies": 1 + strings.is_repeat[opens].astype(np.int64),
+            "bytes": pa.array(onward, pa.binary()),
+        }
+    )
+
+
+def _ranked_strings(block: pa.Table, length: int) -> _Strings:
+    """Sort a block's suffixes, and give those that agree in `length` bytes the same rank."""
+    text = b"".join(block["bytes"].to_pylist())
+    sizes = pc.binary_length(block["bytes"]).to_numpy().astype(np.int64)
+    ends = np.cumsum(sizes)
+    starts = np.flatnonzero(np.arange(len(text)) + length <= np.repeat(ends, sizes))
+    strings, ranks = prefixes(text, length), np.zeros(len(text), np.int64)
+    for suffixes in _neighbours(sorted_buckets(text, starts)):
+        heads = strings[suffixes]
+        ranks[suffixes[1:]] = ranks[suffixes[0]] + np.cumsum(heads[1:] != heads[:-1])
+    rows, ranks = np.searchsorted(ends, starts, side="right"), ranks[starts]
+    copies = np.bincount(ranks, block["copies"].to_numpy()[rows])
+    return _Strings(rows, starts - (ends - sizes)[rows], ranks, copies[ranks] > 1)
+
+
 def _neighbours(buckets: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """The sorted suffixes in stretches that overlap by one. Only one bucket is held at a time."""
     stretch = np.empty(0, np.int64)

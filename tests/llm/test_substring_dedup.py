@@ -92,6 +92,22 @@ def test_a_bucket_larger_than_a_block_is_spread_out(spark, monkeypatch):
     assert by_operator(documents(spark, rows), 200) == by_counting(rows, 200)
 
 
+def test_near_copies_do_not_make_a_row_for_each_shared_string(spark, monkeypatch):
+    counts, cut_pieces = [], substring_dedup._shared_pieces
+
+    def counted(*arguments):
+        pieces = cut_pieces(*arguments)
+        counts.append(pieces.count())
+        return pieces
+
+    monkeypatch.setattr(substring_dedup, "_shared_pieces", counted)
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 40_000)
+    passage = prose(1)[:300]
+    rows = [(n, f"{n:04d}{passage}{n * 7 % 1000:03d}") for n in range(600)]
+    assert by_operator(documents(spark, rows), 200) == by_counting(rows, 200)
+    assert len(counts) == 2 and max(counts) < 10 * len(rows)
+
+
 def test_odd_rows(odd_docs):
     assert by_operator(odd_docs, 200) == by_counting(ODD_ROWS, 200)
 
