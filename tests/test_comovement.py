@@ -5,9 +5,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill import Warehouse
-from quotemill.analytics import correlation, factor
+from quotemill.analytics import correlation, factor, partners
 from quotemill.analytics.correlation import LinkRule
 from quotemill.marts.views import prices
 from tests.support.build import days, key_of, write_closes, write_dimensions
@@ -81,6 +82,35 @@ def test_a_crowded_bucket_loses_no_pair(warehouse, monkeypatch):
     assert pairs.count() == 30 * 29 / 2
 
 
+def test_more_tiles_make_more_tasks_rather_than_longer_ones(warehouse, monkeypatch):
+    monkeypatch.setattr(correlation, "SERIES_PER_TASK", 8)
+    returns = np.random.default_rng(0).normal(0, 0.01, 260)
+    write_closes(warehouse, {f"COPY{n:02d}": closes_of(returns) for n in range(16)})
+    pairs = correlation.correlated_pairs(prices(warehouse), LinkRule(block_size=1))
+    sizes = pairs.select(F.spark_partition_id()).toArrow().to_pandas().value_counts()
+    assert sizes.sum() == 16 * 15 / 2 and len(sizes) > 20
+
+
+@pytest.mark.parametrize("high", [0, 1])
+def test_a_tile_names_the_blocks_of_all_near_signatures_in_few_rows(high):
+    random, count = np.random.default_rng(0), 200
+    sides, n_days = random.random((count, 512)) < 0.2, random.integers(40, 167, count)
+    rows = np.arange(count)
+    block = rows % (high + 1)
+    signatures = list(np.packbits(sides, axis=1).view(np.int64))
+    columns = {"symbol": rows, "home": rows, "n_days": n_days, "signature": signatures}
+    tile = pa.table(columns | {"block": block, "low": [0] * count, "high": [high] * count})
+
+    words = partners._alike(tile, 0.6).to_pandas().to_numpy()
+
+    cosine = np.cos(np.pi * (sides[:, None] != sides).mean(axis=2))
+    overlap = np.sqrt(np.minimum.outer(n_days, n_days) / np.maximum.outer(n_days, n_days))
+    meet = block[:, None] != block if high else rows[:, None] != rows
+    expected = np.argwhere(meet & (cosine >= 0.6 * np.maximum(overlap, 0.7))).tolist()
+    found = [[row, 64 * word + n] for row, word, bits in words for n in range(64) if bits >> n & 1]
+    assert found == expected and len(words) <= 4 * count < len(expected)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_loadings_are_the_first_singular_vector(spark, request, like_a_cluster, tables):
     data_dir = request.getfixturevalue(tables)
