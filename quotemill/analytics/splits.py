@@ -16,7 +16,9 @@ from quotemill.operators.series import by_symbol
 
 def split_adjusted(prices: DataFrame, dividends: DataFrame, notices: DataFrame) -> DataFrame:
     """The prices with a positive close, restated in today's shares so that a split is no return."""
-    shares_today = F.coalesce(F.product("split_ratio").over(_later()), F.lit(1.0))
+    later = F.filter("splits", lambda split: split["trade_date"] > F.col("trade_date"))
+    product = F.aggregate(later["split_ratio"], F.lit(1.0), lambda shares, ratio: shares * ratio)
+    shares_today = F.coalesce(product, F.lit(1.0))
     return with_splits(prices, dividends, notices).select(
         "symbol",
         "trade_date",
@@ -47,54 +49,90 @@ def reconcile_splits(prices: DataFrame, dividends: DataFrame, notices: DataFrame
 def with_splits(prices: DataFrame, dividends: DataFrame, notices: DataFrame) -> DataFrame:
     """The prices with a positive close, with their `split_ratio` and any that was `noticed`.
 
+    `splits` lists all of the symbol's `split_days`, newest first, and is null without any.
+    """
+    listed = F.collect_list(F.struct("trade_date", "split_ratio", "noticed"))
+    splits = split_days(prices, dividends, notices).groupBy("symbol_id")
+    splits = splits.agg(F.sort_array(listed, asc=False).alias("splits"))
+    own = F.get(F.filter("splits", lambda split: split["trade_date"] == F.col("trade_date")), 0)
+    ratios = {"split_ratio": F.coalesce(own["split_ratio"], F.lit(1.0)), "noticed": own["noticed"]}
+    return prices.where("close > 0").join(splits, "symbol_id", "left").withColumns(ratios)
+
+
+def split_days(prices: DataFrame, dividends: DataFrame, notices: DataFrame) -> DataFrame:
+    """The days on which a symbol has a `split_ratio` other than 1, or one that was `noticed`.
+
     A jump reaches from one adjusted close to the next. If days without one lie between, the split
-    is put on the day whose close moves most like it.
+    is put on the day whose close moves most like it, and of equal ones on the first.
     """
     jump, implied = Window.partitionBy("symbol_id", "jump_no"), F.col("implied")
     simple = _simple_ratio(implied)
     found = F.when(_is_near(implied, F.col("noticed")), F.col("noticed")).when(
         _is_near(implied, simple) & _stands_alone(), simple
     )
-    move = price_ratio(F.col("close"), F.lag("close").over(by_symbol()))
     misfit = F.abs(F.ln(F.col("move") * F.coalesce("found", "noticed")))
-    is_day = F.min_by("trade_date", misfit).over(jump) == F.col("trade_date")
+    order = F.when(misfit.isNotNull(), F.struct(misfit, "trade_date"))
+    is_day = F.min_by("trade_date", order).over(jump) == F.col("trade_date")
     return (
-        _with_jumps(prices, dividends, notices)
-        .withColumns({"found": found, "move": move})
-        .withColumn("found", F.max("found").over(jump))
-        .withColumn("split_ratio", F.coalesce(F.when(is_day, F.col("found")), F.lit(1.0)))
-        .withColumn("noticed", F.when(is_day, F.col("noticed")))
+        _eventful_jumps(prices, dividends, notices)
+        .withColumn("noticed", F.product("noticed").over(jump))
+        .where("close IS NOT NULL")
+        .withColumn("found", F.max(found).over(jump))
+        .withColumns({"is_day": is_day, "split_ratio": F.coalesce("found", F.lit(1.0))})
+        .where("is_day AND (split_ratio != 1 OR noticed IS NOT NULL)")
+        .select("symbol_id", "symbol", "trade_date", "split_ratio", "noticed")
     )
 
 
+def _eventful_jumps(prices: DataFrame, dividends: DataFrame, notices: DataFrame) -> DataFrame:
+    """The rows of `_with_jumps` that may bear on a split, with the ratios `before` and `after`.
+
+    All windows up to here share one sort. Ordinary days, nearly all rows, go through no other.
+    """
+    implied, in_range, n_notices = map(F.col, ("implied", "in_range", "n_notices"))
+    around = {
+        "before": _previous(implied),
+        "after": F.expr("lead(implied) IGNORE NULLS").over(by_symbol()),
+        "both_in_range": in_range & _previous(in_range),
+        "has_notice": n_notices > _previous(n_notices),
+    }
+    is_eventful = F.expr("factor IS NULL OR has_notice") | ~_is_near(implied, 1)
+    jumps = _with_jumps(prices, dividends, notices).withColumns(around)
+    return jumps.where(is_eventful).where("jump_no > 0")
+
+
 def _with_jumps(prices: DataFrame, dividends: DataFrame, notices: DataFrame) -> DataFrame:
-    """Add each price's `factor`, its `jump_no`, and the ratios `implied` and `noticed` for that.
+    """Add each price's `factor` and `move`, its `jump_no`, and the ratio `implied` for that.
 
     Notices are sorted in among the prices, so one for a day without a price counts on the next.
     """
     last_ratio = F.max_by("split_ratio", "action_id").cast("double").alias("noticed")
     noticed = notices.groupBy("symbol_id", F.col("ex_date").alias("trade_date")).agg(last_ratio)
-    priced = with_total_paid(prices.where("close > 0"), dividends)
     close, factor = F.col("close"), F.col("factor")
-    paid = (F.col("total_paid") - _nearest(F.col("total_paid"), _earlier())).cast("double")
-    explained = 1 - paid / _nearest(close, _earlier())
-    in_jump = F.product("noticed").over(Window.partitionBy("symbol_id", "jump_no"))
-    return (
-        priced.join(noticed.where("noticed > 0"), ["symbol_id", "trade_date"], "full")
-        .withColumn("factor", price_ratio(F.expr("if(adj_close > 0, adj_close, NULL)"), close))
-        .withColumn("implied", factor / _nearest(factor, _earlier()) * explained)
-        .withColumn("jump_no", F.count(factor).over(_earlier()))
-        .withColumn("noticed", F.when(F.col("jump_no") > 0, in_jump))
-        .where("close IS NOT NULL")
+    priced = prices.where("close > 0").withColumns(
+        {
+            "factor": price_ratio(F.expr("if(adj_close > 0, adj_close, NULL)"), close),
+            "in_range": F.expr("(close BETWEEN 0.9 * low AND 1.1 * high) IS NOT FALSE"),
+        }
+    )
+    timeline = priced.unionByName(noticed.where("noticed > 0"), allowMissingColumns=True)
+    paid = (F.col("total_paid") - _previous(F.col("total_paid"))).cast("double")
+    same_day = by_symbol().rangeBetween(Window.currentRow, Window.currentRow)
+    return with_total_paid(timeline, dividends).withColumns(
+        {
+            "implied": factor / _previous(factor) * (1 - paid / _previous(close)),
+            "move": price_ratio(close, F.last(close, ignorenulls=True).over(_earlier())),
+            "jump_no": F.count(factor).over(by_symbol()) - F.count(factor).over(same_day),
+            "n_notices": F.count("noticed").over(by_symbol()),
+        }
     )
 
 
 def _stands_alone() -> Column:
     implied = F.col("implied")
-    in_range = F.expr("(close BETWEEN 0.9 * low AND 1.1 * high) IS NOT FALSE")
     is_slip = _is_near(implied, F.pow(F.lit(10), F.round(F.log10(implied))))
-    is_sound = ~is_slip & in_range & _nearest(in_range, _earlier())
-    before, after = (_is_near(_nearest(implied, rows), 1) for rows in (_earlier(), _later()))
+    is_sound = ~is_slip & F.col("both_in_range")
+    before, after = (_is_near(F.col(name), 1) for name in ("before", "after"))
     return F.coalesce(before, is_sound) & F.coalesce(after, is_sound)
 
 
@@ -111,15 +149,10 @@ def _is_near(value: Column, target: Column | int) -> Column:
     return F.abs(F.try_divide(value, F.lit(target)) - 1) <= ADJUSTMENT_TOLERANCE
 
 
-def _nearest(value: Column, rows: WindowSpec) -> Column:
-    """The value on the closest of these rows that has a factor."""
-    return F.last(F.when(F.isnotnull("factor"), value), ignorenulls=True).over(rows)
+def _previous(value: Column) -> Column:
+    """The value on the latest earlier row that has a factor."""
+    return F.last(F.when(F.isnotnull("factor"), value), ignorenulls=True).over(_earlier())
 
 
 def _earlier() -> WindowSpec:
     return by_symbol().rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _later() -> WindowSpec:
-    newest_first = Window.partitionBy("symbol_id").orderBy(F.desc("trade_date"))
-    return newest_first.rowsBetween(Window.unboundedPreceding, -1)
