@@ -41,7 +41,7 @@ def reconcile_splits(prices: DataFrame, dividends: DataFrame, notices: DataFrame
         .when(_is_near(shown, noticed), "confirmed")
         .otherwise("other_ratio")
     )
-    splits = with_splits(prices, dividends, notices).where(F.coalesce(shown, noticed).isNotNull())
+    splits = split_days(prices, dividends, notices).where(F.coalesce(shown, noticed).isNotNull())
     ratios = shown.alias("shown_ratio"), noticed.alias("noticed_ratio")
     return splits.select("symbol", "trade_date", *ratios, status.alias("status"))
 

@@ -67,6 +67,12 @@ def test_adjusting_for_splits_sorts_the_prices_by_date_once(spark, awkward_dir,
     assert len(re.findall(r"\bSort \[.*trade_date", plan)) == 1
 
 
+def test_reconciling_splits_reads_and_sorts_the_prices_once(spark, awkward_dir, explain):
+    plan = explain(QUERIES["split_reconciliation"](spark, awkward_dir))
+    assert len(re.findall(r"\bSort \[.*trade_date", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*close#", plan)) == 1
+
+
 @pytest.mark.parametrize("name", ["latest_ticks", "top_movers"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, awkward_dir, explain, name):
     assert re.search(r"WindowGroupLimit .* Partial", explain(QUERIES[name](spark, awkward_dir)))
