@@ -1,5 +1,7 @@
 """Correlation groups, approximate pairs and the market factor against brute force."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -41,6 +43,22 @@ def test_a_chain_and_a_crowd_of_copies_each_make_one_group(warehouse):
     ]
 
 
+def test_a_full_tile_of_copies_is_grouped_in_little_memory():
+    size, returns = LinkRule().block_size, np.random.default_rng(0).normal(0, 0.01, 500)
+    count = 2 * size
+    columns = {"symbol": [f"COPY{n:04d}" for n in reversed(range(count))], "block": [0, 1] * size}
+    shared = {"trade_date": days(500), "log_return": returns, "low": 0, "high": 1}
+    tile = pa.table(columns | {name: [value] * count for name, value in shared.items()})
+
+    tracemalloc.start()
+    groups = correlation._local_groups(tile, LinkRule()).to_pydict()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert groups["root"] == ["COPY0000"] * count and groups["link_count"] == [size] * count
+    assert peak < 32 << 20
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_hashing_finds_nearly_all_linked_pairs_and_no_others(spark, large_sample_dir, seed):
     daily = prices(Warehouse(spark, large_sample_dir))
