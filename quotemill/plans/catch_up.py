@@ -110,23 +110,35 @@ def _daily_changes(
 
 
 def _intraday_changes(warehouse: Warehouse, staged: DataFrame) -> list[DataFrame]:
-    key = ["symbol", "ts_utc"]
-    bars = staged.groupBy(INTRADAY.next_run("staged_at").alias("run_at"), *key).count()
-    entries = materialize(_judged(warehouse, bars))
+    due = staged.withColumn("run_at", INTRADAY.next_run("staged_at"))
+    entries = _judged(warehouse, due.groupBy("run_at", "symbol").count())
     stored = warehouse.read(FACT_INTRADAY)
     named = with_symbol(stored, warehouse.read(DIM_SYMBOL))
-    firsts = _firsts(entries.where("is_known"), named, key)
-    intervals = firsts.groupBy("symbol", floor_time("ts_utc", CANDLE_MINUTES).alias("ts_5m"))
-    dates = F.broadcast(warehouse.read(PLANNED_DATES))
-    candles = intervals.agg(_earliest()).join(dates, date_of("ts_5m") == F.col("day"))
-    shown = candles.groupBy(F.greatest("run_at", "day_from").alias("run_at"))
+    firsts = _firsts(_judged(warehouse, due).where("is_known"), named, ["symbol", "ts_utc"])
     return [
         _own_counts(entries, INTRADAY.job),
-        *_growth(stored, firsts, "bar_rows"),
-        shown.agg(F.count("*").alias("candle_rows")),
+        stored.agg(F.count("*").alias("bar_rows")),
+        _bars_and_candles(warehouse, firsts),
     ]
 
 
+def _bars_and_candles(warehouse: Warehouse, firsts: DataFrame) -> DataFrame:
+    """By `run_at`: the bars that the fact gains and the candles that appear, from one pass."""
+    interval = ["symbol", "ts_5m"]
+    added = {"ts_5m": floor_time("ts_utc", CANDLE_MINUTES), "added_at": F.col("run_at")}
+    both = firsts.withColumns(added).groupingSets([interval, ["added_at"]], *interval, "added_at")
+    dates = F.broadcast(warehouse.read(PLANNED_DATES))
+    return (
+        both.agg(_earliest(), F.count("*").alias("bars"))
+        .join(dates, date_of("ts_5m") == F.col("day"), "left")
+        .groupBy(F.greatest("run_at", "day_from").alias("run_at"))
+        .agg(
+            F.expr("sum(if(added_at IS NULL, 0, bars)) AS bar_rows"),
+            F.count("day").alias("candle_rows"),
+        )
+    )
+
+
 def _carry_out(warehouse: Warehouse, clock: datetime) -> None:
     plan, log = warehouse.table(PLANNED_RUNS), warehouse.table(RUN_LOG)
     if log.marks.get(plan.spec.name, 0) == plan.version.number:

@@ -11,6 +11,7 @@ from quotemill.dashboard import slices
 from quotemill.dashboard.selection import Selection
 from quotemill.marts.candles import refresh_candles
 from quotemill.operators.skew import with_keys_in
+from quotemill.plans import catch_up
 from quotemill.queries import QUERIES
 from quotemill.sources import vendor
 from tests.support.sessions import LIKE_A_CLUSTER, session_with
@@ -109,6 +110,15 @@ def test_a_price_history_reads_only_its_months_of_a_written_fact(spark, awkward_
     assert re.search(r"PartitionFilters: .*month_sk#\d+ >= 202503", explain(prices, "formatted"))
 
 
+def test_planning_a_catch_up_shuffles_the_bars_once(spark, awkward_dir, explain):
+    tables = *schemas.STAGING, *schemas.DIMENSIONS, *schemas.FACTS
+    warehouse = Warehouse(spark, awkward_dir).fork(*tables)
+    catch_up._plan_members(warehouse, catch_up._in_nightly_runs(warehouse.read(schemas.STG_PRICE)))
+    changes = catch_up._intraday_changes(warehouse, warehouse.read(schemas.STG_INTRADAY))
+    plans = "".join(map(explain, changes))
+    assert len(re.findall(r"Exchange .*ts_utc", plans)) == 1 and "ExistingRDD" not in plans
+
+
 def test_vendor_frames_are_reshaped_without_a_shuffle(spark, awkward_dir, explain):
     frames = Warehouse(spark, awkward_dir).read(schemas.VENDOR_DAILY)
     assert shuffles(explain(vendor.extract_prices(frames))) == 0
