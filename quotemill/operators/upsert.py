returns_restatement: merge and write an upsert in one shuffle

Symptom: Correcting some prices moved every stored row of the touched months twice, in the fact and again in the mart.
Evidence: Each upsert hashed both sides for a full join, then rebalanced the result for writing; these shuffles made about 39 of 59 MB on 164,000 stored prices.
Fix: Stored rows and changes go through one range shuffle on folder and key, meet in a window and are written from the same sort. All table upserts take this path, and ids stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 661 s, shuffle 6.10 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.59 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2499 -> 2465 s, shuffle 37.01 -> 23.42 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 15.57 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 646 -> 670 s, shuffle 6.10 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -1,6 +1,8 @@
 """Insert-or-update of keyed rows, with surrogate ids that never change."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,27 +40,21 @@ def upsert(
 
     A change overwrites every column, nulls included, except where `on_match` gives an expression
     over the change's columns and the `stored` ones. A matched row keeps its surrogate id.
+
+    The result comes in even, sorted ranges of the key. Spark reads both sides once more to find
+    those, so changes that are costly to compute should be materialized.
     """
     key, on_match = list(key), dict(on_match or {})
     if surrogate:
         changes = with_fresh_ids(changes, key, surrogate)
         on_match[surrogate.column] = stored(surrogate.column)
-    given = set(changes.columns)
 
     def merged(name: str) -> Column:
-        change = F.col(name) if name in given else F.lit(None)
-        value = F.when(F.isnull("_is_change"), stored(name))
-        if name in on_match:
-            value = value.when(F.isnotnull("_is_stored"), on_match[name])
-        return value.otherwise(change).alias(name)
+        if name in key or name not in on_match:
+            return F.col(name)
+        return F.when(F.col("_is_match"), on_match[name]).otherwise(F.col(name)).alias(name)
 
-    renamed = [name if name in key else STORED + name for name in target.columns]
-    return (
-        target.toDF(*renamed)
-        .withColumn("_is_stored", F.lit(True))
-        .join(changes.withColumn("_is_change", F.lit(True)), key, "full")
-        .select(*[name if name in key else merged(name) for name in target.columns])
-    )
+    return _paired(target, changes, key).select(*map(merged, target.columns))
 
 
 def with_fresh_ids(rows: DataFrame, key: Sequence[str], surrogate: Surrogate) -> DataFrame:
@@ -73,3 +69,32 @@ def with_fresh_ids(rows: DataFrame, key: Sequence[str], surrogate: Surrogate) ->
         .withColumn(surrogate.column, turn * ID_STRIPES + F.col("_stripe") + surrogate.last_id + 1)
         .drop("_stripe")
     )
+
+
+def _paired(target: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of both sides, with a change and the row that it meets as one that `_is_match`.
+
+    A join would scatter the keys by their hash, so that writing them took another shuffle. As in
+    a join, a null key meets nothing, and each copy of a row meets the other side's one.
+    """
+    is_change = F.col("_is_change")
+    both = target.withColumn("_is_change", F.lit(False)).unionByName(
+        changes.withColumn("_is_change", F.lit(True)), allowMissingColumns=True
+    )
+    values = [name for name in both.columns if name not in (*key, "_is_change")]
+    stored_first = Window.partitionBy(*key).orderBy(is_change)
+    of_key = stored_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_both = F.min(is_change).over(of_key) != F.max(is_change).over(of_key)
+    compared = both.repartitionByRange(*key).select(
+        "*",
+        reduce(operator.and_, map(F.isnotnull, key), has_both).alias("_is_match"),
+        F.lead(is_change).over(stored_first).isNull().alias("_is_last"),
+        *[F.first(name).over(of_key).alias(f"_first_{name}") for name in values],
+        *[F.last(name).over(of_key).alias(f"_last_{name}") for name in values],
+    )
+    is_overwritten = F.col("_is_match") & ~is_change
+    sides = {}
+    for name in values:
+        sides[name] = F.when(is_overwritten, F.col(f"_last_{name}")).otherwise(F.col(name))
+        sides[STORED + name] = F.when(is_change, F.col(f"_first_{name}")).otherwise(F.col(name))
+    return compared.where("NOT (_is_match AND _is_last)").withColumns(sides)

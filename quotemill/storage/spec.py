@@ -46,6 +46,16 @@ class TableSpec:
         """The columns that are never null."""
         return [*(name for key in self.unique_keys for name in key), *self.not_null]
 
+    @property
+    def folder_columns(self) -> dict[str, Column]:
+        """The column that names a row's folder, if the table is partitioned."""
+        return {self.partitioning.column: self.partition()} if self.partitioning else {}
+
+    @property
+    def file_order(self) -> list[str]:
+        """The columns by which rows are sorted for writing."""
+        return list(dict.fromkeys([*self.folder_columns, *self.key]))
+
     def partition(self) -> Column:
         """The partition that a row falls in."""
         return self.partitioning.value() if self.partitioning else F.lit(WHOLE)
@@ -54,8 +64,15 @@ class TableSpec:
         """Just the declared columns, in their order and types. Lineage may be absent."""
         return self._typed(rows, absent=set(self.lineage) - set(rows.columns))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows ready to be written: in evenly sized tasks of few partitions, sorted by key."""
+    def arrange(self, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
+        """The rows ready to be written: in evenly sized tasks of few partitions, sorted by key.
+
+        Rows that come `in_ranges` of the `folder_columns` and the key stay in their tasks.
+        """
+        if in_ranges:
+            derived = [name for name in self.folder_columns if name not in self.fields]
+            typed = self._typed(rows, absent=(), extra=derived)
+            return typed.sortWithinPartitions(*self.file_order)
         rows = self.conform(rows)
         if not self.partitioning:
             return rows.hint("rebalance").sortWithinPartitions(*self.key)
@@ -70,8 +87,11 @@ class TableSpec:
         """No rows, in a form that lets the optimizer drop joins and unions with them."""
         return self._typed(spark.range(1), absent=self.fields).limit(0)
 
-    def _typed(self, rows: DataFrame, absent: Collection[str]) -> DataFrame:
+    def _typed(
+        self, rows: DataFrame, absent: Collection[str], extra: Collection[str] = ()
+    ) -> DataFrame:
         values = {name: "NULL" if name in absent else f"`{name}`" for name in self.fields}
         return rows.selectExpr(
-            *[f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.fields.items()]
+            *[f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.fields.items()],
+            *extra,
         )

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.upsert import Surrogate, upsert
+from quotemill.operators.upsert import Surrogate, stored, upsert, with_fresh_ids
 from quotemill.session import materialize_with
 from quotemill.storage import followers
 from quotemill.storage.location import Location
@@ -153,10 +153,12 @@ class Table:
         *,
         marks: Marks | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        in_ranges: bool = False,
     ) -> None:
         """Put `rows` in the place of the whole table, or of some of its partitions.
 
-        `check` sees the written rows before any reader does, and can raise to withhold them.
+        `check` sees the written rows before any reader does, and can raise to withhold them. Rows
+        that come `in_ranges` of the table's file order are written without a shuffle.
         """
         if partitions is None:
             kept = replace(
@@ -171,7 +173,7 @@ class Table:
                 rewritten=sorted({*self.version.rewritten, *partitions}),
                 rewritten_at=self.version.number + 1,
             )
-        self._publish(kept, rows, marks or {}, check)
+        self._publish(kept, self.spec.arrange(rows, in_ranges), marks or {}, check)
 
     def append(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
         """Add rows whose keys the table doesn't hold yet.
@@ -191,17 +193,23 @@ class Table:
         on_match: Mapping[str, Column] | None = None,
         marks: Marks | None = None,
     ) -> list[str]:
-        """Insert or overwrite one row per key.
+        """Insert or overwrite one row per key. A key never moves to another partition.
 
         Only the partitions that the changes fall in are rewritten, and these are returned. A caller
         that knows them passes them as `touched`, which saves materializing the changes.
         """
+        spec, on_match = self.spec, dict(on_match or {})
+        if spec.id_column:
+            # The merge reads the changes twice, so they get their ids before they are pinned.
+            changes = with_fresh_ids(changes, spec.key, Surrogate(spec.id_column, self.last_id()))
+            on_match[spec.id_column] = stored(spec.id_column)
         if touched is None:
             changes, touched = self.pin(changes)
         if touched:
-            ids = Surrogate(self.spec.id_column, self.last_id()) if self.spec.id_column else None
-            rows = upsert(self.read(touched), changes, self.spec.key, on_match, ids)
-            self.replace(rows, touched, marks=marks)
+            target = self.read(touched).withColumns(spec.folder_columns)
+            changes = changes.withColumns(spec.folder_columns)
+            merged = upsert(target, changes, spec.file_order, on_match)
+            self.replace(merged, touched, marks=marks, in_ranges=True)
         return touched
 
     def _partition_list(self) -> Column:
@@ -253,7 +261,7 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Returns the folder of each partition written."""
         target, partitioning = self._data / folder, self.spec.partitioning
-        writer = self.spec.arrange(rows).write
+        writer = rows.write
         if not partitioning:
             writer.parquet(target.path)
             return {WHOLE: folder}
