intraday_scheduled_stream: pick the last load while numbering bars

Symptom: Nearly every merged bar was shuffled once just to find its last load, and once more to get its id.
Evidence: On 219,000 staged rows these two shuffles wrote 8.3 and 7.9 MB, and the first removed almost no rows.
Fix: The last load is picked in the shuffle and sort that hand out the ids. Repeats are still merged before any shuffle, so a flooded bar costs one row per load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 736 s, shuffle 5.26 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.34 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 2998 -> 2600 s, shuffle 32.81 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 7.81 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 646 -> 700 s, shuffle 4.66 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.31 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import add_present
 from quotemill.operators.bars import merge_repeats
 from quotemill.operators.ranking import last_row
-from quotemill.operators.upsert import keep_stored_when, stored
+from quotemill.operators.upsert import STRIPE, in_stripes, keep_stored_when, stored
 from quotemill.quality.quarantine import screen_bars
 from quotemill.schemas import DIM_SYMBOL, FACT_INTRADAY, OHLCV, STG_INTRADAY
 from quotemill.session import materialize
@@ -50,10 +50,21 @@ class Load(NamedTuple):
     symbols: DataFrame
     claim: Claim
 
-    def write(self, bars: DataFrame, on_match: Mapping[str, Column] | None = None) -> None:
-        """Upsert one row per bar, rewriting only the hours in which known symbols have one."""
-        marks = {LOADED: self.claim.deliveries}
-        self.fact.upsert(with_symbol_id(bars, self.symbols), on_match=on_match, marks=marks)
+    def write(
+        self,
+        bars: DataFrame,
+        on_match: Mapping[str, Column] | None = None,
+        latest_by: str | None = None,
+    ) -> None:
+        """Upsert one row per bar, rewriting only the hours in which known symbols have one.
+
+        A bar may instead have a row per value of the column `latest_by`. The greatest then wins,
+        which is settled in the shuffle and sort that give the bars their ids.
+        """
+        changes, key = with_symbol_id(bars, self.symbols), self.fact.spec.key
+        if latest_by:
+            changes = last_row(in_stripes(changes, key), [STRIPE, *key], latest_by, by_sorting=True)
+        self.fact.upsert(changes, on_match=on_match, marks={LOADED: self.claim.deliveries})
 
 
 @contextmanager
@@ -108,7 +119,7 @@ def load_in_turns(load: Load, numbered: DataFrame, feed: str) -> None:
     Rows of a turn merge, and a later turn replaces an earlier one. The fact remembers each bar's
     turn, so turns may come in parts and in any order.
     """
-    latest = last_row(merge_repeats(numbered, [*BAR, "load_no"]), BAR, "load_no")
+    turns = merge_repeats(numbered, [*BAR, "load_no"])
     stored_turn, turn = _stored_load(feed), F.col("load_no")
     on_match = {
         name: F.when(stored_turn > turn, stored(name))
@@ -116,7 +127,7 @@ def load_in_turns(load: Load, numbered: DataFrame, feed: str) -> None:
         .otherwise(F.col(name))
         for name, merge in (MERGE_PARTS | {"load_no": F.greatest}).items()
     }
-    load.write(latest.withColumn("feed", F.lit(feed)), on_match)
+    load.write(turns.withColumn("feed", F.lit(feed)), on_match, latest_by="load_no")
 
 
 def with_symbol_id(bars: DataFrame, symbols: DataFrame) -> DataFrame:

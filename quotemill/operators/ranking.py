@@ -14,10 +14,18 @@ def top_rows(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
-def last_row(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each group that is greatest in `order`."""
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values)
+def last_row(
+    rows: DataFrame, keys: Sequence[str], order: Column | str, *, by_sorting: bool = False
+) -> DataFrame:
+    """The row of each group that is greatest in `order`, or nulls if that is null throughout.
+
+    `by_sorting` is cheaper for small groups that the next step needs sorted by their keys anyway.
+    """
+    names = [name for name in rows.columns if name not in keys]
+    if by_sorting:
+        values = [F.when(F.isnotnull(order), F.col(name)).alias(name) for name in names]
+        return top_rows(rows, keys, [F.desc(order)], 1, "_place").select(*keys, *values)
+    return rows.groupBy(*keys).agg(*[F.max_by(name, order).alias(name) for name in names])
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

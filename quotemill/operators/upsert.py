@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 ID_STRIPES = 16_384
 STORED = "_stored_"
+STRIPE = "_stripe"
 
 
 class Surrogate(NamedTuple):
@@ -63,12 +64,15 @@ def with_fresh_ids(rows: DataFrame, key: Sequence[str], surrogate: Surrogate) ->
     Keys are hashed onto stripes, and stripe s hands out s, s + stripes, s + 2 · stripes and so on.
     No task needs another's count, and a task that is run again hands out the same ids.
     """
-    turn = F.row_number().over(Window.partitionBy("_stripe").orderBy(*key)).cast("bigint") - 1
-    return (
-        rows.withColumn("_stripe", F.pmod(F.xxhash64(*key), F.lit(ID_STRIPES)))
-        .withColumn(surrogate.column, turn * ID_STRIPES + F.col("_stripe") + surrogate.last_id + 1)
-        .drop("_stripe")
-    )
+    striped = rows if STRIPE in rows.columns else in_stripes(rows, key)
+    turn = F.row_number().over(Window.partitionBy(STRIPE).orderBy(*key)).cast("bigint") - 1
+    fresh_id = turn * ID_STRIPES + F.col(STRIPE) + surrogate.last_id + 1
+    return striped.withColumn(surrogate.column, fresh_id).drop(STRIPE)
+
+
+def in_stripes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows by their key's `STRIPE`, so that work per key and fresh ids share a shuffle."""
+    return rows.withColumn(STRIPE, F.pmod(F.xxhash64(*key), F.lit(ID_STRIPES))).repartition(STRIPE)
 
 
 def _paired(target: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:

@@ -4,9 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.loads import daily, dimensions
+from quotemill.loads.intraday import load_in_turns, loading
 from quotemill.marts.candles import compute_candles, refresh_candles
 from quotemill.marts.returns import compute_returns, refresh_returns
 from quotemill.plans.backfill import run_backfill
@@ -25,6 +27,7 @@ from quotemill.streaming.runner import CATCH_UP, Pace
 from tests.support import build
 from tests.support.build import DAY, at, deliver, frame, poll, staged_bar, staged_price
 from tests.support.compare import assert_same, sorted_rows
+from tests.support.plans import executed_plans
 
 SOUND = staged_bar(1, "14:30", (10, 10, 9, 10, 100))
 CORRECTED = staged_bar(2, "14:30", (10, 10, 9, 9, 120), staged=at("14:41"))
@@ -188,3 +191,24 @@ def test_of_two_racing_writers_exactly_one_wins(warehouse):
             errors = {writer: type(attempt.exception()) for writer, attempt in attempts.items()}
             assert errors.pop(records.latest().value) is type(None)
             assert list(errors.values()) == [FileExistsError]
+
+
+def test_picking_the_last_turn_takes_no_shuffle_or_sort_of_its_own(spark, warehouse):
+    deliver(warehouse, STG_INTRADAY, SOUND, CORRECTED, CORRECTED | {"seq": 3})
+    with loading(warehouse) as load, executed_plans(spark) as plans:
+        load_in_turns(load, load.claim.rows.withColumn("load_no", F.minute("staged_at")), "feed")
+
+    nodes = sum((plan for plan in plans if "Sort" in plan), [])
+    assert (nodes.count("Exchange"), nodes.count("Sort")) == (3, 2)
+    assert bars(warehouse) == [(9, 240)]
+
+
+def test_a_row_without_a_turn_gives_its_bar_no_values(warehouse):
+    # Made up for the test: real staging has no null symbol or arrival time.
+    alone = staged_bar(3, "14:31", (1,) * 5)
+    untimed = [row | {"staged_at": None} for row in (CORRECTED, alone)]
+    deliver(warehouse, STG_INTRADAY, SOUND, SOUND, SOUND | {"symbol": None}, *untimed)
+    start_scheduled_load(warehouse, CATCH_UP, publishers=[]).awaitTermination()
+
+    loaded = warehouse.read(FACT_INTRADAY).select("ts_utc", "close", "volume")
+    assert sorted_rows(loaded) == [(at("14:30"), 10, 200), (at("14:31"), None, None)]
