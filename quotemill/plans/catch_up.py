@@ -164,6 +164,7 @@ def _carry_out(warehouse: Warehouse, clock: datetime) -> None:
     log.replace(
         upsert(log.read(), plan.read(), log.spec.key, added),
         marks={plan.spec.name: plan.version.number},
+        in_ranges=True,
     )
 
 

@@ -26,6 +26,7 @@ from tests.support.build import (
 )
 from tests.support.compare import assert_same, rows_of, sorted_rows, stated
 from tests.support.faults import run_with_a_stop_at_every_step
+from tests.support.plans import executed_plans
 
 
 @pytest.fixture
@@ -161,6 +162,22 @@ def test_catching_up_equals_making_each_run_in_turn(spark, warehouse):
     ]
 
 
+def test_catching_up_writes_each_fact_and_the_log_from_one_shuffle(spark, warehouse):
+    # Made up for the test: real staging has no null symbol and no repeated `seq`.
+    bar = staged_bar(1, "14:30", (1,) * 5)
+    write_dimensions(warehouse, ["AAA"], [DAY])
+    write(warehouse, schemas.FACT_INTRADAY, [{"symbol_id": 1, "ts_utc": at("14:31")}])
+    write(warehouse, STG_INTRADAY, [bar, bar, bar | {"symbol": None}])
+    catch_up._plan(warehouse)
+
+    with executed_plans(spark) as plans:
+        catch_up._carry_out(warehouse, at("23:00"))
+
+    assert [plan.count("Exchange") for plan in plans if "WriteFiles" in plan] == [1, 1]
+    log = warehouse.read(catch_up.RUN_LOG)
+    assert sorted_rows(log) == [("intraday", at("14:35"), 3, 1, 0, 0, 2, 1)]
+
+
 def test_catching_up_recovers_from_a_stop_at_any_step(source, awkward_dir):
     warehouse = source.fork(*schemas.STAGING, *DIMENSIONS, *FACTS)
     run_with_a_stop_at_every_step(lambda: catch_up.catch_up(warehouse))
